@@ -22,15 +22,20 @@ UNITS = "units"
 
 @dataclass(frozen=True)
 class Leaf:
-    """A line that takes the first of its view's columns to hold an amount, or else zero.
+    """A line that takes the first of its columns to hold an amount, or else zero.
 
-    Only the last column of a view has to exist in the tracker.
+    ``columns`` maps each column, in order of preference, to the only view that reads it, or to
+    ``None`` if both do. Only a view's last column has to exist in the tracker.
     """
 
     name: str
-    columns: dict[str, tuple[str, ...]]
+    columns: dict[str, str | None]
     is_cost: bool = True
 
+    def columns_in(self, view: str) -> list[str]:
+        """The columns that a view reads, in order of preference."""
+        return [column for column, only_view in self.columns.items() if only_view in (None, view)]
+
 
 @dataclass(frozen=True)
 class Subtotal:
@@ -42,7 +47,7 @@ class Subtotal:
 
 
 def _column(name: str, column: str, is_cost: bool = True) -> Leaf:
-    return Leaf(name, dict.fromkeys(VIEWS, (column,)), is_cost)
+    return Leaf(name, {column: None}, is_cost)
 
 
 def _booked(name: str) -> Leaf:
@@ -54,11 +59,11 @@ def _estimated(name: str) -> Leaf:
 
 
 def _with_fallback(name: str) -> Leaf:
-    return Leaf(name, {ACCOUNTING: (f"{name}_acc",), SYNTHETIC: (f"{name}_est", f"{name}_acc")})
+    return Leaf(name, {f"{name}_est": SYNTHETIC, f"{name}_acc": None})
 
 
 def _without_fallback(name: str) -> Leaf:
-    return Leaf(name, {ACCOUNTING: (f"{name}_acc",), SYNTHETIC: (f"{name}_est",)})
+    return Leaf(name, {f"{name}_est": SYNTHETIC, f"{name}_acc": ACCOUNTING})
 
 
 def _sum(name: str, *plus: str, minus: tuple[str, ...] = ()) -> Subtotal:
@@ -147,7 +152,7 @@ SUBTOTALS = {line.name: line for line in _MONEY_LINES if isinstance(line, Subtot
 LINES = (UNITS, *(line.name for line in _MONEY_LINES))
 COST_CATEGORIES = SUBTOTALS["direct_costs"].plus[ACCOUNTING]
 #: The costs that take their booking in the synthetic view when they have no estimate.
-FALLBACK_COSTS = tuple(name for name, leaf in LEAVES.items() if len(leaf.columns[SYNTHETIC]) > 1)
+FALLBACK_COSTS = tuple(name for name, leaf in LEAVES.items() if len(leaf.columns_in(SYNTHETIC)) > 1)
 KEY_LINES = (UNITS, "revenue", "direct_costs", "contribution_margin")
 
 

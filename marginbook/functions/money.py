@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,4)"
-AMOUNT_SUM = "decimal(26,4)"
 DEAL_VALUE = "decimal(18,2)"
 CELL_VALUE = "decimal(26,2)"
 
@@ -43,14 +42,25 @@ def ticks_sql(column: str, dtype: str) -> str:
 
 
 def sum_ticks_sql(ticks: str) -> str:
-    """Aggregate ten-thousandths to an exact amount, 0 if there are none.
+    """Aggregate ten-thousandths to a *split sum*, which :func:`sum_amount_sql` turns into money.
 
     One bigint sum could overflow and a wide decimal sum is several times slower, so the high and
     the low bits are summed apart. That is exact for 8e12 rows and 9e20 in money per group.
     """
-    high = f"sum(shiftright({ticks}, {_LOW_BITS}))"
-    low = f"sum(({ticks}) & {2**_LOW_BITS - 1})"
-    return f"CAST(coalesce(({high} * {2**_LOW_BITS}BD + {low}) * 0.0001, 0) AS {AMOUNT_SUM})"
+    high, low = f"shiftright({ticks}, {_LOW_BITS})", f"({ticks}) & {2**_LOW_BITS - 1}L"
+    return f"struct(sum({high}) AS high, sum({low}) AS low)"
+
+
+def merge_sums_sql(split_sum: str, factor: str = "1") -> str:
+    """Aggregate split sums, each times a whole factor, to one."""
+    high, low = (f"sum({split_sum}.{part} * {factor})" for part in ("high", "low"))
+    return f"struct({high} AS high, {low} AS low)"
+
+
+def sum_amount_sql(split_sum: str) -> str:
+    """The exact amount that a split sum stands for."""
+    ticks = f"{split_sum}.high * {2**_LOW_BITS}BD + {split_sum}.low"
+    return f"({ticks}) * 0.0001"
 
 
 def amount(frame: DataFrame, column: str) -> Column:

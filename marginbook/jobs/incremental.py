@@ -21,6 +21,7 @@ from marginbook.operators.regions import assign_regions, filled_label
 from marginbook.operators.restatement import LABEL_KEY, regions_of
 from marginbook.operators.statement import close_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
+from marginbook.sources.layout import gather_months
 from marginbook.sources.releases import Release
 
 log = logging.getLogger(__name__)
@@ -108,7 +109,7 @@ def apply_rows(draft: Release, signed_rows: DataFrame, policy: Policy = DEFAULT_
     months = sorted(row.month for row in affected.select("month").distinct().collect())
 
     to_close = assign_regions(live_sums.where(F.col("month").isin(months)), regions, policy)
-    statement = close_statement(to_close).hint("rebalance", "month")
+    statement = gather_months(close_statement(to_close))
     return (
         draft.with_months("statement", statement, replaces=set(months).__contains__)
         .with_table("regions", regions.table)

@@ -23,6 +23,7 @@ from marginbook.operators.lines import FACT_KEY, deal_lines
 from marginbook.operators.regions import number_regions
 from marginbook.operators.statement import nest_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
+from marginbook.sources.layout import gather_months
 from marginbook.sources.publication import Publication, publication_folder
 from marginbook.sources.releases import Release
 from marginbook.sources.tables import read_catalog, read_tracker
@@ -168,6 +169,5 @@ def _add_facts(
 def _facts_by_month(
     ledger: Ledger, lines: Sequence[str], views: Sequence[str], months: Sequence[str] | None
 ) -> DataFrame:
-    # Rebalancing gives few, well-sized files and splits a heavy month over many tasks. It comes
-    # before the views, which would double the rows to shuffle.
-    return deal_lines(ledger.prepared(months).hint("rebalance", "month"), FACT_KEY, lines, views)
+    # The shuffle comes before the views, which would double its rows.
+    return deal_lines(gather_months(ledger.prepared(months)), FACT_KEY, lines, views)

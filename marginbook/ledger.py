@@ -14,7 +14,8 @@ from marginbook.operators.periods import Period, collect_axis, sold_deals
 from marginbook.operators.regions import assign_regions, count_regions, region_entries
 from marginbook.operators.statement import build_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
-from marginbook.sources.tables import read_tracker, spread_if_small
+from marginbook.sources.layout import spread_if_small
+from marginbook.sources.tables import read_tracker
 
 
 class Ledger:
@@ -77,7 +78,8 @@ class Ledger:
         months: Sequence[str] | None = None,
     ) -> DataFrame:
         """The lines of every sold deal in each view, rounded to cents. Repeated rows all stay."""
-        return deal_lines(spread_if_small(self.prepared(months)), FACT_KEY, lines, views)
+        deals = spread_if_small(self.prepared(months), "region", "month")
+        return deal_lines(deals, FACT_KEY, lines, views)
 
     def statement(
         self,

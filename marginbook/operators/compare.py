@@ -97,6 +97,19 @@ def extremes(rows: DataFrame, by: Sequence[str], value: str, ties_to_last: bool)
     )
 
 
+def with_standing(
+    rows: DataFrame, by: Sequence[str], value: str, catalog: LineCatalog
+) -> DataFrame:
+    """Add ``standing``: best or worst for the extreme regions of a cost or income, else null."""
+    ends = extremes(rows.where(catalog.signed().has_line()), by, value, ties_to_last=True)
+    standing = (
+        F.when(F.col("is_total"), None)
+        .when(F.col("region") == F.col("best_region"), "best")
+        .when(F.col("region") == F.col("worst_region"), "worst")
+    )
+    return rows.join(ends, list(by), "left").select(*rows.columns, standing.alias("standing"))
+
+
 def best_and_worst(
     statement: DataFrame,
     entries: DataFrame,

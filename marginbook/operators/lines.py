@@ -1,16 +1,17 @@
 """Applying the chart of accounts to deals: line by line per deal, or summed over groups."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.chart import LINES, UNITS, VIEWS, Leaf, ingredients, lines_among
 from marginbook.functions.money import (
-    AMOUNT_SUM,
     CELL_VALUE,
     DEAL_VALUE,
     amount_sql,
+    merge_sums_sql,
+    sum_amount_sql,
     sum_ticks_sql,
     ticks_sql,
 )
@@ -27,23 +28,22 @@ def deal_lines(
 ) -> DataFrame:
     """One row per view and deal: ``view``, the ``keep`` columns and the lines, rounded to cents."""
     leaves, _ = ingredients(lines, views)
-    sources = _sources(deals, leaves, views)
-    dtypes = dict(deals.dtypes)
-    columns = dict.fromkeys(column for choice in sources.values() for column in choice)
-    amounts = deals.selectExpr(
-        *keep, *(f"{amount_sql(column, dtypes[column])} AS _{column}" for column in columns)
+    dtypes = _source_columns(deals, leaves, views)
+    amounts = (f"{amount_sql(name, dtype)} AS _{name}" for name, dtype in dtypes.items())
+    readers = {name: f"_{name}" for name in dtypes}
+    leaf_values = _in_views(deals.selectExpr(*keep, *amounts), views).selectExpr(
+        "view",
+        *keep,
+        f"1L AS {UNITS}",
+        *(f"{_leaf_sql(leaf, views, readers)} AS {leaf.name}" for leaf in leaves),
     )
-
-    def first_amount(choice: tuple[str, ...]) -> str:
-        return f"coalesce({', '.join(f'_{column}' for column in choice)}, 0)"
-
-    leaf_values = _leaves_by_view(amounts, keep, "1L", leaves, views, sources, first_amount)
-    facts = finish_lines(leaf_values, keep, lines, views, DEAL_VALUE)
+    facts = _with_subtotals(leaf_values, keep, lines, views, DEAL_VALUE)
     if not lines:
         return facts
     # A filter on a line stops at this one-row generator. Pushed any further, it would repeat the
     # line's whole formula, and Spark would infer a constraint for every subset of its leaves.
-    return facts.selectExpr("view", *keep, f"inline(array(struct({', '.join(lines_among(lines))})))")
+    line_list = ", ".join(lines_among(lines))
+    return facts.selectExpr("view", *keep, f"inline(array(struct({line_list})))")
 
 
 def sum_leaves(
@@ -54,56 +54,46 @@ def sum_leaves(
 ) -> DataFrame:
     """Per view and group, ``units`` and the exact sums of the leaves that ``lines`` depend on.
 
-    Each deal is read once for all views, and a leaf that the views share is summed once. Leaf sums
-    can be added up further (:func:`add_up`) before :func:`finish_lines` rounds them.
+    The deals are read once for all views. Leaf sums can be stored and added up further
+    (:func:`add_up`) before :func:`finish_lines` turns them into statement lines.
     """
     leaves, _ = ingredients(lines, views)
-    sources = _sources(deals, leaves, views)
-    dtypes = dict(deals.dtypes)
-
-    def sum_name(choice: tuple[str, ...]) -> str:
-        return f"_{choice[0]}"
-
-    def sum_sql(choice: tuple[str, ...]) -> str:
-        ticks = ", ".join(ticks_sql(column, dtypes[column]) for column in choice)
-        return f"{sum_ticks_sql(f'coalesce({ticks})')} AS {sum_name(choice)}"
-
-    measures = ["count(*) AS _deals", *map(sum_sql, dict.fromkeys(sources.values()))]
-    sums = deals.groupBy(*by).agg(*map(F.expr, measures))
-    return _leaves_by_view(sums, by, "_deals", leaves, views, sources, sum_name)
+    dtypes = _source_columns(deals, leaves, views)
+    ticks = {name: ticks_sql(name, dtype) for name, dtype in dtypes.items()}
+    # Text is costly to convert, so that is done once per deal. Doubles are converted inside the
+    # sums, each of which Spark compiles to a method that is small enough for the JIT.
+    costly = {name: f"_{name}" for name, dtype in dtypes.items() if dtype != "double"}
+    converted = deals.selectExpr("*", *(f"{ticks[name]} AS _{name}" for name in costly))
+    sums = (
+        F.expr(f"{sum_ticks_sql(_leaf_sql(leaf, views, ticks | costly))} AS {leaf.name}")
+        for leaf in leaves
+    )
+    return _in_views(converted, views).groupBy("view", *by).agg(F.count("*").alias(UNITS), *sums)
 
 
 def add_up(
-    leaf_sums: DataFrame, by: Sequence[str], *measures: Column, factor: str | None = None
+    leaf_sums: DataFrame, by: Sequence[str], *measures: Column, factor: str = "1"
 ) -> DataFrame:
     """Combine leaf sums into coarser groups, each row times a ``factor`` column if one is named."""
-
-    def sum_sql(leaf: str) -> str:
-        term = f"{leaf} * {factor}" if factor else leaf
-        return f"CAST(sum({term}) AS {'bigint' if leaf == UNITS else AMOUNT_SUM}) AS {leaf}"
-
-    sums = (F.expr(sum_sql(leaf)) for leaf in lines_among(leaf_sums.columns))
-    return leaf_sums.groupBy("view", *by).agg(*sums, *measures)
+    leaves = (leaf for leaf in lines_among(leaf_sums.columns) if leaf != UNITS)
+    return leaf_sums.groupBy("view", *by).agg(
+        F.expr(f"sum({UNITS} * {factor}) AS {UNITS}"),
+        *(F.expr(f"{merge_sums_sql(leaf, factor)} AS {leaf}") for leaf in leaves),
+        *measures,
+    )
 
 
 def finish_lines(
-    leaf_values: DataFrame,
+    leaf_sums: DataFrame,
     keep: Sequence[str],
     lines: Sequence[str] = LINES,
     views: Sequence[str] = VIEWS,
-    money: str = CELL_VALUE,
 ) -> DataFrame:
-    """Work out the subtotals from exact leaves, and only then round every line to cents."""
-    _, subtotals = ingredients(lines, views)
-    formulas = []
-    for subtotal in subtotals:
-        added = _view_sql({view: " + ".join(subtotal.plus[view]) for view in views})
-        formulas.append(f"{' - '.join([added, *subtotal.minus])} AS {subtotal.name}")
-    rounded = (
-        line if line == UNITS else f"CAST({line} AS {money}) AS {line}"
-        for line in lines_among(lines)
-    )
-    return leaf_values.selectExpr("*", *formulas).selectExpr("view", *keep, *rounded)
+    """Turn leaf sums into ``view``, the ``keep`` columns and the lines, rounded to cents."""
+    leaves, _ = ingredients(lines, views)
+    amounts = (f"{sum_amount_sql(leaf.name)} AS {leaf.name}" for leaf in leaves)
+    leaf_values = leaf_sums.selectExpr("view", *keep, UNITS, *amounts)
+    return _with_subtotals(leaf_values, keep, lines, views, CELL_VALUE)
 
 
 def sum_lines(
@@ -121,47 +111,61 @@ def unpivot_lines(
 ) -> DataFrame:
     """Turn line columns (by default all) into rows: the ``keep`` columns, ``line`` and a value."""
     lines = lines_among(frame.columns) if lines is None else lines
-    if not lines:
-        nothing = F.lit(None).cast(CELL_VALUE).alias(value)
-        return frame.select(*keep, F.lit("").alias("line"), nothing).limit(0)
-    return frame.unpivot(list(keep), list(lines), "line", value)
+    values = f"array({', '.join(lines)})" if lines else f"CAST(array() AS array<{CELL_VALUE}>)"
+    # Unlike DataFrame.unpivot, a generator keeps the partitioning of its input.
+    exploded = frame.selectExpr(*keep, f"posexplode({values}) AS (_position, {value})")
+    return exploded.selectExpr(*keep, f"get({_texts_sql(lines)}, _position) AS line", value)
 
 
-def _sources(
+def _source_columns(
     deals: DataFrame, leaves: Sequence[Leaf], views: Sequence[str]
-) -> dict[tuple[str, str], tuple[str, ...]]:
-    """For each leaf and view, the columns to try. Older extracts lack some of the estimates."""
-    require_columns(deals, (leaf.columns[view][-1] for leaf in leaves for view in views))
-    present = set(deals.columns)
-    return {
-        (leaf.name, view): tuple(column for column in leaf.columns[view] if column in present)
-        for leaf in leaves
-        for view in views
-    }
+) -> dict[str, str]:
+    """The columns to read, with their types. Older extracts lack some of the estimates."""
+    choices = [leaf.columns_in(view) for leaf in leaves for view in views]
+    require_columns(deals, (choice[-1] for choice in choices))
+    wanted = set().union(*choices)
+    return {name: dtype for name, dtype in deals.dtypes if name in wanted}
+
+
+def _texts_sql(names: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(map(repr, names))}) AS array<string>)"
+
+
+def _in_views(frame: DataFrame, views: Sequence[str]) -> DataFrame:
+    view_sql = f"explode({_texts_sql(views)})" if len(views) > 1 else f"'{views[0]}'"
+    return frame.selectExpr("*", f"{view_sql} AS view")
+
+
+def _leaf_sql(leaf: Leaf, views: Sequence[str], readers: Mapping[str, str]) -> str:
+    """A leaf's signed value in the row's view, given the SQL that reads each available column."""
+    candidates = [
+        f"IF(view = '{only_view}', {readers[column]}, NULL)"
+        if only_view and len(views) > 1
+        else readers[column]
+        for column, only_view in leaf.columns.items()
+        if column in readers
+    ]
+    return f"{'-' if leaf.is_cost else ''}coalesce({', '.join(candidates)}, 0)"
 
 
-def _leaves_by_view(
-    frame: DataFrame,
+def _with_subtotals(
+    leaf_values: DataFrame,
     keep: Sequence[str],
-    units_sql: str,
-    leaves: Sequence[Leaf],
+    lines: Sequence[str],
     views: Sequence[str],
-    sources: dict[tuple[str, str], tuple[str, ...]],
-    value_sql: Callable[[tuple[str, ...]], str],
+    money: str,
 ) -> DataFrame:
-    """Repeat each row per view, and give each leaf its sign and the value of that view."""
-    names = ", ".join(f"'{view}'" for view in views)
-    view_sql = f"explode(array({names}))" if len(views) > 1 else names
-    signed = []
-    for leaf in leaves:
-        value = _view_sql({view: value_sql(sources[leaf.name, view]) for view in views})
-        signed.append(f"{'-' if leaf.is_cost else ''}{value} AS {leaf.name}")
-    by_view = frame.selectExpr("*", f"{view_sql} AS view")
-    return by_view.selectExpr("view", *keep, f"{units_sql} AS {UNITS}", *signed)
-
-
-def _view_sql(sql_by_view: dict[str, str]) -> str:
-    """An expression that takes the one for the row's view."""
-    *others, (_, last) = sql_by_view.items()
-    cases = [f"WHEN view = '{view}' THEN {sql}" for view, sql in others if sql != last]
-    return f"CASE {' '.join(cases)} ELSE {last} END" if cases else last
+    """Work out the subtotals from exact leaves, and only then round every line to cents."""
+    formulas = []
+    for subtotal in ingredients(lines, views)[1]:
+        sums = {view: " + ".join(subtotal.plus[view]) for view in views}
+        added = sums[views[0]]
+        if len(set(sums.values())) > 1:
+            cases = " ".join(f"WHEN '{view}' THEN {sql}" for view, sql in sums.items())
+            added = f"CASE view {cases} END"
+        formulas.append(f"{' - '.join([added, *subtotal.minus])} AS {subtotal.name}")
+    rounded = (
+        line if line == UNITS else f"CAST({line} AS {money}) AS {line}"
+        for line in lines_among(lines)
+    )
+    return leaf_values.selectExpr("*", *formulas).selectExpr("view", *keep, *rounded)

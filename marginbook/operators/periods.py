@@ -51,7 +51,7 @@ class Period:
         if self.mode == "full_quarter":
             return _last_full_quarter(axis) or list(axis[-3:])
         if self.mode == "year":
-            year = _year(axis[-1]) if self.year is None else self.year
+            year = latest_year(axis) if self.year is None else self.year
             return [month for month in axis if _year(month) == year]
         first = axis[0] if self.first is None else self.first
         last = axis[-1] if self.last is None else self.last
@@ -60,6 +60,11 @@ class Period:
         return [month for month in axis if first <= month <= last]
 
 
+def latest_year(axis: Sequence[str]) -> int | None:
+    """The latest year that has sales, if any has."""
+    return _year(axis[-1]) if axis else None
+
+
 def _year(month: str) -> int:
     return int(month[:-3])
 

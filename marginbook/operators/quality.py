@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.chart import ACCOUNTING, FALLBACK_COSTS
-from marginbook.functions.money import amount, amount_sql, or_zero, sum_ticks_sql, ticks_sql
+from marginbook.functions.money import (
+    amount,
+    amount_sql,
+    or_zero,
+    sum_amount_sql,
+    sum_ticks_sql,
+    ticks_sql,
+)
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY, deal_lines
 from marginbook.sources.schemas import COST_COLUMNS, PAIRED_COSTS, PRICE_COLUMNS, TRACKER
@@ -91,7 +98,7 @@ def audit_amounts(tracker: DataFrame) -> DataFrame:
             F.count_if(ticks == 0).alias("zero_rows"),
             F.count_if(ticks < 0).alias("negative_rows"),
             F.count_if(ticks > 0).alias("positive_rows"),
-            F.expr(sum_ticks_sql("ticks")).alias("total"),
+            or_zero(F.expr(sum_amount_sql(sum_ticks_sql("ticks")))).alias("total"),
         )
     )
 

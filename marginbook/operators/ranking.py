@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
@@ -19,41 +19,26 @@ def running_totals(
     evenly sized, ordered slices, windows run within a slice, and each slice then adds what its
     group holds in the others. Equal rows may fall in different slices, so copies spread too.
     """
+    slices = Observation()
     sliced = materialize(
         rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
+        .observe(slices, F.max("_slice").alias("last"))
     )
-    piece = F.struct("_slice", *group).alias("_piece")
-
-    # Only a slice's first and last group can reach into another slice, so this table has at most
-    # two rows per shuffle partition.
-    whole_group = Window.partitionBy(*group or [F.col("_slice").isNull()])
-    earlier = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice", *group)
-        .agg(*(F.sum(weight).alias(f"_{name}") for name, weight in weights.items()))
-        .select(
-            piece,
-            F.count("*").over(whole_group).alias("_pieces"),
-            *(F.sum(f"_{name}").over(earlier).alias(f"running_{name}") for name in weights),
-            *(F.sum(f"_{name}").over(whole_group).alias(f"total_{name}") for name in weights),
-        )
-        .where(F.col("_pieces") > 1)
-    )
-
-    whole_piece = Window.partitionBy("_slice", *group)
-    so_far = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    piece = Window.partitionBy("_slice", *group)
+    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {}
     for name, weight in weights.items():
-        sums[f"running_{name}"] = or_zero(f"running_{name}") + F.sum(weight).over(so_far)
-        sums[f"total_{name}"] = F.coalesce(f"total_{name}", F.sum(weight).over(whole_piece))
-    return (
-        sliced.select("*", piece)
-        .join(F.broadcast(carried), "_piece", "left")
-        .withColumns(sums)
-        .drop("_slice", "_piece", "_pieces")
-    )
+        sums[f"running_{name}"] = F.sum(weight).over(so_far)
+        sums[f"total_{name}"] = F.sum(weight).over(piece)
+
+    if slices.get["last"]:
+        elsewhere = F.broadcast(_sums_in_other_slices(sliced, group, weights))
+        sliced = sliced.withColumn("_piece", F.struct("_slice", *group))
+        sliced = sliced.join(elsewhere, "_piece", "left")
+        sums = {name: within + or_zero(f"_{name}") for name, within in sums.items()}
+    return sliced.select(*rows.columns, *(total.alias(name) for name, total in sums.items()))
 
 
 def top_rows(
@@ -66,3 +51,29 @@ def top_rows(
     """
     window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= limit)
+
+
+def _sums_in_other_slices(
+    sliced: DataFrame, group: Sequence[str], weights: dict[str, Column]
+) -> DataFrame:
+    """For each piece of a group that spans slices, the sums of its earlier and its other pieces.
+
+    Only a slice's first and last group can reach into another slice, so there are at most two rows
+    per shuffle partition.
+    """
+    all_pieces = Window.partitionBy(*group)
+    earlier = all_pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy("_slice", *group)
+        .agg(*(F.sum(weight).alias(f"_{name}") for name, weight in weights.items()))
+        .select(
+            F.struct("_slice", *group).alias("_piece"),
+            F.count("*").over(all_pieces).alias("_pieces"),
+            *(F.sum(f"_{name}").over(earlier).alias(f"_running_{name}") for name in weights),
+            *(
+                (F.sum(f"_{name}").over(all_pieces) - F.col(f"_{name}")).alias(f"_total_{name}")
+                for name in weights
+            ),
+        )
+        .where(F.col("_pieces") > 1)
+    )

@@ -13,7 +13,7 @@ from marginbook.catalog import LineCatalog
 from marginbook.chart import ACCOUNTING, VIEWS
 from marginbook.functions.money import or_zero
 from marginbook.functions.months import year_of
-from marginbook.operators.compare import METRICS, extremes, with_metrics
+from marginbook.operators.compare import METRICS, with_metrics, with_standing
 from marginbook.operators.concentration import MONTHLY_CELL, SUMMARY, summarise_cells
 from marginbook.operators.drill import SCOPE
 from marginbook.operators.joins import Lookup
@@ -96,16 +96,8 @@ def answer_comparisons(
         .where(catalog.is_shown())
         .withColumn("value", value)
     )
-    contest = ["selection", "line"]
-    standings = extremes(values.where(catalog.signed().has_line()), contest, "value", True)
-    standing = (
-        F.when(F.col("is_total"), None)
-        .when(F.col("region") == F.col("best_region"), "best")
-        .when(F.col("region") == F.col("worst_region"), "worst")
-    )
-    answers = values.join(standings, contest, "left").select(
-        "selection", "region", "is_total", "line", "value", standing.alias("standing")
-    )
+    judged = with_standing(values, ["selection", "line"], "value", catalog)
+    answers = judged.select("selection", "region", "is_total", "line", "value", "standing")
     return Lookup(answers).join_to(asked, ["selection"]).drop("selection")
 
 

@@ -8,7 +8,7 @@ from marginbook.ledger import Ledger
 from marginbook.operators import inventory, obligations, segments, trends, variance
 from marginbook.operators.lines import deal_lines
 from marginbook.operators.statement import REGION_KEY
-from marginbook.sources.tables import spread_if_small
+from marginbook.sources.layout import spread_if_small
 
 
 def view_variance(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,7 @@ from marginbook.jobs.refresh import backfill_facts, publish_facts
 from marginbook.jobs.tracker import store_history, store_merged
 from marginbook.ledger import Ledger
 from marginbook.operators.changes import merge_changes
+from marginbook.operators.periods import latest_year
 from marginbook.operators.restatement import label_moves, pending_restatements, totals_as_known
 from marginbook.operators.statement import CELL_KEY, statement_cells
 from marginbook.sources.scratch import scratch_folder
@@ -69,7 +70,7 @@ def backfill_open_year(spark: SparkSession, source: str) -> DataFrame:
     original, output = Ledger.from_tracker(tracker), scratch_folder(spark, "facts")
     publish_facts(original, output)
 
-    january = f"{original.axis[-1][:-3]}-01" if original.axis else None
+    january = f"{latest_year(original.axis):04d}-01" if original.axis else None
     corrected = Ledger.from_tracker(merge_changes(tracker, changes))
     months = backfill_facts(output, corrected, january).facts().groupBy("view", "region", "month")
     summary = months.agg(

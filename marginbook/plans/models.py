@@ -13,8 +13,9 @@ from marginbook.models.profiles import cluster_cost_profiles
 from marginbook.models.region_classifier import predict_regions
 from marginbook.models.regression import calibrate_estimates, explain_margin
 from marginbook.operators.labels import cluster_labels
+from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import scratch_folder
-from marginbook.sources.tables import read_tracker, spread_if_small
+from marginbook.sources.tables import read_tracker
 
 _FORECAST_LINES = (UNITS, "revenue", "contribution_margin")
 _TEST_PERIOD = "last_6"

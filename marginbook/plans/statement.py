@@ -9,6 +9,7 @@ from marginbook.jobs.refresh import full_refresh, publish_statement, refresh, wr
 from marginbook.ledger import Ledger
 from marginbook.operators.custom_lines import apply_formulas, lines_used, load_formulas
 from marginbook.operators.lines import sum_lines, unpivot_lines
+from marginbook.operators.periods import latest_year
 from marginbook.operators.statement import (
     CELL_KEY,
     MONTH_KEY,
@@ -118,11 +119,11 @@ def statement_formatted(spark: SparkSession, source: str, period: str = "last_6"
 def statement_grid(spark: SparkSession, source: str) -> DataFrame:
     """The latest year's statement as a spreadsheet would hold it: lines down, months across."""
     ledger = Ledger.open(spark, source)
-    year = int(ledger.axis[-1][:-3]) if ledger.axis else 0
-    columns = {f"m{number:02d}": f"{year:04d}-{number:02d}" for number in range(1, 13)}
+    year = latest_year(ledger.axis)
+    columns = {f"m{number:02d}": f"{year or 0:04d}-{number:02d}" for number in range(1, 13)}
     statement = ledger.statement(months=ledger.months("year"))
     rows = grid(statement, ledger.region_entries(), read_catalog(spark, source), columns)
-    dated = rows.withColumn("year", F.lit(year))
+    dated = rows.withColumn("year", F.lit(year).cast("int"))
     return as_doubles(dated, *REGION_KEY, "line", "line_no", "year", *columns)
 
 

@@ -70,7 +70,10 @@ _MONTH_COLUMNS = each(
 STATEMENT_GRID = query(f"""
     SELECT view, region, is_total, line, line_no, (SELECT max(year) FROM axis) AS year,
         {_MONTH_COLUMNS}
-    FROM {_page("year")} GROUP BY view, region, is_total, line, line_no""")
+    FROM (FROM entries, shown) LEFT JOIN (
+        FROM cells JOIN presets USING (month) WHERE preset = 'year'
+    ) USING (view, region, is_total, line)
+    GROUP BY view, region, is_total, line, line_no""")
 
 PENDING_LINES = query("""
     SELECT view, region, is_total, line, line_label, sum(value)::DOUBLE AS amount,
@@ -80,8 +83,8 @@ PENDING_LINES = query("""
 LINE_CATALOG = query(f"""
     SELECT view, line, amount, line_no, line_label, parent_line, line_type, expected_sign, only_view
     FROM (UNPIVOT (
-            SELECT view, {each("coalesce(round(sum(@), 2), 0)::DOUBLE AS @", ["units", *MONEY_LINES])}
-            FROM views LEFT JOIN exact_facts USING (view) GROUP BY view)
+        SELECT view, {each("round(sum(@), 2)::DOUBLE AS @", ["units", *MONEY_LINES])}
+        FROM exact_facts GROUP BY view)
         ON COLUMNS(* EXCLUDE (view)) INTO NAME line VALUE amount)
     JOIN statement_lines USING (line)""")
 

@@ -30,16 +30,17 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     decide where a deal is counted, cannot be read. Other unreadable fields just become null.
     Rejected lines keep their ``payload``.
     """
-    # The JSON reader stops after the first value and unwraps arrays. Putting the payload inside a
-    # list that is followed by a marker shows whether it was one object and nothing more.
-    wrapped = F.concat(F.lit('{"found":['), "payload", F.lit('],"reached_end":true}'))
+    # The JSON reader stops after the first value and unwraps arrays. Putting the payload in a list
+    # that is followed by the payload's own hash shows whether it was one object and nothing more.
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit('{"found":['), "payload", F.lit('],"seal":'), seal, F.lit("}"))
     as_text = ", ".join(f"{name}: string" for name in TRACKER.names)
     document = F.from_json(
         wrapped,
-        f"found array<struct<{as_text}>>, reached_end boolean, unreadable string",
+        f"found array<struct<{as_text}>>, seal bigint, unreadable string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
     )
-    is_whole = "doc.unreadable IS NULL AND doc.reached_end AND size(doc.found) = 1"
+    is_whole = "doc.unreadable IS NULL AND doc.seal = xxhash64(payload) AND size(doc.found) = 1"
     parsed = lines.withColumn("doc", document).selectExpr(
         "record_id", "file_name", "payload", f"IF({is_whole}, get(doc.found, 0), NULL) AS raw"
     )

@@ -13,9 +13,7 @@ from pyspark.sql.types import (
 
 from marginbook.chart import LEAVES
 
-_LEAF_COLUMNS = dict.fromkeys(
-    column for leaf in LEAVES.values() for columns in leaf.columns.values() for column in columns
-)
+_LEAF_COLUMNS = [column for leaf in LEAVES.values() for column in sorted(leaf.columns)]
 
 PRICE_COLUMNS = ("sale_price", "sale_price_ex_fee", "buy_price")
 COST_COLUMNS = tuple(column for column in _LEAF_COLUMNS if column.endswith(("_acc", "_est")))

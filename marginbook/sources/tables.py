@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from string import Formatter
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +9,6 @@ from marginbook.catalog import LineCatalog
 from marginbook.errors import MissingColumnsError, MissingInputError
 from marginbook.sources import files
 
-_SMALL_BYTES_PER_CORE = 4 * 2**20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with the columns it really has, so that absent ones can be noticed."""
@@ -50,18 +47,3 @@ def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
     missing = sorted(set(columns) - set(frame.columns))
     if missing:
         raise MissingColumnsError(f"the input lacks the columns {', '.join(missing)}")
-
-
-def spread_if_small(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
-
-    A large input already has a split for every core and is returned as it is.
-    """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    room = cores * _SMALL_BYTES_PER_CORE
-    for path in frame.inputFiles():
-        room -= max(files.size(spark, unquote(path)), _SMALL_BYTES_PER_CORE)
-        if room <= 0:
-            return frame
-    return frame.repartition(cores)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginbook.chart import COST_CATEGORIES
 from marginbook.functions.money import ratio
-from marginbook.models.regression import covariance_matrix
+from marginbook.models.regression import symmetric_matrix
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY, unpivot_lines
 from marginbook.operators.ranking import running_totals
@@ -99,7 +99,7 @@ def score_unusual_deals(facts: DataFrame, refits: int = 2, cutoff: float = 6.0)
     for _ in range(refits):
         scored = _with_distance(deals, scored.where(F.col("score") <= cutoff), names)
 
-    result = scored.select(*FACT_KEY, "revenue", "score", "main_cause")
+    result = scored.select(*FACT_KEY, "revenue", F.round("score", 6).alias("score"), "main_cause")
     order = [F.desc("score"), F.asc_nulls_last("entity_id"), "month", "region"]
     ranked = running_totals(result, [], order, deals=F.lit(1))
     return ranked.select(F.col("running_deals").alias("rank"), *result.columns)
@@ -108,11 +108,13 @@ def score_unusual_deals(facts: DataFrame, refits: int = 2, cutoff: float = 6.0)
 def _with_distance(deals: DataFrame, typical: DataFrame, names: list[str]) -> DataFrame:
     """Add ``score`` and ``main_cause``, measured against the moments of the typical deals."""
     pairs = combinations_with_replacement(names, 2)
-    means, triangle = typical.selectExpr(
-        f"array({', '.join(f'coalesce(avg({name}), 0)' for name in names)})",
-        f"array({', '.join(f'coalesce(covar_pop({a}, {b}), 0)' for a, b in pairs)})",
+    means, products = typical.selectExpr(
+        f"array({', '.join(f'coalesce(sum({name}) / count(*), 0)' for name in names)})",
+        f"array({', '.join(f'coalesce(sum({a} * {b}) / count(*), 0)' for a, b in pairs)})",
     ).first()
-    precision = np.linalg.inv(covariance_matrix(triangle, len(names)) + _RIDGE * np.eye(len(names)))
+    # The features are centred already, so plain products lose no precision.
+    covariances = symmetric_matrix(products, len(names)) - np.outer(means, means)
+    precision = np.linalg.inv(covariances + _RIDGE * np.eye(len(names)))
 
     def contribution(index: int) -> str:
         weights = precision[index]
@@ -125,7 +127,7 @@ def _with_distance(deals: DataFrame, typical: DataFrame, names: list[str]) -> Da
     contributions = F.expr(f"array({', '.join(map(contribution, range(len(names))))})")
     return deals.withColumn("parts", contributions).withColumns(
         {
-            "score": F.round(F.sqrt(F.greatest(squared, F.lit(0.0))), 6),
+            "score": F.sqrt(F.greatest(squared, F.lit(0.0))),
             "main_cause": F.element_at(F.lit(names), largest),
         }
     )

@@ -75,7 +75,7 @@ def explain_margin(sold: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return sold.sparkSession.createDataFrame(rows, schema)
 
 
-def covariance_matrix(upper_triangle: list[float], size: int) -> np.ndarray:
+def symmetric_matrix(upper_triangle: list[float], size: int) -> np.ndarray:
     """A symmetric matrix from the row-wise upper triangle."""
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = upper_triangle
@@ -85,7 +85,7 @@ def covariance_matrix(upper_triangle: list[float], size: int) -> np.ndarray:
 def _solve(moments: Row) -> tuple[dict[str, float], float | None]:
     """The coefficients and R squared of the last variable on the others."""
     means = np.array(moments.means)
-    covariances = covariance_matrix(moments.covariances, len(means))
+    covariances = symmetric_matrix(moments.covariances, len(means))
     among_terms, with_target, variance = covariances[:-1, :-1], covariances[:-1, -1], covariances[-1, -1]
 
     # Prices and flags differ by six orders of magnitude, so solve on the correlation scale.

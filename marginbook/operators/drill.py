@@ -21,6 +21,8 @@ from marginbook.policy import TOTAL
 from marginbook.sources.scratch import materialize
 
 SCOPE = ("cell_region", "is_total")
+#: The sign that is wrong for each expected sign. Net lines and counts have none.
+WRONG_SIGNS = {"cost": 1, "income": -1}
 
 
 def largest_first() -> list[Column]:
@@ -29,9 +31,10 @@ def largest_first() -> list[Column]:
 
 
 def has_wrong_sign(expected_sign: str) -> Column:
-    """Whether ``value`` is a positive cost or a negative income. Other lines have no wrong sign."""
-    value = F.col("value")
-    return {"cost": value > 0, "income": value < 0}.get(expected_sign, F.lit(False))
+    """Whether ``value`` is a positive cost or a negative income."""
+    if expected_sign not in WRONG_SIGNS:
+        return F.lit(False)
+    return F.col("value") > 0 if WRONG_SIGNS[expected_sign] > 0 else F.col("value") < 0
 
 
 def is_flagged(catalog: LineCatalog) -> Column:

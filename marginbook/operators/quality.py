@@ -57,9 +57,12 @@ def find_faults(tracker: DataFrame) -> DataFrame:
 
     dtypes = dict(tracker.dtypes)
     prices = (f"{amount_sql(name, dtypes[name])} AS _{name}" for name in PRICE_COLUMNS)
+    # If any double is unreadable then the one of greatest magnitude is, as NaN sorts last.
+    doubles = [f"abs({name})" for name in COST_COLUMNS if dtypes[name] == "double"]
+    costs = {f"array_max(array({', '.join(doubles)}))": "double"}
+    costs |= {name: dtypes[name] for name in COST_COLUMNS if dtypes[name] != "double"}
     unreadable = " OR ".join(
-        f"exists(array({', '.join(names)}), x -> x IS NOT NULL AND {ticks_sql('x', dtype)} IS NULL)"
-        for dtype, names in _by_type(tracker, COST_COLUMNS).items()
+        f"{cost} IS NOT NULL AND {amount_sql(cost, dtype)} IS NULL" for cost, dtype in costs.items()
     )
     broken = F.array_compact(F.array(*(F.when(F.expr(test), rule) for rule, test in RULES.items())))
     return (
@@ -79,11 +82,13 @@ def count_faults(faults: DataFrame) -> DataFrame:
 def audit_amounts(tracker: DataFrame) -> DataFrame:
     """Per money column, its null, unreadable, zero, negative and positive values, and its total."""
     columns = [*PRICE_COLUMNS, *COST_COLUMNS]
+    require_columns(tracker, columns)
+    dtype_of = dict(tracker.dtypes).get
     values = (
-        tracker.unpivot([], names, "column_name", "raw").selectExpr(
+        tracker.unpivot([], list(names), "column_name", "raw").selectExpr(
             "column_name", "raw IS NULL AS absent", f"{ticks_sql('raw', dtype)} AS ticks"
         )
-        for dtype, names in _by_type(tracker, columns).items()
+        for dtype, names in groupby(sorted(columns, key=dtype_of), dtype_of)
     )
     # A row that counts as nothing keeps every column in the report when the tracker is empty.
     names = tracker.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(columns)))
@@ -181,8 +186,3 @@ def audit_repeated_homes(prepared: DataFrame) -> DataFrame:
             kind.alias("kind"),
         )
     )
-
-
-def _by_type(frame: DataFrame, columns: list[str] | tuple[str, ...]) -> dict[str, list[str]]:
-    dtype_of = dict(frame.dtypes).__getitem__
-    return {dtype: list(names) for dtype, names in groupby(sorted(columns, key=dtype_of), dtype_of)}

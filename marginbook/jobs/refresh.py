@@ -118,7 +118,8 @@ def export_chunks(ledger: Ledger, folder: str, chunk_rows: int = CHUNK_ROWS) ->
     """Replace the ``chunks`` table that drill-down clients load: JSON by view and month."""
     chunks = pack_facts(_facts_by_month(ledger, LINES, VIEWS, None), chunk_rows)
     draft = Release.latest(ledger.deals.sparkSession, folder)
-    return draft.with_months("chunks", chunks, partition_by=_FACT_PARTITIONS, file_format="json").publish()
+    draft = draft.with_months("chunks", chunks, partition_by=_FACT_PARTITIONS, file_format="json")
+    return draft.publish()
 
 
 def _latest_snapshot(spark: SparkSession, output: str) -> Release:

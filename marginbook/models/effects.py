@@ -39,7 +39,8 @@ def separate_effects(
         "view string, month string, month_deals bigint, overall_mean double, "
         "before_last_sweep double, effect double",
     )
-    residual = F.col("total") - F.col("deals") * (F.col("overall_mean") + F.col("before_last_sweep"))
+    expected = F.col("deals") * (F.col("overall_mean") + F.col("before_last_sweep"))
+    residual = F.col("total") - expected
     region_effects = (
         cells.join(F.broadcast(month_effects), ["view", "month"])
         .groupBy("view", "region", "overall_mean")

@@ -6,17 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.chart import UNITS, lines_among
+from marginbook.chart import UNITS
 from marginbook.functions.money import or_zero
 from marginbook.functions.months import index_of, month_at, month_of
 from marginbook.operators.lines import unpivot_lines
 from marginbook.operators.periods import month_array
-from marginbook.operators.statement import (
-    CELL_KEY,
-    MONTH_KEY,
-    REGION_KEY,
-    statement_cells,
-)
+from marginbook.operators.statement import CELL_KEY, MONTH_KEY, REGION_KEY, statement_cells
 from marginbook.sources.scratch import materialize
 
 _HALF_LIFE_MONTHS = 12
@@ -50,7 +45,8 @@ def forecast(statement: DataFrame, history: Sequence[str], horizon: int = 6) ->
         (or_zero("value") / F.get(seasons, index_of("month") % 12)).alias("adjusted"),
     )
     ahead = F.col("months_ahead")
-    future = _fit_trends(series).withColumn("months_ahead", F.explode(F.lit([*range(1, horizon + 1)])))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    future = _fit_trends(series).withColumn("months_ahead", steps)
 
     distance = ahead - F.col("mean_time")
     trend = F.col("level") + F.col("slope") * distance
@@ -73,8 +69,8 @@ def forecast(statement: DataFrame, history: Sequence[str], horizon: int = 6) ->
 
 
 def backtest(statement: DataFrame, history: Sequence[str], horizon: int = 6) -> DataFrame:
-    """Forecast the last ``horizon`` months of history from the earlier ones, beside the ``actual``."""
-    known = materialize(statement.select(*MONTH_KEY, *lines_among(statement.columns)))
+    """Forecast history's last ``horizon`` months from the earlier ones, beside the ``actual``."""
+    known = materialize(statement)
     forecasts = forecast(known, history[:-horizon], horizon)
     return (
         forecasts.where(F.col("month").isin(list(history)))

@@ -60,7 +60,7 @@ def clip_cost_outliers(
         narrowed = remaining.groupBy(*group).agg(*measures).where("least < low OR greatest > high")
         limits = Lookup(narrowed.select(*group, "low", "high"))
         intervals.append(limits.table.withColumn("number", F.lit(number)))
-        if not limits.n_bytes:
+        if limits.is_empty:
             break
         remaining = limits.join_to(shares, group).where("cost_share BETWEEN low AND high")
 
@@ -118,7 +118,7 @@ def _with_distance(deals: DataFrame, typical: DataFrame, names: list[str]) -> Da
 
     def contribution(index: int) -> str:
         weights = precision[index]
-        pull = " + ".join(f"{name} * {weight}D" for name, weight in zip(names, weights, strict=True))
+        pull = " + ".join(f"{name} * {weights[other]}D" for other, name in enumerate(names))
         return f"({names[index]} - {means[index]}D) * ({pull} - {weights @ means}D)"
 
     parts = F.col("parts")

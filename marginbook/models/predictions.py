@@ -47,8 +47,9 @@ def score_loss_risk(deals: DataFrame, test_months: Sequence[str], model_path: st
     """
     features = risk_features(deals)
     is_sold = F.col("invoice_date").isNotNull()
-    split = F.when(~is_sold, "unsold").when(month_of("invoice_date").isin(list(test_months)), "test")
-    described = deals.withColumns({**features, "split": split.otherwise("train")})
+    is_recent = month_of("invoice_date").isin(list(test_months))
+    split = F.when(~is_sold, "unsold").when(is_recent, "test").otherwise("train")
+    described = deals.withColumns({**features, "split": split})
     keep = ["entity_id", "invoice_date", "split", *features]
     margins = deal_lines(described, keep, ["contribution_margin"], [ACCOUNTING])
     is_loss = F.when(is_sold, F.col("contribution_margin") < 0)

@@ -13,11 +13,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import amount_sql
+from marginbook.functions.money import amount_sql, or_zero
 from marginbook.operators.joins import Lookup
 from marginbook.policy import OTHER
 from marginbook.sources.scratch import materialize
 
+# Amounts whose level, and costs whose share of the named price, depend on the region.
 _FLAT_FEES = (
     "buy_price",
     "certificates_quote",
@@ -47,6 +48,8 @@ _MIN_VARIANCE = 1e-3
 # The model is applied in blocks of about this size, which bounds what a task holds of it.
 _BLOCK_BYTES = 2**20
 
+_VERDICT = "struct<score: double, region: string, evidence: double>"
+
 
 def predict_regions(
     prepared: DataFrame, test_months: Sequence[str], block_bytes: int = _BLOCK_BYTES
@@ -64,21 +67,13 @@ def predict_regions(
     rows = materialize(described.where(split.isNotNull()).select(*keep, "region", "tariffs"))
 
     model = Lookup(_fit(rows.where("split = 'train'"), len(tariffs)))
-    n_blocks = math.ceil(model.n_bytes / block_bytes)
-    scored = rows.where("split != 'train'").withColumn("verdicts", F.array())
-    for number in range(n_blocks):
-        if number:
-            scored = materialize(scored)
-        block = model.table.where(F.pmod(F.xxhash64("region"), F.lit(n_blocks)) == number)
-        if regions := block.collect():
-            verdict = _verdict(pd.DataFrame(sorted(regions), columns=block.columns))
-            scored = scored.withColumn("verdicts", F.concat("verdicts", F.array(verdict)))
-
-    verdicts = F.col("verdicts").cast(f"array<{_VERDICT}>")
-    best = F.array_max(verdicts)
-    odds = F.aggregate(verdicts, F.lit(0.0), lambda total, v: total + F.exp(v.evidence - best.score))
-    confidence = F.round(F.try_divide(F.lit(1.0), odds), 9)
-    return scored.select(*keep, best.region.alias("predicted_region"), confidence.alias("confidence"))
+    judged = _judge_in_blocks(rows.where("split != 'train'"), model, block_bytes)
+    best = F.array_max("verdicts")
+    odds = F.aggregate(
+        "verdicts", F.lit(0.0), lambda total, verdict: total + F.exp(verdict.evidence - best.score)
+    )
+    confidence = F.round(F.try_divide(F.lit(1.0), odds), 9).alias("confidence")
+    return judged.select(*keep, best.region.alias("predicted_region"), confidence)
 
 
 def _tariffs(deals: DataFrame) -> list[Column]:
@@ -95,16 +90,15 @@ def _tariffs(deals: DataFrame) -> list[Column]:
 
 
 def _fit(history: DataFrame, n_tariffs: int) -> DataFrame:
-    """Per region, its deals and each tariff's mean and variance, shrunk towards the overall ones."""
+    """Per region, its deals and each tariff's mean and variance, shrunk towards everyone's."""
 
-    def each(template: str) -> str:
-        return f"array({', '.join(template.format(f'tariffs[{i}]') for i in range(n_tariffs))})"
+    def moments_of(value: Column) -> Column:
+        mean, variance = or_zero(F.avg(value)), or_zero(F.var_pop(value))
+        return F.struct(F.count(value).alias("n"), mean.alias("mean"), variance.alias("variance"))
 
-    moments = "struct(count({0}) AS n, coalesce(avg({0}), 0) AS mean, coalesce(var_pop({0}), 0) AS var)"
-    overall = history.selectExpr(each(moments)).scalar()
-    regions = history.groupBy("region").agg(
-        F.count("*").alias("deals"), F.expr(each(moments)).alias("own")
-    )
+    moments = F.array(*(moments_of(F.col("tariffs")[index]) for index in range(n_tariffs)))
+    overall = history.agg(moments).scalar()
+    regions = history.groupBy("region").agg(F.count("*").alias("deals"), moments.alias("own"))
 
     def shrunk(field: str) -> Column:
         def blend(own: Column, prior: Column) -> Column:
@@ -113,11 +107,22 @@ def _fit(history: DataFrame, n_tariffs: int) -> DataFrame:
         return F.zip_with("own", "overall", blend)
 
     return regions.withColumn("overall", overall).select(
-        "region", "deals", shrunk("mean").alias("means"), shrunk("var").alias("variances")
+        "region", "deals", shrunk("mean").alias("means"), shrunk("variance").alias("variances")
     )
 
 
-_VERDICT = "struct<score: double, region: string, evidence: double>"
+def _judge_in_blocks(deals: DataFrame, model: Lookup, block_bytes: int) -> DataFrame:
+    """Add ``verdicts``, one for each block of the model's regions. There is usually one block."""
+    n_blocks = math.ceil(model.n_bytes / block_bytes)
+    judged = deals.withColumn("verdicts", F.array().cast(f"array<{_VERDICT}>"))
+    for number in range(n_blocks):
+        if number:
+            judged = materialize(judged)
+        block = model.table.where(F.pmod(F.xxhash64("region"), F.lit(n_blocks)) == number)
+        if regions := block.collect():
+            verdict = _verdict(pd.DataFrame(sorted(regions), columns=block.columns))
+            judged = judged.withColumn("verdicts", F.concat("verdicts", F.array(verdict)))
+    return judged
 
 
 def _verdict(model: pd.DataFrame) -> Column:

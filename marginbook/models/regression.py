@@ -25,7 +25,7 @@ def calibrate_estimates(sold: DataFrame) -> DataFrame:
     Only deals with both amounts above zero count. The fit is null without two distinct estimates.
     """
     estimates_vary = F.min("estimate") < F.max("estimate")
-    bookings_vary = F.min("booked") < F.max("booked")
+    both_vary = estimates_vary & (F.min("booked") < F.max("booked"))
     fits = (
         cost_pairs(sold)
         .where("estimate > 0 AND booked > 0")
@@ -34,7 +34,7 @@ def calibrate_estimates(sold: DataFrame) -> DataFrame:
             F.count("*").alias("pairs"),
             F.when(estimates_vary, F.regr_slope("booked", "estimate")).alias("slope"),
             F.when(estimates_vary, F.regr_intercept("booked", "estimate")).alias("intercept"),
-            F.when(estimates_vary & bookings_vary, F.regr_r2("booked", "estimate")).alias("r_squared"),
+            F.when(both_vary, F.regr_r2("booked", "estimate")).alias("r_squared"),
             ratio(F.sum("booked"), F.sum("estimate")).alias("overrun"),
         )
     )
@@ -69,8 +69,9 @@ def explain_margin(sold: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     for view in VIEWS:
         found = by_view.get(view)
         coefficients, r_squared = _solve(found) if found else ({}, None)
+        n_deals = found.deals if found else 0
         for term in ("intercept", *MARGIN_TERMS):
-            rows.append((view, term, found.deals if found else 0, coefficients.get(term), r_squared))
+            rows.append((view, term, n_deals, coefficients.get(term), r_squared))
     schema = "view string, term string, deals bigint, coefficient double, r_squared double"
     return sold.sparkSession.createDataFrame(rows, schema)
 
@@ -86,7 +87,8 @@ def _solve(moments: Row) -> tuple[dict[str, float], float | None]:
     """The coefficients and R squared of the last variable on the others."""
     means = np.array(moments.means)
     covariances = symmetric_matrix(moments.covariances, len(means))
-    among_terms, with_target, variance = covariances[:-1, :-1], covariances[:-1, -1], covariances[-1, -1]
+    among_terms, with_target = covariances[:-1, :-1], covariances[:-1, -1]
+    variance = covariances[-1, -1]
 
     # Prices and flags differ by six orders of magnitude, so solve on the correlation scale.
     spreads = np.sqrt(np.diag(among_terms))

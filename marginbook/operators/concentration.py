@@ -49,6 +49,7 @@ class _Tally:
 
     @classmethod
     def of(cls, items: DataFrame, catalog: LineCatalog) -> Self:
+        """Items as they are, each a tally of one."""
         flagged = is_flagged(catalog)
         shares = {
             "items": F.lit(1),
@@ -59,9 +60,11 @@ class _Tally:
         return cls(items.withColumns(shares), items)
 
     def moved(self, assign: Callable[[DataFrame], DataFrame]) -> Self:
+        """With the rows of both parts placed in other cells."""
         return type(self)(assign(self.sums), assign(self.leaders))
 
     def condensed(self, cell: Sequence[str]) -> Self:
+        """With one row of sums and at most five leaders left per cell."""
         sums = self.sums.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _SUMS))
         return type(self)(sums, top_rows(self.leaders, cell, largest_first(), TOP_ITEMS))
 
@@ -72,6 +75,7 @@ class _Tally:
         )
 
     def summary(self, cell: Sequence[str]) -> DataFrame:
+        """The :data:`SUMMARY` of each cell."""
         tally = self.condensed(cell)
         top = tally.leaders.groupBy(*cell).agg(F.sum("value").alias("top"))
         return tally.sums.join(top, list(cell)).select(

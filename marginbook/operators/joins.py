@@ -23,6 +23,11 @@ class Lookup:
         self.table = materialize(table.observe(size, F.sum(_row_bytes(table)).alias("bytes")))
         self.n_bytes: int = size.get["bytes"] or 0
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self.n_bytes
+
     @property
     def is_small(self) -> bool:
         """Whether the table is small enough to be broadcast."""

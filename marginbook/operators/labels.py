@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import Lookup
+from marginbook.policy import OTHER
 from marginbook.sources.scratch import materialize
 
 
@@ -24,19 +25,19 @@ def cluster_labels(tracker: DataFrame) -> DataFrame:
     of each other, so linking each to the least of them connects the same labels with a number of
     links that is linear in the text.
     """
-    counts = tracker.where(F.col("region").isNotNull()).groupBy("region").count()
-    labels = materialize(counts.toDF("raw_region", "n_rows").withColumn("form", plain_form("raw_region")))
+    labelled = tracker.where(F.col("region").isNotNull()).withColumnRenamed("region", "raw_region")
+    counts = labelled.groupBy("raw_region").agg(F.count("*").alias("n_rows"))
+    labels = materialize(counts.withColumn("form", plain_form("raw_region")))
     node = F.unhex(F.sha2("form", 256)).alias("node")
 
-    gaps = materialize(labels.select("form").distinct().select(node, F.explode(gap_keys("form")).alias("gap")))
+    forms = labels.select("form").distinct().select("form", node)
+    gaps = materialize(forms.select("node", F.explode(gap_keys("form")).alias("gap")))
     shared = gaps.groupBy("gap").agg(F.min("node").alias("least"), F.count("*").alias("forms"))
     links = Lookup(shared.where("forms > 1")).join_to(gaps, ["gap"]).select("node", "least")
 
-    members = (
-        labels.select("raw_region", "n_rows", node)
-        .join(connected_components(links), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
+    roots = Lookup(connected_components(links))
+    members = roots.join_to(labels.select("raw_region", "n_rows", node), ["node"], "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
     most_used = F.min(F.struct(-F.col("n_rows"), "raw_region"))
     clusters = members.groupBy("root").agg(
         most_used["raw_region"].alias("canonical"),
@@ -46,6 +47,16 @@ def cluster_labels(tracker: DataFrame) -> DataFrame:
     return Lookup(clusters).join_to(members, ["root"]).drop("root", "node")
 
 
+def rescuable_deals(prepared: DataFrame, clusters: DataFrame, regions: Lookup) -> DataFrame:
+    """The deals in Other whose label is a misspelling of a reporting region, now ``canonical``."""
+    proper = clusters.select("raw_region", F.col("canonical").alias("region"))
+    corrections = regions.join_to(proper.where(F.col("region") != OTHER), ["region"], "left_semi")
+    strays = prepared.where(F.col("region") == OTHER)
+    return Lookup(corrections.selectExpr("raw_region", "region AS canonical")).join_to(
+        strays, ["raw_region"]
+    )
+
+
 def plain_form(label: Column | str) -> Column:
     """A label without accents, with a to z in upper case and single spaces between its words."""
     accents = re.compile(r"[\u0300-\u036f]")

@@ -24,9 +24,10 @@ def vat_due(prepared: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         .otherwise("taxed")
     )
     classed = prepared.withColumns({"margin": margin, "vat_class": vat_class})
+    taxed_margin = F.when(F.col("vat_class") == "taxed", F.col("margin"))
     return classed.groupBy("region", "month").agg(
         *(F.count_if(F.col("vat_class") == name).alias(f"{name}_rows") for name in _VAT_CLASSES),
-        or_zero(F.sum(F.when(F.col("vat_class") == "taxed", F.col("margin")))).alias("taxed_margin"),
+        or_zero(F.sum(taxed_margin)).alias("taxed_margin"),
         F.round(or_zero(F.sum("vat_amount")), 2).alias("vat_due"),
     )
 

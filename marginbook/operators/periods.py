@@ -141,6 +141,7 @@ def collect_axis(deals: DataFrame) -> list[str]:
 def describe_axis(deals: DataFrame) -> DataFrame:
     """The axis with each month's position, year and whether that year is the latest."""
     year = year_of("month")
+    # The window needs no partitions: there is one row per calendar month.
     calendar = Window.orderBy("month")
     whole_axis = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return count_months(deals).select(

@@ -116,8 +116,8 @@ def cost_pairs(deals: DataFrame, *keep: str) -> DataFrame:
         amounts = (amount_sql(name, dtypes[name]) for name in (f"{cost}_est", f"{cost}_acc"))
         return f"'{cost}', {', '.join(amounts)}"
 
-    rows = ", ".join(map(row_sql, PAIRED_COSTS))
-    return deals.selectExpr(*keep, f"stack({len(PAIRED_COSTS)}, {rows}) AS (line, estimate, booked)")
+    rows = f"stack({len(PAIRED_COSTS)}, {', '.join(map(row_sql, PAIRED_COSTS))})"
+    return deals.selectExpr(*keep, f"{rows} AS (line, estimate, booked)")
 
 
 def estimate_coverage(sold: DataFrame) -> DataFrame:

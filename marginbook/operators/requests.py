@@ -86,7 +86,8 @@ def answer_comparisons(
 
     period = ["first_month", "last_month"]
     needed = chosen.select(*period, *REGION_KEY).distinct()
-    months = needed.join(statement, list(REGION_KEY)).where(F.col("month").between(*map(F.col, period)))
+    in_period = F.col("month").between(F.col("first_month"), F.col("last_month"))
+    months = needed.join(statement, list(REGION_KEY)).where(in_period)
     sums = Lookup(sum_months(months, period)).join_to(chosen, [*period, *REGION_KEY], "left")
 
     keep = ["selection", "metric", "n_rows", *REGION_KEY]
@@ -121,8 +122,8 @@ def answer_drills(requests: DataFrame, facts: DataFrame, catalog: LineCatalog) -
 
 def lines_asked_for(requests: DataFrame, catalog: LineCatalog) -> LineCatalog:
     """The catalog lines that some request names, so that the others need not be worked out."""
-    named = {row.line for row in requests.where(catalog.has_line()).select("line").distinct().collect()}
-    return catalog.where(lambda entry: entry.line in named)
+    named = requests.where(catalog.has_line()).select("line").distinct()
+    return catalog.only(*(row.line for row in named.collect()))
 
 
 def _period_months(axis: Sequence[str]) -> Column:
@@ -156,10 +157,10 @@ def _chosen_regions(selections: DataFrame, regions: Lookup) -> DataFrame:
     """One row per selection and column of its comparison. No list of regions means all of them."""
     listed = selections.withColumn("region", F.explode("regions")).drop("regions")
     unlisted = Lookup(selections.where(F.col("regions").isNull()).drop("regions"))
-    total = selections.drop("regions").withColumns({"region": F.lit(TOTAL), "is_total": F.lit(True)})
+    total = selections.drop("regions").withColumn("region", F.lit(TOTAL))
     return (
         regions.join_to(listed, ["region"])
         .unionByName(unlisted.join_to(in_each_view(regions.table), ["view"]))
         .withColumn("is_total", F.lit(False))
-        .unionByName(total, allowMissingColumns=True)
+        .unionByName(total.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
     )

@@ -59,7 +59,7 @@ def totals_as_known(
     sold = sold_deals(extract_deals(known_rows(tracker, changes), policy))
     sums = sum_leaves(sold, ["known_from", "known_until", "month"], lines)
     states = sums.withColumn("as_of", F.explode(month_array(received_months(changes)))).where(
-        "(known_from IS NULL OR known_from <= as_of) AND (known_until IS NULL OR as_of < known_until)"
+        "coalesce(known_from <= as_of, true) AND coalesce(as_of < known_until, true)"
     )
     return finish_lines(add_up(states, ["as_of", "month"]), ["as_of", "month"], lines)
 

@@ -108,7 +108,7 @@ def estimate_quantiles(facts: DataFrame) -> DataFrame:
     )
     regional = facts.groupBy("view", "region").agg(*sketches)
     quantiles = (
-        F.when(F.col("items") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(rank))).alias(name)
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
         for name, rank in QUANTILES.items()
     )
     return (

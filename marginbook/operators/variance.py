@@ -36,7 +36,8 @@ def largest_margin_gaps(prepared: DataFrame, limit: int = 20) -> DataFrame:
     lines = [*COST_CATEGORIES, "contribution_margin"]
     booked = deal_lines(prepared, prepared.columns, lines, [ACCOUNTING])
     booked = booked.selectExpr(*prepared.columns, *(f"{line} AS booked_{line}" for line in lines))
-    both = deal_lines(booked, [*FACT_KEY, *(f"booked_{line}" for line in lines)], lines, [SYNTHETIC])
+    keep = [*FACT_KEY, *(f"booked_{line}" for line in lines)]
+    both = deal_lines(booked, keep, lines, [SYNTHETIC])
 
     gaps = {line: F.col(line) - F.col(f"booked_{line}") for line in lines}
     sizes = F.array(*(F.abs(gaps[line]) for line in COST_CATEGORIES))

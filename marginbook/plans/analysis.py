@@ -17,7 +17,7 @@ def view_variance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def view_variance_top_deals(spark: SparkSession, source: str) -> DataFrame:
-    """Per region and year, the twenty deals whose margin differs most between the views, and why."""
+    """Per region and year, the twenty deals whose margin differs most between views, and why."""
     deals = variance.largest_margin_gaps(spread_if_small(Ledger.open(spark, source).prepared()))
     figures = ["accounting_margin", "gap", "driver"]
     return as_doubles(deals, "region", "year", "rank", "entity_id", "month", *figures)
@@ -36,7 +36,7 @@ def calendar_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def margin_bridge(spark: SparkSession, source: str) -> DataFrame:
-    """How much of each year-on-year change in margin is volume, regional mix and margin per home."""
+    """Each year-on-year change in margin, split into volume, regional mix and margin per home."""
     statement = Ledger.open(spark, source).statement([UNITS, "contribution_margin"])
     return as_doubles(trends.bridge_margin(statement))
 

@@ -4,6 +4,7 @@ from marginbook.plans.shared_sql import each, query
 
 _CATEGORIES = ["remodeling", "transaction_costs", "holding", "security", "commercial"]
 _SEGMENT_LINES = "revenue gross_profit direct_costs financing_costs contribution_margin".split()
+_VAT_CLASSES = ["exempt", "unpriced", "no_margin", "taxed"]
 _HOMES = """(
     SELECT * REPLACE (if(coalesce(region, 'EDO MEX') IN (SELECT region FROM prepared),
         coalesce(region, 'EDO MEX'), 'Other') AS region)
@@ -89,7 +90,7 @@ MARGIN_DECILES = query("""
 
 VAT_BY_MONTH = query(f"""
     SELECT region, month,
-        {each("count(*) FILTER (class = '@') AS @_rows", ["exempt", "unpriced", "no_margin", "taxed"])},
+        {each("count(*) FILTER (class = '@') AS @_rows", _VAT_CLASSES)},
         sum(if(class = 'taxed', sale_price_ex_fee - buy_price, 0))::DOUBLE AS taxed_margin,
         round(coalesce(sum(vat_amount), 0), 2)::DOUBLE AS vat_due
     FROM (
@@ -138,13 +139,14 @@ INVENTORY_ROLLFORWARD = query(f"""
         count(*) FILTER (came < start AND (went IS NULL OR went >= start)) AS opening,
         count(*) FILTER (came = start) AS bought, count(*) FILTER (went = start) AS sold,
         count(*) FILTER (came <= start AND (went IS NULL OR went > start)) AS closing,
-        coalesce(sum(buy_price) FILTER (came <= start AND (went IS NULL OR went > start)), 0)::DOUBLE
+        sum(if(came <= start AND (went IS NULL OR went > start), coalesce(buy_price, 0), 0))::DOUBLE
             AS closing_value
     FROM owned, calendar GROUP BY region, start""")
 
 MILESTONE_DURATIONS = query("""
     SELECT region, year, stage, deals, out_of_order, list_avg(lengths) AS mean_days,
-        lengths[(deals + 1) // 2]::INT AS median_days, lengths[(9 * deals + 9) // 10]::INT AS p90_days
+        lengths[(deals + 1) // 2]::INT AS median_days,
+        lengths[(9 * deals + 9) // 10]::INT AS p90_days
     FROM (
         SELECT region, year, stage, count(*) FILTER (days >= 0) AS deals,
             count(*) FILTER (days < 0) AS out_of_order,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.chart import KEY_LINES
 from marginbook.functions.money import as_doubles
 from marginbook.jobs.incremental import refresh_incrementally
 from marginbook.jobs.ingest import ingest_files, loaded_lines
@@ -41,12 +42,21 @@ def deal_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def incremental_statement_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """The stored statement after the feed has been applied to it, one month of arrivals at a time."""
+    """The stored statement after the feed is applied to it, one month of arrivals at a time."""
     folder = scratch_folder(spark, "incremental")
     release = refresh_incrementally(*_tracker_and_feed(spark, source), folder)
     return as_doubles(statement_cells(release.read("statement")))
 
 
+def consolidated_statement(spark: SparkSession, source: str) -> DataFrame:
+    """The key lines over all that is known: the tracker, the delivered deals and every edit."""
+    tracker, changes = _tracker_and_feed(spark, source)
+    lines = read_table(spark, source, "tracker_export")
+    delivered = ingest_files(lines, scratch_folder(spark, "ingest")).read("deals")
+    deals = merge_changes(tracker.unionByName(delivered.select(tracker.columns)), changes)
+    return as_doubles(Ledger.from_tracker(deals).statement(KEY_LINES))
+
+
 def statement_as_of(spark: SparkSession, source: str) -> DataFrame:
     """The key totals as they were known at the end of each month of the feed."""
     totals = totals_as_known(*_tracker_and_feed(spark, source))

@@ -1,6 +1,6 @@
 """DuckDB definitions of the reports in :mod:`marginbook.plans.changes`."""
 
-from marginbook.plans.shared_sql import amount, each, query
+from marginbook.plans.shared_sql import COST_COLUMNS, PRICES, amount, each, query
 from marginbook.plans.statement_sql import CELL_VALUES
 
 _NEWEST_FIRST = "ORDER BY changed_at DESC, change_id DESC"
@@ -14,11 +14,16 @@ KEY_TOTALS = "count(*) AS units, " + each(
     "round(sum(@), 2)::DOUBLE AS @", ["revenue", "direct_costs", "contribution_margin"]
 )
 
-_MERGED = f"""
-    SELECT * FROM deal_tracker ANTI JOIN tracker_changes USING (entity_id)
-    UNION ALL BY NAME {CURRENT_IMAGES}"""
 
-INGEST_EXPORT_FILES = f"""
+def _merged(tracker: str) -> str:
+    return f"""
+        SELECT * FROM {tracker} ANTI JOIN tracker_changes USING (entity_id)
+        UNION ALL BY NAME {CURRENT_IMAGES}"""
+
+
+_MERGED = _merged("deal_tracker")
+
+_JUDGED_LINES = """
     WITH documents AS (
         SELECT *, CASE WHEN json_valid(payload) THEN
             CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS doc
@@ -29,12 +34,16 @@ INGEST_EXPORT_FILES = f"""
             CASE WHEN doc IS NULL THEN 'malformed'
                 WHEN NOT regexp_full_match(id, '[+-]?[0-9]+')
                     OR id IS NOT NULL AND TRY_CAST(id AS BIGINT) IS NULL THEN 'bad_id'
-                WHEN day IS DISTINCT FROM strftime(TRY_CAST(day AS DATE), '%Y-%m-%d') THEN 'bad_date'
+                WHEN day IS DISTINCT FROM strftime(TRY_CAST(day AS DATE), '%Y-%m-%d')
+                    THEN 'bad_date'
                 ELSE 'ok' END AS status
-        FROM documents)
+        FROM documents)"""
+
+INGEST_EXPORT_FILES = f"""{_JUDGED_LINES}
     SELECT record_id, file_name, status, TRY_CAST(id AS BIGINT) AS entity_id,
         json_extract_string(doc, '$.region') AS region, TRY_CAST(day AS DATE) AS invoice_date,
-        {each(amount("json_extract_string(doc, '$.@')") + "::DOUBLE AS @", ["sale_price", "buy_price"])}
+        {amount("json_extract_string(doc, '$.sale_price')")}::DOUBLE AS sale_price,
+        {amount("json_extract_string(doc, '$.buy_price')")}::DOUBLE AS buy_price
     FROM judged WHERE status = 'ok'
     UNION ALL BY NAME SELECT record_id, file_name, status FROM judged WHERE status != 'ok'"""
 
@@ -55,12 +64,24 @@ DEAL_HISTORY = """
 
 INCREMENTAL_STATEMENT_REFRESH = query(CELL_VALUES, _MERGED)
 
+CONSOLIDATED_STATEMENT = query(
+    f"""
+    SELECT view, if(is_total, 'Total', region) AS region, is_total, month, {KEY_TOTALS}
+    FROM exact_facts, scopes GROUP BY 1, 2, 3, 4""",
+    tracker=_merged(f"""({_JUDGED_LINES}
+        FROM deal_tracker UNION ALL BY NAME
+        SELECT TRY_CAST(id AS BIGINT) AS entity_id, TRY_CAST(day AS DATE) AS invoice_date,
+            {each("doc ->> '$.@' AS @", ["region", "deal_type", *PRICES, *COST_COLUMNS])}
+        FROM judged WHERE status = 'ok')"""),
+)
+
 STATEMENT_AS_OF = query(
     f"""
     SELECT as_of, view, month, {KEY_TOTALS}
     FROM exact_facts JOIN deals USING (row_id) GROUP BY 1, 2, 3""",
     tracker=f"""
-        WITH states AS (SELECT DISTINCT strftime(received_at, '%Y-%m') AS as_of FROM tracker_changes),
+        WITH states AS (
+            SELECT DISTINCT strftime(received_at, '%Y-%m') AS as_of FROM tracker_changes),
         winners AS (
             FROM tracker_changes JOIN states ON strftime(received_at, '%Y-%m') <= as_of
             QUALIFY row_number() OVER (PARTITION BY as_of, entity_id {_NEWEST_FIRST}) = 1)

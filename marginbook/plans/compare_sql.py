@@ -22,8 +22,8 @@ def _leaders(value: str, gap: str) -> str:
             last(region ORDER BY {value} DESC, region_order) AS worst_region,
             min({value})::DOUBLE AS worst_{value}, {gap}
         FROM ({_CONTENDERS})
-        WHERE {value} IS NOT NULL
-            AND line IN ('gross_profit', 'gross_profit_ex_vat', 'direct_costs', 'contribution_margin')
+        WHERE {value} IS NOT NULL AND line IN (
+            'gross_profit', 'gross_profit_ex_vat', 'direct_costs', 'contribution_margin')
         GROUP BY preset, view, line HAVING count(*) > 1""")
 
 

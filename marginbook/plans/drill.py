@@ -83,7 +83,8 @@ def period_drill_summary(spark: SparkSession, source: str) -> DataFrame:
 def sign_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Every deal and line with a positive cost or a negative income."""
     flagged = find_anomalies(Ledger.open(spark, source).facts(), read_catalog(spark, source))
-    return as_doubles(flagged, "view", "region", "month", "line", "entity_id", "kind", "value", "revenue")
+    cell = ["view", "region", "month", "line"]
+    return as_doubles(flagged, *cell, "entity_id", "kind", "value", "revenue")
 
 
 def anomaly_summary(spark: SparkSession, source: str) -> DataFrame:

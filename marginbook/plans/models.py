@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.chart import ACCOUNTING, COST_CATEGORIES, UNITS
+from marginbook.chart import ACCOUNTING, COST_CATEGORIES, KEY_LINES, UNITS
 from marginbook.functions.money import as_doubles
 from marginbook.ledger import Ledger
 from marginbook.models.effects import separate_effects
@@ -12,7 +12,8 @@ from marginbook.models.predictions import predict_remodeling, score_loss_risk
 from marginbook.models.profiles import cluster_cost_profiles
 from marginbook.models.region_classifier import predict_regions
 from marginbook.models.regression import calibrate_estimates, explain_margin
-from marginbook.operators.labels import cluster_labels
+from marginbook.operators.labels import cluster_labels, rescuable_deals
+from marginbook.operators.lines import sum_lines
 from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_tracker
@@ -30,7 +31,8 @@ def cost_outliers_clipped(spark: SparkSession, source: str) -> DataFrame:
 
 def unusual_deal_scores(spark: SparkSession, source: str) -> DataFrame:
     """All sold deals from the most unusual mix of prices and costs to the most ordinary."""
-    return as_doubles(score_unusual_deals(Ledger.open(spark, source).facts(MIX_LINES, [ACCOUNTING])))
+    facts = Ledger.open(spark, source).facts(MIX_LINES, [ACCOUNTING])
+    return as_doubles(score_unusual_deals(facts))
 
 
 def region_month_effects(spark: SparkSession, source: str) -> DataFrame:
@@ -43,6 +45,14 @@ def region_label_clusters(spark: SparkSession, source: str) -> DataFrame:
     return cluster_labels(read_tracker(spark, source))
 
 
+def region_rescue(spark: SparkSession, source: str) -> DataFrame:
+    """The booked figures that each region would get back from Other if its typos were corrected."""
+    ledger = Ledger.open(spark, source)
+    strays = rescuable_deals(ledger.prepared(), cluster_labels(ledger.deals), ledger.regions)
+    gains = sum_lines(strays, ["canonical"], KEY_LINES, [ACCOUNTING])
+    return as_doubles(gains.withColumnRenamed("canonical", "region").drop("view"))
+
+
 def estimate_calibration(spark: SparkSession, source: str) -> DataFrame:
     """For each cost, how the booked amounts relate to what was estimated."""
     return calibrate_estimates(Ledger.open(spark, source).sold())
@@ -61,7 +71,7 @@ def loss_risk_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unbooked_cost_accruals(spark: SparkSession, source: str) -> DataFrame:
-    """The remodeling cost to accrue for sold homes without a booking, and a test on recent sales."""
+    """The remodeling cost to accrue for sold homes without a booking, tested on recent sales."""
     ledger = Ledger.open(spark, source)
     prepared = spread_if_small(ledger.prepared())
     return as_doubles(predict_remodeling(prepared, ledger.months(_TEST_PERIOD)))

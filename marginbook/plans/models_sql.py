@@ -7,7 +7,8 @@ _CLIPPING_PASSES = ", ".join(
     f"""pass_{number} AS (
         SELECT * REPLACE (CASE WHEN removed_in_round IS NOT NULL THEN removed_in_round
             WHEN abs(cost_share - avg(cost_share) OVER peers)
-                > 3 * stddev_pop(cost_share) OVER peers + 1e-9 THEN {number} END AS removed_in_round)
+                > 3 * stddev_pop(cost_share) OVER peers + 1e-9
+            THEN {number} END AS removed_in_round)
         FROM pass_{number - 1} WINDOW peers AS (PARTITION BY region, line, removed_in_round))"""
     for number in range(1, 11)
 )
@@ -36,7 +37,8 @@ _SWEEPS = ", ".join(
 _EFFECTS = each(
     """
     SELECT view, '@' AS factor, @ AS level, sum(deals)::BIGINT AS deals,
-        min(overall_mean) AS overall_mean, if(abs(min(@_effect)) < 0.001, 0, min(@_effect)) AS effect
+        min(overall_mean) AS overall_mean,
+        if(abs(min(@_effect)) < 0.001, 0, min(@_effect)) AS effect
     FROM sweep_20 GROUP BY view, @""",
     ["region", "month"],
     " UNION ALL ",
@@ -47,7 +49,8 @@ REGION_MONTH_EFFECTS = query(f"""
         SELECT view, region, month, overall_mean, count(*) AS deals,
             sum(contribution_margin - overall_mean) AS residual,
             0::DOUBLE AS region_effect, 0::DOUBLE AS month_effect
-        FROM (SELECT *, avg(contribution_margin) OVER (PARTITION BY view) AS overall_mean FROM facts)
+        FROM (SELECT *, avg(contribution_margin) OVER (PARTITION BY view) AS overall_mean
+              FROM facts)
         GROUP BY 1, 2, 3, 4),
     {_SWEEPS} {_EFFECTS}""")
 

@@ -38,7 +38,9 @@ def answer_comparison_requests(
     return requests.answer_comparisons(asked, statement, ledger.regions, catalog)
 
 
-def answer_drill_requests(spark: SparkSession, source: str, rejects: str | None = None) -> DataFrame:
+def answer_drill_requests(
+    spark: SparkSession, source: str, rejects: str | None = None
+) -> DataFrame:
     """The summary of each requested drill-down, into a monthly cell or over a period."""
     ledger, catalog, asked = _admit(spark, source, rejects, *requests.DRILLS)
     lines = requests.lines_asked_for(asked, catalog)
@@ -51,6 +53,7 @@ def _admit(
     """Load the requests of some kinds, and set those that have no answer aside in ``rejects``."""
     ledger, catalog = Ledger.open(spark, source), read_catalog(spark, source)
     asked = read_table(spark, source, "report_requests").where(F.col("kind").isin(*kinds))
-    admitted, rejected = requests.split_rejects(requests.resolve_requests(asked, ledger.axis), catalog)
+    resolved = requests.resolve_requests(asked, ledger.axis)
+    admitted, rejected = requests.split_rejects(resolved, catalog)
     publish_table(rejected, rejects or scratch_folder(spark, "requests"), "rejects")
     return ledger, catalog, admitted

@@ -143,7 +143,7 @@ full_quarters AS (
     GROUP BY quarter HAVING count(*) = 3),
 presets AS (
     SELECT 'all' AS preset, month FROM axis
-    UNION ALL {each("SELECT 'last_@', month FROM axis WHERE age <= @", ["3", "6", "12"], " UNION ALL ")}
+    UNION ALL SELECT 'last_' || n, month FROM axis, unnest([3, 6, 12]) AS spans(n) WHERE age <= n
     UNION ALL SELECT 'year', month FROM axis WHERE year = (SELECT max(year) FROM axis)
     UNION ALL SELECT 'full_quarter', month FROM axis
         WHERE coalesce(quarter = (SELECT max(quarter) FROM full_quarters), age <= 3)),

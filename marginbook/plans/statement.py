@@ -100,7 +100,7 @@ def full_refresh_restart(spark: SparkSession, source: str) -> DataFrame:
 
 
 def statement_page(spark: SparkSession, source: str, period: str = "last_12") -> DataFrame:
-    """Each region's published statement with shares of revenue and the cells that can be drilled."""
+    """Each region's published statement, with shares of revenue and drillable cells marked."""
     published = publish_statement(spark, source, scratch_folder(spark, "statement"))
     statement, entries = published.statement(), published.region_entries()
     cells = page(statement, entries, published.catalog, published.months(period))

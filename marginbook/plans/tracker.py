@@ -41,7 +41,8 @@ def tracker_extract(spark: SparkSession, source: str) -> DataFrame:
 def snapshot_write(spark: SparkSession, source: str) -> DataFrame:
     """Write a snapshot of the extract, and profile what was written."""
     output = scratch_folder(spark, "refresh")
-    return profile_tracker(write_snapshot(read_tracker(spark, source), source, output).read("deals"))
+    snapshot = write_snapshot(read_tracker(spark, source), source, output)
+    return profile_tracker(snapshot.read("deals"))
 
 
 def snapshot_read(spark: SparkSession, source: str) -> DataFrame:
@@ -92,7 +93,8 @@ def month_cohort(spark: SparkSession, source: str) -> DataFrame:
 
 def region_default_fill(spark: SparkSession, source: str) -> DataFrame:
     """Sold deals per label once unlabelled ones have the default, and how many were filled in."""
-    labels = sold_deals(read_tracker(spark, source)).groupBy(filled_label("raw_region").alias("label"))
+    sold = sold_deals(read_tracker(spark, source))
+    labels = sold.groupBy(filled_label("raw_region").alias("label"))
     filled = F.count_if(F.col("raw_region").isNull())
     return labels.agg(F.count("*").alias("n_rows"), filled.alias("filled_rows"))
 

@@ -3,6 +3,8 @@
 from marginbook.plans.changes_sql import CURRENT_IMAGES, INGEST_EXPORT_FILES, KEY_TOTALS
 from marginbook.plans.shared_sql import BOOKED_COSTS, amount, each, query
 
+_STATUSES = ["ok", "malformed", "bad_id", "bad_date"]
+
 CURRENT_MARGIN = query(
     f"SELECT view, month, {KEY_TOTALS} FROM exact_facts GROUP BY view, month", CURRENT_IMAGES
 )
@@ -43,7 +45,7 @@ CHANGE_ACTIVITY = """
 
 EXPORT_QUALITY = f"""
     SELECT file_name, count(*) AS n_lines,
-        {each("count(*) FILTER (status = '@') AS @_lines", ["ok", "malformed", "bad_id", "bad_date"])},
+        {each("count(*) FILTER (status = '@') AS @_lines", _STATUSES)},
         count(invoice_date) AS sold_lines,
-        coalesce(sum({amount("sale_price")}) FILTER (invoice_date IS NOT NULL), 0)::DOUBLE AS revenue
+        sum(if(invoice_date IS NULL, 0, coalesce({amount("sale_price")}, 0)))::DOUBLE AS revenue
     FROM ({INGEST_EXPORT_FILES}) GROUP BY file_name"""

@@ -1,6 +1,7 @@
 """What the streaming jobs share: the file source, triggers and exactly-once batches."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,13 @@ def fold_batches(
     The batch id is published together with the tables, so a batch that Spark replays after a
     stop is recognised and skipped.
     """
+    release = Release.latest(stream.sparkSession, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        release = Release.latest(batch.sparkSession, folder)
+        nonlocal release
         if batch_id > release.notes.get("batch_id", -1):
-            fold(release, batch).with_notes(batch_id=batch_id).publish()
+            draft = replace(release, spark=batch.sparkSession)
+            release = fold(draft, batch).with_notes(batch_id=batch_id).publish()
 
     return start(stream.writeStream.foreachBatch(apply), folder, every)
 

@@ -19,7 +19,8 @@ from marginbook.sources.schemas import CHANGES, EXPORT_LINES, TEXT_AMOUNTS, TRAC
 from tests.building import FEED_START, Record, arrow_table, change, deletion
 
 BULK_ID = 7
-MONTHS = ["2023-02", "2023-12", *(f"2024-{n:02d}" for n in (1, 2, 3, 4, 6, 7, 8, 9, 10, 12)), "2025-02", "2025-03"]
+MONTHS = ["2023-02", "2023-12", "2025-02", "2025-03"]
+MONTHS += [f"2024-{number:02d}" for number in range(1, 13) if number not in (5, 11)]
 SOLD_ROWS_BY_LABEL = {
     "NORTH": 130,
     "SOUTH": 60,
@@ -35,9 +36,11 @@ SOLD_ROWS_BY_LABEL = {
     "NÓRTH ": 2,
 }
 
-_COSTS = [None] * 6 + [0.0, 100.0, 100.0, 250.5, 0.005, 1234.56785, 33.3333, 4100.0, -0.004, -0.005, -75.0]
+_COSTS = [None] * 6 + [0.0, 100.0, 100.0, 250.5, 0.005, 1234.56785, 33.3333, 4100.0]
+_COSTS += [-0.004, -0.005, -75.0]
 _UNREADABLE = [math.nan, math.inf, -math.inf, 1e14, -3e20]
-_TEXTS = [None, "0", " 950 ", "1.250E+03", "+.5", "7.", "-20", "0.00495", "", "N/A", "1,250.00", "$900", "\t5", "１２", "1e14", "NaN"]
+_TEXTS = [None, "0", " 950 ", "1.250E+03", "+.5", "7.", "-20", "0.00495"]
+_TEXTS += ["", "N/A", "1,250.00", "$900", "\t5", "１２", "1e14", "NaN"]
 _CATEGORIES = {
     "deal_type": ["loan", "loan", "compra-venta", "Compra-Venta", None],
     "lender": ["IDB", "BBVA", "bbva", "FONDO", None],
@@ -65,9 +68,13 @@ def write_awkward_tables(folder: Path, sample: Path) -> None:
         pq.write_table(table, folder / f"{name}.parquet")
 
 
+def _pick(chance: random.Random, choices: dict[str, list]) -> Record:
+    return {name: chance.choice(values) for name, values in choices.items()}
+
+
 def _deal(chance: random.Random, entity_id: int | None, region: str | None, sold: bool) -> Record:
     day = date.fromisoformat(f"{chance.choice(MONTHS)}-{chance.choice([1, 15, 28]):02d}")
-    row: Record = {name: chance.choice(values) for name, values in _CATEGORIES.items()}
+    row = _pick(chance, _CATEGORIES)
     for field in TRACKER:
         if field.name in TEXT_AMOUNTS:
             row[field.name] = chance.choice(_TEXTS)
@@ -92,9 +99,10 @@ def _tracker(chance: random.Random) -> list[Record]:
     rows: list[Record] = []
     for label, sold_rows in SOLD_ROWS_BY_LABEL.items():
         for number in range(sold_rows + 4):
-            own_id = 1000 + len(rows)
-            shared_ids = [] if "THRESHOLD" in (label or "") else [None, BULK_ID, chance.randrange(8, 30)]
-            rows.append(_deal(chance, chance.choice([own_id] * 4 + shared_ids), label, number < sold_rows))
+            ids = [1000 + len(rows)] * 4
+            if "THRESHOLD" not in (label or ""):
+                ids += [None, BULK_ID, chance.randrange(8, 30)]
+            rows.append(_deal(chance, chance.choice(ids), label, number < sold_rows))
     credit_notes = [
         {name: -value if isinstance(value, float) else value for name, value in row.items()}
         for row in rows[:12]
@@ -107,9 +115,11 @@ def _changes(chance: random.Random, tracker: list[Record]) -> list[Record]:
     homes = [BULK_ID] * 12 + [*range(8, 14), *range(1000, 1012), 5000, 5001]
     feed = []
     for change_id in range(1, 120):
-        home, day, delay = chance.choice(homes), chance.randrange(0, 45, 3), chance.choice([0, 0, 1 / 24, 0.1, 20])
+        home, day = chance.choice(homes), chance.randrange(0, 45, 3)
+        delay = chance.choice([0, 0, 1 / 24, 0.1, 20])
         image = _deal(chance, home, chance.choice(["NORTH", "NEW", None]), chance.random() < 0.8)
-        feed.append(change(change_id, day, image, delay, chance.choice(["upsert"] * 4 + ["delete", "DELETE"])))
+        op = chance.choice(["upsert"] * 4 + ["delete", "DELETE"])
+        feed.append(change(change_id, day, image, delay, op))
     leaving = next(row["entity_id"] for row in tracker if row["region"] == "AT THRESHOLD")
     new_month = _deal(chance, 6001, "SOUTH", True) | {"invoice_date": date(2026, 9, 1)}
     return [
@@ -126,13 +136,14 @@ def _export_lines(chance: random.Random) -> list[Record]:
     fields = {
         "entity_id": [1, "17", -4, None, "TMP-17", 2**63, 1.5, ""],
         "region": ["NORTH", " ñ ", None],
-        "invoice_date": ["2024-02-29", "2024-03-01", None, "2023-02-29", "2024-3-1", "", "01/03/2024"],
+        "invoice_date": ["2024-02-29", "2024-03-01", None, "2023-02-29", "2024-3-1", "", "1/3/24"],
         "sale_price": [1000, 1000.00005, " 950 ", "1,250.00", "NaN", 1e14, None, True],
         "buy_price": [900.5, "9e2", {"amount": 1}],
         "remarks": ["x" * 3000],
     }
-    payloads = [json.dumps({name: chance.choice(values) for name, values in fields.items()}) for _ in range(120)]
-    payloads += [None, "", "null", "[]", "{}", "{}", '{"entity_id": 1', "id,region", '[{"entity_id": 1}]', "{} {}", "{},{}", "{}]", "{'entity_id': 1}", '{"entity_id": 1} x']
+    payloads = [json.dumps(_pick(chance, fields)) for _ in range(120)]
+    payloads += [None, "", "null", "[]", "{}", "{}", "{} {}", "{},{}", "{}]", "id,region"]
+    payloads += ['{"entity_id": 1', '[{"entity_id": 1}]', "{'entity_id': 1}", '{"entity_id": 1} x']
     return [
         {"record_id": number, "file_name": f"part-{number % 3}.jsonl", "payload": payload}
         for number, payload in enumerate(payloads)
@@ -145,7 +156,13 @@ def _requests(chance: random.Random) -> list[Record]:
         "kind": ["statement", "comparison", "cell_drill", "period_drill", "period_drill", "export"],
         "view_name": [None, "accounting", "synthetic", "synthetic", "Synthetic"],
         "region": [None, "Total", "NORTH", "Other", "", "north"],
-        "regions": [None, [], ["NORTH"], ["SOUTH", None, "Total", "SOUTH", "nowhere"], ["", "GUANAJUATO", "Other"]],
+        "regions": [
+            None,
+            [],
+            ["NORTH"],
+            ["SOUTH", None, "Total", "SOUTH", "nowhere"],
+            ["", "GUANAJUATO", "Other"],
+        ],
         "period_mode": [None, "all", "last_6", "full_quarter", "year", "range", "range", "ytd"],
         "period_year": [None, 2024, 1999],
         "from_month": bounds,
@@ -156,8 +173,7 @@ def _requests(chance: random.Random) -> list[Record]:
         "drill_month": [None, "2024-05", *MONTHS],
     }
     return [
-        {"request_id": number, "requested_at": FEED_START}
-        | {name: chance.choice(values) for name, values in choices.items()}
+        {"request_id": number, "requested_at": FEED_START, **_pick(chance, choices)}
         for number in range(300)
     ]
 

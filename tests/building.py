@@ -19,7 +19,10 @@ FEED_START = datetime(2026, 8, 13)
 
 
 def deal(
-    entity_id: int | None = 1, region: str | None = "NORTH", sold: str | None = "2024-01-15", **fields
+    entity_id: int | None = 1,
+    region: str | None = "NORTH",
+    sold: str | None = "2024-01-15",
+    **fields: Any,
 ) -> Record:
     """A tracker row; the columns that are not given are null."""
     invoice_date = date.fromisoformat(sold) if sold else None

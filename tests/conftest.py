@@ -22,11 +22,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send small inputs down the paths of very large ones: salted joins and many slices."""
+    """Treat small inputs like very large ones: salted joins, many slices and batches."""
     settings = {
         BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
     }
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -15,8 +15,8 @@ def admin_facts(spark, deals):
 
 def test_ties_go_opposite_ways_in_the_table_and_in_the_insights(spark, catalog):
     ledger = ledger_of(spark, [deal(region=name, sale_price=100, buy_price=90) for name in "AB"])
-    statement = ledger.statement(["units", "revenue", "purchase_cost", "gross_profit"], [ACCOUNTING])
-    entries = ledger.region_entries()
+    lines = ["units", "revenue", "purchase_cost", "gross_profit"]
+    statement, entries = ledger.statement(lines, [ACCOUNTING]), ledger.region_entries()
 
     table = compare.best_and_worst(statement, entries, catalog.only("purchase_cost"), JANUARY)
     assert rows_of(table, "best_region", "worst_region") == [("B", "A")] * 3

@@ -18,6 +18,7 @@ from marginbook.models.region_classifier import predict_regions
 from marginbook.models.regression import MARGIN_TERMS, explain_margin
 from marginbook.operators.labels import cluster_labels
 from marginbook.plans import models
+from marginbook.plans.changes_sql import KEY_TOTALS
 from marginbook.plans.shared_sql import query
 from tests.building import deal, ledger_of, rows_of, tracker_of
 from tests.comparing import assert_matches_sql, run_sql
@@ -54,17 +55,26 @@ def test_label_clusters_equal_comparing_all_pairs(spark):
     expected = []
     for label, cluster in sorted(clusters.items()):
         canonical = min(cluster, key=lambda member: (-counts[member], member))
-        expected.append((label, counts[label], canonical, len(cluster), sum(map(counts.get, cluster))))
+        size = len(cluster), sum(map(counts.get, cluster))
+        expected.append((label, counts[label], canonical, *size))
 
     tracker = tracker_of(spark, [deal(region=label) for label in labels])
     assert rows_of(cluster_labels(tracker)) == expected
 
 
+def test_only_misspellings_of_a_reporting_region_are_rescued(spark, awkward):
+    misspelt_north = f"""
+        SELECT 'NORTH' AS region, {KEY_TOTALS} FROM exact_facts JOIN prepared USING (row_id)
+        WHERE view = 'accounting' AND raw_region IN ('north', 'NÓRTH ')"""
+    assert_matches_sql(models.region_rescue(spark, awkward), query(misspelt_north), awkward)
+
+
 def test_margin_regression_equals_least_squares(spark, awkward):
     rows = run_sql(
         query("""
-            SELECT view, contribution_margin, 1 AS intercept, purchase_cost, remodeling, holding_days,
-                fee > 0 AS has_fee, coalesce(deal_type = 'compra-venta', false) AS vat_exempt
+            SELECT view, contribution_margin, 1 AS intercept, purchase_cost, remodeling,
+                holding_days, fee > 0 AS has_fee,
+                coalesce(deal_type = 'compra-venta', false) AS vat_exempt
             FROM facts JOIN deals USING (row_id)
             WHERE revenue > 0 AND purchase_cost < 0 AND holding_days IS NOT NULL"""),
         awkward,
@@ -131,8 +141,8 @@ def test_accruals_beat_the_median_on_recent_bookings(spark, medium):
         WHERE remodel_booked_acc > 0 AND NOT {IS_RECENT}""",
         medium,
     )
-    error, baseline = ((test["booked"] - guess).abs().median() for guess in (test["predicted"], median))
-    assert error < 0.7 * baseline
+    error = (test["booked"] - test["predicted"]).abs().median()
+    assert error < 0.7 * (test["booked"] - median).abs().median()
 
 
 def test_regions_of_recent_deals_are_recognised(spark, medium):
@@ -184,8 +194,8 @@ def test_five_distinct_profiles_get_a_cluster_each(spark):
 
 
 def test_a_rare_combination_of_ordinary_costs_is_the_most_unusual(spark):
-    def held(entity_id, holding_months, financed_months):
-        costs = {"holding_admin_acc": 2 * holding_months, "financing_costs_acc": 9 * financed_months}
+    def held(entity_id, months_held, months_financed):
+        costs = {"holding_admin_acc": 2 * months_held, "financing_costs_acc": 9 * months_financed}
         return deal(entity_id, sale_price=1000, sale_price_ex_fee=1000, buy_price=800, **costs)
 
     deals = [held(n, 1 + n % 12, 1 + n % 12) for n in range(200)] + [held(999, 11, 2), deal(None)]

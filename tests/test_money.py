@@ -39,15 +39,16 @@ def test_a_double_stands_for_its_decimal_value(spark):
     chance = random.Random(3)
     values = [0.00005, -0.00015, 2.67505, 0.1 + 0.2, -0.0, 99999999999.99995, 9.9e13]
     for _ in range(3000):
-        values.append(round(chance.uniform(-1, 1) * 10 ** chance.randint(0, 13), chance.randint(0, 6)))
+        value = chance.uniform(-1, 1) * 10 ** chance.randint(0, 13)
+        values.append(round(value, chance.randint(0, 6)))
     expected = [Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for value in values]
     assert read_both_ways(spark, values, "double") == expected
 
 
 def test_split_sums_stay_exact_beyond_the_range_of_a_bigint(spark):
     ticks = [10**18 - 1] * 500 + [-(10**17) - 7] * 30 + [3]
-    frame = spark.createDataFrame([(n % 4, value) for n, value in enumerate(ticks)], "part int, t long")
-    parts = frame.groupBy("part").agg(F.expr(money.sum_ticks_sql("t")).alias("s"))
+    frame = spark.createDataFrame(enumerate(ticks), "n int, t long")
+    parts = frame.groupBy(F.col("n") % 4).agg(F.expr(money.sum_ticks_sql("t")).alias("s"))
     total = parts.selectExpr(money.sum_amount_sql(money.merge_sums_sql("s"))).first()[0]
     assert total * 10000 == sum(ticks)
 

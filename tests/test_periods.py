@@ -56,6 +56,7 @@ def test_requests_resolve_like_single_periods(spark):
     choices = list(product(MODES, [None, 2023], bounds, bounds, ["from", "to"]))
     columns = ["period_mode", "period_year", "from_month", "to_month", "changed_bound"]
     blanks = (f"string(NULL) AS {name}" for name in ("view_name", "region", "drill_month"))
-    requests = spark.createDataFrame(choices, columns).selectExpr("*", "'statement' AS kind", *blanks)
+    requests = spark.createDataFrame(choices, columns)
+    requests = requests.selectExpr("*", "'statement' AS kind", *blanks)
     for *choice, months in resolve_requests(requests, AXIS).select(*columns, "months").collect():
         assert months == Period(*choice).months(AXIS)

@@ -141,7 +141,10 @@ def test_a_merge_can_be_repeated_and_a_stopped_one_harms_nothing(spark, folder):
     feed = changes_of(spark, [change(8, 0, deal(1, "SOUTH")), deletion(9, 0, 2)])
     once = tracker.store_merged(original, feed, folder)
     assert once.columns == [*TRACKER.names, "change_id"]
-    assert rows_of(once, "entity_id", "region", "change_id") == [(1, "SOUTH", 8), (None, "NORTH", None)]
+    assert rows_of(once, "entity_id", "region", "change_id") == [
+        (1, "SOUTH", 8),
+        (None, "NORTH", None),
+    ]
     assert rows_of(tracker.store_merged(once, feed, folder)) == rows_of(once)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):

@@ -25,7 +25,8 @@ def test_distinct_homes_are_within_five_percent(spark, source):
     truth = exact(
         """
         SELECT if(is_total, 'Total', region), is_total, period, count(*), count(DISTINCT entity_id)
-        FROM prepared, scopes, unnest([year::VARCHAR, 'all']) AS periods(period) GROUP BY 1, 2, 3""",
+        FROM prepared, scopes, unnest([year::VARCHAR, 'all']) AS periods(period)
+        GROUP BY 1, 2, 3""",
         source,
         key_size=3,
     )

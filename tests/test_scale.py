@@ -69,7 +69,8 @@ def test_running_totals_equal_a_window_without_a_large_slice(spark, lopsided, gr
 
 
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_rows(lopsided, ["key"], ["value"], 5)))
+    plan = plan_of(top_rows(lopsided, ["key"], ["value"], 5))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_components_follow_long_chains(spark):
@@ -78,7 +79,7 @@ def test_components_follow_long_chains(spark):
     chain, star = nodes[:120], nodes[120:]
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star)]
     roots = dict(rows_of(connected_components(spark.createDataFrame(links))))
-    assert roots == {node: min(part) for part in (chain, star) for node in part if node != min(part)}
+    assert roots == {node: min(part) for part in (chain, star) for node in sorted(part)[1:]}
 
 
 def test_the_statement_reads_the_deals_once_and_sums_them_in_generated_code(spark, small):
@@ -88,7 +89,7 @@ def test_the_statement_reads_the_deals_once_and_sums_them_in_generated_code(spar
     assert len(re.findall(r"FileScan parquet \[.*sale_price", final_plan)) == 1
     assert "Python" not in final_plan
     assert "SortMergeJoin" not in final_plan
-    assert all(re.search(r"\*\(\d+\)", line) for line in final_plan.splitlines() if "Aggregate" in line)
+    assert final_plan.count("Aggregate(") == len(re.findall(r"\*\(\d+\) HashAggregate", final_plan))
 
 
 def test_a_narrow_question_reads_few_columns_and_pushes_its_dates_down(spark, small, capsys):

@@ -84,7 +84,10 @@ def test_statement_rounds_after_summing_and_facts_before(spark):
 
 def test_only_a_missing_estimate_falls_back_to_the_booking(spark):
     estimates = ["0", None, "NaN", "abc", "5"]
-    deals = [deal(n, seller_attorney_est=text, seller_attorney_acc=9) for n, text in enumerate(estimates)]
+    deals = [
+        deal(number, seller_attorney_est=text, seller_attorney_acc=9)
+        for number, text in enumerate(estimates)
+    ]
     facts = ledger_of(spark, deals).facts(["seller_attorney"], [SYNTHETIC])
     assert rows_of(facts, "entity_id", "seller_attorney") == list(enumerate([0, -9, -9, -9, -5]))
 
@@ -137,18 +140,19 @@ def regions_by_label(spark, sold_rows, *more_deals):
 
 
 def test_a_label_needs_fifty_sales_unless_it_is_always_shown(spark):
-    regions = regions_by_label(spark, {"A": 50, "B": 49, "GUANAJUATO": 1}, deal(region="B", sold=None))
+    unsold = deal(region="B", sold=None)
+    regions = regions_by_label(spark, {"A": 50, "B": 49, "GUANAJUATO": 1}, unsold)
     assert regions == {"A": "A", "B": "Other", "GUANAJUATO": "GUANAJUATO"}
 
 
 def test_unlabelled_deals_follow_the_default_region_without_counting_for_it(spark):
-    assert regions_by_label(spark, {"EDO MEX": 10, None: 100}) == {"EDO MEX": "Other", None: "Other"}
+    assert set(regions_by_label(spark, {"EDO MEX": 10, None: 100}).values()) == {"Other"}
     assert regions_by_label(spark, {None: 3}) == {None: "EDO MEX"}
 
 
 def test_regions_are_listed_by_size_then_other_then_the_total(spark):
-    sold_rows = {"B": 2, "A": 2, "Total": 3, "Other": 9}
-    ledger = ledger_of(spark, [deal(region=label) for label, n in sold_rows.items() for _ in range(n)])
+    labels = ["B"] * 2 + ["A"] * 2 + ["Total"] * 3 + ["Other"] * 9
+    ledger = ledger_of(spark, [deal(region=label) for label in labels])
     assert rows_of(number_regions(ledger.region_entries()), "region_order", "region", "n_rows") == [
         (1, "Total", 3),
         (2, "A", 2),

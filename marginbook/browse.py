@@ -9,24 +9,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.catalog import LineCatalog
 from marginbook.chart import ACCOUNTING, VIEWS, check_choices
+from marginbook.errors import UnknownChoiceError
 from marginbook.operators import compare, drill
+from marginbook.operators.concentration import SUMMARY, summarise_months, summarise_periods
+from marginbook.operators.lines import FACT_KEY
 from marginbook.operators.periods import Period
-from marginbook.operators.statement import format_page, page
+from marginbook.operators.statement import format_page, page, revenue_share
 from marginbook.policy import TOTAL
 from marginbook.sources.publication import Publication
 
-_LAST_YEAR = Period("last_12")
-_LAST_QUARTER = Period("last_3")
+_LAST_12 = Period("last_12")
+_LAST_3 = Period("last_3")
 
 
 def statement_table(
-    published: Publication, view: str = ACCOUNTING, region: str = TOTAL, period: Period = _LAST_YEAR
+    published: Publication, view: str = ACCOUNTING, region: str = TOTAL, period: Period = _LAST_12
 ) -> DataFrame:
     """A region's statement as text, months across: money in thousands, then share of revenue."""
     months = period.months(published.axis)
-    is_chosen = (F.col("region") == region) & (F.col("is_total") == (region == TOTAL))
-    entry = published.region_entries().where(is_chosen)
+    entry = _region_entry(published, region)
     cells = _in_view(page(published.statement(), entry, published.catalog, months), view)
     text = F.rtrim(F.concat_ws("  ", "value_text", "share_text"))
     lines = format_page(cells).groupBy("line_no", "line_label")
@@ -37,7 +40,7 @@ def comparison_table(
     published: Publication,
     view: str = ACCOUNTING,
     regions: Sequence[str] | None = None,
-    period: Period = _LAST_QUARTER,
+    period: Period = _LAST_3,
     metric: str = "amount",
 ) -> DataFrame:
     """The headline lines of some regions (by default all) and the total, best and worst marked."""
@@ -46,10 +49,14 @@ def comparison_table(
     entries = compare.choose_regions(published.region_entries(), regions)
     rows = compare.comparison(published.statement(), entries, published.catalog, months)
     judged = compare.with_standing(_in_view(rows, view), ["line"], metric, published.catalog)
+    text = F.col(f"{metric}_text")
+    if metric == "amount":
+        has_share = revenue_share("amount").isNotNull()
+        text = F.concat_ws("  ", text, F.when(has_share, F.col("share_text")))
     return (
         compare.format_comparison(judged, months)
         .orderBy(published.catalog.attribute("line_no"), "region_order")
-        .select("period_label", "line", "region", "is_total", f"{metric}_text", "standing")
+        .select("period_label", "line", "region", "is_total", text.alias(metric), "standing")
     )
 
 
@@ -57,7 +64,7 @@ def insights(
     published: Publication,
     view: str = ACCOUNTING,
     regions: Sequence[str] | None = None,
-    period: Period = _LAST_QUARTER,
+    period: Period = _LAST_3,
 ) -> DataFrame:
     """Which of the regions leads and which lags on the key margins, and by how many points."""
     entries = compare.choose_regions(published.region_entries(), regions)
@@ -74,13 +81,45 @@ def drill_down(
     region: str = TOTAL,
 ) -> DataFrame:
     """What is behind a figure, largest first: the deals of a month, or the homes of a period."""
-    (entry,) = published.catalog.drillable().shown_in(view).only(line)
+    facts, (entry,) = _drill_inputs(published, line, when, view, region)
+    rank = drill.drill_homes if isinstance(when, Period) else drill.drill_months
+    items = rank(facts, line, entry.expected_sign, region).drop("view", *drill.SCOPE)
+    return items.select("rank", *items.drop("rank").columns).orderBy("rank")
+
+
+def drill_summary(
+    published: Publication,
+    line: str,
+    when: str | Period,
+    view: str = ACCOUNTING,
+    region: str = TOTAL,
+) -> DataFrame:
+    """The count, total, top-five share and wrong signs of what :func:`drill_down` lists."""
+    facts, catalog = _drill_inputs(published, line, when, view, region)
     if isinstance(when, Period):
-        rank, months = drill.drill_homes, when.months(published.axis)
+        cells = summarise_periods(facts, catalog, {when.mode: when.months(published.axis)})
     else:
-        rank, months = drill.drill_months, [when]
-    items = rank(published.facts([view], months), line, entry.expected_sign, region)
-    return items.drop("view", *drill.SCOPE).orderBy("rank")
+        cells = summarise_months(facts, catalog)
+    return cells.where(F.col("is_total") == (region == TOTAL)).select(*SUMMARY)
+
+
+def _drill_inputs(
+    published: Publication, line: str, when: str | Period, view: str, region: str
+) -> tuple[DataFrame, LineCatalog]:
+    catalog = published.catalog.drillable().shown_in(view).only(line)
+    months = when.months(published.axis) if isinstance(when, Period) else [when]
+    facts = published.facts([view], months).select("view", *FACT_KEY, *sorted({line, "revenue"}))
+    _region_entry(published, region)
+    return facts if region == TOTAL else facts.where(F.col("region") == region), catalog
+
+
+def _region_entry(published: Publication, region: str) -> DataFrame:
+    """The entry of a region or the total; an unknown name is an error rather than an empty page."""
+    is_chosen = (F.col("region") == region) & (F.col("is_total") == (region == TOTAL))
+    entry = published.region_entries().where(is_chosen)
+    if entry.isEmpty():
+        raise UnknownChoiceError(f"unknown region {region!r}; see the region_catalog report")
+    return entry
 
 
 def _in_view(rows: DataFrame, view: str) -> DataFrame:

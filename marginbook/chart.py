@@ -7,7 +7,7 @@ they can be taken after the leaves are aggregated rather than on every deal.
 How the lines are labelled, nested and hidden in reports is up to :mod:`marginbook.catalog`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
@@ -45,6 +45,10 @@ class Subtotal:
     plus: dict[str, tuple[str, ...]]
     minus: tuple[str, ...] = ()
 
+    def members(self, views: Iterable[str]) -> list[str]:
+        """The lines that it is made of in any of the views."""
+        return sorted({*self.minus, *(line for view in views for line in self.plus[view])})
+
 
 def _column(name: str, column: str, is_cost: bool = True) -> Leaf:
     return Leaf(name, {column: None}, is_cost)
@@ -169,22 +173,34 @@ def lines_among(columns: Iterable[str]) -> list[str]:
     return [line for line in LINES if line in present]
 
 
-def ingredients(
-    lines: Iterable[str], views: Iterable[str] = VIEWS
-) -> tuple[list[Leaf], list[Subtotal]]:
-    """The leaves and subtotals that ``lines`` depend on, each subtotal after its members."""
+def leaves_under(line: str, view: str) -> list[Leaf]:
+    """The leaves that a line adds up in a view."""
+    if line in LEAVES:
+        return [LEAVES[line]]
+    return [leaf for member in SUBTOTALS[line].plus[view] for leaf in leaves_under(member, view)]
+
+
+def ingredients(lines: Sequence[str], views: Sequence[str]) -> tuple[list[str], list[Subtotal]]:
+    """The fewest *blocks* to take from the deals, and the subtotals that lead on to ``lines``.
+
+    A block is a leaf, or a subtotal whose members are not needed by themselves. Each of the
+    subtotals comes after its members.
+    """
     check_choices("line", lines, LINES)
     check_choices("view", views, VIEWS)
-    members: dict[str, list[str]] = {}
-    waiting = list(lines)
+
+    def is_block(name: str) -> bool:
+        if name in LEAVES:
+            return True
+        members = SUBTOTALS[name].members(views)
+        return not SUBTOTALS[name].minus and all(m not in lines and is_block(m) for m in members)
+
+    needs: dict[str, list[str]] = {}
+    waiting = [line for line in lines if line != UNITS]
     while waiting:
         name = waiting.pop()
-        members[name] = []
-        if subtotal := SUBTOTALS.get(name):
-            members[name] = [*subtotal.minus, *(m for view in views for m in subtotal.plus[view])]
-            waiting += [member for member in members[name] if member not in members]
-    ordered = TopologicalSorter(members).static_order()
-    return (
-        [leaf for leaf in LEAVES.values() if leaf.name in members],
-        [SUBTOTALS[name] for name in ordered if name in SUBTOTALS],
-    )
+        needs[name] = [] if is_block(name) else SUBTOTALS[name].members(views)
+        waiting += [member for member in needs[name] if member not in needs]
+    ordered = list(TopologicalSorter(needs).static_order())
+    blocks = lines_among(name for name in ordered if not needs[name])
+    return blocks, [SUBTOTALS[name] for name in ordered if needs[name]]

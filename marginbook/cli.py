@@ -99,7 +99,8 @@ def _insights(spark: SparkSession, args: Arguments) -> DataFrame:
 def _drill(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the deals behind a published figure."""
     published, when = Publication.open(spark, args.output), args.month or _period(args)
-    return browse.drill_down(published, args.line, when, args.view, args.region)
+    answer = browse.drill_summary if args.summary else browse.drill_down
+    return answer(published, args.line, when, args.view, args.region)
 
 
 def _digest(spark: SparkSession, args: Arguments) -> None:
@@ -185,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     drill.add_argument("line", help="a statement line, such as holding_admin")
     drill.add_argument("--region", default=TOTAL)
     drill.add_argument("--month", metavar="YYYY-MM", help="one monthly cell instead of a period")
+    drill.add_argument("--summary", action="store_true", help="count and total instead of the list")
 
     add("digest", _digest, "output", "folder")
     add("validate", _validate, "source", "folder")

@@ -41,26 +41,30 @@ def ticks_sql(column: str, dtype: str) -> str:
     return f"IF(abs({column}) < 1e11 AND {scaled} / 1e4 = {column}, bigint({scaled}), {exact})"
 
 
-def sum_ticks_sql(ticks: str) -> str:
+def add_ticks_sql(*terms: str) -> str:
+    """Add ten-thousandths within a row, to an exact amount."""
+    return _joined_sql(*_split_sql(terms))
+
+
+def sum_ticks_sql(*terms: str) -> str:
     """Aggregate ten-thousandths to a *split sum*, which :func:`sum_amount_sql` turns into money.
 
     One bigint sum could overflow and a wide decimal sum is several times slower, so the high and
-    the low bits are summed apart. That is exact for 8e12 rows and 9e20 in money per group.
+    the low bits are summed apart. That is exact for 8e12 amounts and 9e20 in money per group.
     """
-    high, low = f"shiftright({ticks}, {_LOW_BITS})", f"({ticks}) & {2**_LOW_BITS - 1}L"
+    high, low = _split_sql(terms)
     return f"struct(sum({high}) AS high, sum({low}) AS low)"
 
 
-def merge_sums_sql(split_sum: str, factor: str = "1") -> str:
-    """Aggregate split sums, each times a whole factor, to one."""
-    high, low = (f"sum({split_sum}.{part} * {factor})" for part in ("high", "low"))
-    return f"struct({high} AS high, {low} AS low)"
+def merge_sums_sql(split_sum: str, factor: str | None = None) -> str:
+    """Aggregate split sums to one, each times a whole ``factor`` if one is given."""
+    times = f" * {factor}" if factor else ""
+    return f"struct(sum({split_sum}.high{times}) AS high, sum({split_sum}.low{times}) AS low)"
 
 
 def sum_amount_sql(split_sum: str) -> str:
     """The exact amount that a split sum stands for."""
-    ticks = f"{split_sum}.high * {2**_LOW_BITS}BD + {split_sum}.low"
-    return f"({ticks}) * 0.0001"
+    return _joined_sql(f"{split_sum}.high", f"{split_sum}.low")
 
 
 def amount(frame: DataFrame, column: str) -> Column:
@@ -96,3 +100,13 @@ def as_doubles(frame: DataFrame, *columns: str) -> DataFrame:
             for name in columns or frame.columns
         )
     )
+
+
+def _split_sql(terms: tuple[str, ...]) -> tuple[str, str]:
+    high = " + ".join(f"shiftright({term}, {_LOW_BITS})" for term in terms)
+    low = " + ".join(f"(({term}) & {2**_LOW_BITS - 1}L)" for term in terms)
+    return high, low
+
+
+def _joined_sql(high: str, low: str) -> str:
+    return f"(({high}) * {2**_LOW_BITS}BD + ({low})) * 0.0001"

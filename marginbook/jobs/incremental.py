@@ -15,7 +15,7 @@ from marginbook.functions.months import month_of
 from marginbook.operators.changes import is_delete, latest_changes, newer_changes, received_months
 from marginbook.operators.extract import extract_deals
 from marginbook.operators.joins import Lookup
-from marginbook.operators.lines import add_up, sum_leaves
+from marginbook.operators.lines import add_up, sum_blocks
 from marginbook.operators.periods import sold_deals
 from marginbook.operators.regions import assign_regions, filled_label
 from marginbook.operators.restatement import LABEL_KEY, regions_of
@@ -91,7 +91,7 @@ def apply_rows(draft: Release, signed_rows: DataFrame, policy: Policy = DEFAULT_
     has become or ceased to be a region of its own.
     """
     sold = sold_deals(extract_deals(signed_rows, policy))
-    parts = sum_leaves(sold, [*LABEL_KEY, "sign"]).withColumn("touched", F.lit(True))
+    parts = sum_blocks(sold, [*LABEL_KEY, "sign"]).withColumn("touched", F.lit(True))
     if "label_sums" in draft.tables:
         stored = draft.read("label_sums").where(F.col(UNITS) > 0)
         parts = parts.unionByName(stored.withColumns({"sign": F.lit(1), "touched": F.lit(False)}))

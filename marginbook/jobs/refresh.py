@@ -97,11 +97,12 @@ def publish_facts(
     output: str,
     lines: Sequence[str] = LINES,
     views: Sequence[str] = VIEWS,
+    since: str | None = None,
     file_format: str = "parquet",
 ) -> Publication:
-    """Replace the publication with one that has facts and no statement."""
+    """Replace the publication with one that has only facts, of all months or ``since`` one."""
     draft = _new_publication(ledger.deals.sparkSession, output).with_notes(months=ledger.axis)
-    return _publish(_add_facts(draft, ledger, lines, views, file_format=file_format))
+    return _publish(_add_facts(draft, ledger, lines, views, since, file_format))
 
 
 def backfill_facts(output: str, corrected: Ledger, since: str | None) -> Publication:

@@ -1,14 +1,27 @@
 """Applying the chart of accounts to deals: line by line per deal, or summed over groups."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.chart import LINES, UNITS, VIEWS, Leaf, ingredients, lines_among
+from marginbook.chart import (
+    LEAVES,
+    LINES,
+    SUBTOTALS,
+    UNITS,
+    VIEWS,
+    Leaf,
+    ingredients,
+    leaves_under,
+    lines_among,
+)
 from marginbook.functions.money import (
     CELL_VALUE,
     DEAL_VALUE,
+    add_ticks_sql,
     amount_sql,
     merge_sums_sql,
     sum_amount_sql,
@@ -27,73 +40,70 @@ def deal_lines(
     views: Sequence[str] = VIEWS,
 ) -> DataFrame:
     """One row per view and deal: ``view``, the ``keep`` columns and the lines, rounded to cents."""
-    leaves, _ = ingredients(lines, views)
+    blocks, _ = ingredients(lines, views)
+    leaves = [block for block in blocks if block in LEAVES]
     dtypes = _source_columns(deals, leaves, views)
-    amounts = (f"{amount_sql(name, dtype)} AS _{name}" for name, dtype in dtypes.items())
-    readers = {name: f"_{name}" for name in dtypes}
-    leaf_values = _in_views(deals.selectExpr(*keep, *amounts), views).selectExpr(
+    readers = {name: f"_amount_{name}" for name in dtypes}
+    amounts = (f"{amount_sql(name, dtypes[name])} AS {alias}" for name, alias in readers.items())
+    rows, terms = _block_terms(
+        deals.selectExpr("*", *amounts), [block for block in blocks if block not in leaves], views
+    )
+    block_values = rows.selectExpr(
         "view",
         *keep,
         f"1L AS {UNITS}",
-        *(f"{_leaf_sql(leaf, views, readers)} AS {leaf.name}" for leaf in leaves),
+        *(f"{_leaf_sql(LEAVES[leaf], views, readers)} AS {leaf}" for leaf in leaves),
+        *(f"{add_ticks_sql(*ticks)} AS {block}" for block, ticks in terms.items()),
     )
-    facts = _with_subtotals(leaf_values, keep, lines, views, DEAL_VALUE)
-    if not lines:
+    facts = _with_subtotals(block_values, keep, lines, views, DEAL_VALUE)
+    subtotals = [line for line in facts.columns if line in SUBTOTALS]
+    if not subtotals:
         return facts
-    # A filter on a line stops at this one-row generator. Pushed any further, it would repeat the
-    # line's whole formula, and Spark would infer a constraint for every subset of its leaves.
-    line_list = ", ".join(lines_among(lines))
-    return facts.selectExpr("view", *keep, f"inline(array(struct({line_list})))")
+    # A filter on a subtotal stops at this one-row generator. Pushed any further, it would repeat
+    # the whole formula, and Spark would infer a constraint for every subset of its leaves.
+    others = [column for column in facts.columns if column not in subtotals]
+    fenced = facts.selectExpr(*others, f"inline(array(struct({', '.join(subtotals)})))")
+    return fenced.selectExpr(*facts.columns)
 
 
-def sum_leaves(
+def sum_blocks(
     deals: DataFrame,
     by: Sequence[str],
     lines: Sequence[str] = LINES,
     views: Sequence[str] = VIEWS,
 ) -> DataFrame:
-    """Per view and group, ``units`` and the exact sums of the leaves that ``lines`` depend on.
+    """Per view and group, ``units`` and the exact sums of the blocks that ``lines`` are made of.
 
-    The deals are read once for all views. Leaf sums can be stored and added up further
-    (:func:`add_up`) before :func:`finish_lines` turns them into statement lines.
+    The deals are read once for all views. Block sums can be stored and added up further
+    (:func:`add_up`) before :func:`finish_lines` turns them into the same ``lines``.
     """
-    leaves, _ = ingredients(lines, views)
-    dtypes = _source_columns(deals, leaves, views)
-    ticks = {name: ticks_sql(name, dtype) for name, dtype in dtypes.items()}
-    # Text is costly to convert, so that is done once per deal. Doubles are converted inside the
-    # sums, each of which Spark compiles to a method that is small enough for the JIT.
-    costly = {name: f"_{name}" for name, dtype in dtypes.items() if dtype != "double"}
-    converted = deals.selectExpr("*", *(f"{ticks[name]} AS _{name}" for name in costly))
-    sums = (
-        F.expr(f"{sum_ticks_sql(_leaf_sql(leaf, views, ticks | costly))} AS {leaf.name}")
-        for leaf in leaves
-    )
-    return _in_views(converted, views).groupBy("view", *by).agg(F.count("*").alias(UNITS), *sums)
+    rows, terms = _block_terms(deals, ingredients(lines, views)[0], views)
+    sums = (F.expr(f"{sum_ticks_sql(*ticks)} AS {block}") for block, ticks in terms.items())
+    return rows.groupBy("view", *by).agg(F.count("*").alias(UNITS), *sums)
 
 
 def add_up(
-    leaf_sums: DataFrame, by: Sequence[str], *measures: Column, factor: str = "1"
+    block_sums: DataFrame, by: Sequence[str], *measures: Column, factor: str | None = None
 ) -> DataFrame:
-    """Combine leaf sums into coarser groups, each row times a ``factor`` column if one is named."""
-    leaves = (leaf for leaf in lines_among(leaf_sums.columns) if leaf != UNITS)
-    return leaf_sums.groupBy("view", *by).agg(
-        F.expr(f"sum({UNITS} * {factor}) AS {UNITS}"),
-        *(F.expr(f"{merge_sums_sql(leaf, factor)} AS {leaf}") for leaf in leaves),
+    """Combine block sums into coarser groups, each times a ``factor`` column if one is named."""
+    blocks = (block for block in lines_among(block_sums.columns) if block != UNITS)
+    return block_sums.groupBy("view", *by).agg(
+        F.expr(f"sum({UNITS} * {factor or 1}) AS {UNITS}"),
+        *(F.expr(f"{merge_sums_sql(block, factor)} AS {block}") for block in blocks),
         *measures,
     )
 
 
 def finish_lines(
-    leaf_sums: DataFrame,
+    block_sums: DataFrame,
     keep: Sequence[str],
     lines: Sequence[str] = LINES,
     views: Sequence[str] = VIEWS,
 ) -> DataFrame:
-    """Turn leaf sums into ``view``, the ``keep`` columns and the lines, rounded to cents."""
-    leaves, _ = ingredients(lines, views)
-    amounts = (f"{sum_amount_sql(leaf.name)} AS {leaf.name}" for leaf in leaves)
-    leaf_values = leaf_sums.selectExpr("view", *keep, UNITS, *amounts)
-    return _with_subtotals(leaf_values, keep, lines, views, CELL_VALUE)
+    """Turn block sums into ``view``, the ``keep`` columns and the lines, rounded to cents."""
+    amounts = (f"{sum_amount_sql(block)} AS {block}" for block in ingredients(lines, views)[0])
+    block_values = block_sums.selectExpr("view", *keep, UNITS, *amounts)
+    return _with_subtotals(block_values, keep, lines, views, CELL_VALUE)
 
 
 def sum_lines(
@@ -103,7 +113,7 @@ def sum_lines(
     views: Sequence[str] = VIEWS,
 ) -> DataFrame:
     """A statement cut by any columns of the deals: exact sums, rounded to cents."""
-    return finish_lines(sum_leaves(deals, by, lines, views), by, lines, views)
+    return finish_lines(sum_blocks(deals, by, lines, views), by, lines, views)
 
 
 def unpivot_lines(
@@ -118,10 +128,14 @@ def unpivot_lines(
 
 
 def _source_columns(
-    deals: DataFrame, leaves: Sequence[Leaf], views: Sequence[str]
+    deals: DataFrame, blocks: Sequence[str], views: Sequence[str]
 ) -> dict[str, str]:
     """The columns to read, with their types. Older extracts lack some of the estimates."""
-    choices = [leaf.columns_in(view) for leaf in leaves for view in views]
+    choices = [
+        leaf.columns_in(view)
+        for block, view in product(blocks, views)
+        for leaf in leaves_under(block, view)
+    ]
     require_columns(deals, (choice[-1] for choice in choices))
     wanted = set().union(*choices)
     return {name: dtype for name, dtype in deals.dtypes if name in wanted}
@@ -131,9 +145,31 @@ def _texts_sql(names: Sequence[str]) -> str:
     return f"CAST(array({', '.join(map(repr, names))}) AS array<string>)"
 
 
-def _in_views(frame: DataFrame, views: Sequence[str]) -> DataFrame:
+def _block_terms(
+    deals: DataFrame, blocks: Sequence[str], views: Sequence[str]
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The deals once per ``view``, and for each block the SQL of its leaves in ten-thousandths.
+
+    Text is costly to convert, so that is done once per deal. Doubles are converted where they are
+    added, for which Spark generates methods that are small enough for the JIT compiler.
+    """
+    dtypes = _source_columns(deals, blocks, views)
+    ticks = {name: ticks_sql(name, dtype) for name, dtype in dtypes.items()}
+    costly = {name: f"_ticks_{name}" for name, dtype in dtypes.items() if dtype != "double"}
+
+    def terms_of(block: str) -> Iterator[str]:
+        counted_in = defaultdict(list)
+        for view in views:
+            for leaf in leaves_under(block, view):
+                counted_in[leaf.name].append(view)
+        for name, its_views in counted_in.items():
+            sql = _leaf_sql(LEAVES[name], views, ticks | costly)
+            yield sql if len(its_views) == len(views) else f"IF(view = '{its_views[0]}', {sql}, 0)"
+
     view_sql = f"explode({_texts_sql(views)})" if len(views) > 1 else f"'{views[0]}'"
-    return frame.selectExpr("*", f"{view_sql} AS view")
+    converted = deals.selectExpr("*", *(f"{ticks[name]} AS {costly[name]}" for name in costly))
+    rows = converted.selectExpr("*", f"{view_sql} AS view")
+    return rows, {block: list(terms_of(block)) for block in blocks}
 
 
 def _leaf_sql(leaf: Leaf, views: Sequence[str], readers: Mapping[str, str]) -> str:
@@ -149,13 +185,13 @@ def _leaf_sql(leaf: Leaf, views: Sequence[str], readers: Mapping[str, str]) -> s
 
 
 def _with_subtotals(
-    leaf_values: DataFrame,
+    block_values: DataFrame,
     keep: Sequence[str],
     lines: Sequence[str],
     views: Sequence[str],
     money: str,
 ) -> DataFrame:
-    """Work out the subtotals from exact leaves, and only then round every line to cents."""
+    """Work out the subtotals from exact blocks, and only then round every line to cents."""
     formulas = []
     for subtotal in ingredients(lines, views)[1]:
         sums = {view: " + ".join(subtotal.plus[view]) for view in views}
@@ -168,4 +204,4 @@ def _with_subtotals(
         line if line == UNITS else f"CAST({line} AS {money}) AS {line}"
         for line in lines_among(lines)
     )
-    return leaf_values.selectExpr("*", *formulas).selectExpr("view", *keep, *rounded)
+    return block_values.selectExpr("*", *formulas).selectExpr("view", *keep, *rounded)

@@ -14,7 +14,7 @@ from marginbook.functions.money import or_zero
 from marginbook.operators.changes import known_rows, merge_changes, received_months
 from marginbook.operators.extract import extract_deals
 from marginbook.operators.joins import Lookup
-from marginbook.operators.lines import add_up, finish_lines, sum_leaves
+from marginbook.operators.lines import add_up, finish_lines, sum_blocks
 from marginbook.operators.periods import month_array, sold_deals
 from marginbook.operators.reconcile import restatements
 from marginbook.operators.regions import assign_regions, count_regions
@@ -38,7 +38,7 @@ def pending_restatements(
         {"is_old": F.col("known_from").isNull(), "is_new": F.col("known_until").isNull()}
     )
     sold = sold_deals(extract_deals(rows.where("is_old OR is_new"), policy))
-    sums = materialize(sum_leaves(sold, ["is_old", "is_new", *LABEL_KEY]))
+    sums = materialize(sum_blocks(sold, ["is_old", "is_new", *LABEL_KEY]))
     old, new = (
         close_statement(assign_regions(side, regions_of(side, policy), policy))
         for side in (sums.where("is_old"), sums.where("is_new"))
@@ -57,7 +57,7 @@ def totals_as_known(
     Rows are summed once by the span in which they held, however many months the feed covers.
     """
     sold = sold_deals(extract_deals(known_rows(tracker, changes), policy))
-    sums = sum_leaves(sold, ["known_from", "known_until", "month"], lines)
+    sums = sum_blocks(sold, ["known_from", "known_until", "month"], lines)
     states = sums.withColumn("as_of", F.explode(month_array(received_months(changes)))).where(
         "coalesce(known_from <= as_of, true) AND coalesce(as_of < known_until, true)"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero, ratio
-from marginbook.operators.lines import add_up, finish_lines, sum_leaves
+from marginbook.operators.lines import add_up, finish_lines, sum_blocks
 from marginbook.operators.ranking import running_totals
 
 DIMENSIONS = ("deal_type", "lender", "lender_type", "fee_flag")
@@ -16,7 +16,7 @@ def sum_by_segment(
     sold: DataFrame, lines: Sequence[str], dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
     """Yearly lines for each ``segment`` (a raw value, null included) of each ``dimension``."""
-    sums = sum_leaves(sold.withColumnRenamed("invoice_year", "year"), ["year", *dimensions], lines)
+    sums = sum_blocks(sold.withColumnRenamed("invoice_year", "year"), ["year", *dimensions], lines)
     measures = [column for column in sums.columns if column not in dimensions]
     segments = sums.unpivot(measures, list(dimensions), "dimension", "segment")
     key = ["year", "dimension", "segment"]

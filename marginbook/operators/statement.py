@@ -9,7 +9,7 @@ from marginbook.catalog import LineCatalog
 from marginbook.chart import LINES, UNITS, VIEWS, lines_among
 from marginbook.functions.money import CELL_VALUE, or_zero, ratio
 from marginbook.functions.text import or_dash, percent_text, thousands_text, whole_text
-from marginbook.operators.lines import add_up, finish_lines, sum_leaves, unpivot_lines
+from marginbook.operators.lines import add_up, finish_lines, sum_blocks, unpivot_lines
 from marginbook.operators.periods import by_preset, month_array
 from marginbook.operators.regions import with_total
 
@@ -24,15 +24,15 @@ def build_statement(
     prepared: DataFrame, lines: Sequence[str] = LINES, views: Sequence[str] = VIEWS
 ) -> DataFrame:
     """Sum prepared deals by view, region and month, with a total of all regions per month."""
-    return close_statement(sum_leaves(prepared, ["region", "month"], lines, views), lines, views)
+    return close_statement(sum_blocks(prepared, ["region", "month"], lines, views), lines, views)
 
 
 def close_statement(
-    leaf_sums: DataFrame, lines: Sequence[str] = LINES, views: Sequence[str] = VIEWS
+    block_sums: DataFrame, lines: Sequence[str] = LINES, views: Sequence[str] = VIEWS
 ) -> DataFrame:
-    """The statement from leaf sums that have a ``region`` and a ``month``."""
+    """The statement from block sums that have a ``region`` and a ``month``."""
     key = ["region", "is_total", "month"]
-    return finish_lines(add_up(with_total(leaf_sums), key), key, lines, views)
+    return finish_lines(add_up(with_total(block_sums), key), key, lines, views)
 
 
 def statement_cells(statement: DataFrame) -> DataFrame:
@@ -106,10 +106,10 @@ def is_drillable(catalog: LineCatalog) -> Column:
     return (or_zero("value") != 0) & catalog.drillable().has_line()
 
 
-def revenue_share() -> Column:
+def revenue_share(value: str = "value") -> Column:
     """A cell's ``value`` over its ``revenue``; null for the count and the revenue lines."""
     has_share = ~F.col("line").isin(*_LINES_WITHOUT_SHARE)
-    return F.when(has_share, ratio(F.col("value"), F.col("revenue")))
+    return F.when(has_share, ratio(F.col(value), F.col("revenue")))
 
 
 def line_text(value: Column) -> Column:

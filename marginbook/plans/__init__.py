@@ -1,8 +1,8 @@
 """Ready-made reports. Each is a function of a Spark session and the folder of source tables.
 
-A report runs from the source tables alone and returns money as doubles. Whatever it has to publish
-on the way goes to a new folder under ``spark.checkpoint.dir``; to keep such tables, call the
-functions in :mod:`marginbook.jobs` with a folder of your own.
+A report runs from the source tables alone and returns money as doubles. Whatever it publishes on
+the way goes to a new folder under ``spark.checkpoint.dir``, unless it is given a folder to keep it
+in. There, each run takes the place of the one before.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL. It is written
 without the library's code, and the tests hold the two against each other.

@@ -48,7 +48,7 @@ CALENDAR_ROLLUP = query("""
         count(*)::INT AS n_months,
         if(line = 'units', NULL, sum(value) / nullif(sum(month_revenue), 0)) AS share
     FROM cells JOIN (
-        SELECT month, unnest([year::VARCHAR, year || '-Q' || (quarter % 4 + 1)]) AS period FROM axis
+        SELECT month, month[:4] || unnest(['', '-Q' || (quarter % 4 + 1)]) AS period FROM axis
     ) USING (month)
     GROUP BY 1, 2, 3, 4, 5""")
 

@@ -18,33 +18,36 @@ from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_changes, read_table, read_tracker
 
 
-def ingest_export_files(spark: SparkSession, source: str) -> DataFrame:
+def ingest_export_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the delivered lines into a typed table or a quarantine, and say what became of each."""
     lines = read_table(spark, source, "tracker_export")
-    loaded = loaded_lines(ingest_files(lines, scratch_folder(spark, "ingest")))
+    loaded = loaded_lines(ingest_files(lines, output or scratch_folder(spark, "ingest")))
     fields = ["entity_id", "region", "invoice_date", "sale_price", "buy_price"]
     return loaded.select("record_id", "file_name", "status", *fields)
 
 
-def merge_tracker_changes(spark: SparkSession, source: str) -> DataFrame:
+def merge_tracker_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the tracker with the feed applied, and list its rows with the change that won each."""
-    merged = store_merged(*_tracker_and_feed(spark, source), scratch_folder(spark, "merge"))
+    output = output or scratch_folder(spark, "merge")
+    merged = store_merged(*_tracker_and_feed(spark, source), output)
     amounts = map(_nan_as_null, ["sale_price", "buy_price", "financing_costs_acc"])
     return merged.select("entity_id", "region", "invoice_date", "deal_type", *amounts, "change_id")
 
 
-def deal_history(spark: SparkSession, source: str) -> DataFrame:
+def deal_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every version of each edited deal, and list the time span in which it held."""
-    history = store_history(read_changes(spark, source), scratch_folder(spark, "history"))
+    history = store_history(read_changes(spark, source), output or scratch_folder(spark, "history"))
     span = ["version", "valid_from", "valid_to", "is_deleted", "is_current"]
     image = ["region", "invoice_date", _nan_as_null("sale_price")]
     return history.select("change_id", "entity_id", *span, *image)
 
 
-def incremental_statement_refresh(spark: SparkSession, source: str) -> DataFrame:
+def incremental_statement_refresh(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """The stored statement after the feed is applied to it, one month of arrivals at a time."""
-    folder = scratch_folder(spark, "incremental")
-    release = refresh_incrementally(*_tracker_and_feed(spark, source), folder)
+    output = output or scratch_folder(spark, "incremental")
+    release = refresh_incrementally(*_tracker_and_feed(spark, source), output)
     return as_doubles(statement_cells(release.read("statement")))
 
 

@@ -17,7 +17,6 @@ from marginbook.operators.concentration import MONTHLY_CELL, summarise_months, s
 from marginbook.operators.drill import SCOPE, drill_homes, drill_months, in_scopes
 from marginbook.operators.periods import COMPARISON_PRESETS, months_covered, resolve_presets
 from marginbook.policy import TOTAL
-from marginbook.sources.publication import Publication
 from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_catalog
 
@@ -34,7 +33,7 @@ def drill_cell(
     expected_sign: str = "cost",
 ) -> DataFrame:
     """The published deals behind every monthly cell of one line, ranked, with shares and flags."""
-    items = drill_months(_publish_line(spark, source, view, line).facts(), line, expected_sign)
+    items = drill_months(_published_facts(spark, source, view, line, "all"), line, expected_sign)
     return as_doubles(items, *SCOPE, "month", *_ITEM, *_FIGURES)
 
 
@@ -47,8 +46,7 @@ def drill_period(
     period: str = "last_12",
 ) -> DataFrame:
     """The published homes behind one line over a period, ranked in each region and overall."""
-    published = _publish_line(spark, source, view, line)
-    homes = drill_homes(published.facts(months=published.months(period)), line, expected_sign)
+    homes = drill_homes(_published_facts(spark, source, view, line, period), line, expected_sign)
     return as_doubles(homes, *SCOPE, *_ITEM, "months", *_FIGURES)
 
 
@@ -100,25 +98,32 @@ def anomaly_top(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(largest, *MONTHLY_CELL, *_ITEM, "value", *_FLAGGED)
 
 
-def anomaly_digest(spark: SparkSession, source: str) -> DataFrame:
+def anomaly_digest(spark: SparkSession, source: str, outbox: str | None = None) -> DataFrame:
     """A message for accounting, left in an outbox, on each monthly cell with wrong-sign deals."""
     facts, catalog = Ledger.open(spark, source).facts(), read_catalog(spark, source)
-    messages = post_monthly_reports(facts, catalog, scratch_folder(spark, "outbox"))
+    messages = post_monthly_reports(facts, catalog, outbox or scratch_folder(spark, "outbox"))
     return _by_region(messages.select(*MONTHLY_CELL, "kind", *_FLAGGED, "listing", "report"))
 
 
-def period_anomaly_top(spark: SparkSession, source: str, period: str = "last_3") -> DataFrame:
+def period_anomaly_top(
+    spark: SparkSession, source: str, period: str = "last_3", outbox: str | None = None
+) -> DataFrame:
     """The twenty largest wrong-sign homes of each comparison cell, with a message for each cell."""
     ledger = Ledger.open(spark, source)
     audited, months = read_catalog(spark, source).drillable().headline(), ledger.months(period)
     facts = ledger.facts(audited.signed().names, months=months)
-    homes = post_period_reports(facts, audited, months, scratch_folder(spark, "outbox"))
+    homes = post_period_reports(facts, audited, months, outbox or scratch_folder(spark, "outbox"))
     return as_doubles(homes, *PERIOD_CELL, *_ITEM, "value", *_FLAGGED)
 
 
-def _publish_line(spark: SparkSession, source: str, view: str, line: str) -> Publication:
-    output = scratch_folder(spark, "facts")
-    return publish_facts(Ledger.open(spark, source), output, [line, "revenue"], [view])
+def _published_facts(
+    spark: SparkSession, source: str, view: str, line: str, period: str
+) -> DataFrame:
+    """Publish as much of the facts as a drill needs, and read the period back."""
+    ledger, output = Ledger.open(spark, source), scratch_folder(spark, "facts")
+    months = ledger.months(period)
+    since = min(months, default=None)
+    return publish_facts(ledger, output, [line, "revenue"], [view], since).facts([view], months)
 
 
 def _by_region(cells: DataFrame) -> DataFrame:

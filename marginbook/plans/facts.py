@@ -11,19 +11,19 @@ from marginbook.operators.columnar import unpack_facts
 from marginbook.sources.scratch import scratch_folder
 
 
-def entity_facts(spark: SparkSession, source: str) -> DataFrame:
+def entity_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish all lines of every sold deal in both views, and read them back with ids as text."""
-    return _published(spark, source, "parquet")
+    return _published(spark, source, output, "parquet")
 
 
-def facts_export(spark: SparkSession, source: str) -> DataFrame:
+def facts_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the facts as JSON lines by view and month, for tools that cannot read Parquet."""
-    return _published(spark, source, "json")
+    return _published(spark, source, output, "json")
 
 
-def facts_columnar(spark: SparkSession, source: str) -> DataFrame:
+def facts_columnar(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the facts as compact JSON chunks, and unpack three key lines as a client would."""
-    export = export_chunks(Ledger.open(spark, source), scratch_folder(spark, "chunks"))
+    export = export_chunks(Ledger.open(spark, source), output or scratch_folder(spark, "chunks"))
     return unpack_facts(export.read("chunks"), ["revenue", "direct_costs", "contribution_margin"])
 
 
@@ -82,7 +82,7 @@ def _section(spark: SparkSession, source: str, first: str, last: str) -> DataFra
     return as_doubles(Ledger.open(spark, source).facts(lines))
 
 
-def _published(spark: SparkSession, source: str, file_format: str) -> DataFrame:
-    output = scratch_folder(spark, "facts")
+def _published(spark: SparkSession, source: str, output: str | None, file_format: str) -> DataFrame:
+    output = output or scratch_folder(spark, "facts")
     facts = publish_facts(Ledger.open(spark, source), output, file_format=file_format).facts()
     return as_doubles(facts.withColumn("entity_id", F.col("entity_id").cast("string")))

@@ -14,9 +14,9 @@ from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_catalog, read_tracker
 
 
-def validate_tracker(spark: SparkSession, source: str) -> DataFrame:
+def validate_tracker(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """How many rows break each rule. The rows themselves are set aside in a review table."""
-    return review_tracker(read_tracker(spark, source), scratch_folder(spark, "review"))
+    return review_tracker(read_tracker(spark, source), output or scratch_folder(spark, "review"))
 
 
 def amount_coercion_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -64,17 +64,17 @@ def pnl_nested(spark: SparkSession, source: str) -> DataFrame:
     return nested.select(*REGION_KEY, F.to_json("months").alias("months"))
 
 
-def refresh_statement(spark: SparkSession, source: str) -> DataFrame:
+def refresh_statement(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the statement from a snapshot, and return its cells as read back from the JSON."""
-    output = scratch_folder(spark, "refresh")
+    output = output or scratch_folder(spark, "refresh")
     write_snapshot(read_tracker(spark, source), source, output)
     publication = refresh(spark, output, read_catalog(spark, source), with_facts=False)
     return as_doubles(statement_cells(publication.statement()))
 
 
-def statement_export(spark: SparkSession, source: str) -> DataFrame:
+def statement_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the statement as JSON, and list its documents in report order with their months."""
-    publication = publish_statement(spark, source, scratch_folder(spark, "statement"))
+    publication = publish_statement(spark, source, output or scratch_folder(spark, "statement"))
     documents = publication.statement().groupBy(*REGION_KEY).agg(
         F.count("*").alias("n_months"),
         F.min("month").alias("first_month"),
@@ -92,9 +92,9 @@ def published_read(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(loaded, "view", "month", UNITS, "revenue", "contribution_margin", "fact_rows")
 
 
-def full_refresh_restart(spark: SparkSession, source: str) -> DataFrame:
+def full_refresh_restart(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Finish a refresh that had only got as far as its snapshot, and describe the publication."""
-    output = scratch_folder(spark, "refresh")
+    output = output or scratch_folder(spark, "refresh")
     write_snapshot(read_tracker(spark, source), source, output)
     return full_refresh(spark, source, output).describe()
 

@@ -38,9 +38,9 @@ def tracker_extract(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(extract_deals(read_tracker(spark, source)))
 
 
-def snapshot_write(spark: SparkSession, source: str) -> DataFrame:
+def snapshot_write(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a snapshot of the extract, and profile what was written."""
-    output = scratch_folder(spark, "refresh")
+    output = output or scratch_folder(spark, "refresh")
     snapshot = write_snapshot(read_tracker(spark, source), source, output)
     return profile_tracker(snapshot.read("deals"))
 

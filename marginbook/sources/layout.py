@@ -1,5 +1,6 @@
 """Dividing rows among tasks so that both small and very large inputs keep the cluster busy."""
 
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -35,10 +36,9 @@ def _cores(frame: DataFrame) -> int:
 
 def _has_small_input(frame: DataFrame) -> bool:
     """Whether the frame comes from files that are too few and small to give each core a split."""
-    paths = frame.inputFiles()
-    room = _cores(frame) * _SMALL_BYTES_PER_CORE
-    for path in paths:
-        room -= max(files.size(frame.sparkSession, unquote(path)), _SMALL_BYTES_PER_CORE)
-        if room <= 0:
-            return False
-    return bool(paths)
+    # The JVM's array can be counted without bringing a million file names over to Python.
+    paths, cores = frame._jdf.inputFiles(), _cores(frame)
+    if not 0 < len(paths) < cores:
+        return False
+    sizes = (files.size(frame.sparkSession, unquote(path)) for path in paths)
+    return all(total < cores * _SMALL_BYTES_PER_CORE for total in accumulate(sizes))

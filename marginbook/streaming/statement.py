@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marginbook.chart import KEY_LINES, UNITS
 from marginbook.jobs.incremental import adopt_changes, apply_rows
 from marginbook.operators.extract import extract_deals
-from marginbook.operators.lines import add_up, finish_lines, sum_leaves
+from marginbook.operators.lines import add_up, finish_lines, sum_blocks
 from marginbook.operators.periods import sold_deals
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources.releases import Release
@@ -40,7 +40,7 @@ def keep_current_margin(
     def fold(draft: Release, batch: DataFrame) -> Release:
         draft, signed_rows = adopt_changes(draft, batch)
         sold = sold_deals(extract_deals(signed_rows, policy))
-        parts = sum_leaves(sold, ["month", "sign"], KEY_LINES)
+        parts = sum_blocks(sold, ["month", "sign"], KEY_LINES)
         if "totals" in draft.tables:
             parts = parts.unionByName(draft.read("totals").withColumn("sign", F.lit(1)))
         totals = add_up(parts, ["month"], factor="sign").where(F.col(UNITS) > 0)

@@ -1,5 +1,7 @@
 """The command line, from source tables to the answers that a reader sees."""
 
+from decimal import Decimal
+
 import pytest
 
 from marginbook.cli import main
@@ -45,11 +47,15 @@ def test_insights_are_limited_to_the_chosen_regions(table, output):
 
 
 @pytest.mark.parametrize("when", [("--month", "2024-02"), ("--first", "2024-12")])
-def test_drill_lists_the_largest_first(table, output, when):
-    heading, *rows = table("drill", output, "holding", "--region", "NORTH", *when)
-    sizes = [abs(float(row[heading.index("value")])) for row in rows]
-    assert len(sizes) > 1
-    assert sizes == sorted(sizes, reverse=True)
+def test_drill_lists_the_largest_first_and_agrees_with_its_summary(table, output, when):
+    command = ["drill", output, "holding", "--region", "NORTH", *when]
+    heading, *rows = table(*command)
+    values = [Decimal(row[heading.index("value")]) for row in rows]
+    assert len(values) > 1
+    assert values == sorted(values, key=abs, reverse=True)
+
+    _, (items, total, *_) = table(*command, "--summary")
+    assert (int(items), Decimal(total)) == (len(values), sum(values))
 
 
 def test_a_report_can_be_saved(spark, small, folder):
@@ -60,3 +66,5 @@ def test_a_report_can_be_saved(spark, small, folder):
 def test_expected_errors_end_with_a_message(output, capsys):
     assert main(["drill", output, "units"]) == 1
     assert "error: unknown line ['units']" in capsys.readouterr().err
+    assert main(["statement", output, "--region", "north"]) == 1
+    assert "error: unknown region 'north'" in capsys.readouterr().err

@@ -23,7 +23,7 @@ from marginbook.operators.lines import FACT_KEY, deal_lines
 from marginbook.operators.regions import number_regions
 from marginbook.operators.statement import nest_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
-from marginbook.sources.layout import gather_months
+from marginbook.sources.layout import gather_months, spread_if_small
 from marginbook.sources.publication import Publication, publication_folder
 from marginbook.sources.releases import Release
 from marginbook.sources.tables import read_catalog, read_tracker
@@ -38,8 +38,7 @@ def full_refresh(
 ) -> Publication:
     """Snapshot and publish. A run that stopped after its snapshot carries on from there."""
     snapshot = _latest_snapshot(spark, output)
-    published = Release.latest(spark, publication_folder(output)).notes.get("snapshot", 0)
-    if snapshot.number > published and snapshot.notes["source"] == source:
+    if snapshot.notes == _snapshot_notes(spark, source, output):
         log.info("resuming from snapshot %d", snapshot.number)
     else:
         write_snapshot(read_tracker(spark, source), source, output, policy)
@@ -50,8 +49,10 @@ def write_snapshot(
     tracker: DataFrame, source: str, output: str, policy: Policy = DEFAULT_POLICY
 ) -> Release:
     """Store the tracker with its derived fields, so that all of a refresh sees the same rows."""
-    draft = _latest_snapshot(tracker.sparkSession, output).with_notes(source=source)
-    snapshot = draft.with_table("deals", extract_deals(tracker, policy)).publish()
+    spark = tracker.sparkSession
+    draft = _latest_snapshot(spark, output).with_notes(**_snapshot_notes(spark, source, output))
+    deals = spread_if_small(extract_deals(tracker, policy), "invoice_date")
+    snapshot = draft.with_table("deals", deals).publish()
     log.info("wrote snapshot %d of %s", snapshot.number, source)
     return snapshot
 
@@ -127,6 +128,11 @@ def _latest_snapshot(spark: SparkSession, output: str) -> Release:
     return Release.latest(spark, f"{output}/snapshot")
 
 
+def _snapshot_notes(spark: SparkSession, source: str, output: str) -> dict[str, str | int]:
+    """What a snapshot taken now would record. It stays the same until something is published."""
+    return {"source": source, "after_publication": _new_publication(spark, output).number}
+
+
 def _new_publication(spark: SparkSession, output: str) -> Release:
     return Release.latest(spark, publication_folder(output)).emptied()
 

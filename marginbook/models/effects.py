@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
@@ -56,20 +56,24 @@ def _month_statistics(cells: DataFrame) -> list[Row]:
     ``overlap`` says how much each month's effect leaks into this one through shared regions.
     """
     axis = sorted(row.month for row in cells.select("month").distinct().collect())
-    region = Window.partitionBy("view", "region")
-    deals_by_month = F.map_from_entries(F.collect_list(F.struct("month", "deals")).over(region))
-    spread = cells.select(
-        "*",
-        (F.col("deals") / F.sum("deals").over(region)).alias("weight"),
-        F.sum("total").over(region).alias("region_total"),
-        deals_by_month.alias("deals_by_month"),
+    regions = cells.groupBy("view", "region").agg(
+        F.collect_list(F.struct("month", "deals", "total")).alias("cells"),
+        F.sum("deals").alias("region_deals"),
+        F.sum("total").alias("region_total"),
     )
     profile = F.transform(month_array(axis), lambda month: or_zero(F.col("deals_by_month")[month]))
-    statistics = spread.groupBy("view", "month").agg(
-        F.sum("deals").alias("deals"),
-        F.sum("total").alias("total"),
-        F.sum(F.col("weight") * F.col("region_total")).alias("explained"),
-        Summarizer.sum(array_to_vector(profile), F.col("weight")).alias("overlap"),
+    weight = F.col("deals") / F.col("region_deals")
+    statistics = (
+        regions.withColumn("deals_by_month", F.map_from_arrays("cells.month", "cells.deals"))
+        .withColumn("profile", array_to_vector(profile))
+        .select("view", "region_deals", "region_total", "profile", F.inline("cells"))
+        .groupBy("view", "month")
+        .agg(
+            F.sum("deals").alias("deals"),
+            F.sum("total").alias("total"),
+            F.sum(weight * F.col("region_total")).alias("explained"),
+            Summarizer.sum(F.col("profile"), weight).alias("overlap"),
+        )
     )
     return sorted(statistics.collect(), key=lambda row: row.month)
 

@@ -23,19 +23,25 @@ from marginbook.sources.schemas import REMODEL_ESTIMATES
 from marginbook.sources.scratch import materialize
 
 _RISK_CATEGORIES = ("region", "deal_type", "fee_flag", "lender")
+_RISK_PRIOR_PRECISION = 8.0
 _LOG_OF_LARGEST_AMOUNT = 32.0
 
 
 def risk_features(deals: DataFrame) -> dict[str, Column]:
-    """The inputs of the loss model: only what is known once a home has been bought."""
+    """The inputs of the loss model: only what is known once a home has been bought.
+
+    All weights share one penalty, so the numbers are scaled to have effects of about one. Rare
+    categories are then drawn towards the average rather than fitted to a few deals.
+    """
     price = _positive(deals, "buy_price")
     works = sum(or_zero(_positive(deals, name)) for name in REMODEL_ESTIMATES)
-    years = F.unix_date("purchase_deed_date") / 365.25 - 55
+    years = F.datediff("purchase_deed_date", F.lit("2025-01-01")) / 365.25
     return {
         **{f"x_{name}": F.coalesce(name, F.lit("(none)")) for name in _RISK_CATEGORIES},
         **_with_gap_flag("price", F.log(price / 1e6)),
         **_with_gap_flag("bought", F.when(F.abs(years) < 25, years)),
-        "x_works": F.least(or_zero(works / price), F.lit(0.3)),
+        "x_works": F.least(or_zero(works / price), F.lit(0.3)) * 20,
+        "x_credit_note": (or_zero(amount(deals, "buy_price")) < 0).cast("double") * 3,
     }
 
 
@@ -58,11 +64,12 @@ def score_loss_risk(deals: DataFrame, test_months: Sequence[str], model_path: st
     # One featureless example of each outcome keeps the fit defined when history is one-sided.
     prior = deals.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"))
     history = rows.where("split = 'train'").withColumn("label", F.col("is_loss").cast("long"))
+    training = history.unionByName(prior, allowMissingColumns=True)
+    penalty = _RISK_PRIOR_PRECISION / training.count()
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12),
-        LogisticRegression(regParam=0.002, tol=1e-4, maxIter=50),
+        LogisticRegression(regParam=penalty, standardization=False, tol=1e-4, maxIter=50),
     ]
-    training = history.unionByName(prior, allowMissingColumns=True)
     Pipeline(stages=stages).fit(training).save(model_path)
 
     scored = PipelineModel.load(model_path).transform(rows.where("split != 'train'"))

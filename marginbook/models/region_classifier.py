@@ -134,7 +134,7 @@ def _verdict(model: pd.DataFrame) -> Column:
     freedom = _DEGREES_OF_FREEDOM
 
     @F.pandas_udf(_VERDICT)
-    def judge(tariffs: pd.Series) -> pd.DataFrame:
+    def verdicts(tariffs: pd.Series) -> pd.DataFrame:
         scores = np.tile(log_priors, (len(tariffs), 1))
         for values, mean, variance in zip(np.stack(tariffs).T, means, variances, strict=True):
             present = ~np.isnan(values)
@@ -145,4 +145,4 @@ def _verdict(model: pd.DataFrame) -> Column:
         region = names[scores.argmax(axis=1)]
         return pd.DataFrame({"score": best, "region": region, "evidence": evidence})
 
-    return judge("tariffs")
+    return verdicts("tariffs")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import Lookup
 from marginbook.policy import OTHER
+from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import materialize
 
 
@@ -20,31 +21,25 @@ def cluster_labels(tracker: DataFrame) -> DataFrame:
     """Cluster labels through chains of single typos, ignoring accents, case and stray spaces.
 
     Each label gets its cluster's ``canonical`` (most used) label and its size in labels and rows.
-
-    Labels are never compared in pairs. All the labels that share a gap key are within one typo
-    of each other, so linking each to the least of them connects the same labels with a number of
-    links that is linear in the text.
     """
     labelled = tracker.where(F.col("region").isNotNull()).withColumnRenamed("region", "raw_region")
     counts = labelled.groupBy("raw_region").agg(F.count("*").alias("n_rows"))
     labels = materialize(counts.withColumn("form", plain_form("raw_region")))
-    node = F.unhex(F.sha2("form", 256)).alias("node")
 
-    forms = labels.select("form").distinct().select("form", node)
-    gaps = materialize(forms.select("node", F.explode(gap_keys("form")).alias("gap")))
-    shared = gaps.groupBy("gap").agg(F.min("node").alias("least"), F.count("*").alias("forms"))
-    links = Lookup(shared.where("forms > 1")).join_to(gaps, ["gap"]).select("node", "least")
+    # The numbers are arbitrary, and fixed from here on because the table is written.
+    distinct_forms = labels.select("form").distinct()
+    forms = materialize(distinct_forms.withColumn("node", F.monotonically_increasing_id()))
+    rooted = forms.join(connected_components(_typo_links(forms)), "node", "left")
+    roots = Lookup(rooted.select("form", F.coalesce("root", "node").alias("root")))
 
-    roots = Lookup(connected_components(links))
-    members = roots.join_to(labels.select("raw_region", "n_rows", node), ["node"], "left")
-    members = members.withColumn("root", F.coalesce("root", "node"))
+    members = roots.join_to(labels, ["form"])
     most_used = F.min(F.struct(-F.col("n_rows"), "raw_region"))
     clusters = members.groupBy("root").agg(
         most_used["raw_region"].alias("canonical"),
         F.count("*").alias("cluster_labels"),
         F.sum("n_rows").alias("cluster_rows"),
     )
-    return Lookup(clusters).join_to(members, ["root"]).drop("root", "node")
+    return Lookup(clusters).join_to(members, ["root"]).drop("root", "form")
 
 
 def rescuable_deals(prepared: DataFrame, clusters: DataFrame, regions: Lookup) -> DataFrame:
@@ -91,3 +86,15 @@ def gap_keys(form: Column | str) -> Column:
         return forms.map(keys_of)
 
     return keys(form)
+
+
+def _typo_links(forms: DataFrame) -> DataFrame:
+    """Links that connect the same forms as all pairs within one typo would.
+
+    Forms are never compared in pairs. All those that share a gap key are within one typo of each
+    other, so each is only linked to the least of them, which is linear in the amount of text.
+    """
+    gap = F.explode(gap_keys("form")).alias("gap")
+    gaps = materialize(spread_if_small(forms).select("node", gap))
+    shared = gaps.groupBy("gap").agg(F.min("node").alias("least"), F.count("*").alias("forms"))
+    return Lookup(shared.where("forms > 1")).join_to(gaps, ["gap"]).select("node", "least")

@@ -1,4 +1,8 @@
-"""Applying the chart of accounts to deals: line by line per deal, or summed over groups."""
+"""Applying the chart of accounts to deals: line by line per deal, or summed over groups.
+
+The lines that are asked for are cut into *blocks* (see :func:`marginbook.chart.ingredients`). Only
+the blocks are taken from the deals and aggregated; the other subtotals follow from them at the end.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -41,6 +45,7 @@ def deal_lines(
 ) -> DataFrame:
     """One row per view and deal: ``view``, the ``keep`` columns and the lines, rounded to cents."""
     blocks, _ = ingredients(lines, views)
+    # A single leaf is quickest read as a decimal, and a run of leaves added up as integers.
     leaves = [block for block in blocks if block in LEAVES]
     dtypes = _source_columns(deals, leaves, views)
     readers = {name: f"_amount_{name}" for name in dtypes}
@@ -55,15 +60,7 @@ def deal_lines(
         *(f"{_leaf_sql(LEAVES[leaf], views, readers)} AS {leaf}" for leaf in leaves),
         *(f"{add_ticks_sql(*ticks)} AS {block}" for block, ticks in terms.items()),
     )
-    facts = _with_subtotals(block_values, keep, lines, views, DEAL_VALUE)
-    subtotals = [line for line in facts.columns if line in SUBTOTALS]
-    if not subtotals:
-        return facts
-    # A filter on a subtotal stops at this one-row generator. Pushed any further, it would repeat
-    # the whole formula, and Spark would infer a constraint for every subset of its leaves.
-    others = [column for column in facts.columns if column not in subtotals]
-    fenced = facts.selectExpr(*others, f"inline(array(struct({', '.join(subtotals)})))")
-    return fenced.selectExpr(*facts.columns)
+    return _with_subtotals(block_values, keep, lines, views, DEAL_VALUE)
 
 
 def sum_blocks(
@@ -204,4 +201,18 @@ def _with_subtotals(
         line if line == UNITS else f"CAST({line} AS {money}) AS {line}"
         for line in lines_among(lines)
     )
-    return block_values.selectExpr("*", *formulas).selectExpr("view", *keep, *rounded)
+    return _fenced(block_values.selectExpr("*", *formulas).selectExpr("view", *keep, *rounded))
+
+
+def _fenced(frame: DataFrame) -> DataFrame:
+    """The same rows, with the subtotals passed through a one-row generator.
+
+    A caller's filter on a subtotal stops there. Pushed any further it would repeat the whole
+    formula, and Spark would run out of memory inferring a constraint for every subset of leaves.
+    """
+    subtotals = [column for column in frame.columns if column in SUBTOTALS]
+    if not subtotals:
+        return frame
+    others = [column for column in frame.columns if column not in SUBTOTALS]
+    generated = frame.selectExpr(*others, f"inline(array(struct({', '.join(subtotals)})))")
+    return generated.selectExpr(*frame.columns)

@@ -78,7 +78,7 @@ def unbooked_cost_accruals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def missing_region_prediction(spark: SparkSession, source: str) -> DataFrame:
-    """Where unlabelled deals probably are, to judge the rule that puts them all in one region."""
+    """Where unlabelled deals probably are, to test the rule that puts them all in one region."""
     ledger = Ledger.open(spark, source)
     return predict_regions(spread_if_small(ledger.prepared()), ledger.months(_TEST_PERIOD))
 

@@ -99,8 +99,9 @@ def test_a_narrow_question_reads_few_columns_and_pushes_its_dates_down(spark, sm
     assert "LessThanOrEqual(invoice_date,2024-02-29)" in plan
 
 
-def test_a_filter_on_the_margin_does_not_repeat_its_formula(spark, small):
-    losses = Ledger.open(spark, small).facts().where("contribution_margin < 0")
+@pytest.mark.parametrize("lines_of", [Ledger.facts, Ledger.statement])
+def test_a_filter_on_the_margin_does_not_repeat_its_formula(spark, small, lines_of):
+    losses = lines_of(Ledger.open(spark, small)).where("contribution_margin < 0")
     assert re.search(r"Filter .*\(contribution_margin#\d+ < 0.00\)", plan_of(losses))
 
 

@@ -8,11 +8,16 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.chart import LINES, UNITS, check_choices
+from marginbook.chart import COST_CATEGORIES, LEAVES, LINES, SUBTOTALS, UNITS, VIEWS, check_choices
+from marginbook.functions.literals import array_of
 
 HEADLINE_TYPES = ("kpi", "category", "total")
 UNDRILLABLE_LINES = (UNITS, "fee")
 
+_INCOMES = ("revenue_ex_fee", "fee", "revenue")
+_PROFITS = ("gross_profit", "gross_profit_ex_vat", "unlevered_profit", "contribution_margin")
+_NON_TEXT_FIELDS = {"line_no": "int", "pending": "boolean"}
+
 
 @dataclass(frozen=True)
 class CatalogLine:
@@ -39,6 +44,11 @@ class LineCatalog:
     def __init__(self, entries: Iterable[CatalogLine]):
         self._entries = tuple(sorted(entries, key=lambda entry: entry.line_no))
 
+    @classmethod
+    def standard(cls) -> Self:
+        """The catalog that follows from the chart itself, with no line pending."""
+        return cls(_standard_entry(line, number) for number, line in enumerate(LINES, start=1))
+
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """Load a table that has exactly one row for each line of the chart."""
@@ -122,5 +132,30 @@ class LineCatalog:
 
     def attribute(self, field: str) -> Column:
         """A field of the catalog entry of the row's line, under the field's name."""
-        values = F.lit([getattr(entry, field) for entry in self])
-        return F.map_from_arrays(F.lit(self.names), values)[F.col("line")].alias(field)
+        dtype = _NON_TEXT_FIELDS.get(field, "string")
+        values = array_of((getattr(entry, field) for entry in self), dtype)
+        return F.map_from_arrays(array_of(self.names), values)[F.col("line")].alias(field)
+
+
+def _standard_entry(line: str, number: int) -> CatalogLine:
+    """Lines nest within the cost categories, and show in the views whose subtotals count them."""
+    parent, only_view = _cost_parent(line), None
+    if parent:
+        line_type = "detail" if line in LEAVES else "group"
+        views = [view for view in VIEWS if line in SUBTOTALS[parent].plus[view]]
+        only_view = views[0] if len(views) == 1 else None
+    elif line in (*COST_CATEGORIES, "direct_costs"):
+        line_type = "category"
+    else:
+        line_type = "total" if line in (*_PROFITS, "revenue") else "kpi"
+    signs = {UNITS: "count"} | dict.fromkeys(_INCOMES, "income") | dict.fromkeys(_PROFITS, "net")
+    label, sign = line.replace("_", " ").capitalize(), signs.get(line, "cost")
+    return CatalogLine(line, number, label, parent, line_type, sign, only_view, pending=False)
+
+
+def _cost_parent(line: str) -> str | None:
+    """The subtotal that counts a line, if that is a cost category or lies within one."""
+    for name, subtotal in SUBTOTALS.items():
+        if line in subtotal.members(VIEWS) and (name in COST_CATEGORIES or _cost_parent(name)):
+            return name
+    return None

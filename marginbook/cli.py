@@ -5,6 +5,8 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +14,14 @@ from marginbook import browse
 from marginbook.chart import ACCOUNTING, VIEWS
 from marginbook.errors import MarginbookError
 from marginbook.jobs import incremental, ingest, outbox, refresh, tracker
+from marginbook.ledger import Ledger
+from marginbook.operators.changes import merge_changes
 from marginbook.operators.compare import METRICS
 from marginbook.operators.periods import MODES, Period
 from marginbook.plans import reports
 from marginbook.policy import TOTAL
 from marginbook.session import session_builder
+from marginbook.settings import Settings
 from marginbook.sources import schemas
 from marginbook.sources.exports import read_export_files
 from marginbook.sources.publication import Publication
@@ -50,8 +55,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marginbook").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
+        args.settings = Settings.load(args.settings_file) if args.settings_file else Settings()
+        spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
         result = args.command(spark, args)
     except MarginbookError as error:
         print(f"error: {error}", file=sys.stderr)
@@ -65,17 +71,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Snapshot the tracker with its derived fields."""
-    refresh.write_snapshot(read_tracker(spark, args.source), args.source, args.output)
+    warehouse = args.settings.warehouse
+    origin = warehouse.name if warehouse else args.source
+    refresh.write_snapshot(_tracker(spark, args), origin, args.output, args.settings.policy)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the statement and the facts from the snapshot."""
-    return refresh.refresh(spark, args.output, read_catalog(spark, args.source)).describe()
+    catalog = read_catalog(spark, args.source)
+    return refresh.refresh(spark, args.output, catalog, args.settings.policy).describe()
 
 
 def _full_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Extract and refresh, or finish a run that was stopped."""
-    return refresh.full_refresh(spark, args.source, args.output).describe()
+    policy, warehouse = args.settings.policy, args.settings.warehouse
+    return refresh.full_refresh(spark, args.source, args.output, policy, warehouse).describe()
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Republish the facts of the open months with the change feed applied."""
+    merged = merge_changes(_tracker(spark, args), read_changes(spark, args.source))
+    corrected = Ledger.from_tracker(merged, args.settings.policy)
+    refresh.backfill_facts(args.output, corrected, args.since)
+
+
+def _chunks(spark: SparkSession, args: Arguments) -> None:
+    """Export the facts as compact JSON chunks for drill-down clients."""
+    ledger = Ledger.from_tracker(_tracker(spark, args), args.settings.policy)
+    refresh.export_chunks(ledger, args.folder)
 
 
 def _statement(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -105,25 +128,29 @@ def _drill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _digest(spark: SparkSession, args: Arguments) -> None:
     """Leave a message on every published cell that holds wrong signs."""
-    published = Publication.open(spark, args.output)
-    outbox.post_monthly_reports(published.facts(), published.catalog, args.folder)
+    published, policy = Publication.open(spark, args.output), args.settings.policy
+    outbox.post_monthly_reports(published.facts(), published.catalog, args.folder, policy)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check the tracker and store its faulty rows for review."""
-    return tracker.review_tracker(read_tracker(spark, args.source), args.folder)
+    return tracker.review_tracker(_tracker(spark, args), args.folder)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Store the tracker with the change feed applied."""
-    changes = read_changes(spark, args.source)
-    tracker.store_merged(read_tracker(spark, args.source), changes, args.folder)
+    tracker.store_merged(_tracker(spark, args), read_changes(spark, args.source), args.folder)
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Store every version of each edited deal."""
+    tracker.store_history(read_changes(spark, args.source), args.folder)
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored statement up to date with the change feed."""
-    changes = read_changes(spark, args.source)
-    incremental.refresh_incrementally(read_tracker(spark, args.source), changes, args.folder)
+    changes, policy = read_changes(spark, args.source), args.settings.policy
+    incremental.refresh_incrementally(_tracker(spark, args), changes, args.folder, policy)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -134,6 +161,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that land in a folder."""
     job, schema = _STREAMS[args.job]
+    if "policy" in inspect.signature(job).parameters:
+        job = partial(job, policy=args.settings.policy)
     job(read_arrivals(spark, args.landing, schema), args.folder, args.every).awaitTermination()
 
 
@@ -142,6 +171,18 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     return reports()[args.name](spark, args.source)
 
 
+def _tracker(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_tracker(spark, args.source, args.settings.warehouse)
+
+
+def _month(text: str) -> str:
+    """Months compare as text, so one that is written otherwise would select the wrong ones."""
+    try:
+        return date.fromisoformat(f"{text}-01").isoformat()[:7]
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2026-07") from None
+
+
 def _period(args: Arguments) -> Period:
     if args.year is not None:
         return Period("year", year=args.year)
@@ -156,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
+        options.set_defaults(command=command, settings_file=None)
         for path in paths:
             options.add_argument(path, help=_PATHS[path])
         if inspect.signature(command).return_annotation is DataFrame:
@@ -164,18 +205,28 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--save", metavar="PATH", help="write all rows as Parquet instead")
         return options
 
+    def add_job(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
+        options = add(name, command, *paths)
+        purpose = "TOML file with the business rules and the tracker's origin"
+        options.add_argument("--settings", dest="settings_file", metavar="FILE", help=purpose)
+        return options
+
+    def add_month(options: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+        options.add_argument(flag, type=_month, metavar="YYYY-MM", help=purpose)
+
     def add_question(name: str, command: Command, period: str) -> argparse.ArgumentParser:
         options = add(name, command, "output")
         options.add_argument("--view", choices=VIEWS, default=ACCOUNTING)
         options.add_argument("--period", choices=MODES, default=period)
         options.add_argument("--year", type=int, help="one calendar year instead")
-        options.add_argument("--first", metavar="YYYY-MM", help="start of a range instead")
-        options.add_argument("--last", metavar="YYYY-MM", help="end of a range instead")
+        add_month(options, "--first", "start of a range instead")
+        add_month(options, "--last", "end of a range instead")
         return options
 
-    add("extract", _extract, "source", "output")
-    add("refresh", _refresh, "source", "output")
-    add("full-refresh", _full_refresh, "source", "output")
+    add_job("extract", _extract, "source", "output")
+    add_job("refresh", _refresh, "source", "output")
+    add_job("full-refresh", _full_refresh, "source", "output")
+    add_month(add_job("backfill", _backfill, "source", "output"), "since", "the first open month")
 
     add_question("statement", _statement, "last_12").add_argument("--region", default=TOTAL)
     add_question("insights", _insights, "last_3").add_argument("--regions", nargs="+")
@@ -185,15 +236,17 @@ def _parser() -> argparse.ArgumentParser:
     drill = add_question("drill", _drill, "last_3")
     drill.add_argument("line", help="a statement line, such as holding_admin")
     drill.add_argument("--region", default=TOTAL)
-    drill.add_argument("--month", metavar="YYYY-MM", help="one monthly cell instead of a period")
+    add_month(drill, "--month", "one monthly cell instead of a period")
     drill.add_argument("--summary", action="store_true", help="count and total instead of the list")
 
-    add("digest", _digest, "output", "folder")
-    add("validate", _validate, "source", "folder")
-    add("merge", _merge, "source", "folder")
-    add("update", _update, "source", "folder")
+    add_job("chunks", _chunks, "source", "folder")
+    add_job("digest", _digest, "output", "folder")
+    add_job("validate", _validate, "source", "folder")
+    add_job("merge", _merge, "source", "folder")
+    add_job("update", _update, "source", "folder")
+    add("history", _history, "source", "folder")
     add("ingest", _ingest, "files", "folder")
-    stream = add("stream", _stream, "landing", "folder")
+    stream = add_job("stream", _stream, "landing", "folder")
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
 

@@ -19,3 +19,7 @@ class UnknownChoiceError(MarginbookError, ValueError):
 
 class ConcurrentWriteError(MarginbookError, RuntimeError):
     """Another job published to the same folder first."""
+
+
+class SettingsError(MarginbookError, ValueError):
+    """A settings file cannot be read, or holds something that is not a setting."""

@@ -15,6 +15,7 @@ DEAL_VALUE = "decimal(18,2)"
 CELL_VALUE = "decimal(26,2)"
 
 _NUMERIC_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_SHORT_DECIMAL_TEXT = r"\A-?[0-9]{1,11}+(?:\.[0-9]{1,4}+)?+\z"
 _LOW_BITS = 20
 
 
@@ -31,14 +32,21 @@ def amount_sql(column: str, dtype: str) -> str:
 
 
 def ticks_sql(column: str, dtype: str) -> str:
-    """The same amount as :func:`amount_sql`, as a bigint count of ten-thousandths."""
+    """The same amount as :func:`amount_sql`, as a bigint count of ten-thousandths.
+
+    Up to eleven digits and four decimals are exact in a double. Nearly all amounts are that short,
+    and are spared the much slower cast to decimal.
+    """
     exact = f"bigint({amount_sql(column, dtype)} * 10000)"
-    if dtype != "double":
+    if dtype == "double":
+        scaled = f"rint({column} * 1e4)"
+        is_short = f"abs({column}) < 1e11 AND {scaled} / 1e4 = {column}"
+    elif dtype == "string":
+        scaled = f"rint(double({column}) * 1e4)"
+        is_short = f"{column} RLIKE r'{_SHORT_DECIMAL_TEXT}'"
+    else:
         return exact
-    # A double of up to 15 digits that survives the trip has at most four decimals, so it needs
-    # none of the text conversion that a cast to decimal does.
-    scaled = f"rint({column} * 1e4)"
-    return f"IF(abs({column}) < 1e11 AND {scaled} / 1e4 = {column}, bigint({scaled}), {exact})"
+    return f"IF({is_short}, bigint({scaled}), {exact})"
 
 
 def add_ticks_sql(*terms: str) -> str:

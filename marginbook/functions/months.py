@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 def month_of(day: Column | str) -> Column:
     """The month of a date or a timestamp."""
-    return F.date_format(F.to_date(day), "yyyy-MM")
+    # A date formatter costs ten times as much per row, so it only gets the unusual years.
+    year = F.year(day)
+    usual = F.concat_ws("-", year, F.lpad(F.month(day), 2, "0"))
+    formatted = F.date_format(F.to_date(day), "yyyy-MM")
+    return F.when(year.between(1000, 9999), usual).otherwise(formatted)
 
 
 def year_of(month: Column | str) -> Column:

@@ -17,7 +17,7 @@ from marginbook.operators.extract import extract_deals
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import add_up, sum_blocks
 from marginbook.operators.periods import sold_deals
-from marginbook.operators.regions import assign_regions, filled_label
+from marginbook.operators.regions import filled_label
 from marginbook.operators.restatement import LABEL_KEY, regions_of
 from marginbook.operators.statement import close_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
@@ -26,8 +26,6 @@ from marginbook.sources.releases import Release
 
 log = logging.getLogger(__name__)
 
-_COMPACT_AFTER_BATCHES = 32
-
 
 def refresh_incrementally(
     tracker: DataFrame, changes: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY
@@ -61,12 +59,8 @@ def adopt_changes(
     The rows returned have ``sign`` 1 if they enter the tracker and -1 if they leave it. Deletes
     are stored too, so that a late edit cannot revive a home.
     """
-    if "adopted" not in draft.tables:
-        earlier = changes.limit(0)
-    else:
-        if len(draft.tables["adopted"].folders) >= _COMPACT_AFTER_BATCHES:
-            draft = draft.with_table("adopted", latest_changes(draft.read("adopted")))
-        earlier = draft.read("adopted")
+    draft = draft.compacted("adopted", latest_changes)
+    earlier = draft.read("adopted") if "adopted" in draft.tables else changes.limit(0)
     draft = draft.with_more_rows("adopted", newer_changes(changes, earlier))
     fresh = draft.last_written("adopted")
 
@@ -108,10 +102,10 @@ def apply_rows(draft: Release, signed_rows: DataFrame, policy: Policy = DEFAULT_
         affected = affected.union(sums.join(sightings.where("count = 1"), has_moved, "left_semi"))
     months = sorted(row.month for row in affected.select("month").distinct().collect())
 
-    to_close = assign_regions(live_sums.where(F.col("month").isin(months)), regions, policy)
-    statement = gather_months(close_statement(to_close))
-    return (
-        draft.with_months("statement", statement, replaces=set(months).__contains__)
-        .with_table("regions", regions.table)
-        .with_notes(rewritten_months=months)
+    def rewrite_months(draft: Release) -> Release:
+        statement = close_statement(regions.assign(live_sums.where(F.col("month").isin(months))))
+        return draft.with_months("statement", gather_months(statement), set(months).__contains__)
+
+    return draft.with_notes(rewritten_months=months).with_each(
+        rewrite_months, lambda draft: draft.with_table("regions", regions.table)
     )

@@ -36,10 +36,10 @@ def add_lines(draft: Release, lines: DataFrame) -> Release:
     if "files" in draft.tables:
         sums = (F.sum(name).cast(dtype).alias(name) for name, dtype in tally.dtypes[1:])
         tally = tally.unionByName(draft.read("files")).groupBy("file_name").agg(*sums)
-    return (
-        draft.with_more_rows("deals", accepted)
-        .with_more_rows("quarantine", rejected)
-        .with_table("files", tally)
+    return draft.with_each(
+        lambda draft: draft.with_more_rows("deals", accepted),
+        lambda draft: draft.with_more_rows("quarantine", rejected),
+        lambda draft: draft.with_table("files", tally),
     )
 
 

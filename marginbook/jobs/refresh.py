@@ -27,6 +27,7 @@ from marginbook.sources.layout import gather_months, spread_if_small
 from marginbook.sources.publication import Publication, publication_folder
 from marginbook.sources.releases import Release
 from marginbook.sources.tables import read_catalog, read_tracker
+from marginbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +35,22 @@ _FACT_PARTITIONS = ("view", "month")
 
 
 def full_refresh(
-    spark: SparkSession, source: str, output: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = DEFAULT_POLICY,
+    warehouse: Warehouse | None = None,
 ) -> Publication:
-    """Snapshot and publish. A run that stopped after its snapshot carries on from there."""
+    """Snapshot and publish. A run that stopped after its snapshot carries on from there.
+
+    The tracker comes from the ``warehouse`` if there is one, and otherwise from ``source``.
+    """
+    origin = warehouse.name if warehouse else source
     snapshot = _latest_snapshot(spark, output)
-    if snapshot.notes == _snapshot_notes(spark, source, output):
+    if snapshot.notes == _snapshot_notes(spark, origin, output, policy):
         log.info("resuming from snapshot %d", snapshot.number)
     else:
-        write_snapshot(read_tracker(spark, source), source, output, policy)
+        write_snapshot(read_tracker(spark, source, warehouse), origin, output, policy)
     return refresh(spark, output, read_catalog(spark, source), policy)
 
 
@@ -50,7 +59,8 @@ def write_snapshot(
 ) -> Release:
     """Store the tracker with its derived fields, so that all of a refresh sees the same rows."""
     spark = tracker.sparkSession
-    draft = _latest_snapshot(spark, output).with_notes(**_snapshot_notes(spark, source, output))
+    notes = _snapshot_notes(spark, source, output, policy)
+    draft = _latest_snapshot(spark, output).with_notes(**notes)
     deals = spread_if_small(extract_deals(tracker, policy), "invoice_date")
     snapshot = draft.with_table("deals", deals).publish()
     log.info("wrote snapshot %d of %s", snapshot.number, source)
@@ -76,8 +86,7 @@ def refresh(
     snapshot = open_snapshot(spark, output)
     ledger = Ledger(snapshot.read("deals"), policy)
     draft = _new_publication(spark, output).with_notes(snapshot=snapshot.number)
-    draft = _add_statement(draft, ledger, catalog, snapshot.notes["source"])
-    return _publish(_add_facts(draft, ledger) if with_facts else draft)
+    return _publish(_add_outputs(draft, ledger, catalog, snapshot.notes["source"], with_facts))
 
 
 def publish_statement(
@@ -89,8 +98,8 @@ def publish_statement(
 ) -> Publication:
     """Replace the publication straight from source tables that do not change while it runs."""
     ledger, catalog = Ledger.open(spark, source, policy), read_catalog(spark, source)
-    draft = _add_statement(_new_publication(spark, output), ledger, catalog, source)
-    return _publish(_add_facts(draft, ledger) if with_facts else draft)
+    draft = _new_publication(spark, output)
+    return _publish(_add_outputs(draft, ledger, catalog, source, with_facts))
 
 
 def publish_facts(
@@ -128,9 +137,15 @@ def _latest_snapshot(spark: SparkSession, output: str) -> Release:
     return Release.latest(spark, f"{output}/snapshot")
 
 
-def _snapshot_notes(spark: SparkSession, source: str, output: str) -> dict[str, str | int]:
-    """What a snapshot taken now would record. It stays the same until something is published."""
-    return {"source": source, "after_publication": _new_publication(spark, output).number}
+def _snapshot_notes(
+    spark: SparkSession, source: str, output: str, policy: Policy
+) -> dict[str, str | int]:
+    """What a snapshot taken now would record. It stays the same until something is published.
+
+    The derived fields depend on the policy, so a run under other rules does not resume from it.
+    """
+    published = _new_publication(spark, output).number
+    return {"source": source, "policy": repr(policy), "after_publication": published}
 
 
 def _new_publication(spark: SparkSession, output: str) -> Release:
@@ -143,16 +158,26 @@ def _publish(draft: Release) -> Publication:
     return Publication(release)
 
 
-def _add_statement(draft: Release, ledger: Ledger, catalog: LineCatalog, source: str) -> Release:
-    """Write the nested statement, with everything that a reader needs to lay it out."""
+def _add_outputs(
+    draft: Release, ledger: Ledger, catalog: LineCatalog, source: str, with_facts: bool
+) -> Release:
+    """Write the nested statement, all that a reader needs to lay it out, and perhaps the facts."""
+    entries = ledger.region_entries()  # decides the regions once, before the steps part ways
+    steps = [
+        lambda draft: draft.with_table("statement", nest_statement(ledger.statement()), "json"),
+        lambda draft: draft.with_table("regions", number_regions(entries), "json"),
+        lambda draft: draft.with_notes(run=_run_notes(ledger, source), months=ledger.axis),
+    ]
+    if with_facts:
+        steps.append(lambda draft: _add_facts(draft, ledger))
+    return draft.with_notes(lines=catalog.to_records()).with_each(*steps)
+
+
+def _run_notes(ledger: Ledger, source: str) -> dict[str, str | int | None]:
     run = {"run_time": datetime.now(UTC).isoformat(timespec="seconds"), "source": source}
     for key, value in describe_run(ledger.deals, ledger.policy).first().asDict().items():
         run[key] = value.isoformat() if isinstance(value, date) else value
-    return (
-        draft.with_table("statement", nest_statement(ledger.statement()), "json")
-        .with_table("regions", number_regions(ledger.region_entries()), "json")
-        .with_notes(run=run, lines=catalog.to_records(), months=ledger.axis)
-    )
+    return run
 
 
 def _add_facts(

@@ -6,12 +6,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.catalog import LineCatalog
 from marginbook.chart import LINES, VIEWS
+from marginbook.operators.anomalies import suspect_deals
 from marginbook.operators.extract import extract_deals
-from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY, deal_lines
 from marginbook.operators.periods import Period, collect_axis, sold_deals
-from marginbook.operators.regions import assign_regions, count_regions, region_entries
+from marginbook.operators.regions import Regions
 from marginbook.operators.statement import build_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources.layout import spread_if_small
@@ -46,9 +47,9 @@ class Ledger:
         return collect_axis(self.deals)
 
     @cached_property
-    def regions(self) -> Lookup:
+    def regions(self) -> Regions:
         """The reporting regions with their sold deals."""
-        return Lookup(count_regions(self.sold(), self.policy))
+        return Regions(self.sold(), self.policy)
 
     def months(self, preset: str) -> list[str]:
         """The months of a standard period, such as ``last_12``."""
@@ -56,12 +57,11 @@ class Ledger:
 
     def region_entries(self) -> DataFrame:
         """The reporting regions and their total."""
-        return region_entries(self.regions.table)
+        return self.regions.entries()
 
     def all_deals(self) -> DataFrame:
         """Sold and unsold deals, with their ``raw_region`` and reporting ``region``."""
-        labelled = self.deals.withColumnRenamed("region", "raw_region")
-        return assign_regions(labelled, self.regions, self.policy)
+        return self.regions.assign(self.deals.withColumnRenamed("region", "raw_region"))
 
     def sold(self, months: Sequence[str] | None = None) -> DataFrame:
         """The sold deals with their ``month``, for work that needs no regions."""
@@ -69,7 +69,7 @@ class Ledger:
 
     def prepared(self, months: Sequence[str] | None = None) -> DataFrame:
         """The sold deals, with their ``month``, ``raw_region`` and reporting ``region``."""
-        return assign_regions(self.sold(months), self.regions, self.policy)
+        return self.regions.assign(self.sold(months))
 
     def facts(
         self,
@@ -81,6 +81,10 @@ class Ledger:
         deals = spread_if_small(self.prepared(months), "region", "month")
         return deal_lines(deals, FACT_KEY, lines, views)
 
+    def suspect_facts(self, catalog: LineCatalog) -> DataFrame:
+        """The facts of the few deals that could have a wrong sign on any of the catalog's lines."""
+        return deal_lines(suspect_deals(self.prepared(), catalog), FACT_KEY)
+
     def statement(
         self,
         lines: Sequence[str] = LINES,

@@ -6,8 +6,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marginbook.functions.literals import array_of
 from marginbook.functions.money import or_zero
-from marginbook.operators.periods import month_array
 from marginbook.sources.scratch import materialize
 
 _NEGLIGIBLE_EFFECT = 0.001
@@ -61,7 +61,7 @@ def _month_statistics(cells: DataFrame) -> list[Row]:
         F.sum("deals").alias("region_deals"),
         F.sum("total").alias("region_total"),
     )
-    profile = F.transform(month_array(axis), lambda month: or_zero(F.col("deals_by_month")[month]))
+    profile = F.transform(array_of(axis), lambda month: or_zero(F.col("deals_by_month")[month]))
     weight = F.col("deals") / F.col("region_deals")
     statistics = (
         regions.withColumn("deals_by_month", F.map_from_arrays("cells.month", "cells.deals"))

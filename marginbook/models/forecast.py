@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.chart import UNITS
+from marginbook.functions.literals import array_of
 from marginbook.functions.money import or_zero
 from marginbook.functions.months import index_of, month_at, month_of
 from marginbook.operators.lines import unpivot_lines
-from marginbook.operators.periods import month_array
 from marginbook.operators.statement import CELL_KEY, MONTH_KEY, REGION_KEY, statement_cells
 from marginbook.sources.scratch import materialize
 
@@ -35,9 +35,9 @@ def forecast(statement: DataFrame, history: Sequence[str], horizon: int = 6) ->
     """
     past = materialize(statement.where(F.col("month").isin(list(history))))
     seasons = F.lit(_seasonal_factors(past))
-    origin = index_of(F.array_max(month_array(history)))
+    origin = index_of(F.array_max(array_of(history)))
 
-    frame = past.select(*REGION_KEY).distinct().withColumn("month", F.explode(month_array(history)))
+    frame = past.select(*REGION_KEY).distinct().withColumn("month", F.explode(array_of(history)))
     series = unpivot_lines(frame.join(past, list(MONTH_KEY), "left"), MONTH_KEY).select(
         *REGION_KEY,
         "line",

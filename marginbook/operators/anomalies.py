@@ -5,15 +5,19 @@ stay in the statement and are put before accounting.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
+from marginbook.chart import VIEWS, leaves_under
+from marginbook.functions.literals import array_of
 from marginbook.functions.text import period_text, whole_text
 from marginbook.operators.concentration import MONTHLY_CELL
 from marginbook.operators.drill import (
     SCOPE,
+    WRONG_SIGNS,
     in_scopes,
     is_flagged,
     largest_first,
@@ -21,7 +25,6 @@ from marginbook.operators.drill import (
     net_by_home,
     split_repeated,
 )
-from marginbook.operators.periods import month_array
 from marginbook.operators.ranking import top_rows
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources.scratch import materialize
@@ -35,6 +38,26 @@ _EXPLANATIONS = {
 }
 
 
+def suspect_deals(deals: DataFrame, catalog: LineCatalog) -> DataFrame:
+    """Leave out the deals that cannot have a wrong sign, before any of their lines is worked out.
+
+    A sum can only have a sign if one of its terms has it, and that shows in the raw columns.
+    """
+    telling = {
+        (column, WRONG_SIGNS[entry.expected_sign] * (-1 if leaf.is_cost else 1))
+        for entry, view in product(catalog.drillable().signed(), VIEWS)
+        for leaf in leaves_under(entry.line, view)
+        for column in leaf.columns
+    }
+    tests = []
+    for column, dtype in deals.dtypes:
+        if (column, -1) in telling:
+            tests.append(f"contains({column}, '-')" if dtype == "string" else f"{column} < 0")
+        if (column, 1) in telling:
+            tests.append(f"{column} IS NOT NULL" if dtype == "string" else f"{column} > 0")
+    return deals.where(" OR ".join(tests) or "false")
+
+
 def find_anomalies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
     """One row per fact and audited line with the wrong sign, with its ``kind``."""
     items = line_items(facts, catalog.drillable().signed(), keep=["revenue"])
@@ -78,7 +101,7 @@ def period_reports(
 ) -> DataFrame:
     """The same for :func:`largest_period_anomalies`, naming the period and each home's region."""
     home = F.format_string("%s (%s)", _home(), "region")
-    return _reports(largest, PERIOD_CELL, period_text(month_array(months)), home, catalog, policy)
+    return _reports(largest, PERIOD_CELL, period_text(array_of(months)), home, catalog, policy)
 
 
 def _kind(value: Column) -> Column:

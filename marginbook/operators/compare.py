@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
 from marginbook.chart import UNITS
+from marginbook.functions.literals import array_of
 from marginbook.functions.money import or_zero, percent, ratio
 from marginbook.functions.text import or_dash, percent_text, period_text, quotient_text
 from marginbook.operators.lines import unpivot_lines
-from marginbook.operators.periods import month_array
 from marginbook.operators.regions import catalog_position
 from marginbook.operators.statement import (
     REGION_KEY,
@@ -62,7 +62,7 @@ def format_comparison(rows: DataFrame, months: Sequence[str]) -> DataFrame:
     money = F.when(F.col("line") != UNITS, F.col("amount"))
     return rows.withColumns(
         {
-            "period_label": period_text(month_array(months)),
+            "period_label": period_text(array_of(months)),
             "amount_text": line_text(F.col("amount")),
             "share_text": or_dash(percent_text(money, F.col("revenue"))),
             "per_unit_text": or_dash(quotient_text(money, F.col(UNITS))),

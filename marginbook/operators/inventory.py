@@ -67,6 +67,30 @@ def roll_forward(deals: DataFrame) -> DataFrame:
     )
 
 
+def sell_through(deals: DataFrame, step_days: int = 30) -> DataFrame:
+    """Per region, the share of homes that is sold within so many days of the purchase deed.
+
+    Going by sold homes alone flatters the pace, since the slowest are still in stock. This is a
+    life table: an unsold home counts for as long as it has been owned at the latest invoice date,
+    and for half of the step that it is in. Steps in which no home's wait ends are left out.
+    """
+    today = deals.agg(F.max("invoice_date")).scalar()
+    days, is_sold = F.col("days"), F.col("invoice_date").isNotNull()
+    owned_for = F.datediff(F.coalesce("invoice_date", today), "purchase_deed_date")
+    within_days = ((F.floor(days / step_days) + 1) * step_days).cast("int")
+    steps = (
+        deals.withColumn("days", owned_for)
+        .where(days >= 0)
+        .groupBy("region", within_days.alias("within_days"))
+        .agg(F.count_if(is_sold).alias("sold"), F.count_if(~is_sold).alias("in_stock"))
+    )
+    so_far = Window.partitionBy("region").orderBy("within_days")
+    from_here = so_far.rowsBetween(0, Window.unboundedFollowing)
+    chance = F.col("sold") / (F.col("homes") - F.col("in_stock") / 2)
+    waiting = steps.withColumn("homes", F.sum(F.col("sold") + F.col("in_stock")).over(from_here))
+    return waiting.withColumn("sold_share", 1 - F.product(1 - chance).over(so_far))
+
+
 def stage_durations(prepared: DataFrame) -> DataFrame:
     """The mean, median and 90th percentile of each stage's days, per region and invoice year.
 

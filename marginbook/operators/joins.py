@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marginbook.sources.layout import broadcast_limit
 from marginbook.sources.scratch import materialize
 
-BROADCAST_SETTING = "spark.marginbook.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
-
 
 class Lookup:
     """A table that is computed once and measured, to be joined to a larger one.
@@ -31,8 +29,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table is small enough to be broadcast."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Like ``rows.join(table, on, how)``, for inner, left, semi and anti joins."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import Lookup
+from marginbook.operators.regions import Regions
 from marginbook.policy import OTHER
 from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import materialize
@@ -42,10 +43,11 @@ def cluster_labels(tracker: DataFrame) -> DataFrame:
     return Lookup(clusters).join_to(members, ["root"]).drop("root", "form")
 
 
-def rescuable_deals(prepared: DataFrame, clusters: DataFrame, regions: Lookup) -> DataFrame:
+def rescuable_deals(prepared: DataFrame, clusters: DataFrame, regions: Regions) -> DataFrame:
     """The deals in Other whose label is a misspelling of a reporting region, now ``canonical``."""
     proper = clusters.select("raw_region", F.col("canonical").alias("region"))
-    corrections = regions.join_to(proper.where(F.col("region") != OTHER), ["region"], "left_semi")
+    proper = proper.where(F.col("region") != OTHER)
+    corrections = regions.lookup.join_to(proper, ["region"], "left_semi")
     strays = prepared.where(F.col("region") == OTHER)
     return Lookup(corrections.selectExpr("raw_region", "region AS canonical")).join_to(
         strays, ["raw_region"]

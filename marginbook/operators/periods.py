@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.chart import check_choices
@@ -88,11 +88,6 @@ def months_covered(periods: Mapping[str, Sequence[str]]) -> list[str]:
     return sorted(set().union(*periods.values()))
 
 
-def month_array(months: Sequence[str]) -> Column:
-    """Months as a literal array."""
-    return F.lit(list(months)).cast("array<string>")
-
-
 def by_preset(rows: DataFrame, periods: Mapping[str, Sequence[str]]) -> DataFrame:
     """Repeat each row once for every period that holds its ``month``, named in ``preset``."""
     names = [F.when(F.col("month").isin(list(months)), name) for name, months in periods.items()]

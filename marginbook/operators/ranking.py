@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
+from marginbook.sources.layout import fits_one_task
 from marginbook.sources.scratch import materialize
 
 
@@ -15,30 +16,26 @@ def running_totals(
     """Add ``running_<name>`` and ``total_<name>`` for each non-null weight.
 
     They are the weight's sum over the group's rows up to and including this one, and over the
-    whole group. A window by group would sort each group in one task. Here the rows are cut into
-    evenly sized, ordered slices, windows run within a slice, and each slice then adds what its
-    group holds in the others. Equal rows may fall in different slices, so copies spread too.
+    whole group. A window by group would sort each group in one task. Unless the whole input is
+    that small, the rows are cut into evenly sized, ordered slices, windows run within a slice, and
+    each slice then adds what its group holds in the others. Equal rows may fall in different
+    slices, so copies spread too.
     """
-    slices = Observation()
+    if fits_one_task(rows):
+        return rows.withColumns(_window_sums(group, order, weights))
+
     sliced = materialize(
         rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
-        .observe(slices, F.max("_slice").alias("last"))
     )
-    piece = Window.partitionBy("_slice", *group)
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {}
-    for name, weight in weights.items():
-        sums[f"running_{name}"] = F.sum(weight).over(so_far)
-        sums[f"total_{name}"] = F.sum(weight).over(piece)
-
-    if slices.get["last"]:
-        elsewhere = F.broadcast(_sums_in_other_slices(sliced, group, weights))
-        sliced = sliced.withColumn("_piece", F.struct("_slice", *group))
-        sliced = sliced.join(elsewhere, "_piece", "left")
-        sums = {name: within + or_zero(f"_{name}") for name, within in sums.items()}
-    return sliced.select(*rows.columns, *(total.alias(name) for name, total in sums.items()))
+    within = _window_sums(["_slice", *group], order, weights)
+    totals = ((part + or_zero(f"_{name}")).alias(name) for name, part in within.items())
+    return (
+        sliced.withColumn("_piece", F.struct("_slice", *group))
+        .join(F.broadcast(_sums_in_other_slices(sliced, group, weights)), "_piece", "left")
+        .select(*rows.columns, *totals)
+    )
 
 
 def top_rows(
@@ -53,6 +50,18 @@ def top_rows(
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= limit)
 
 
+def _window_sums(
+    partition: Sequence[str], order: Sequence[Column | str], weights: dict[str, Column]
+) -> dict[str, Column]:
+    whole = Window.partitionBy(*partition)
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {}
+    for name, weight in weights.items():
+        sums[f"running_{name}"] = F.sum(weight).over(so_far)
+        sums[f"total_{name}"] = F.sum(weight).over(whole)
+    return sums
+
+
 def _sums_in_other_slices(
     sliced: DataFrame, group: Sequence[str], weights: dict[str, Column]
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 """From region labels as typed to the regions that reports show."""
 
+from functools import cached_property
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,11 @@ from marginbook.functions.money import or_zero
 from marginbook.operators.joins import Lookup
 from marginbook.operators.ranking import running_totals
 from marginbook.policy import DEFAULT_POLICY, OTHER, TOTAL, Policy
+from marginbook.sources.layout import broadcast_limit
+
+_MAX_LISTED_REGIONS = 2000
+_MAX_LISTED_NAME_BYTES = 8192
+_LIST_SCHEMA = pa.schema({"region": pa.string(), "n_rows": pa.int64()})
 
 
 def filled_label(label: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:
@@ -36,22 +44,44 @@ def map_labels(
     )
 
 
-def count_regions(
-    sales: DataFrame, policy: Policy = DEFAULT_POLICY, count: str | None = None
-) -> DataFrame:
-    """The reporting regions (``region``) and their sold deals (``n_rows``)."""
-    return map_labels(sales, policy, count).groupBy("region").agg(F.sum("n_rows").alias("n_rows"))
-
-
-def assign_regions(rows: DataFrame, regions: Lookup, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``region``: the row's ``raw_region`` if that is a reporting region, otherwise Other.
+class Regions:
+    """The reporting regions, decided from all ``sales`` as in :func:`map_labels`.
 
-    The join is to the regions that stay rather than to the one-off labels, which grow with the
-    tracker.
+    ``table`` has each ``region`` and its sold deals (``n_rows``). It leaves out the one-off labels,
+    which grow with the tracker, so it is usually a short list that goes into plans as a constant.
+    With too many regions for that, or too long a name, it is stored and joined instead.
     """
-    labelled = rows.withColumn("region", filled_label("raw_region", policy))
-    region = F.when(F.col("n_rows").isNotNull(), F.col("region")).otherwise(OTHER)
-    return regions.join_to(labelled, ["region"], "left").withColumn("region", region).drop("n_rows")
+
+    def __init__(self, sales: DataFrame, policy: Policy = DEFAULT_POLICY, count: str | None = None):
+        self._policy = policy
+        labels = map_labels(sales, policy, count)
+        self.table = labels.groupBy("region").agg(F.sum("n_rows").alias("n_rows"))
+        self._listed = _short_list(self.table)
+        if self._listed is None:
+            self.table = self.lookup.table
+        else:
+            rows = pa.table([list(self._listed), list(self._listed.values())], schema=_LIST_SCHEMA)
+            self.table = sales.sparkSession.createDataFrame(rows).coalesce(1)
+
+    @cached_property
+    def lookup(self) -> Lookup:
+        """The table, ready to be joined on ``region``."""
+        return Lookup(self.table)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``region``: the row's ``raw_region`` if that is a reporting region, else Other."""
+        label = filled_label("raw_region", self._policy)
+        if self._listed is not None:
+            is_listed = label.isin(list(self._listed))
+            return rows.withColumn("region", F.when(is_listed, label).otherwise(OTHER))
+        matched = self.lookup.join_to(rows.withColumn("region", label), ["region"], "left")
+        region = F.when(F.col("n_rows").isNotNull(), F.col("region")).otherwise(OTHER)
+        return matched.withColumn("region", region).drop("n_rows")
+
+    def entries(self) -> DataFrame:
+        """The regions and their total: ``region``, ``is_total`` and ``n_rows``."""
+        total = self.table.agg(F.lit(TOTAL), F.lit(True), or_zero(F.sum("n_rows")))
+        return self.table.select("region", F.lit(False).alias("is_total"), "n_rows").union(total)
 
 
 def with_total(rows: DataFrame, into: str = "region") -> DataFrame:
@@ -63,12 +93,6 @@ def with_total(rows: DataFrame, into: str = "region") -> DataFrame:
     return doubled.withColumn(into, F.when(F.col("is_total"), TOTAL).otherwise(F.col("region")))
 
 
-def region_entries(regions: DataFrame) -> DataFrame:
-    """The regions and their total: ``region``, ``is_total`` and ``n_rows``."""
-    total = regions.agg(F.lit(TOTAL), F.lit(True), or_zero(F.sum("n_rows")))
-    return regions.select("region", F.lit(False).alias("is_total"), "n_rows").union(total)
-
-
 def catalog_position() -> Column:
     """Sorts region entries as reports list them: largest first, then Other, then the total."""
     return F.struct(
@@ -84,3 +108,14 @@ def number_regions(entries: DataFrame) -> DataFrame:
     numbered = running_totals(entries, [], [catalog_position()], entries=F.lit(1))
     order = F.col("running_entries").cast("int").alias("region_order")
     return numbered.select(*entries.columns, order)
+
+
+def _short_list(regions: DataFrame) -> dict[str, int] | None:
+    """The sold deals of each region, or ``None`` if that is more than a plan should carry."""
+    affordable = broadcast_limit(regions.sparkSession) // _MAX_LISTED_NAME_BYTES
+    most = min(_MAX_LISTED_REGIONS, affordable)
+    if most <= 0:
+        return None
+    name = F.when(F.octet_length("region") <= _MAX_LISTED_NAME_BYTES, F.col("region"))
+    listed = dict(regions.select(name, "n_rows").take(most + 1))
+    return listed if len(listed) <= most and None not in listed else None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
 from marginbook.chart import ACCOUNTING, VIEWS
+from marginbook.functions.literals import array_of
 from marginbook.functions.money import or_zero
 from marginbook.functions.months import year_of
 from marginbook.operators.compare import METRICS, with_metrics, with_standing
@@ -18,7 +19,8 @@ from marginbook.operators.concentration import MONTHLY_CELL, SUMMARY, summarise_
 from marginbook.operators.drill import SCOPE
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import unpivot_lines
-from marginbook.operators.periods import month_array, resolve_presets
+from marginbook.operators.periods import resolve_presets
+from marginbook.operators.regions import Regions
 from marginbook.operators.statement import (
     MONTH_KEY,
     REGION_KEY,
@@ -71,7 +73,7 @@ def answer_statements(requests: DataFrame, statement: DataFrame, catalog: LineCa
 
 
 def answer_comparisons(
-    requests: DataFrame, statement: DataFrame, regions: Lookup, catalog: LineCatalog
+    requests: DataFrame, statement: DataFrame, regions: Regions, catalog: LineCatalog
 ) -> DataFrame:
     """One row per request, chosen region (and the total) and headline line, with its standing."""
     asked, selections = _selections(
@@ -128,8 +130,8 @@ def lines_asked_for(requests: DataFrame, catalog: LineCatalog) -> LineCatalog:
 
 def _period_months(axis: Sequence[str]) -> Column:
     """What :meth:`Period.months` gives for the row's choices; unknown modes take the default."""
-    all_months = month_array(axis)
-    presets = {name: month_array(months) for name, months in resolve_presets(axis).items()}
+    all_months = array_of(axis)
+    presets = {name: array_of(months) for name, months in resolve_presets(axis).items()}
     first = F.coalesce("from_month", F.array_min(all_months))
     last = F.coalesce("to_month", F.array_max(all_months))
     moved_last = F.col("changed_bound") == "to"
@@ -153,13 +155,13 @@ def _selections(requests: DataFrame, *choices: Column | str) -> tuple[DataFrame,
     return keyed.select("request_id", "selection"), selections
 
 
-def _chosen_regions(selections: DataFrame, regions: Lookup) -> DataFrame:
+def _chosen_regions(selections: DataFrame, regions: Regions) -> DataFrame:
     """One row per selection and column of its comparison. No list of regions means all of them."""
     listed = selections.withColumn("region", F.explode("regions")).drop("regions")
     unlisted = Lookup(selections.where(F.col("regions").isNull()).drop("regions"))
     total = selections.drop("regions").withColumn("region", F.lit(TOTAL))
     return (
-        regions.join_to(listed, ["region"])
+        regions.lookup.join_to(listed, ["region"])
         .unionByName(unlisted.join_to(in_each_view(regions.table), ["view"]))
         .withColumn("is_total", F.lit(False))
         .unionByName(total.withColumn("is_total", F.lit(True)), allowMissingColumns=True)

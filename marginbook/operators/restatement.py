@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.chart import ACCOUNTING, KEY_LINES, UNITS
+from marginbook.concurrency import side_by_side
+from marginbook.functions.literals import array_of
 from marginbook.functions.money import or_zero
 from marginbook.operators.changes import known_rows, merge_changes, received_months
 from marginbook.operators.extract import extract_deals
-from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import add_up, finish_lines, sum_blocks
-from marginbook.operators.periods import month_array, sold_deals
+from marginbook.operators.periods import sold_deals
 from marginbook.operators.reconcile import restatements
-from marginbook.operators.regions import assign_regions, count_regions
+from marginbook.operators.regions import Regions
 from marginbook.operators.statement import close_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources.scratch import materialize
@@ -25,9 +26,9 @@ from marginbook.sources.scratch import materialize
 LABEL_KEY = ("raw_region", "month")
 
 
-def regions_of(label_sums: DataFrame, policy: Policy = DEFAULT_POLICY) -> Lookup:
+def regions_of(label_sums: DataFrame, policy: Policy = DEFAULT_POLICY) -> Regions:
     """The reporting regions, going by the units in label sums."""
-    return Lookup(count_regions(label_sums.where(F.col("view") == ACCOUNTING), policy, UNITS))
+    return Regions(label_sums.where(F.col("view") == ACCOUNTING), policy, UNITS)
 
 
 def pending_restatements(
@@ -39,10 +40,12 @@ def pending_restatements(
     )
     sold = sold_deals(extract_deals(rows.where("is_old OR is_new"), policy))
     sums = materialize(sum_blocks(sold, ["is_old", "is_new", *LABEL_KEY]))
-    old, new = (
-        close_statement(assign_regions(side, regions_of(side, policy), policy))
-        for side in (sums.where("is_old"), sums.where("is_new"))
-    )
+
+    def closed(side: str) -> DataFrame:
+        label_sums = sums.where(side)
+        return close_statement(regions_of(label_sums, policy).assign(label_sums))
+
+    old, new = side_by_side(sums.sparkSession, lambda: closed("is_old"), lambda: closed("is_new"))
     return restatements(old, new)
 
 
@@ -58,7 +61,7 @@ def totals_as_known(
     """
     sold = sold_deals(extract_deals(known_rows(tracker, changes), policy))
     sums = sum_blocks(sold, ["known_from", "known_until", "month"], lines)
-    states = sums.withColumn("as_of", F.explode(month_array(received_months(changes)))).where(
+    states = sums.withColumn("as_of", F.explode(array_of(received_months(changes)))).where(
         "coalesce(known_from <= as_of, true) AND coalesce(as_of < known_until, true)"
     )
     return finish_lines(add_up(states, ["as_of", "month"]), ["as_of", "month"], lines)
@@ -72,10 +75,14 @@ def label_moves(
     def placed(rows: DataFrame, side: str) -> DataFrame:
         count = f"{side}_rows"
         labels = materialize(sold_deals(rows).groupBy("raw_region").agg(F.count("*").alias(count)))
-        regions = Lookup(count_regions(labels, policy, count))
-        return assign_regions(labels, regions, policy).withColumnRenamed("region", f"{side}_region")
+        regions = Regions(labels, policy, count)
+        return regions.assign(labels).withColumnRenamed("region", f"{side}_region")
 
-    old, new = placed(tracker, "old"), placed(merge_changes(tracker, changes), "new")
+    old, new = side_by_side(
+        tracker.sparkSession,
+        lambda: placed(tracker, "old"),
+        lambda: placed(merge_changes(tracker, changes), "new"),
+    )
     relabelled = F.coalesce(F.col("old_region") != F.col("new_region"), F.lit(False))
     return (
         old.join(new, old["raw_region"].eqNullSafe(new["raw_region"]), "full")

@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero, ratio
+from marginbook.functions.months import year_of
 from marginbook.operators.lines import add_up, finish_lines, sum_blocks
 from marginbook.operators.ranking import running_totals
 
 DIMENSIONS = ("deal_type", "lender", "lender_type", "fee_flag")
+#: What can tip a deal into a loss, in statement order, with the first profit line to show it.
+LOSS_CAUSES = {
+    "price": "gross_profit",
+    "vat": "gross_profit_ex_vat",
+    "direct_costs": "unlevered_profit",
+    "financing": "contribution_margin",
+}
 
 
 def sum_by_segment(
@@ -23,6 +31,23 @@ def sum_by_segment(
     return finish_lines(add_up(segments, key), key, lines)
 
 
+def losses_by_cause(facts: DataFrame) -> DataFrame:
+    """Per view, region and year, the loss-making sales by the first profit line that is negative.
+
+    Credit notes and sales without a price are not losses, and are left out.
+    """
+    cause = F.coalesce(*(F.when(F.col(line) < 0, name) for name, line in LOSS_CAUSES.items()))
+    return (
+        facts.where("revenue > 0 AND contribution_margin < 0")
+        .groupBy("view", "region", year_of("month").alias("year"), cause.alias("cause"))
+        .agg(
+            F.count("*").alias("deals"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("contribution_margin").alias("loss"),
+        )
+    )
+
+
 def margin_bands(facts: DataFrame, bands: int = 10) -> DataFrame:
     """Per view, all deals in equally large bands from the best contribution margin to the worst.
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
 from marginbook.chart import LINES, UNITS, VIEWS, lines_among
+from marginbook.functions.literals import array_of
 from marginbook.functions.money import CELL_VALUE, or_zero, ratio
 from marginbook.functions.text import or_dash, percent_text, thousands_text, whole_text
 from marginbook.operators.lines import add_up, finish_lines, sum_blocks, unpivot_lines
-from marginbook.operators.periods import by_preset, month_array
+from marginbook.operators.periods import by_preset
 from marginbook.operators.regions import with_total
 
 REGION_KEY = ("view", "region", "is_total")
@@ -84,7 +85,7 @@ def page(
     A month in which a region sold nothing has null values. Each ``value`` comes with the month's
     ``revenue``, its ``revenue_share`` and whether it is ``drillable``.
     """
-    frame = in_each_view(entries).withColumn("month", F.explode(month_array(months)))
+    frame = in_each_view(entries).withColumn("month", F.explode(array_of(months)))
     rows = frame.join(statement.where(F.col("month").isin(list(months))), list(MONTH_KEY), "left")
     return (
         unpivot_lines(rows, [*MONTH_KEY, "revenue"], catalog.names)

@@ -54,6 +54,12 @@ def margin_deciles(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(bands.withColumnRenamed("band", "decile"))
 
 
+def loss_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the price, VAT, direct costs or financing tipped each region's sales into a loss."""
+    facts = Ledger.open(spark, source).facts(["revenue", *segments.LOSS_CAUSES.values()])
+    return as_doubles(segments.losses_by_cause(facts))
+
+
 def vat_by_month(spark: SparkSession, source: str) -> DataFrame:
     """The VAT due on margins per region and month, with the deals that owe none by reason."""
     return as_doubles(obligations.vat_due(Ledger.open(spark, source).prepared()))
@@ -79,6 +85,11 @@ def inventory_rollforward(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(inventory.roll_forward(Ledger.open(spark, source).all_deals()))
 
 
+def sell_through_curve(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each region's homes that sells within 30, 60, 90... days, stock included."""
+    return inventory.sell_through(Ledger.open(spark, source).all_deals())
+
+
 def milestone_durations(spark: SparkSession, source: str) -> DataFrame:
     """How many days sold homes spent in each stage from purchase promise to sale deed."""
     return inventory.stage_durations(Ledger.open(spark, source).prepared())

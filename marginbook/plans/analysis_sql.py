@@ -159,3 +159,27 @@ MILESTONE_DURATIONS = query("""
                 sale_deed_date - sale_promise_date AS closing
             FROM prepared) ON COLUMNS(* EXCLUDE (region, year)) INTO NAME stage VALUE days)
         GROUP BY ALL)""")
+
+LOSS_CAUSES = query("""
+SELECT view, region, year,
+    CASE WHEN gross_profit < 0 THEN 'price' WHEN gross_profit_ex_vat < 0 THEN 'vat'
+         WHEN unlevered_profit < 0 THEN 'direct_costs' ELSE 'financing' END AS cause,
+    count(*) AS deals, sum(revenue)::DOUBLE AS revenue, sum(contribution_margin)::DOUBLE AS loss
+FROM facts WHERE facts.revenue > 0 AND contribution_margin < 0 GROUP BY ALL""")
+
+SELL_THROUGH_CURVE = query("""
+WITH waits AS (
+    SELECT if(coalesce(region, 'EDO MEX') IN (SELECT region FROM prepared),
+              coalesce(region, 'EDO MEX'), 'Other') AS region, invoice_date,
+        coalesce(invoice_date, max(invoice_date) OVER ()) - purchase_deed_date AS days
+    FROM deals),
+steps AS (
+    SELECT region, (days // 30 * 30 + 30)::INT AS within_days, count(invoice_date) AS sold,
+        count(*) - count(invoice_date) AS in_stock
+    FROM waits WHERE days >= 0 GROUP BY ALL),
+waiting AS (
+    SELECT steps.*, count(*) AS homes
+    FROM steps JOIN waits ON waits.region = steps.region AND days >= within_days - 30 GROUP BY ALL)
+SELECT *, 1 - product(1 - sold / (homes - in_stock / 2))
+    OVER (PARTITION BY region ORDER BY within_days) AS sold_share
+FROM waiting""")

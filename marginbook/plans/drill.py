@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.catalog import LineCatalog
 from marginbook.chart import ACCOUNTING, SYNTHETIC
 from marginbook.functions.money import as_doubles
 from marginbook.jobs.outbox import post_monthly_reports, post_period_reports
@@ -80,27 +81,26 @@ def period_drill_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def sign_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Every deal and line with a positive cost or a negative income."""
-    flagged = find_anomalies(Ledger.open(spark, source).facts(), read_catalog(spark, source))
+    flagged = find_anomalies(*_suspects(spark, source))
     cell = ["view", "region", "month", "line"]
     return as_doubles(flagged, *cell, "entity_id", "kind", "value", "revenue")
 
 
 def anomaly_summary(spark: SparkSession, source: str) -> DataFrame:
     """The number and sum of wrong-sign deals in each monthly cell that has any."""
-    flagged = find_anomalies(Ledger.open(spark, source).facts(), read_catalog(spark, source))
+    flagged = find_anomalies(*_suspects(spark, source))
     return _by_region(count_anomalies(in_scopes(flagged), MONTHLY_CELL))
 
 
 def anomaly_top(spark: SparkSession, source: str) -> DataFrame:
     """The twenty largest wrong-sign deals of each monthly cell, and how many more there are."""
-    facts = Ledger.open(spark, source).facts()
-    largest = largest_monthly_anomalies(facts, read_catalog(spark, source))
+    largest = largest_monthly_anomalies(*_suspects(spark, source))
     return as_doubles(largest, *MONTHLY_CELL, *_ITEM, "value", *_FLAGGED)
 
 
 def anomaly_digest(spark: SparkSession, source: str, outbox: str | None = None) -> DataFrame:
     """A message for accounting, left in an outbox, on each monthly cell with wrong-sign deals."""
-    facts, catalog = Ledger.open(spark, source).facts(), read_catalog(spark, source)
+    facts, catalog = _suspects(spark, source)
     messages = post_monthly_reports(facts, catalog, outbox or scratch_folder(spark, "outbox"))
     return _by_region(messages.select(*MONTHLY_CELL, "kind", *_FLAGGED, "listing", "report"))
 
@@ -116,6 +116,11 @@ def period_anomaly_top(
     return as_doubles(homes, *PERIOD_CELL, *_ITEM, "value", *_FLAGGED)
 
 
+def _suspects(spark: SparkSession, source: str) -> tuple[DataFrame, LineCatalog]:
+    catalog = read_catalog(spark, source)
+    return Ledger.open(spark, source).suspect_facts(catalog), catalog
+
+
 def _published_facts(
     spark: SparkSession, source: str, view: str, line: str, period: str
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from marginbook.functions.money import as_doubles
 from marginbook.jobs.refresh import publish_statement
 from marginbook.jobs.tracker import review_tracker
 from marginbook.ledger import Ledger
-from marginbook.operators import quality
+from marginbook.operators import quality, slips
+from marginbook.operators.credit_notes import match_credit_notes
 from marginbook.operators.periods import sold_deals
 from marginbook.operators.reconcile import check_hierarchy, reconcile_facts
 from marginbook.operators.statement import CELL_KEY
@@ -39,6 +40,21 @@ def repeated_entity_audit(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(quality.audit_repeated_homes(Ledger.open(spark, source).prepared()))
 
 
+def credit_note_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Each credit note with the invoice it reverses, and whether both fall in the same cell."""
+    return as_doubles(match_credit_notes(Ledger.open(spark, source).prepared()))
+
+
+def tenfold_slips(spark: SparkSession, source: str) -> DataFrame:
+    """Costs whose booking and estimate are about ten times apart, which suggests a stray digit."""
+    return as_doubles(slips.find_tenfold_slips(Ledger.open(spark, source).prepared()))
+
+
+def wrong_sign_bursts(spark: SparkSession, source: str) -> DataFrame:
+    """The months in which a cost was booked with the wrong sign far more often than usual."""
+    return slips.find_sign_bursts(sold_deals(read_tracker(spark, source)))
+
+
 def line_hierarchy_check(spark: SparkSession, source: str) -> DataFrame:
     """Whether each subtotal of the statement equals the detail lines shown beneath it."""
     statement = Ledger.open(spark, source).statement()

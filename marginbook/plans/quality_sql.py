@@ -1,6 +1,7 @@
 """DuckDB definitions of the reports in :mod:`marginbook.plans.quality`."""
 
 from marginbook.plans.shared_sql import (
+    BOOKED_COSTS,
     COST_COLUMNS,
     FALLBACK_COSTS,
     PAIRED_COSTS,
@@ -113,3 +114,42 @@ FACTS_STATEMENT_RECONCILIATION = query("""
         SELECT view, cell_region AS region, is_total, month, line, sum(value) AS summed
         FROM items GROUP BY 1, 2, 3, 4, 5) USING (view, region, is_total, month, line)
     WHERE line != 'units' AND cells.value != coalesce(summed, 0)""")
+
+CREDIT_NOTE_MATCHES = query("""
+WITH sales AS (
+    SELECT entity_id, abs(sale_price) AS amount, sale_price < 0 AS is_note, invoice_date, month,
+        region, row_number() OVER (PARTITION BY entity_id, sale_price ORDER BY invoice_date, region)
+            AS note_no
+    FROM prepared WHERE sale_price != 0)
+SELECT entity_id, amount::DOUBLE AS amount, note_no, n.invoice_date AS note_date,
+    n.region AS note_region, i.invoice_date, i.region AS invoice_region,
+    CASE WHEN i.month IS NULL THEN 'unmatched'
+         WHEN i.month = n.month AND i.region = n.region THEN 'same_cell'
+         ELSE 'other_cell' END AS status
+FROM (FROM sales WHERE is_note) n
+LEFT JOIN (FROM sales WHERE NOT is_note) i USING (entity_id, amount, note_no)""")
+
+_COST_PAIR = """
+SELECT entity_id, region, month, '@' AS line, @_est AS estimate, @_acc AS booked FROM prepared"""
+
+TENFOLD_SLIPS = query(f"""
+SELECT entity_id, region, month, line, p.estimate::DOUBLE AS estimate, p.booked::DOUBLE AS booked,
+    if(p.booked > p.estimate, 'booked', 'estimate') AS larger,
+    (greatest(p.booked, p.estimate) * 0.9)::DOUBLE AS excess
+FROM ({each(_COST_PAIR, PAIRED_COSTS, " UNION ALL ")}) p
+WHERE p.estimate > 0 AND p.booked > 0 AND (
+    p.booked BETWEEN 7 * p.estimate AND 14 * p.estimate
+    OR p.estimate BETWEEN 7 * p.booked AND 14 * p.booked)""")
+
+_BOOKINGS = """
+SELECT '@' AS line, month, count(*) AS bookings, count(*) FILTER (@_acc < 0) AS wrong
+FROM prepared WHERE @_acc != 0 GROUP BY month"""
+
+WRONG_SIGN_BURSTS = query(f"""
+WITH months AS ({each(_BOOKINGS, BOOKED_COSTS, " UNION ALL ")}),
+rates AS (
+    SELECT m.*, (coalesce(sum(o.wrong), 0) + 1) / (coalesce(sum(o.bookings), 0) + 2) AS usual_rate
+    FROM months m LEFT JOIN months o ON o.line = m.line AND o.month != m.month GROUP BY ALL)
+SELECT *, (wrong - bookings * usual_rate) / sqrt(bookings * usual_rate * (1 - usual_rate)) AS score,
+    score >= 4 AND wrong >= 5 AS is_burst
+FROM rates""")

@@ -1,13 +1,36 @@
 """Dividing rows among tasks so that both small and very large inputs keep the cluster busy."""
 
-from itertools import accumulate
-from urllib.parse import unquote
+import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.sources import files
+BROADCAST_SETTING = "spark.marginbook.maxBroadcastBytes"
 
-_SMALL_BYTES_PER_CORE = 4 * 2**20
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_SIZED_SOURCES = ("LogicalRelation", "LocalRelation", "Range")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which a table may be held whole: by one task, or by every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether all that a frame reads is within the :func:`broadcast_limit`."""
+    return input_bytes(frame) <= broadcast_limit(frame.sparkSession)
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the frame's sources before any filter, found without running a job.
+
+    A source that cannot tell its size, such as a database table, counts as very large.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return sum(
+        source.stats().sizeInBytes() if source.nodeName() in _SIZED_SOURCES else sys.maxsize
+        for source in sources
+    )
 
 
 def spread_if_small(frame: DataFrame, *together: str) -> DataFrame:
@@ -16,7 +39,7 @@ def spread_if_small(frame: DataFrame, *together: str) -> DataFrame:
     Rows that agree in the ``together`` columns share a task, which saves later shuffles by those
     columns. A large input already has a split for every core and is returned as it is.
     """
-    return frame.repartition(_cores(frame), *together) if _has_small_input(frame) else frame
+    return frame.repartition(_cores(frame), *together) if _has_few_splits(frame) else frame
 
 
 def gather_months(frame: DataFrame) -> DataFrame:
@@ -25,7 +48,7 @@ def gather_months(frame: DataFrame) -> DataFrame:
     Rebalancing splits a heavy month over many tasks. It would leave all the months of a small
     input to a single task, though, so those are dealt out to the cores instead.
     """
-    if _has_small_input(frame):
+    if fits_one_task(frame):
         return frame.repartition(_cores(frame), "month")
     return frame.hint("rebalance", "month")
 
@@ -34,11 +57,5 @@ def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def _has_small_input(frame: DataFrame) -> bool:
-    """Whether the frame comes from files that are too few and small to give each core a split."""
-    # The JVM's array can be counted without bringing a million file names over to Python.
-    paths, cores = frame._jdf.inputFiles(), _cores(frame)
-    if not 0 < len(paths) < cores:
-        return False
-    sizes = (files.size(frame.sparkSession, unquote(path)) for path in paths)
-    return all(total < cores * _SMALL_BYTES_PER_CORE for total in accumulate(sizes))
+def _has_few_splits(frame: DataFrame) -> bool:
+    return fits_one_task(frame) and 0 < len(frame.inputFiles()) < _cores(frame)

@@ -13,7 +13,7 @@ before it stays in force and the job can simply be run again. Nothing is overwri
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Self
 from uuid import uuid4
 
@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marginbook.concurrency import side_by_side
 from marginbook.errors import ConcurrentWriteError, MissingInputError
 from marginbook.sources import files
 
+_COMPACT_AFTER_APPENDS = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -127,6 +130,20 @@ class Release:
         schema = rows.schema.jsonValue()
         return self._with(name, Table(file_format, schema, list(partition_by), folders))
 
+    def with_each(self, *steps: Callable[[Self], Self]) -> Self:
+        """Take several steps side by side. No two of them may change the same table or note."""
+        tables, notes = dict(self.tables), dict(self.notes)
+        for draft in side_by_side(self.spark, *(partial(step, self) for step in steps)):
+            tables.update(item for item in draft.tables.items() if item not in self.tables.items())
+            notes.update(item for item in draft.notes.items() if item not in self.notes.items())
+        return replace(self, tables=tables, notes=notes)
+
+    def compacted(self, name: str, tidy: Callable[[DataFrame], DataFrame]) -> Self:
+        """Rewrite a table through ``tidy`` if many appends have left it in many folders."""
+        if name not in self.tables or len(self.tables[name].folders) < _COMPACT_AFTER_APPENDS:
+            return self
+        return self.with_table(name, tidy(self.read(name)))
+
     def last_written(self, name: str) -> DataFrame:
         """Only the rows that the latest write added to a table."""
         table = self.tables[name]

@@ -1,5 +1,6 @@
 """The source tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
+import logging
 from collections.abc import Iterable
 from string import Formatter
 
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.catalog import LineCatalog
 from marginbook.errors import MissingColumnsError, MissingInputError
 from marginbook.sources import files
+from marginbook.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,9 +22,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_tracker(spark: SparkSession, folder: str) -> DataFrame:
-    """The deal tracker, meant to hold one row per home."""
-    return read_table(spark, folder, "deal_tracker")
+def read_tracker(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The deal tracker, meant to hold one row per home: the warehouse's, or else the folder's."""
+    return warehouse.read(spark) if warehouse else read_table(spark, folder, "deal_tracker")
 
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,15 +33,15 @@ def read_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, folder: str) -> LineCatalog:
-    """The line catalog."""
+    """The folder's line catalog, or the standard one if the folder is there but has none."""
+    if files.exists(spark, folder) and not files.exists(spark, f"{folder}/statement_lines.parquet"):
+        log.info("%s has no statement_lines table; using the standard line catalog", folder)
+        return LineCatalog.standard()
     return LineCatalog.from_table(read_table(spark, folder, "statement_lines"))
 
 
 def query_tables(spark: SparkSession, folder: str, sql: str) -> DataFrame:
-    """Run SQL over the tables of a folder, written in braces: ``SELECT * FROM {deal_tracker}``.
-
-    This is the place to map a warehouse's own column names onto the tracker's.
-    """
+    """Run SQL over the tables of a folder, written in braces: ``SELECT * FROM {deal_tracker}``."""
     names = {name for _, name, _, _ in Formatter().parse(sql) if name}
     return spark.sql(sql, **{name: read_table(spark, folder, name) for name in names})
 

@@ -38,6 +38,7 @@ def keep_episodes(changes: DataFrame, folder: str, every: str | None = None) ->
     """
 
     def fold(draft: Release, batch: DataFrame) -> Release:
+        draft = draft.compacted("edits", lambda edits: edits.distinct())
         draft = draft.with_more_rows("edits", flag_edits(batch))
         touched = Lookup(draft.last_written("edits").select("entity_id").distinct())
         edits = touched.join_to(draft.read("edits"), ["entity_id"], "left_semi").distinct()

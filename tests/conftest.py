@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from marginbook.catalog import LineCatalog
-from marginbook.operators.joins import BROADCAST_SETTING
 from marginbook.session import session_builder
+from marginbook.sources.layout import BROADCAST_SETTING
 from marginbook.sources.tables import read_catalog
 from tests.awkward import write_awkward_tables
 

@@ -68,3 +68,9 @@ def test_expected_errors_end_with_a_message(output, capsys):
     assert "error: unknown line ['units']" in capsys.readouterr().err
     assert main(["statement", output, "--region", "north"]) == 1
     assert "error: unknown region 'north'" in capsys.readouterr().err
+
+
+def test_a_month_must_be_written_in_full(capsys):
+    with pytest.raises(SystemExit):
+        main(["statement", "anywhere", "--first", "2024-2"])
+    assert "'2024-2' is not a month" in capsys.readouterr().err

@@ -2,6 +2,7 @@ import pytest
 
 from marginbook import Policy
 from marginbook.jobs import incremental
+from marginbook.sources import releases
 from marginbook.sources.releases import Release
 from tests.building import change, changes_of, deal, deletion, rows_of, tracker_of
 
@@ -52,7 +53,7 @@ def test_compacting_the_adopted_changes_keeps_deletes(spark, folder):
     ]
     draft = Release.latest(spark, folder)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(incremental, "_COMPACT_AFTER_BATCHES", 2)
+        patch.setattr(releases, "_COMPACT_AFTER_APPENDS", 2)
         for batch in batches:
             draft, signed_rows = incremental.adopt_changes(draft, changes_of(spark, batch))
     assert len(draft.tables["adopted"].folders) == 2

@@ -45,6 +45,17 @@ def test_a_double_stands_for_its_decimal_value(spark):
     assert read_both_ways(spark, values, "double") == expected
 
 
+def test_text_is_exact_however_many_digits_it_has(spark):
+    chance = random.Random(4)
+    texts = ["99999999999.9999", "-99999999999.9999", "100000000000.0001", "-0", "0.00005"]
+    for _ in range(3000):
+        decimals = chance.randint(0, 6)
+        digits = chance.randrange(10 ** (chance.randint(1, 13) + decimals))
+        texts.append(f"{Decimal(digits * chance.choice([1, -1])).scaleb(-decimals):f}")
+    expected = [Decimal(value).quantize(Decimal("0.0001"), ROUND_HALF_UP) for value in texts]
+    assert read_both_ways(spark, texts, "string") == expected
+
+
 def test_split_sums_stay_exact_beyond_the_range_of_a_bigint(spark):
     ticks = [10**18 - 1] * 500 + [-(10**17) - 7] * 30 + [3]
     frame = spark.createDataFrame(enumerate(ticks), "n int, t long")

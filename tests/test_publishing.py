@@ -40,6 +40,18 @@ def test_readers_see_nothing_of_a_release_until_it_is_published(spark, folder):
     assert first.read("numbers").count() == 1
 
 
+def test_steps_taken_side_by_side_all_count_and_any_of_them_can_fail_the_run(spark, folder):
+    start = Release.latest(spark, folder).with_table("old", spark.range(1)).with_notes(a=1, b=1)
+    draft = start.with_each(
+        lambda draft: draft.with_table("old", spark.range(2)).with_notes(a=2),
+        lambda draft: draft.with_table("new", spark.range(3)),
+    )
+    assert {name: draft.read(name).count() for name in draft.tables} == {"old": 2, "new": 3}
+    assert draft.notes == {"a": 2, "b": 1}
+    with pytest.raises(Stop):
+        start.with_each(lambda draft: draft, stop)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, folder):
     start = Release.latest(spark, folder)
     start.with_notes(writer="first").publish()

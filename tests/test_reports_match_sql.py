@@ -47,6 +47,7 @@ def test_report_matches_sql(outcomes, name):
         "audit_sample",
         "merge_tracker_changes",
         "deal_history",
+        "credit_note_matches",
     ],
 )
 def test_report_is_the_same_on_the_paths_for_large_inputs(spark, awkward, name):

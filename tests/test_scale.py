@@ -14,8 +14,10 @@ from marginbook.errors import MarginbookError
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import Lookup
 from marginbook.operators.ranking import running_totals, top_rows
+from marginbook.operators.regions import Regions
+from marginbook.sources.layout import fits_one_task
 from marginbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tests.building import rows_of
+from tests.building import EVERY_LABEL_A_REGION, rows_of
 
 
 def plan_of(frame):
@@ -56,6 +58,23 @@ def test_a_lookup_is_measured_in_bytes_rather_than_rows(spark):
     assert not Lookup(spark.range(40).selectExpr("repeat(string(id), 1000000) AS note")).is_small
 
 
+@pytest.mark.parametrize(
+    ("label", "is_joined"),
+    [("string(id % 5)", False), ("string(id)", True), ("repeat('x', IF(id = 0, 9000, 1))", True)],
+)
+def test_only_a_short_list_of_regions_goes_into_the_plan(spark, label, is_joined):
+    sales = spark.range(2500).selectExpr(f"{label} AS raw_region")
+    assigned = Regions(sales, EVERY_LABEL_A_REGION).assign(sales)
+    assert ("Join" in plan_of(assigned)) == is_joined
+    assert assigned.where("region = raw_region").count() == 2500
+
+
+def test_a_large_or_unmeasured_input_is_never_taken_for_a_small_one(spark):
+    assert fits_one_task(spark.range(1000))
+    assert not fits_one_task(spark.range(1).union(spark.range(10**9).where("id < 5")))
+    assert not fits_one_task(spark.sparkContext.parallelize([(1,)]).toDF("id long"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("group", [["key"], []])
 def test_running_totals_equal_a_window_without_a_large_slice(spark, lopsided, group):

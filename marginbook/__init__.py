@@ -4,5 +4,6 @@ from marginbook.ledger import Ledger
 from marginbook.operators.periods import Period
 from marginbook.policy import Policy
 from marginbook.sources.publication import Publication
+from marginbook.sources.warehouse import Warehouse
 
-__all__ = ["Ledger", "Period", "Policy", "Publication"]
+__all__ = ["Ledger", "Period", "Policy", "Publication", "Warehouse"]

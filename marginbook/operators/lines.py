@@ -36,6 +36,10 @@ from marginbook.sources.tables import require_columns
 
 FACT_KEY = ("entity_id", "region", "month")
 
+_SHARED_COLUMNS = {
+    column for leaf in LEAVES.values() for column, view in leaf.columns.items() if view is None
+}
+
 
 def deal_lines(
     deals: DataFrame,
@@ -48,11 +52,9 @@ def deal_lines(
     # A single leaf is quickest read as a decimal, and a run of leaves added up as integers.
     leaves = [block for block in blocks if block in LEAVES]
     dtypes = _source_columns(deals, leaves, views)
-    readers = {name: f"_amount_{name}" for name in dtypes}
-    amounts = (f"{amount_sql(name, dtypes[name])} AS {alias}" for name, alias in readers.items())
-    rows, terms = _block_terms(
-        deals.selectExpr("*", *amounts), [block for block in blocks if block not in leaves], views
-    )
+    amounts = {name: amount_sql(name, dtype) for name, dtype in dtypes.items()}
+    converted, readers = _convert_shared(deals, amounts, "amount")
+    rows, terms = _block_terms(converted, [block for block in blocks if block not in leaves], views)
     block_values = rows.selectExpr(
         "view",
         *keep,
@@ -138,6 +140,19 @@ def _source_columns(
     return {name: dtype for name, dtype in deals.dtypes if name in wanted}
 
 
+def _convert_shared(
+    deals: DataFrame, conversions: Mapping[str, str], prefix: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """Convert the columns that both views read once per deal, and give the SQL to read any column.
+
+    The others wait for their view, which also keeps the generated scan loop small enough to be
+    compiled by the JVM.
+    """
+    aliases = {name: f"_{prefix}_{name}" for name in conversions if name in _SHARED_COLUMNS}
+    converted = (f"{conversions[name]} AS {alias}" for name, alias in aliases.items())
+    return deals.selectExpr("*", *converted), {**conversions, **aliases}
+
+
 def _texts_sql(names: Sequence[str]) -> str:
     return f"CAST(array({', '.join(map(repr, names))}) AS array<string>)"
 
@@ -152,7 +167,8 @@ def _block_terms(
     """
     dtypes = _source_columns(deals, blocks, views)
     ticks = {name: ticks_sql(name, dtype) for name, dtype in dtypes.items()}
-    costly = {name: f"_ticks_{name}" for name, dtype in dtypes.items() if dtype != "double"}
+    costly = {name: sql for name, sql in ticks.items() if dtypes[name] != "double"}
+    converted, readers = _convert_shared(deals, costly, "ticks")
 
     def terms_of(block: str) -> Iterator[str]:
         counted_in = defaultdict(list)
@@ -160,11 +176,10 @@ def _block_terms(
             for leaf in leaves_under(block, view):
                 counted_in[leaf.name].append(view)
         for name, its_views in counted_in.items():
-            sql = _leaf_sql(LEAVES[name], views, ticks | costly)
+            sql = _leaf_sql(LEAVES[name], views, ticks | readers)
             yield sql if len(its_views) == len(views) else f"IF(view = '{its_views[0]}', {sql}, 0)"
 
     view_sql = f"explode({_texts_sql(views)})" if len(views) > 1 else f"'{views[0]}'"
-    converted = deals.selectExpr("*", *(f"{ticks[name]} AS {costly[name]}" for name in costly))
     rows = converted.selectExpr("*", f"{view_sql} AS view")
     return rows, {block: list(terms_of(block)) for block in blocks}
 
@@ -197,22 +212,21 @@ def _with_subtotals(
             cases = " ".join(f"WHEN '{view}' THEN {sql}" for view, sql in sums.items())
             added = f"CASE view {cases} END"
         formulas.append(f"{' - '.join([added, *subtotal.minus])} AS {subtotal.name}")
-    rounded = (
-        line if line == UNITS else f"CAST({line} AS {money}) AS {line}"
-        for line in lines_among(lines)
-    )
-    return _fenced(block_values.selectExpr("*", *formulas).selectExpr("view", *keep, *rounded))
+    return _rounded(block_values.selectExpr("*", *formulas), keep, lines_among(lines), money)
 
 
-def _fenced(frame: DataFrame) -> DataFrame:
-    """The same rows, with the subtotals passed through a one-row generator.
+def _rounded(exact: DataFrame, keep: Sequence[str], lines: Sequence[str], money: str) -> DataFrame:
+    """The lines as ``money``, with the subtotals passed through a one-row generator.
 
     A caller's filter on a subtotal stops there. Pushed any further it would repeat the whole
     formula, and Spark would run out of memory inferring a constraint for every subset of leaves.
+    The generator also cuts the code for a row into two methods that the JVM is willing to compile.
     """
-    subtotals = [column for column in frame.columns if column in SUBTOTALS]
-    if not subtotals:
-        return frame
-    others = [column for column in frame.columns if column not in SUBTOTALS]
-    generated = frame.selectExpr(*others, f"inline(array(struct({', '.join(subtotals)})))")
-    return generated.selectExpr(*frame.columns)
+    rounded = {line: f"CAST({line} AS {money}) AS {line}" for line in lines}
+    subtotals = [rounded[line] for line in lines if line in SUBTOTALS]
+    if subtotals:
+        others = (line for line in lines if line not in SUBTOTALS)
+        generator = f"inline(array(struct({', '.join(subtotals)})))"
+        exact = exact.selectExpr("view", *keep, *others, generator)
+    columns = (rounded[line] if line in LEAVES else line for line in lines)
+    return exact.selectExpr("view", *keep, *columns)

@@ -3,14 +3,14 @@
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
 from marginbook.operators.joins import Lookup
 from marginbook.operators.ranking import running_totals
 from marginbook.policy import DEFAULT_POLICY, OTHER, TOTAL, Policy
-from marginbook.sources.layout import broadcast_limit
+from marginbook.sources.layout import broadcast_limit, fits_one_task
 
 _MAX_LISTED_REGIONS = 2000
 _MAX_LISTED_NAME_BYTES = 8192
@@ -105,6 +105,9 @@ def catalog_position() -> Column:
 
 def number_regions(entries: DataFrame) -> DataFrame:
     """Add each region entry's place in reports, from 1, as ``region_order``."""
+    if fits_one_task(entries):
+        place = F.row_number().over(Window.orderBy(catalog_position()))
+        return entries.withColumn("region_order", place)
     numbered = running_totals(entries, [], [catalog_position()], entries=F.lit(1))
     order = F.col("running_entries").cast("int").alias("region_order")
     return numbered.select(*entries.columns, order)

@@ -4,7 +4,11 @@ from decimal import Decimal
 
 import pytest
 
+from marginbook import Publication
 from marginbook.cli import main
+from marginbook.jobs.refresh import publish_facts
+from marginbook.sources.releases import Release
+from tests.building import deal, ledger_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +78,13 @@ def test_a_month_must_be_written_in_full(capsys):
     with pytest.raises(SystemExit):
         main(["statement", "anywhere", "--first", "2024-2"])
     assert "'2024-2' is not a month" in capsys.readouterr().err
+
+
+def test_the_jobs_on_the_change_feed_keep_their_tables(spark, awkward, folder):
+    assert main(["history", awkward, f"{folder}/history"]) == 0
+    assert not Release.latest(spark, f"{folder}/history").read("history").isEmpty()
+
+    publish_facts(ledger_of(spark, [deal(sold="2020-01-15")]), folder)
+    assert main(["backfill", awkward, folder, "2024-02"]) == 0
+    months = rows_of(Publication.open(spark, folder).facts().select("month").distinct())
+    assert months[:2] == [("2020-01",), ("2024-02",)]

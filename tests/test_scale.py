@@ -13,6 +13,7 @@ from marginbook import Ledger
 from marginbook.errors import MarginbookError
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import Lookup
+from marginbook.operators.lines import FACT_KEY, deal_lines, sum_blocks
 from marginbook.operators.ranking import running_totals, top_rows
 from marginbook.operators.regions import Regions
 from marginbook.sources.layout import fits_one_task
@@ -111,6 +112,17 @@ def test_the_statement_reads_the_deals_once_and_sums_them_in_generated_code(spar
     assert final_plan.count("Aggregate(") == len(re.findall(r"\*\(\d+\) HashAggregate", final_plan))
 
 
+@pytest.mark.parametrize("work_out", [deal_lines, sum_blocks])
+def test_the_code_that_runs_for_every_deal_is_small_enough_for_the_jit(
+    spark, small, capsys, work_out
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    work_out(Ledger.open(session, small).prepared(), FACT_KEY).explain("codegen")
+    scan_stage = re.search(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(scan_stage[1]) <= 8000
+
+
 def test_a_narrow_question_reads_few_columns_and_pushes_its_dates_down(spark, small, capsys):
     Ledger.open(spark, small).statement(["revenue"], months=["2024-02"]).explain("formatted")
     plan = capsys.readouterr().out

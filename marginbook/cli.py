@@ -17,7 +17,7 @@ from marginbook.jobs import incremental, ingest, outbox, refresh, tracker
 from marginbook.ledger import Ledger
 from marginbook.operators.changes import merge_changes
 from marginbook.operators.compare import METRICS
-from marginbook.operators.periods import MODES, Period
+from marginbook.operators.periods import MODES, PRESETS, Period
 from marginbook.plans import reports
 from marginbook.policy import TOTAL
 from marginbook.session import session_builder
@@ -129,7 +129,11 @@ def _drill(spark: SparkSession, args: Arguments) -> DataFrame:
 def _digest(spark: SparkSession, args: Arguments) -> None:
     """Leave a message on every published cell that holds wrong signs."""
     published, policy = Publication.open(spark, args.output), args.settings.policy
-    outbox.post_monthly_reports(published.facts(), published.catalog, args.folder, policy)
+    if args.period is None:
+        outbox.post_monthly_reports(published.facts(), published.catalog, args.folder, policy)
+    else:
+        headline, months = published.catalog.headline(), published.months(args.period)
+        outbox.post_period_reports(published.facts(), headline, months, args.folder, policy)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -240,7 +244,8 @@ def _parser() -> argparse.ArgumentParser:
     drill.add_argument("--summary", action="store_true", help="count and total instead of the list")
 
     add_job("chunks", _chunks, "source", "folder")
-    add_job("digest", _digest, "output", "folder")
+    digest = add_job("digest", _digest, "output", "folder")
+    digest.add_argument("--period", choices=PRESETS, help="headline lines over a period instead")
     add_job("validate", _validate, "source", "folder")
     add_job("merge", _merge, "source", "folder")
     add_job("update", _update, "source", "folder")

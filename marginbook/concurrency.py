@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     They keep the caller's job group and scheduler pool. An error is raised once all have ended.
     """
+    as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
     return [future.result() for future in futures]

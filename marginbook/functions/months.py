@@ -15,7 +15,7 @@ def month_of(day: Column | str) -> Column:
 
 def year_of(month: Column | str) -> Column:
     """The calendar year of a month."""
-    return F.substring_index(month, "-", 1).cast("int")
+    return F.left(month, F.length(month) - 3).cast("int")
 
 
 def number_of(month: Column | str) -> Column:

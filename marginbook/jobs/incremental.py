@@ -23,6 +23,7 @@ from marginbook.operators.statement import close_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources.layout import gather_months
 from marginbook.sources.releases import Release
+from marginbook.sources.scratch import short_lived_steps
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +45,9 @@ def refresh_incrementally(
         if release.notes["applied"].get(month) == size:
             continue
         batch = changes.where(month_of("received_at") == month)
-        draft, signed_rows = adopt_changes(release, batch, tracker)
-        draft = apply_rows(draft, signed_rows, policy)
+        with short_lived_steps(release.spark):
+            draft, signed_rows = adopt_changes(release, batch, tracker)
+            draft = apply_rows(draft, signed_rows, policy)
         release = draft.with_notes(applied={**release.notes["applied"], month: size}).publish()
         log.info("applied the %d changes of %s", size, month)
     return release

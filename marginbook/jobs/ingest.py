@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginbook.operators.joins import Lookup
 from marginbook.sources.exports import OK, parse_export_lines, tally_files
 from marginbook.sources.releases import Release
-from marginbook.sources.scratch import materialize
+from marginbook.sources.scratch import materialize, short_lived_steps
 
 
 def ingest_files(lines: DataFrame, folder: str) -> Release:
@@ -22,7 +22,8 @@ def ingest_files(lines: DataFrame, folder: str) -> Release:
         lines = loaded.join_to(lines, ["file_name"], "left_anti")
         if lines.isEmpty():
             return release
-    return add_lines(release, lines).publish()
+    with short_lived_steps(release.spark):
+        return add_lines(release, lines).publish()
 
 
 def add_lines(draft: Release, lines: DataFrame) -> Release:

@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -23,7 +23,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -33,8 +33,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file that appears whole or not at all; an existing file is an error."""
-    file_system, location = _locate(spark, path)
-    _, hidden = _locate(spark, f"{location.getParent().toString()}/.{uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, hidden = locate(spark, f"{location.getParent().toString()}/.{uuid4().hex}")
     stream = file_system.create(hidden, False)
     try:
         stream.write(text.encode("utf-8"))
@@ -44,6 +44,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as it knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.functions.months import index_of
+
 BROADCAST_SETTING = "spark.marginbook.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -46,10 +48,10 @@ def gather_months(frame: DataFrame) -> DataFrame:
     """Bring each month's rows together, so that writing by month gives few, well-sized files.
 
     Rebalancing splits a heavy month over many tasks. It would leave all the months of a small
-    input to a single task, though, so those are dealt out to the cores instead.
+    input to a single task, though, so those are dealt out to the cores in turn instead.
     """
     if fits_one_task(frame):
-        return frame.repartition(_cores(frame), "month")
+        return frame.repartitionById(_cores(frame), index_of("month"))
     return frame.hint("rebalance", "month")
 
 

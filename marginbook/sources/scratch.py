@@ -2,14 +2,20 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.errors import MarginbookError
+from marginbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_steps: ContextVar[list[str]] = ContextVar("short_lived_steps")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``.
@@ -33,5 +39,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.mode("errorifexists").parquet(path)
+    _short_lived_steps.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` creates within the block, once it ends.
+
+    Without this, a job that runs batch after batch would fill the shared folder. No DataFrame that
+    reads one of those tables may be used afterwards.
+    """
+    created: list[str] = []
+    token = _short_lived_steps.set(created)
+    try:
+        yield
+    finally:
+        _short_lived_steps.reset(token)
+        for path in created:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from marginbook.sources.releases import Release
+from marginbook.sources.scratch import short_lived_steps
 
 
 def read_arrivals(
@@ -42,7 +43,8 @@ def fold_batches(
         nonlocal release
         if batch_id > release.notes.get("batch_id", -1):
             draft = replace(release, spark=batch.sparkSession)
-            release = fold(draft, batch).with_notes(batch_id=batch_id).publish()
+            with short_lived_steps(batch.sparkSession):
+                release = fold(draft, batch).with_notes(batch_id=batch_id).publish()
 
     return start(stream.writeStream.foreachBatch(apply), folder, every)
 

@@ -62,6 +62,12 @@ def test_drill_lists_the_largest_first_and_agrees_with_its_summary(table, output
     assert (int(items), Decimal(total)) == (len(values), sum(values))
 
 
+def test_a_digest_over_a_period_names_it_in_every_message(spark, output, folder):
+    assert main(["digest", output, folder, "--period", "last_12"]) == 0
+    messages = Release.latest(spark, folder).read("messages")
+    assert messages.count() == messages.where("report LIKE '%→%months)%'").count() > 0
+
+
 def test_a_report_can_be_saved(spark, small, folder):
     assert main(["report", small, "raw_profile", "--save", f"{folder}/profile"]) == 0
     assert spark.read.parquet(f"{folder}/profile").count() == 1

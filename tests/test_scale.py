@@ -10,14 +10,21 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginbook import Ledger
+from marginbook.concurrency import side_by_side
 from marginbook.errors import MarginbookError
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY, deal_lines, sum_blocks
 from marginbook.operators.ranking import running_totals, top_rows
 from marginbook.operators.regions import Regions
+from marginbook.sources import files
 from marginbook.sources.layout import fits_one_task
-from marginbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from marginbook.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    short_lived_steps,
+)
 from tests.building import EVERY_LABEL_A_REGION, rows_of
 
 
@@ -143,6 +150,17 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, fold
     assert all(folder in path for path in materialize(session.range(3)).inputFiles())
 
 
+def test_a_batch_removes_its_own_intermediate_tables_and_no_others(spark):
+    def step():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    before = step()
+    with short_lived_steps(spark):
+        within = [step(), *side_by_side(spark, step)]
+    remaining = [files.exists(spark, path) for path in (before, *within, step())]
+    assert remaining == [True, False, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MarginbookError, match=CHECKPOINT_SETTING):

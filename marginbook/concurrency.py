@@ -13,7 +13,8 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     They keep the caller's job group and scheduler pool. An error is raised once all have ended.
     """
-    as_caller = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
+    # Spark writes to a thread's properties as it runs, so each action needs a copy of its own.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -150,6 +151,20 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, fold
     assert all(folder in path for path in materialize(session.range(3)).inputFiles())
 
 
+def test_concurrent_actions_inherit_the_callers_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, Barrier(2, timeout=60)
+
+    def rename(name):
+        inherited = context.getLocalProperty("test.owner")
+        context.setLocalProperty("test.owner", name)
+        both_have_written.wait()
+        return inherited, context.getLocalProperty("test.owner")
+
+    context.setLocalProperty("test.owner", "caller")
+    seen = side_by_side(spark, lambda: rename("first"), lambda: rename("second"))
+    assert seen == [("caller", "first"), ("caller", "second")]
+
+
 def test_a_batch_removes_its_own_intermediate_tables_and_no_others(spark):
     def step():
         return materialize(spark.range(1)).inputFiles()[0]

@@ -32,9 +32,13 @@ def forecast(statement: DataFrame, history: Sequence[str], horizon: int = 6) ->
     with fewer than three months of history. The trend is a straight line through the seasonally
     adjusted months, in which a month's weight halves every year. A month in which only the region
     sold nothing counts as zero, but one in which nobody did is taken for a gap in the records.
+    A month's figure is a sum over homes, so its variance is taken to grow with the business.
     """
     past = materialize(statement.where(F.col("month").isin(list(history))))
-    seasons = F.lit(_seasonal_factors(past))
+    observed, homes = _homes_sold(past)
+    factors = _seasonal_factors(observed, homes)
+    growth_rate = _growth_rate(observed, homes / factors[observed % 12])
+    seasons = F.lit(factors.tolist())
     origin = index_of(F.array_max(array_of(history)))
 
     frame = past.select(*REGION_KEY).distinct().withColumn("month", F.explode(array_of(history)))
@@ -51,7 +55,8 @@ def forecast(statement: DataFrame, history: Sequence[str], horizon: int = 6) ->
     distance = ahead - F.col("mean_time")
     trend = F.col("level") + F.col("slope") * distance
     leverage = (1 + F.try_divide(distance * distance, F.col("time_variance"))) / F.col("months")
-    margin = F.sqrt(F.col("noise") * (1 + leverage)) * _NORMAL_95
+    growth = F.greatest(1 + distance * growth_rate, F.lit(1.0))
+    margin = F.sqrt(F.col("noise") * growth * (1 + leverage)) * _student_95(F.col("months") - 2)
 
     def in_season(adjusted: Column) -> Column:
         value = F.round(adjusted * F.get(seasons, (origin + ahead) % 12), 2)
@@ -81,18 +86,37 @@ def backtest(statement: DataFrame, history: Sequence[str], horizon: int = 6) ->
     )
 
 
-def _seasonal_factors(statement: DataFrame) -> list[float]:
-    """January to December: the homes sold in all regions, relative to their centred yearly mean."""
+def _homes_sold(statement: DataFrame) -> np.ndarray:
+    """The index of each month, ascending, and the homes sold in it in all regions."""
     totals = statement.where("is_total").select(index_of("month"), UNITS).distinct().collect()
-    if len(totals) < 24:
-        return [1.0] * 12
-    observed, homes = np.array(sorted(totals)).T
+    return np.array(sorted(totals), dtype=int).reshape(-1, 2).T
+
+
+def _seasonal_factors(observed: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """January to December: the homes sold, relative to their centred yearly mean."""
+    if len(observed) < 24:
+        return np.ones(12)
     calendar = np.arange(observed[0], observed[-1] + 1)
     series = np.interp(calendar, observed, homes)
     yearly_mean = np.convolve(series, np.r_[0.5, np.ones(11), 0.5] / 12, mode="valid")
     month, relative = calendar[6:-6] % 12, series[6:-6] / yearly_mean
     factors = np.array([np.median(relative[month == number]) for number in range(12)])
-    return (factors / factors.mean()).tolist()
+    return factors / factors.mean()
+
+
+def _growth_rate(observed: np.ndarray, homes: np.ndarray) -> float:
+    """The monthly rise in homes sold as a share of their mean, weighted like the trends."""
+    if len(observed) < 2:
+        return 0.0
+    time = observed - observed[-1]
+    weights = 2.0 ** (time / _HALF_LIFE_MONTHS)
+    variance, covariance = np.cov(time, homes, aweights=weights, bias=True)[0]
+    return float(covariance / variance / np.average(homes, weights=weights)) if variance else 0.0
+
+
+def _student_95(freedom: Column) -> Column:
+    """The two-sided 95% point of Student's t, to first order in one over the degrees of freedom."""
+    return _NORMAL_95 + F.try_divide(F.lit((_NORMAL_95**3 + _NORMAL_95) / 4), freedom)
 
 
 def _fit_trends(series: DataFrame) -> DataFrame:

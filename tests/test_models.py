@@ -222,4 +222,4 @@ def test_forecasts_hold_up_on_months_they_have_not_seen(spark, medium):
     revenue = results[results["is_total"] & (results["line"] == "revenue")]
     assert len(revenue) == 6
     assert (revenue["forecast"] / revenue["actual"] - 1).abs().mean() < 0.08
-    assert 0.8 < results["within_interval"].mean() < 0.99
+    assert 0.9 < results["within_interval"].mean() < 0.99

@@ -57,8 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("marginbook").setLevel(logging.INFO)
     try:
         args.settings = Settings.load(args.settings_file) if args.settings_file else Settings()
-        spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-        result = args.command(spark, args)
+        builder = session_builder(scratch=args.scratch)
+        result = args.command(SparkSession.getActiveSession() or builder.getOrCreate(), args)
     except MarginbookError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -204,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command, settings_file=None)
         for path in paths:
             options.add_argument(path, help=_PATHS[path])
+        options.add_argument("--scratch", metavar="PATH", help="folder for intermediate tables")
         if inspect.signature(command).return_annotation is DataFrame:
             options.add_argument("--rows", type=int, default=60, help="rows to show")
             options.add_argument("--save", metavar="PATH", help="write all rows as Parquet instead")

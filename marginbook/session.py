@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from marginbook.sources.scratch import CHECKPOINT_SETTING
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression slows the building of wide plans.
@@ -19,6 +21,10 @@ _SETTINGS = {
 }
 
 
-def session_builder(name: str = "marginbook") -> SparkSession.Builder:
-    """A builder with the settings that suit these jobs. Master and sizing are up to the caller."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS)
+def session_builder(name: str = "marginbook", scratch: str | None = None) -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Master and sizing are up to the caller.
+
+    ``scratch`` is the folder for intermediate tables, which a running session cannot change.
+    """
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
+    return builder.config(CHECKPOINT_SETTING, scratch) if scratch else builder

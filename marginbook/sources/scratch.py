@@ -1,7 +1,6 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,14 +19,16 @@ _short_lived_steps: ContextVar[list[str]] = ContextVar("short_lived_steps")
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting unset; it then gets a temporary folder.
+    Only a local session may leave that setting unset; it then works in its warehouse folder.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
-            raise MarginbookError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="marginbook-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+            raise MarginbookError(
+                f"start Spark with {CHECKPOINT_SETTING} (--scratch on the command line) "
+                "set to a folder that all executors share"
+            )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     application = spark.sparkContext.applicationId
     return f"{root.rstrip('/')}/marginbook-{application}/{purpose}-{uuid4().hex}"
 

@@ -1,6 +1,10 @@
 """The command line, from source tables to the answers that a reader sees."""
 
+import os
+import subprocess
+import sys
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -73,6 +77,21 @@ def test_a_report_can_be_saved(spark, small, folder):
     assert spark.read.parquet(f"{folder}/profile").count() == 1
 
 
+def test_commands_run_on_a_spark_without_any_settings(small, output, tmp_path):
+    (tmp_path / "conf").mkdir()
+    stock = {"SPARK_CONF_DIR": str(tmp_path / "conf"), "PYTHONPATH": str(Path(__file__).parents[1])}
+
+    def start(*argv):
+        command = [sys.executable, "-m", "marginbook", *argv]
+        return subprocess.Popen(command, cwd=tmp_path, env=os.environ | stock)
+
+    drill = start("drill", output, "holding_admin", "--month", "2024-02")
+    report = start("report", small, "margin_bridge", "--scratch", str(tmp_path / "steps"))
+    assert [drill.wait(300), report.wait(300)] == [0, 0]
+    assert (tmp_path / "spark-warehouse/scratch").is_dir()
+    assert list(tmp_path.glob("steps/marginbook-*/step-*"))
+
+
 def test_expected_errors_end_with_a_message(output, capsys):
     assert main(["drill", output, "units"]) == 1
     assert "error: unknown line ['units']" in capsys.readouterr().err

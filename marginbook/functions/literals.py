@@ -1,12 +1,17 @@
-"""Short lists as constants in a plan."""
+"""Short lists and small tables as constants in a plan."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def array_of(values: Iterable[str | int | None], element_type: str = "string") -> Column:
+def array_of(values: Iterable[object], element_type: str = "string") -> Column:
     """A constant array. Unlike ``lit``, it takes one call to the JVM and not several per value."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def table_of(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A constant table. Unlike ``createDataFrame``, reading it starts no Python workers."""
+    return spark.range(0, 1, 1, 1).select(F.inline(array_of(rows, f"struct<{schema}>")))

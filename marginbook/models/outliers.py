@@ -13,7 +13,7 @@ from marginbook.functions.money import ratio
 from marginbook.models.regression import symmetric_matrix
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY, unpivot_lines
-from marginbook.operators.ranking import running_totals
+from marginbook.operators.ranking import row_numbers
 from marginbook.sources.scratch import materialize
 
 _SHARE_LINES = ("gross_profit", "fee", *COST_CATEGORIES, "financing_costs")
@@ -101,8 +101,7 @@ def score_unusual_deals(facts: DataFrame, refits: int = 2, cutoff: float = 6.0)
 
     result = scored.select(*FACT_KEY, "revenue", F.round("score", 6).alias("score"), "main_cause")
     order = [F.desc("score"), F.asc_nulls_last("entity_id"), "month", "region"]
-    ranked = running_totals(result, [], order, deals=F.lit(1))
-    return ranked.select(F.col("running_deals").alias("rank"), *result.columns)
+    return row_numbers(result, [], order).select("rank", *result.columns)
 
 
 def _with_distance(deals: DataFrame, typical: DataFrame, names: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from marginbook.chart import check_choices, lines_among
 from marginbook.functions.money import CELL_VALUE, or_zero, percent
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY, unpivot_lines
-from marginbook.operators.ranking import running_totals
+from marginbook.operators.ranking import row_numbers
 from marginbook.operators.regions import with_total
 from marginbook.policy import TOTAL
 from marginbook.sources.scratch import materialize
@@ -139,9 +139,9 @@ def _items_of(facts: DataFrame, line: str) -> DataFrame:
 def _rank_items(items: DataFrame, cell: Sequence[str], expected_sign: str) -> DataFrame:
     value = F.col("value")
     order = [*largest_first(), "revenue"]
-    return running_totals(items, cell, order, items=F.lit(1), value=value).select(
+    return row_numbers(items, cell, order, total_value=value).select(
         *items.columns,
-        F.col("running_items").alias("rank"),
+        "rank",
         or_zero(percent(value, F.col("total_value"))).alias("pct_of_line"),
         percent(value, F.col("revenue")).alias("pct_of_own_revenue"),
         has_wrong_sign(expected_sign).alias("wrong_sign"),

@@ -1,13 +1,18 @@
 """Joining many rows to a table of unknown size, when one key may hold much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marginbook.functions.literals import array_of
+from marginbook.functions.names import quoted, unused_name
 from marginbook.sources.layout import broadcast_limit
 from marginbook.sources.scratch import materialize
 
+_BINS_PER_PARTITION = 8
+
 
 class Lookup:
     """A table that is computed once and measured, to be joined to a larger one.
@@ -41,27 +46,26 @@ class Lookup:
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle-join, spreading each key of ``rows`` over tasks in proportion to its frequency.
 
-    Fewer keys than there are shuffle partitions can each exceed one partition's fair share. Only
-    their hashes are broadcast, and only their rows in ``table`` are repeated.
+    One pass counts the rows into a fixed number of bins by the hash of their key. Only the keys of
+    overfull bins are salted, and only their rows in ``table`` are repeated.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    fair_share = max(rows.count() / partitions, 1)
-    hot_keys = materialize(
-        rows.groupBy(key.alias("_key"))
-        .agg(F.ceil(F.count("*") / fair_share).cast("int").alias("_ways"))
-        .where(F.col("_ways") > 1)
-    )
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_ways")
-
-    # Unlike a random number, the partition id is the same when a lost task runs again.
-    left = salted(rows, F.spark_partition_id() % ways)
-    right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    n_bins = _BINS_PER_PARTITION * partitions
+    key_bin = F.pmod(key, n_bins).cast("int")
+    counts = dict(rows.groupBy(key_bin).count().collect())
+    fair_share = max(sum(counts.values()) / partitions, 1)
+    ways_by_bin = (math.ceil(counts.get(number, 1) / fair_share) for number in range(n_bins))
+    ways = array_of(ways_by_bin, "int")[key_bin]
+
+    # Unlike a random number, this is the same when a lost task runs again. The row's content
+    # splits a key that lies in one partition, and the partition splits identical rows.
+    content = [quoted(name) for name, dtype in rows.dtypes if "map<" not in dtype]
+    scatter = F.hash(*content).cast("long") + F.spark_partition_id()
+    salt = unused_name("_salt", rows, table)
+    left = rows.withColumn(salt, F.pmod(scatter, ways).cast("int"))
+    right = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return left.join(right.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def _row_bytes(table: DataFrame) -> Column:

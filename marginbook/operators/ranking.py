@@ -6,8 +6,50 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
+from marginbook.functions.names import unused_name
+from marginbook.operators.joins import Lookup
 from marginbook.sources.scratch import materialize
 
+#: ``monotonically_increasing_id`` counts rows in this many bits, below the partition's number.
+_ROW_BITS = 33
+
+
+def row_numbers(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    into: str = "rank",
+    **totals: Column,
+) -> DataFrame:
+    """Number each group's rows from 1, and add the sum over its group of each of ``totals``.
+
+    For few but very large groups. The rows are shuffled once, into evenly sized, ordered slices,
+    and counted off within each. One offset for each slice of a group then makes the numbers whole.
+    Equal rows may fall in different slices, so copies spread too.
+    """
+    place, piece = unused_name("_place", rows), unused_name("_piece", rows)
+    sliced = materialize(
+        rows.withColumn(place, F.spark_partition_id())
+        .repartitionByRange(*group, *order, place)
+        .sortWithinPartitions(*group, *order)
+        .withColumn(place, F.monotonically_increasing_id())
+    ).withColumn(piece, F.struct(F.shiftright(place, _ROW_BITS).alias("slice"), *group))
+
+    pieces = sliced.groupBy(piece).agg(
+        F.count("*").alias("_rows"),
+        F.max(place).alias("_last"),
+        *(F.sum(weight).alias(name) for name, weight in totals.items()),
+    )
+    whole = Window.partitionBy(*(F.col(piece)[name] for name in group))
+    so_far = whole.orderBy(F.col(piece)["slice"])
+    offsets = pieces.select(
+        piece,
+        (F.sum("_rows").over(so_far) - F.col("_last")).alias(into),
+        *(F.sum(name).over(whole).alias(name) for name in totals),
+    )
+    numbered = Lookup(offsets).join_to(sliced.drop(into, *totals), [piece])
+    return numbered.withColumn(into, F.col(into) + F.col(place)).drop(place, piece)
+
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **weights: Column

@@ -14,9 +14,9 @@ from marginbook import Ledger
 from marginbook.concurrency import side_by_side
 from marginbook.errors import MarginbookError
 from marginbook.operators.components import connected_components
-from marginbook.operators.joins import Lookup
+from marginbook.operators.joins import Lookup, salted_join
 from marginbook.operators.lines import FACT_KEY, deal_lines, sum_blocks
-from marginbook.operators.ranking import running_totals, top_rows
+from marginbook.operators.ranking import row_numbers, running_totals, top_rows
 from marginbook.operators.regions import Regions
 from marginbook.sources import files
 from marginbook.sources.layout import fits_one_task
@@ -62,6 +62,26 @@ def test_a_salted_join_spreads_the_hot_key(spark, lopsided):
     assert largest_share(joined, F.spark_partition_id()) < 0.35
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_splits_a_key_that_lies_in_one_partition(spark):
+    clustered = spark.range(0, 4000, 1, 1).selectExpr("0L AS key", "id AS value")
+    scattered = spark.range(0, 4000, 1, 7).selectExpr("id % 400 + 1 AS key", "id AS value")
+    joined = salted_join(clustered.union(scattered), spark.range(401).toDF("key"), ["key"], "inner")
+    assert largest_share(joined, F.spark_partition_id()) < 0.35
+
+
+def test_a_salted_join_counts_its_rows_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    salted_join(spark.range(100).mapInArrow(count_rows, "id long"), spark.range(5), ["id"], "left")
+    assert seen.value == 100
+
+
 def test_a_lookup_is_measured_in_bytes_rather_than_rows(spark):
     assert Lookup(spark.range(1000)).is_small
     assert not Lookup(spark.range(40).selectExpr("repeat(string(id), 1000000) AS note")).is_small
@@ -96,6 +116,21 @@ def test_running_totals_equal_a_window_without_a_large_slice(spark, lopsided, gr
     assert largest_share(spark.read.parquet(*result.inputFiles()), "_slice") < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("group", [["key"], []])
+def test_row_numbers_equal_those_of_a_window(lopsided, group):
+    whole, order = Window.partitionBy(*group), [F.desc("value"), "key"]
+    rank, total = F.row_number().over(whole.orderBy(*order)), F.sum("value").over(whole)
+
+    result = row_numbers(lopsided, group, order, total=F.col("value"))
+    assert rows_of(result) == rows_of(lopsided.withColumns({"rank": rank, "total": total}))
+
+
+def test_numbered_rows_are_not_shuffled_again(lopsided):
+    plan = plan_of(row_numbers(lopsided, ["key"], ["value"]))
+    assert not re.search(r"Exchange \w+partitioning|Sort", plan)
+
+
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
     plan = plan_of(top_rows(lopsided, ["key"], ["value"], 5))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marginbook.functions.names import unused_name
 from marginbook.sources.scratch import materialize
 
+_FILTER_WORDS = 2**20
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` worked out once however often ``body`` uses it."""
@@ -55,11 +57,28 @@ def hash_fraction(*columns: Column | str) -> Column:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``row_key``, or nulls."""
+    """Add the columns of ``findings``, which has at most one row per ``row_key``, or nulls.
+
+    Findings grow with the corpus, so they are never broadcast.
+    """
     key = unused_name("row_key", docs)
     findings = findings.withColumnRenamed("row_key", key)
     keyed = docs.drop(*findings.columns).withColumn(key, row_key())
-    return keyed.join(findings, key, "left").drop(key)
+    return keyed.join(findings.hint("merge"), key, "left").drop(key)
+
+
+def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The inner join on ``row_key`` of many large ``rows`` and fewer ``wanted`` ones.
+
+    A Bloom filter keeps most other rows out of the shuffle. It has at most a million words of 64
+    bits, so it can always be broadcast; the more keys are wanted, the more rows it lets through.
+    """
+    word = F.pmod(F.xxhash64("row_key"), _FILTER_WORDS)
+    bits = F.expr("shiftleft(1L, hash(row_key, 1)) | shiftleft(1L, hash(row_key, 2))")
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    may_be_wanted = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    candidates = rows.join(F.broadcast(bloom), may_be_wanted, "semi")
+    return candidates.join(wanted.hint("merge"), "row_key")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.batches import map_batches
-from marginbook.llm.documents import attach, byte_chunks, keep_once, row_key, text_bytes
+from marginbook.llm.documents import attach, byte_chunks, fetch, keep_once, row_key, text_bytes
 from marginbook.operators.joins import salted_join
 from marginbook.sources.scratch import materialize
 
@@ -149,7 +149,7 @@ def _differ_from_leader(docs: DataFrame, suspects: DataFrame, size: int) -> Data
 
     Each comparison holds two chunks, and the chunks of a large group are spread over many tasks.
     """
-    chunks = materialize(_chunks(docs, size).join(suspects.select("row_key", "leader"), "row_key"))
+    chunks = materialize(fetch(_chunks(docs, size), suspects.select("row_key", "leader")))
     is_leader = F.col("row_key") == F.col("leader")
     originals = chunks.where(is_leader).select("leader", "chunk", F.col("data").alias("original"))
     pairs = salted_join(chunks.where(~is_leader), originals, ["leader", "chunk"], "inner")

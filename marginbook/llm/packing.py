@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.names import unused_name
 from marginbook.llm.arrays import list_array, offsets_of, spans
 from marginbook.llm.batches import map_batches
-from marginbook.llm.documents import text_bytes
+from marginbook.llm.documents import valid_text
 from marginbook.llm.tokenizer import TokenizerFile
 from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import materialize
@@ -35,7 +35,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
     can be shorter than ``capacity``. A null or empty text gives one piece that holds only
     ``end_id``, and a repeated row gives its pieces again.
     """
-    texts = spread_if_small(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data")))
+    texts = spread_if_small(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
     return map_batches(texts, partial(_cut_batch, tokenizer, capacity, end_id), schema)
 
@@ -143,9 +143,9 @@ def _follow_merges(places: DataFrame, level: DataFrame) -> DataFrame:
 def _cut_batch(
     tokenizer: TokenizerFile, capacity: int, end_id: int, texts: pa.RecordBatch
 ) -> pa.RecordBatch:
-    rows = [tokenizer.encode(data.decode(errors="replace")) for data in texts["data"].to_pylist()]
-    totals = np.array([len(row) + 1 for row in rows])
-    ids = np.insert(np.concatenate(rows), np.cumsum(totals - 1), end_id).astype("<i4")
+    rows = tokenizer.encode(texts["text"])
+    totals = rows.value_lengths().to_numpy().astype(np.int64) + 1
+    ids = np.insert(rows.flatten().to_numpy(), np.cumsum(totals - 1), end_id).astype("<i4")
 
     counts = -(-totals // capacity)
     owner = np.repeat(np.arange(len(rows)), counts)

@@ -1,23 +1,23 @@
 """Token ids by a file of the ``tokenizers`` library."""
 
 import json
-import re
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+from marginbook.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from marginbook.llm.vocabulary import SPLIT_PATTERN
 
 #: The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 #: tiktoken's regular expressions overflow their stack on runs of about a million characters.
 _LONGEST_FOR_TIKTOKEN = 2**19
-_PART_CHARS = 2**16
-_WORD_END = re.compile(r"\S(?= )")
+_SPACE = ord(" ")
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class TokenizerFile:
@@ -30,20 +30,47 @@ class TokenizerFile:
         self._definition = Path(path).read_text("utf-8")
         self._ranks = _plain_ranks(json.loads(self._definition))
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. Plain byte-level BPE runs on tiktoken, which is five times as fast."""
-        if not self._ranks:
-            return self._encode_by_definition(text)
-        return np.concatenate([self._encode_plain(part) for part in _between_words(text)])
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of some texts, none of which is null.
 
-    def _encode_plain(self, text: str) -> np.ndarray:
-        if len(text) > _LONGEST_FOR_TIKTOKEN:
-            return self._encode_by_definition(text)
-        return self._encoding.encode_to_numpy(text, disallowed_special=())
+        In plain byte-level BPE a space after a word always starts a new piece. So the texts are cut
+        there, and only the distinct words are encoded, by tiktoken. That gives the same ids
+        several times as fast.
+        """
+        if not self._ranks:
+            return pa.array(map(self._encode_one, texts.to_pylist()), _ID_LISTS)
+        data, offsets = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == _SPACE) & _is_visible(data[:-1])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        by_word = self._encode_words(coded.dictionary).take(coded.indices)
+        firsts = np.searchsorted(cuts, offsets)
+        return list_array(by_word.values, by_word.offsets.to_numpy()[firsts])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words from the middle of a text can follow one another, and so share a single call."""
+        data, offsets = flat_bytes(words)
+        is_inner = (data[offsets[:-1]] == _SPACE) & _is_visible(data[offsets[1:] - 1])
+        is_inner &= np.diff(offsets) <= _LONGEST_FOR_TIKTOKEN
+        joined, bounds = flat_bytes(words.filter(is_inner))
+        ids = self._encoding.encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
+        firsts = np.searchsorted(offsets_of(self._token_lengths[ids]), bounds)
+
+        inner = list_array(ids.astype(np.int32), firsts)
+        outer = pa.array(map(self._encode_one, words.filter(~is_inner).to_pylist()), _ID_LISTS)
+        places = np.where(is_inner, np.cumsum(is_inner), len(inner) + np.cumsum(~is_inner)) - 1
+        return pa.concat_arrays([inner, outer]).take(places)
+
+    def _encode_one(self, text: str) -> list[int]:
+        if self._ranks and len(text) <= _LONGEST_FOR_TIKTOKEN:
+            return self._encoding.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_by_definition(self, text: str) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, np.uint32)
+    @cached_property
+    def _token_lengths(self) -> np.ndarray:
+        return np.bincount(list(self._ranks.values()), list(map(len, self._ranks))).astype(np.int32)
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -60,13 +87,9 @@ class TokenizerFile:
         return tokenizer
 
 
-def _between_words(text: str) -> Iterator[str]:
-    """A long text in parts, each cut before a space that follows a word and so starts a piece."""
-    start = 0
-    while cut := _WORD_END.search(text, start + _PART_CHARS):
-        yield text[start : cut.end()]
-        start = cut.end()
-    yield text[start:]
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a printable ASCII character, and so surely not part of white space."""
+    return (data > _SPACE) & (data < 0x7F)
 
 
 def _plain_ranks(definition: dict) -> dict[bytes, int] | None:

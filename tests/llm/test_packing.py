@@ -5,6 +5,7 @@ import struct
 import zlib
 from itertools import accumulate, groupby
 
+import pyarrow as pa
 import pytest
 
 from marginbook.llm import packing
@@ -36,12 +37,16 @@ def lengths_frame(spark, lengths):
 @pytest.mark.parametrize("name", [DEFINITION, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(name):
     ours, library = TokenizerFile(tokenizer_file(name)), library_tokenizer(name)
-    for text in [*(text or "" for _, text in ODD_DOCUMENTS), "a \n\n b " * 12_000]:
-        assert ours.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    chance = random.Random(0)
+    jumbles = ["".join(chance.choices("  \n'sa.é1\u00a0\u3000\x1c", k=30)) for _ in range(500)]
+    for texts in ([text or "" for _, text in ODD_DOCUMENTS], jumbles, [""]):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert ours.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_million_spaces_can_be_encoded():
-    assert TOKENIZER.encode(" " * 1_100_000).tolist() == LIBRARY.encode(" ").ids * 1_100_000
+    (ids,) = TOKENIZER.encode(pa.array([" " * 1_100_000])).to_pylist()
+    assert ids == LIBRARY.encode(" ").ids * 1_100_000
 
 
 def test_odd_rows_are_cut_with_the_short_piece_first_and_packed(spark):

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from marginbook.llm import neighbours
 from marginbook.llm.multi_index import Quantiser

@@ -16,6 +16,9 @@ from marginbook.sources.scratch import materialize
 
 _HALF_LIFE_MONTHS = 12
 _NORMAL_95 = 1.96
+#: A season starts as if this many years had shown none.
+_PRIOR_YEARS = 0.5
+_CENTRED_YEAR = (0.5, *[1] * 11, 0.5)
 _NEVER_NEGATIVE = (UNITS, "revenue")
 
 
@@ -32,7 +35,8 @@ def forecast(statement: DataFrame, history: Sequence[str], horizon: int = 6) ->
     with fewer than three months of history. The trend is a straight line through the seasonally
     adjusted months, in which a month's weight halves every year. A month in which only the region
     sold nothing counts as zero, but one in which nobody did is taken for a gap in the records.
-    A month's figure is a sum over homes, so its variance is taken to grow with the business.
+    A month's figure is a sum over homes, so its variance is taken to grow with the business. The
+    season comes in gradually: only months with half a year of history on both sides show it.
     """
     past = materialize(statement.where(F.col("month").isin(list(history))))
     observed, homes = _homes_sold(past)
@@ -93,14 +97,18 @@ def _homes_sold(statement: DataFrame) -> np.ndarray:
 
 
 def _seasonal_factors(observed: np.ndarray, homes: np.ndarray) -> np.ndarray:
-    """January to December: the homes sold, relative to their centred yearly mean."""
-    if len(observed) < 24:
-        return np.ones(12)
-    calendar = np.arange(observed[0], observed[-1] + 1)
-    series = np.interp(calendar, observed, homes)
-    yearly_mean = np.convolve(series, np.r_[0.5, np.ones(11), 0.5] / 12, mode="valid")
-    month, relative = calendar[6:-6] % 12, series[6:-6] / yearly_mean
-    factors = np.array([np.median(relative[month == number]) for number in range(12)])
+    """January to December: the homes sold, relative to their centred yearly mean.
+
+    Each factor is shrunk towards 1, the more so the fewer years bear it out.
+    """
+    relative: dict[int, list[float]] = {number: [] for number in range(12)}
+    for month, sold in zip(observed, homes):
+        if observed[0] + 6 <= month <= observed[-1] - 6:
+            year_around = np.interp(np.arange(month - 6, month + 7), observed, homes)
+            relative[month % 12].append(sold / np.average(year_around, weights=_CENTRED_YEAR))
+    typical = np.array([np.median(seen or [1]) for seen in relative.values()])
+    years = np.array([len(seen) for seen in relative.values()])
+    factors = 1 + (typical - 1) * years / (years + _PRIOR_YEARS)
     return factors / factors.mean()
 
 

@@ -217,6 +217,20 @@ def test_a_forecast_continues_a_straight_line_over_a_gap(spark):
     ]
 
 
+def test_the_season_comes_into_the_forecast_gradually(spark):
+    months = [f"{2022 + index // 12}-{index % 12 + 1:02d}" for index in range(24)]
+    deals = [deal(sold=f"{month}-05") for month in months for _ in range(4 + 4 * ("-02" in month))]
+    statement = ledger_of(spark, deals).statement(["units"], [ACCOUNTING])
+
+    def next_february(history):
+        result = forecast(statement, history).where("is_total AND month = '2024-02'")
+        return result.first().forecast
+
+    shorter, longer = next_february(months[:23]), next_february(months)
+    assert 6 < shorter < 8
+    assert longer == pytest.approx(shorter, rel=0.03)
+
+
 def test_forecasts_hold_up_on_months_they_have_not_seen(spark, medium):
     results = models.forecast_backtest(spark, medium).toPandas()
     revenue = results[results["is_total"] & (results["line"] == "revenue")]

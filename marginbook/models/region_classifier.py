@@ -8,8 +8,6 @@ costs that a deal lacks.
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +43,8 @@ _DEGREES_OF_FREEDOM = 3
 # A region starts as if it had this many deals that look like the whole business.
 _PRIOR_DEALS = 1
 _MIN_VARIANCE = 1e-3
-# The model is applied in blocks of about this size, which bounds what a task holds of it.
-_BLOCK_BYTES = 2**20
-
-_VERDICT = "struct<score: double, region: string, evidence: double>"
+# The model is joined to the deals in blocks of about this size, which bounds the size of a row.
+_BLOCK_BYTES = 2**16
 
 
 def predict_regions(
@@ -64,16 +60,18 @@ def predict_regions(
     keep = ["entity_id", "month", "split", "raw_region"]
     tariffs = _tariffs(prepared)
     described = prepared.withColumns({"split": split, "tariffs": F.array(*tariffs)})
-    rows = materialize(described.where(split.isNotNull()).select(*keep, "region", "tariffs"))
+    usable = described.where(split.isNotNull()).select(*keep, "region", "tariffs")
+    rows = materialize(usable.withColumn("row", F.monotonically_increasing_id()))
 
     model = Lookup(_fit(rows.where("split = 'train'"), len(tariffs)))
-    judged = _judge_in_blocks(rows.where("split != 'train'"), model, block_bytes)
-    best = F.array_max("verdicts")
-    odds = F.aggregate(
-        "verdicts", F.lit(0.0), lambda total, verdict: total + F.exp(verdict.evidence - best.score)
+    judged = (
+        _judge_in_blocks(rows.where("split != 'train'"), model, block_bytes)
+        .groupBy("row", *keep)
+        .agg(F.max("verdict").alias("best"), F.collect_list("verdict.evidence").alias("evidence"))
     )
+    odds = _sum_of_exponentials(F.sort_array("evidence"), F.col("best.score"))
     confidence = F.round(F.try_divide(F.lit(1.0), odds), 9).alias("confidence")
-    return judged.select(*keep, best.region.alias("predicted_region"), confidence)
+    return judged.select(*keep, F.col("best.region").alias("predicted_region"), confidence)
 
 
 def _tariffs(deals: DataFrame) -> list[Column]:
@@ -112,37 +110,38 @@ def _fit(history: DataFrame, n_tariffs: int) -> DataFrame:
 
 
 def _judge_in_blocks(deals: DataFrame, model: Lookup, block_bytes: int) -> DataFrame:
-    """Add ``verdicts``, one for each block of the model's regions. There is usually one block."""
-    n_blocks = math.ceil(model.n_bytes / block_bytes)
-    judged = deals.withColumn("verdicts", F.array().cast(f"array<{_VERDICT}>"))
-    for number in range(n_blocks):
-        if number:
-            judged = materialize(judged)
-        block = model.table.where(F.pmod(F.xxhash64("region"), F.lit(n_blocks)) == number)
-        if regions := block.collect():
-            verdict = _verdict(pd.DataFrame(sorted(regions), columns=block.columns))
-            judged = judged.withColumn("verdicts", F.concat("verdicts", F.array(verdict)))
-    return judged
-
-
-def _verdict(model: pd.DataFrame) -> Column:
-    """The best of some regions with its log score, and the log of all their scores' sum."""
-    names = model["region"].to_numpy()
-    log_priors = np.log(model["deals"].to_numpy())
-    means = np.array(model["means"].tolist()).T
-    variances = np.array(model["variances"].tolist()).T + _MIN_VARIANCE
-    freedom = _DEGREES_OF_FREEDOM
-
-    @F.pandas_udf(_VERDICT)
-    def verdicts(tariffs: pd.Series) -> pd.DataFrame:
-        scores = np.tile(log_priors, (len(tariffs), 1))
-        for values, mean, variance in zip(np.stack(tariffs).T, means, variances, strict=True):
-            present = ~np.isnan(values)
-            distance = (values[present, None] - mean) ** 2 / (variance * freedom)
-            scores[present] -= (np.log(variance) + (freedom + 1) * np.log1p(distance)) / 2
-        best = scores.max(axis=1)
-        evidence = best + np.log(np.exp(scores - best[:, None]).sum(axis=1))
-        region = names[scores.argmax(axis=1)]
-        return pd.DataFrame({"score": best, "region": region, "evidence": evidence})
-
-    return verdicts("tariffs")
+    """Each deal with a ``verdict`` from each block of the model's regions; usually there is one.
+
+    A verdict is the block's best region with its log score, and the log of all its scores' sum.
+    """
+    n_blocks = max(math.ceil(model.n_bytes / block_bytes), 1)
+    blocks = model.table.groupBy(F.pmod(F.hash("region"), n_blocks).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct(*model.table.columns))).alias("regions")
+    )
+    block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    best = F.col("best")
+    evidence = best.score + F.log(_sum_of_exponentials(F.col("scores.score"), best.score))
+    return (
+        Lookup(blocks)
+        .join_to(deals.withColumn("block", block), ["block"], "left")
+        .withColumn("scores", F.transform("regions", _score))
+        .withColumn("best", F.array_max("scores"))
+        .withColumn("verdict", best.withField("evidence", evidence))
+    )
+
+
+def _score(region: Column) -> Column:
+    """The log of a region's prior times the density of the row's tariffs, and the region's name."""
+
+    def surprise(value: Column, index: Column) -> Column:
+        variance, gap = region.variances[index] + _MIN_VARIANCE, value - region.means[index]
+        distance = gap * gap / (variance * _DEGREES_OF_FREEDOM)
+        return (F.log(variance) + (_DEGREES_OF_FREEDOM + 1) * F.log1p(distance)) / 2
+
+    surprises = F.transform("tariffs", surprise)
+    score = F.aggregate(surprises, F.log(region.deals), lambda total, part: total - or_zero(part))
+    return F.struct(score.alias("score"), region.region.alias("region"))
+
+
+def _sum_of_exponentials(logs: Column, largest: Column) -> Column:
+    return F.aggregate(logs, F.lit(0.0), lambda total, value: total + F.exp(value - largest))

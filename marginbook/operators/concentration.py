@@ -5,21 +5,17 @@ its parts. So the items are condensed once per region and month, and totals and
 from what is left.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
-from marginbook.functions.money import DEAL_VALUE, or_zero, percent
+from marginbook.functions.money import or_zero, percent
 from marginbook.operators.drill import (
     SCOPE,
-    WRONG_SIGNS,
     in_scopes,
     is_flagged,
     largest_first,
@@ -30,13 +26,11 @@ from marginbook.operators.drill import (
 from marginbook.operators.lines import FACT_KEY
 from marginbook.operators.periods import by_preset
 from marginbook.operators.ranking import top_rows
-from marginbook.sources.scratch import materialize
 
 TOP_ITEMS = 5
 MONTHLY_CELL = ("view", *SCOPE, "month", "line")
 SUMMARY = ("items", "total", "top_five_pct", "flagged", "flagged_sum")
 
-_REGIONAL_MONTH = ("view", "region", "month")
 _SUMS = ("items", "total", "flagged", "flagged_sum")
 
 
@@ -131,68 +125,6 @@ def summarise_cells(
 
 
 def _monthly_tally(facts: DataFrame, catalog: LineCatalog) -> _Tally:
-    """Every monthly cell, regional and total, as far as each task can condense it by itself."""
-    partial = materialize(_tally_batches(facts, catalog).where(catalog.is_shown()))
-    sums = partial.selectExpr(
-        *_REGIONAL_MONTH,
-        "line",
-        "items",
-        "cents * 0.01 AS total",
-        "flagged",
-        "flagged_cents * 0.01 AS flagged_sum",
-    )
-    leaders = partial.select(*_REGIONAL_MONTH, "line", F.inline("leaders")).selectExpr(
-        *_REGIONAL_MONTH, "line", "entity_id", f"CAST(cents * 0.01 AS {DEAL_VALUE}) AS value"
-    )
-    return _Tally(sums, leaders).moved(in_scopes)
-
-
-def _tally_batches(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
-    """The sums and the largest items of each Arrow batch, per view, region, month and line.
-
-    Spark has no aggregate that keeps the largest few. A window would sort one row per deal and
-    line, which takes several times as long as working through the lines as columns.
-    """
-    wrong_signs = {entry.line: WRONG_SIGNS.get(entry.expected_sign, 0) for entry in catalog}
-    rows = facts.sortWithinPartitions(*_REGIONAL_MONTH, F.asc_nulls_last("entity_id")).selectExpr(
-        "view", *FACT_KEY, *(f"CAST({line} AS {DEAL_VALUE}) AS {line}" for line in catalog.names)
-    )
-
-    def run_numbers(column: pa.Array) -> np.ndarray:
-        ends = pc.run_end_encode(column).run_ends.to_numpy()
-        return np.searchsorted(ends, np.arange(len(column)), side="right")
-
-    def tally_line(batch: pa.RecordBatch, line: str, cell: np.ndarray, home: np.ndarray) -> dict:
-        cents = batch[line].view(pa.decimal128(18)).cast("int64").to_numpy()
-        items = np.flatnonzero(cents)
-        items = items[np.lexsort([key[items] for key in (cents, home, -np.abs(cents), cell)])]
-        _, starts, counts = np.unique(cell[items], return_index=True, return_counts=True)
-        top = items[np.arange(len(items)) - np.repeat(starts, counts) < TOP_ITEMS]
-        leaders = pa.record_batch({"entity_id": batch["entity_id"].take(top), "cents": cents[top]})
-        offsets = np.r_[0, np.minimum(counts, TOP_ITEMS).cumsum()]
-
-        is_wrong = np.sign(cents[items]) == wrong_signs[line]
-        values, exact = cents[items].astype(object), pa.decimal128(24)  # neither can overflow
-        return {key: batch[key].take(items[starts]) for key in _REGIONAL_MONTH} | {
-            "line": pa.repeat(line, len(starts)),
-            "items": counts,
-            "cents": pa.array(np.add.reduceat(values, starts), exact),
-            "flagged": np.add.reduceat(is_wrong, starts),
-            "flagged_cents": pa.array(np.add.reduceat(values * is_wrong, starts), exact),
-            "leaders": pa.ListArray.from_arrays(offsets, leaders.to_struct_array()),
-        }
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell = sum(run_numbers(batch[key]) for key in _REGIONAL_MONTH)
-            home = run_numbers(batch["entity_id"])
-            for line in wrong_signs:
-                yield pa.record_batch(tally_line(batch, line, cell, home))
-
-    id_type = dict(rows.dtypes)["entity_id"]
-    return rows.mapInArrow(
-        tally,
-        "view string, region string, month string, line string, items bigint, cents decimal(24), "
-        "flagged bigint, flagged_cents decimal(24), "
-        f"leaders array<struct<entity_id: {id_type}, cents: bigint>>",
-    )
+    """Every regional monthly cell, condensed, and again as a part of the month's total."""
+    items = _Tally.of(line_items(facts, catalog), catalog)
+    return items.condensed(["view", "region", "month", "line"]).moved(in_scopes)

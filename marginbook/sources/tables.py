@@ -1,8 +1,8 @@
 """The source tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
 import logging
+import re
 from collections.abc import Iterable
-from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,8 @@ from marginbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_QUOTED_OR_BRACES = re.compile(r"""(?s)(['"])(?:\\.|(?!\1).)*\1|\{(?P<table>[A-Za-z_]\w*)}|[{}]""")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with the columns it really has, so that absent ones can be noticed."""
@@ -41,9 +43,17 @@ def read_catalog(spark: SparkSession, folder: str) -> LineCatalog:
 
 
 def query_tables(spark: SparkSession, folder: str, sql: str) -> DataFrame:
-    """Run SQL over the tables of a folder, written in braces: ``SELECT * FROM {deal_tracker}``."""
-    names = {name for _, name, _, _ in Formatter().parse(sql) if name}
-    return spark.sql(sql, **{name: read_table(spark, folder, name) for name in names})
+    """Run SQL over the tables of a folder, written in braces: ``SELECT * FROM {deal_tracker}``.
+
+    Any other braces, and all within quotes, are left as they are.
+    """
+    names = {found["table"] for found in _QUOTED_OR_BRACES.finditer(sql)} - {None}
+
+    def escaped(found: re.Match) -> str:
+        return found[0] if found["table"] else found[0].replace("{", "{{").replace("}", "}}")
+
+    template = _QUOTED_OR_BRACES.sub(escaped, sql) if names else sql
+    return spark.sql(template, **{name: read_table(spark, folder, name) for name in names})
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:

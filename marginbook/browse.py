@@ -81,12 +81,23 @@ def drill_down(
     region: str = TOTAL,
 ) -> DataFrame:
     """What is behind a figure, largest first: the deals of a month, or the homes of a period."""
-    facts, (entry,) = _drill_inputs(published, line, when, view, region)
-    rank = drill.drill_homes if isinstance(when, Period) else drill.drill_months
-    items = rank(facts, line, entry.expected_sign, region).drop("view", *drill.SCOPE)
+    items = _ranked_items(published, line, when, view, region).drop("line_total")
     return items.select("rank", *items.drop("rank").columns).orderBy("rank")
 
 
+def drill_list(
+    published: Publication,
+    line: str,
+    when: str | Period,
+    view: str = ACCOUNTING,
+    region: str = TOTAL,
+) -> DataFrame:
+    """What :func:`drill_down` lists, as text for a printed report."""
+    items = drill.format_items(_ranked_items(published, line, when, view, region))
+    shown = items.select("rank", "entity_id", "region", *drill.ITEM_TEXTS, "wrong_sign")
+    return shown.orderBy("rank")
+
+
 def drill_summary(
     published: Publication,
     line: str,
@@ -103,6 +114,14 @@ def drill_summary(
     return cells.where(F.col("is_total") == (region == TOTAL)).select(*SUMMARY)
 
 
+def _ranked_items(
+    published: Publication, line: str, when: str | Period, view: str, region: str
+) -> DataFrame:
+    facts, (entry,) = _drill_inputs(published, line, when, view, region)
+    rank = drill.drill_homes if isinstance(when, Period) else drill.drill_months
+    return rank(facts, line, entry.expected_sign, region).drop("view", *drill.SCOPE)
+
+
 def _drill_inputs(
     published: Publication, line: str, when: str | Period, view: str, region: str
 ) -> tuple[DataFrame, LineCatalog]:

@@ -17,6 +17,7 @@ from marginbook.jobs import incremental, ingest, outbox, refresh, tracker
 from marginbook.ledger import Ledger
 from marginbook.operators.changes import merge_changes
 from marginbook.operators.compare import METRICS
+from marginbook.operators.extract import profile_tracker
 from marginbook.operators.periods import MODES, PRESETS, Period
 from marginbook.plans import reports
 from marginbook.policy import TOTAL
@@ -69,11 +70,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _extract(spark: SparkSession, args: Arguments) -> None:
-    """Snapshot the tracker with its derived fields."""
-    warehouse = args.settings.warehouse
-    origin = warehouse.name if warehouse else args.source
-    refresh.write_snapshot(_tracker(spark, args), origin, args.output, args.settings.policy)
+def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Snapshot the tracker with its derived fields, and show what the snapshot holds."""
+    rules = args.settings.policy, args.settings.warehouse
+    snapshot = refresh.write_snapshot(_tracker(spark, args), args.source, args.output, *rules)
+    return profile_tracker(snapshot.read("deals"))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -89,7 +90,7 @@ def _full_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Republish the facts of the open months with the change feed applied."""
+    """Republish the open months with the change feed applied."""
     merged = merge_changes(_tracker(spark, args), read_changes(spark, args.source))
     corrected = Ledger.from_tracker(merged, args.settings.policy)
     refresh.backfill_facts(args.output, corrected, args.since)
@@ -122,8 +123,7 @@ def _insights(spark: SparkSession, args: Arguments) -> DataFrame:
 def _drill(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the deals behind a published figure."""
     published, when = Publication.open(spark, args.output), args.month or _period(args)
-    answer = browse.drill_summary if args.summary else browse.drill_down
-    return answer(published, args.line, when, args.view, args.region)
+    return args.answer(published, args.line, when, args.view, args.region)
 
 
 def _digest(spark: SparkSession, args: Arguments) -> None:
@@ -242,7 +242,12 @@ def _parser() -> argparse.ArgumentParser:
     drill.add_argument("line", help="a statement line, such as holding_admin")
     drill.add_argument("--region", default=TOTAL)
     add_month(drill, "--month", "one monthly cell instead of a period")
-    drill.add_argument("--summary", action="store_true", help="count and total instead of the list")
+    drill.set_defaults(answer=browse.drill_down)
+    for flag, answer, purpose in [
+        ("--summary", browse.drill_summary, "count and total instead of the list"),
+        ("--text", browse.drill_list, "whole amounts and rounded shares, as in a printed report"),
+    ]:
+        drill.add_argument(flag, dest="answer", action="store_const", const=answer, help=purpose)
 
     add_job("chunks", _chunks, "source", "folder")
     digest = add_job("digest", _digest, "output", "folder")

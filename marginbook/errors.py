@@ -21,5 +21,9 @@ class ConcurrentWriteError(MarginbookError, RuntimeError):
     """Another job published to the same folder first."""
 
 
+class PartialPublicationError(MarginbookError, ValueError):
+    """A job would replace a publication with one that lacks some of its tables."""
+
+
 class SettingsError(MarginbookError, ValueError):
     """A settings file cannot be read, or holds something that is not a setting."""

@@ -29,6 +29,13 @@ def percent_text(part: Column, base: Column) -> Column:
     return F.concat(F.format_number(_rounded_quotient(part * 1000, base) / 10, 1), F.lit("%"))
 
 
+def signed_percent_text(part: Column, base: Column, plus: str = "") -> Column:
+    """``part / base`` like ``-1234.5%``, whose minus stays even on ``-0.0%``; null over 0."""
+    sign = F.when(F.signum(part) * F.signum(base) < 0, "-").otherwise(plus)
+    size = _rounded_quotient(F.abs(part) * 1000, F.abs(base)) / 10
+    return F.concat(sign, size.cast("decimal(38,1)").cast("string"), F.lit("%"))
+
+
 def or_dash(text: Column) -> Column:
     """The text, or a dash where there is none."""
     return F.coalesce(text, F.lit(NO_VALUE))

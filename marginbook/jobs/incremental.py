@@ -1,7 +1,7 @@
 """Keeping a stored statement current by applying differences instead of starting over.
 
-Beside the ``statement`` (by month) the job keeps its exact ``label_sums``, the current ``regions``
-and the changes it has ``adopted``. A batch updates all of them in one release.
+Beside the ``statement`` the job keeps its exact ``label_sums``, both by month, the current
+``regions`` and the changes it has ``adopted``. A batch updates all of them in one release.
 """
 
 import logging
@@ -21,9 +21,8 @@ from marginbook.operators.regions import filled_label
 from marginbook.operators.restatement import LABEL_KEY, regions_of
 from marginbook.operators.statement import close_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
-from marginbook.sources.layout import gather_months
 from marginbook.sources.releases import Release
-from marginbook.sources.scratch import short_lived_steps
+from marginbook.sources.scratch import materialize, short_lived_steps
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +37,8 @@ def refresh_incrementally(
     """
     release = Release.latest(tracker.sparkSession, folder)
     if not release.number:
-        opening = apply_rows(release, tracker.withColumn("sign", F.lit(1)), policy)
+        with short_lived_steps(release.spark):
+            opening = apply_rows(release, tracker.withColumn("sign", F.lit(1)), policy)
         release = opening.with_notes(applied={}).publish()
 
     for month, size in received_months(changes).items():
@@ -66,7 +66,8 @@ def adopt_changes(
     draft = draft.with_more_rows("adopted", newer_changes(changes, earlier))
     fresh = draft.last_written("adopted")
 
-    superseded = earlier.join(fresh.selectExpr("replaces AS change_id"), "change_id", "left_semi")
+    replaced = Lookup(fresh.selectExpr("replaces AS change_id").dropna())
+    superseded = replaced.join_to(earlier, ["change_id"], "left_semi")
     parts = [(fresh.where(~is_delete()), 1), (superseded.where(~is_delete()), -1)]
     if tracker is not None:
         first_edited = Lookup(fresh.where(F.col("replaces").isNull()).select("entity_id"))
@@ -87,27 +88,31 @@ def apply_rows(draft: Release, signed_rows: DataFrame, policy: Policy = DEFAULT_
     has become or ceased to be a region of its own.
     """
     sold = sold_deals(extract_deals(signed_rows, policy))
-    parts = sum_blocks(sold, [*LABEL_KEY, "sign"]).withColumn("touched", F.lit(True))
+    parts = materialize(sum_blocks(sold, [*LABEL_KEY, "sign"]))
+    touched = _months_of(parts)
     if "label_sums" in draft.tables:
-        stored = draft.read("label_sums").where(F.col(UNITS) > 0)
-        parts = parts.unionByName(stored.withColumns({"sign": F.lit(1), "touched": F.lit(False)}))
-    touched = F.bool_or("touched").alias("touched")
-    draft = draft.with_table("label_sums", add_up(parts, LABEL_KEY, touched, factor="sign"))
+        stored = draft.read("label_sums").where(F.col("month").isin(touched))
+        parts = parts.unionByName(stored.withColumn("sign", F.lit(1)))
+    updated = add_up(parts, LABEL_KEY, factor="sign").where(F.col(UNITS) > 0)
+    draft = draft.with_parts("label_sums", updated.hint("rebalance", "month"), touched.__contains__)
 
     sums = draft.read("label_sums")
-    live_sums = sums.where(F.col(UNITS) > 0)
-    regions = regions_of(live_sums, policy)
-    affected = sums.where("touched")
+    regions, affected = regions_of(sums, policy), touched
     if "regions" in draft.tables:
         sightings = draft.read("regions").union(regions.table).groupBy("region").count()
         has_moved = filled_label("raw_region", policy) == F.col("region")
-        affected = affected.union(sums.join(sightings.where("count = 1"), has_moved, "left_semi"))
-    months = sorted(row.month for row in affected.select("month").distinct().collect())
+        affected = touched | _months_of(sums.join(sightings.where("count = 1"), has_moved, "semi"))
+    months = sorted(affected)
 
     def rewrite_months(draft: Release) -> Release:
-        statement = close_statement(regions.assign(live_sums.where(F.col("month").isin(months))))
-        return draft.with_months("statement", gather_months(statement), set(months).__contains__)
+        statement = close_statement(regions.assign(sums.where(F.col("month").isin(months))))
+        by_month = statement.hint("rebalance", "month")
+        return draft.with_parts("statement", by_month, affected.__contains__)
 
     return draft.with_notes(rewritten_months=months).with_each(
         rewrite_months, lambda draft: draft.with_table("regions", regions.table)
     )
+
+
+def _months_of(rows: DataFrame) -> set[str]:
+    return {row.month for row in rows.select("month").distinct().collect()}

@@ -1,29 +1,47 @@
 """Loading delivered JSON-lines files.
 
 Three tables grow together: ``deals`` (accepted lines in the tracker's schema), ``quarantine`` (the
-others, with their raw text and reason) and ``files`` (a quality tally, which also records what has
-been loaded).
+others, with their raw text and reason) and ``files`` (a quality tally by file name). Whole
+files are also recorded in ``origins``, by their path and size.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.money import or_zero
 from marginbook.operators.joins import Lookup
 from marginbook.sources.exports import OK, parse_export_lines, tally_files
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import materialize, short_lived_steps
 
+log = logging.getLogger(__name__)
+
+_CHANGED_FILES_NAMED = 20
+
 
 def ingest_files(lines: DataFrame, folder: str) -> Release:
-    """Load the lines of whole files, leaving out the files that were loaded before."""
+    """Load the lines of whole files, leaving out the files that were loaded before.
+
+    A file is known by its ``file_path``, or by its name if the lines have no path. A known file
+    whose size has changed is not loaded again, but named in a warning.
+    """
     release = Release.latest(lines.sparkSession, folder)
-    if release.number:
-        loaded = Lookup(release.read("files").select("file_name"))
-        lines = loaded.join_to(lines, ["file_name"], "left_anti")
-        if lines.isEmpty():
-            return release
+    if "file_path" not in lines.columns:
+        lines = lines.withColumn("file_path", F.col("file_name"))
+    size = F.sum(or_zero(F.octet_length("payload")) + 1).alias("n_bytes")
     with short_lived_steps(release.spark):
-        return add_lines(release, lines).publish()
+        origins = materialize(lines.groupBy("file_path").agg(size))
+        if "origins" in release.tables:
+            known = release.read("origins")
+            _warn_of_changes(origins, known)
+            origins = origins.join(known, "file_path", "anti")
+            if origins.isEmpty():
+                return release
+            lines = Lookup(origins).join_to(lines, ["file_path"], "semi")
+        draft = release.compacted("origins").with_more_rows("origins", origins)
+        return add_lines(draft, lines).publish()
 
 
 def add_lines(draft: Release, lines: DataFrame) -> Release:
@@ -38,8 +56,8 @@ def add_lines(draft: Release, lines: DataFrame) -> Release:
         sums = (F.sum(name).cast(dtype).alias(name) for name, dtype in tally.dtypes[1:])
         tally = tally.unionByName(draft.read("files")).groupBy("file_name").agg(*sums)
     return draft.with_each(
-        lambda draft: draft.with_more_rows("deals", accepted),
-        lambda draft: draft.with_more_rows("quarantine", rejected),
+        lambda draft: draft.compacted("deals").with_more_rows("deals", accepted),
+        lambda draft: draft.compacted("quarantine").with_more_rows("quarantine", rejected),
         lambda draft: draft.with_table("files", tally),
     )
 
@@ -49,3 +67,9 @@ def loaded_lines(release: Release) -> DataFrame:
     accepted = release.read("deals").withColumn("status", F.lit(OK))
     rejected = release.read("quarantine").withColumnRenamed("reason", "status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def _warn_of_changes(origins: DataFrame, known: DataFrame) -> None:
+    changed = origins.join(known, "file_path", "semi").join(known, origins.columns, "anti")
+    if paths := [row.file_path for row in changed.take(_CHANGED_FILES_NAMED)]:
+        log.warning("%d files have changed since they were loaded: %s", changed.count(), paths)

@@ -9,29 +9,35 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
-from marginbook.chart import LINES, VIEWS
-from marginbook.errors import MissingInputError
+from marginbook.chart import ACCOUNTING, UNITS
+from marginbook.errors import MissingInputError, PartialPublicationError
 from marginbook.ledger import Ledger
 from marginbook.operators.columnar import CHUNK_ROWS, pack_facts
-from marginbook.operators.extract import describe_run, extract_deals
-from marginbook.operators.lines import FACT_KEY, deal_lines
-from marginbook.operators.regions import number_regions
+from marginbook.operators.extract import extract_deals, run_rules
+from marginbook.operators.lines import FACT_KEY, deal_lines, require_line_columns
+from marginbook.operators.periods import Calendar
+from marginbook.operators.regions import number_regions, with_total_entry
 from marginbook.operators.statement import nest_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
+from marginbook.sources import files
 from marginbook.sources.layout import gather_months, spread_if_small
 from marginbook.sources.publication import Publication, publication_folder
 from marginbook.sources.releases import Release
+from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_catalog, read_tracker
 from marginbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _FACT_PARTITIONS = ("view", "month")
+_STATEMENT_TABLES = ("statement", "regions")
 
 
 def full_refresh(
@@ -43,27 +49,36 @@ def full_refresh(
 ) -> Publication:
     """Snapshot and publish. A run that stopped after its snapshot carries on from there.
 
-    The tracker comes from the ``warehouse`` if there is one, and otherwise from ``source``.
+    It does so only while the source's files, their mapping and the rules are unchanged. A source
+    without files, such as a database, cannot show that and is always read again. The tracker comes
+    from the ``warehouse`` if there is one, and otherwise from ``source``.
     """
-    origin = warehouse.name if warehouse else source
-    snapshot = _latest_snapshot(spark, output)
-    if snapshot.notes == _snapshot_notes(spark, origin, output, policy):
+    tracker, snapshot = read_tracker(spark, source, warehouse), _latest_snapshot(spark, output)
+    notes = _snapshot_notes(tracker, source, output, policy, warehouse)
+    if notes["files"] and snapshot.notes == notes:
         log.info("resuming from snapshot %d", snapshot.number)
     else:
-        write_snapshot(read_tracker(spark, source, warehouse), origin, output, policy)
+        write_snapshot(tracker, source, output, policy, warehouse)
     return refresh(spark, output, read_catalog(spark, source), policy)
 
 
 def write_snapshot(
-    tracker: DataFrame, source: str, output: str, policy: Policy = DEFAULT_POLICY
+    tracker: DataFrame,
+    source: str,
+    output: str,
+    policy: Policy = DEFAULT_POLICY,
+    warehouse: Warehouse | None = None,
 ) -> Release:
-    """Store the tracker with its derived fields, so that all of a refresh sees the same rows."""
-    spark = tracker.sparkSession
-    notes = _snapshot_notes(spark, source, output, policy)
-    draft = _latest_snapshot(spark, output).with_notes(**notes)
-    deals = spread_if_small(extract_deals(tracker, policy), "invoice_date")
-    snapshot = draft.with_table("deals", deals).publish()
-    log.info("wrote snapshot %d of %s", snapshot.number, source)
+    """Store the tracker with its derived fields, so that all of a refresh sees the same rows.
+
+    A tracker that lacks a column which the refresh will need is refused.
+    """
+    deals = extract_deals(tracker, policy)
+    require_line_columns(deals)
+    notes = _snapshot_notes(tracker, source, output, policy, warehouse)
+    draft = _latest_snapshot(tracker.sparkSession, output).emptied().with_notes(**notes)
+    snapshot = draft.with_table("deals", spread_if_small(deals, "invoice_date")).publish()
+    log.info("wrote snapshot %d of %s", snapshot.number, notes["source"])
     return snapshot
 
 
@@ -84,9 +99,9 @@ def refresh(
 ) -> Publication:
     """Replace the publication, in one step, with one built from the newest snapshot."""
     snapshot = open_snapshot(spark, output)
-    ledger = Ledger(snapshot.read("deals"), policy)
-    draft = _new_publication(spark, output).with_notes(snapshot=snapshot.number)
-    return _publish(_add_outputs(draft, ledger, catalog, snapshot.notes["source"], with_facts))
+    ledger, source = Ledger(snapshot.read("deals"), policy), snapshot.notes["source"]
+    draft = _write_outputs(ledger, catalog, source, output, with_facts)
+    return _publish(draft.with_notes(snapshot=snapshot.number))
 
 
 def publish_statement(
@@ -98,38 +113,58 @@ def publish_statement(
 ) -> Publication:
     """Replace the publication straight from source tables that do not change while it runs."""
     ledger, catalog = Ledger.open(spark, source, policy), read_catalog(spark, source)
-    draft = _new_publication(spark, output)
-    return _publish(_add_outputs(draft, ledger, catalog, source, with_facts))
+    return _publish(_write_outputs(ledger, catalog, source, output, with_facts))
 
 
-def publish_facts(
-    ledger: Ledger,
-    output: str,
-    lines: Sequence[str] = LINES,
-    views: Sequence[str] = VIEWS,
-    since: str | None = None,
-    file_format: str = "parquet",
-) -> Publication:
-    """Replace the publication with one that has only facts, of all months or ``since`` one."""
-    draft = _new_publication(ledger.deals.sparkSession, output).with_notes(months=ledger.axis)
-    return _publish(_add_facts(draft, ledger, lines, views, since, file_format))
+def statement_to_read(spark: SparkSession, source: str, published: str | None) -> Publication:
+    """The publication in the folder ``published``, or else a new statement of the source."""
+    if published:
+        return Publication.open(spark, published)
+    return publish_statement(spark, source, scratch_folder(spark, "statement"))
+
+
+def publish_facts(ledger: Ledger, output: str, file_format: str = "parquet") -> Publication:
+    """Replace the publication with one that has only the facts: every view, line and month."""
+    draft = _new_publication(ledger.deals.sparkSession, output, ["facts"])
+    ledger = ledger.profiled()
+    return _publish(_add_facts(_with_calendar(draft, ledger.calendar), ledger, None, file_format))
 
 
 def backfill_facts(output: str, corrected: Ledger, since: str | None) -> Publication:
-    """Republish the facts from the month ``since`` on. The files of closed months are not touched.
+    """Republish from the month ``since`` on. The facts' files of closed months are not touched.
 
-    Regions are decided over all months of the corrected deals. The published statement stays as
-    it is until the next refresh.
+    Regions are decided over all months of the corrected deals, but closed months keep theirs. The
+    axis follows the facts in the same release, as do the statement, the region catalog and the run
+    metadata if the publication has them.
     """
     published = Publication.open(corrected.deals.sparkSession, output)
-    return _publish(_add_facts(published.release, corrected, since=since))
+    if "facts" not in published.release.tables:
+        raise MissingInputError(f"no facts are published in {output}; run a full refresh first")
+    corrected, first_open = corrected.profiled(), since or ""
+    closed = {month: sales for month, sales in published.sales.items() if month < first_open}
+    fresh = {key: sales for key, sales in corrected.calendar.months.items() if key >= first_open}
+    calendar = Calendar(closed | fresh, corrected.calendar.unsold)
+
+    def restate(draft: Release) -> Release:
+        kept = published.statement().where(F.col("month") < first_open)
+        statement = nest_statement(kept.unionByName(corrected.statement(months=list(fresh))))
+        draft = draft.with_table("statement", statement, "json")
+        regional = Publication(draft).statement().where(f"view = '{ACCOUNTING}' AND NOT is_total")
+        entries = with_total_entry(regional.groupBy("region").agg(F.sum(UNITS).alias("n_rows")))
+        run = _run_notes(calendar, published.run["source"], corrected.policy)
+        return draft.with_table("regions", number_regions(entries), "json").with_notes(run=run)
+
+    steps = [lambda draft: _add_facts(draft, corrected, since, draft.tables["facts"].format)]
+    if "statement" in published.release.tables:
+        steps.append(restate)
+    return _publish(_with_calendar(published.release, calendar).with_each(*steps))
 
 
 def export_chunks(ledger: Ledger, folder: str, chunk_rows: int = CHUNK_ROWS) -> Release:
     """Replace the ``chunks`` table that drill-down clients load: JSON by view and month."""
-    chunks = pack_facts(_facts_by_month(ledger, LINES, VIEWS, None), chunk_rows)
+    chunks = pack_facts(_facts_by_month(ledger.profiled(), None), chunk_rows)
     draft = Release.latest(ledger.deals.sparkSession, folder)
-    draft = draft.with_months("chunks", chunks, partition_by=_FACT_PARTITIONS, file_format="json")
+    draft = draft.with_parts("chunks", chunks, partition_by=_FACT_PARTITIONS, file_format="json")
     return draft.publish()
 
 
@@ -138,18 +173,29 @@ def _latest_snapshot(spark: SparkSession, output: str) -> Release:
 
 
 def _snapshot_notes(
-    spark: SparkSession, source: str, output: str, policy: Policy
-) -> dict[str, str | int]:
-    """What a snapshot taken now would record. It stays the same until something is published.
-
-    The derived fields depend on the policy, so a run under other rules does not resume from it.
-    """
-    published = _new_publication(spark, output).number
-    return {"source": source, "policy": repr(policy), "after_publication": published}
-
-
-def _new_publication(spark: SparkSession, output: str) -> Release:
-    return Release.latest(spark, publication_folder(output)).emptied()
+    tracker: DataFrame, source: str, output: str, policy: Policy, warehouse: Warehouse | None
+) -> dict[str, Any]:
+    """What a snapshot taken now would record: all that it depends on, and the last publication."""
+    published = Release.latest(tracker.sparkSession, publication_folder(output))
+    return {
+        "source": warehouse.name if warehouse else source,
+        "files": files.fingerprint(tracker),
+        "schema": tracker.schema.simpleString(),
+        "mapping": dict(warehouse.columns) if warehouse else {},
+        "policy": repr(policy),
+        "after_publication": published.number,
+    }
+
+
+def _new_publication(spark: SparkSession, output: str, tables: Sequence[str]) -> Release:
+    """An empty draft, unless publishing only these tables would take others from the readers."""
+    current = Release.latest(spark, publication_folder(output))
+    if lost := sorted(set(current.tables) - set(tables)):
+        raise PartialPublicationError(
+            f"this job would remove the {' and '.join(lost)} from {output}; "
+            "run a full refresh there, or choose another folder"
+        )
+    return current.emptied()
 
 
 def _publish(draft: Release) -> Publication:
@@ -158,49 +204,58 @@ def _publish(draft: Release) -> Publication:
     return Publication(release)
 
 
-def _add_outputs(
-    draft: Release, ledger: Ledger, catalog: LineCatalog, source: str, with_facts: bool
+def _write_outputs(
+    ledger: Ledger, catalog: LineCatalog, source: str, output: str, with_facts: bool
 ) -> Release:
     """Write the nested statement, all that a reader needs to lay it out, and perhaps the facts."""
-    entries = ledger.region_entries()  # decides the regions once, before the steps part ways
+    tables = [*_STATEMENT_TABLES, "facts"] if with_facts else _STATEMENT_TABLES
+    draft = _new_publication(ledger.deals.sparkSession, output, tables)
+    ledger = ledger.profiled()
     steps = [
         lambda draft: draft.with_table("statement", nest_statement(ledger.statement()), "json"),
-        lambda draft: draft.with_table("regions", number_regions(entries), "json"),
-        lambda draft: draft.with_notes(run=_run_notes(ledger, source), months=ledger.axis),
+        lambda draft: draft.with_table("regions", number_regions(ledger.region_entries()), "json"),
     ]
     if with_facts:
         steps.append(lambda draft: _add_facts(draft, ledger))
-    return draft.with_notes(lines=catalog.to_records()).with_each(*steps)
+    run = _run_notes(ledger.calendar, source, ledger.policy)
+    draft = _with_calendar(draft, ledger.calendar).with_notes(lines=catalog.to_records(), run=run)
+    return draft.with_each(*steps)
+
+
+def _with_calendar(draft: Release, calendar: Calendar) -> Release:
+    return draft.with_notes(months={month: list(sales) for month, sales in calendar.months.items()})
 
 
-def _run_notes(ledger: Ledger, source: str) -> dict[str, str | int | None]:
-    run = {"run_time": datetime.now(UTC).isoformat(timespec="seconds"), "source": source}
-    for key, value in describe_run(ledger.deals, ledger.policy).first().asDict().items():
-        run[key] = value.isoformat() if isinstance(value, date) else value
-    return run
+def _run_notes(calendar: Calendar, source: str, policy: Policy) -> dict[str, str | int | None]:
+    months = calendar.months.values()
+    included = sum(sales.n_rows for sales in months)
+    return {
+        "run_time": datetime.now(UTC).isoformat(timespec="seconds"),
+        "source": source,
+        "raw_rows": included + calendar.unsold,
+        "included_rows": included,
+        "excluded_rows": calendar.unsold,
+        "first_invoice_date": min((sales.first_day for sales in months), default=None),
+        "last_invoice_date": max((sales.last_day for sales in months), default=None),
+        **run_rules(policy),
+    }
 
 
 def _add_facts(
-    draft: Release,
-    ledger: Ledger,
-    lines: Sequence[str] = LINES,
-    views: Sequence[str] = VIEWS,
-    since: str | None = None,
-    file_format: str = "parquet",
+    draft: Release, ledger: Ledger, since: str | None = None, file_format: str = "parquet"
 ) -> Release:
     """Write the facts by view and month. With ``since``, earlier months stay as they are."""
     months = None if since is None else [month for month in ledger.axis if month >= since]
-    return draft.with_months(
+    return draft.with_parts(
         "facts",
-        _facts_by_month(ledger, lines, views, months),
+        _facts_by_month(ledger, months),
         replaces=lambda month: since is None or month >= since,
         partition_by=_FACT_PARTITIONS,
         file_format=file_format,
     )
 
 
-def _facts_by_month(
-    ledger: Ledger, lines: Sequence[str], views: Sequence[str], months: Sequence[str] | None
-) -> DataFrame:
+def _facts_by_month(ledger: Ledger, months: Sequence[str] | None) -> DataFrame:
+    sizes = {month: sales.n_rows for month, sales in ledger.calendar.months.items()}
     # The shuffle comes before the views, which would double its rows.
-    return deal_lines(gather_months(ledger.prepared(months)), FACT_KEY, lines, views)
+    return deal_lines(gather_months(ledger.prepared(months), sizes), FACT_KEY)

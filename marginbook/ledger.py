@@ -8,23 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.catalog import LineCatalog
 from marginbook.chart import LINES, VIEWS
+from marginbook.concurrency import side_by_side
 from marginbook.operators.anomalies import suspect_deals
 from marginbook.operators.extract import extract_deals
 from marginbook.operators.lines import FACT_KEY, deal_lines
-from marginbook.operators.periods import Period, collect_axis, sold_deals
+from marginbook.operators.periods import (
+    Calendar,
+    Period,
+    as_profile,
+    collect_calendar,
+    condense_profile,
+    sold_deals,
+)
 from marginbook.operators.regions import Regions
 from marginbook.operators.statement import build_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources.layout import spread_if_small
+from marginbook.sources.scratch import materialize
 from marginbook.sources.tables import read_tracker
 
 
 class Ledger:
     """Extracted deals, with the two things that depend on all of them: regions and months.
 
-    Each of the two takes a narrow scan, which runs when it is first needed and only once. Asking
-    for fewer lines, views or months reads fewer columns and files; the regions are always decided
-    over all months.
+    Each of the two takes a narrow scan, which runs when it is first needed and only once;
+    :meth:`profiled` gets both from one. Asking for fewer lines, views or months reads fewer columns
+    and files; the regions are always decided over all months.
     """
 
     def __init__(self, deals: DataFrame, policy: Policy = DEFAULT_POLICY):
@@ -41,10 +50,26 @@ class Ledger:
         """Start from the ``deal_tracker`` table in a folder."""
         return cls.from_tracker(read_tracker(spark, folder), policy)
 
+    def profiled(self) -> Self:
+        """The same ledger, with its calendar and regions settled now from a single narrow scan."""
+        profile = materialize(condense_profile(as_profile(self.deals), "region"))
+        ledger = type(self)(self.deals, self.policy)
+        ledger.calendar, ledger.regions = side_by_side(
+            profile.sparkSession,
+            lambda: collect_calendar(profile),
+            lambda: Regions(sold_deals(profile), self.policy, "n_rows"),
+        )
+        return ledger
+
     @cached_property
+    def calendar(self) -> Calendar:
+        """The deals of each month."""
+        return collect_calendar(as_profile(self.deals))
+
+    @property
     def axis(self) -> list[str]:
         """The months that have sales, ascending."""
-        return collect_axis(self.deals)
+        return list(self.calendar.months)
 
     @cached_property
     def regions(self) -> Regions:

@@ -50,7 +50,9 @@ def newer_changes(changes: DataFrame, adopted: DataFrame) -> DataFrame:
     ``replaces`` is the id of the adopted change that each one supersedes, null for a first edit.
     """
     edit = F.struct(*EDIT_ORDER)
-    held = adopted.groupBy("entity_id").agg(F.max(edit).alias("held"))
+    homes = Lookup(changes.select("entity_id").distinct())
+    rivals = homes.join_to(adopted.select("entity_id", *EDIT_ORDER), ["entity_id"], "semi")
+    held = rivals.groupBy("entity_id").agg(F.max(edit).alias("held"))
     return (
         latest_changes(changes)
         .join(held, "entity_id", "left")

@@ -132,7 +132,12 @@ def share_gaps(
 ) -> DataFrame:
     """The leading and lagging region by share of revenue, and their gap in percentage points."""
     rows = _period_metrics(statement, entries, periods, lines)
-    leaders = extremes(rows, ["preset", "view", "line"], "share", ties_to_last=False)
+    return share_leaders(rows, ["preset", "view", "line"])
+
+
+def share_leaders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The :func:`extremes` of ``share`` in each group, with ``gap_points`` between them."""
+    leaders = extremes(rows, by, "share", ties_to_last=False)
     gap = (F.col("best_share") - F.col("worst_share")) * 100
     return leaders.select(*leaders.drop("n_regions").columns, gap.alias("gap_points"), "n_regions")
 

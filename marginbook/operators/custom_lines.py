@@ -1,84 +1,61 @@
 """Analysts' own lines, defined as signed sums of statement lines and of one another."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from contextlib import suppress
-from dataclasses import dataclass
-from graphlib import CycleError, TopologicalSorter
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.chart import LINES, UNITS, lines_among
-from marginbook.operators.statement import MONTH_KEY
+from marginbook.functions.literals import table_of
+from marginbook.operators.joins import Lookup
+from marginbook.operators.statement import MONTH_KEY, statement_cells
+from marginbook.sources.scratch import materialize
 
-#: Definitions are written by hand and become part of the query. More terms than this are taken
-#: for the wrong table and refused.
-MAX_TERMS = 100_000
+_FORMULA = "custom_line string, line string, factor decimal(38), depth int"
 
 
-@dataclass(frozen=True)
-class Formula:
-    """A custom line in terms of statement lines alone, and how deeply its definition nests."""
-
-    factors: dict[str, int]
-    depth: int
+def resolve_formulas(terms: DataFrame) -> DataFrame:
+    """Flatten a table of ``custom_line``, ``term_line`` and ``factor``, level by level.
 
+    Gives each ``custom_line`` with the ``factor`` of every statement ``line`` in it, and the
+    ``depth`` of its definition. One that reaches a cycle or an undefined name gets a single row
+    without either. A term that names a statement line means that line, even if a custom line
+    shares its name.
+    """
+    resolved = table_of(terms.sparkSession, [], _FORMULA)
+    for depth in count(1):
+        level = _next_level(terms, resolved).withColumn("depth", F.lit(depth))
+        resolved = materialize(resolved.unionByName(level))
+        if resolved.where(F.col("depth") == depth).isEmpty():
+            break
+    broken = terms.join(resolved, "custom_line", "anti").select("custom_line").distinct()
+    return resolved.unionByName(broken.withColumn("line", F.lit(UNITS)), allowMissingColumns=True)
 
-def load_formulas(terms: DataFrame) -> dict[str, Formula | None]:
-    """:func:`resolve_formulas` for a table of ``custom_line``, ``term_line`` and ``factor``."""
-    rows = terms.select("custom_line", "term_line", "factor").take(MAX_TERMS + 1)
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"custom lines may have at most {MAX_TERMS} terms in all")
-    return resolve_formulas(rows)
 
+def lines_used(formulas: DataFrame) -> list[str]:
+    """The statement lines that a statement needs for :func:`apply_formulas`."""
+    return lines_among([UNITS, *(row.line for row in formulas.select("line").distinct().collect())])
 
-def resolve_formulas(terms: Iterable[tuple[str, str, int]]) -> dict[str, Formula | None]:
-    """Flatten nested definitions. One that reaches a cycle or an undefined name gives ``None``.
 
-    A term that names a statement line means that line, even if a custom line shares its name.
-    """
-    definitions = defaultdict(list)
-    for custom_line, term_line, factor in terms:
-        definitions[custom_line].append((term_line, factor))
-    order = TopologicalSorter(
-        {name: {term for term, _ in parts} - set(LINES) for name, parts in definitions.items()}
+def apply_formulas(statement: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Each custom line's ``value`` in every view, region and month; null if not ``resolved``."""
+    return (
+        Lookup(formulas)
+        .join_to(statement_cells(statement), ["line"])
+        .groupBy(*MONTH_KEY, "custom_line", F.col("depth").isNotNull().alias("resolved"), "depth")
+        .agg(F.sum(F.col("value") * F.col("factor")).alias("value"))
     )
-    # The sorter still hands out everything that does not wait on a cycle.
-    with suppress(CycleError):
-        order.prepare()
 
-    formulas: dict[str, Formula | None] = dict.fromkeys(definitions)
-    while ready := [name for name in order.get_ready() if name in definitions]:
-        for name in ready:
-            factors, depth = Counter(), 0
-            for term, factor in definitions[name]:
-                inner = Formula({term: 1}, 0) if term in LINES else formulas[term]
-                factors.update({line: factor * times for line, times in inner.factors.items()})
-                depth = max(depth, inner.depth)
-            formulas[name] = Formula(dict(factors), depth + 1)
-        order.done(*ready)
-    return formulas
 
+def _next_level(terms: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The formulas of the open custom lines whose terms are all known by now."""
+    is_statement_line = F.col("term_line").isin(*LINES)
+    inner = resolved.selectExpr("custom_line AS term_line", "line", "factor AS times")
+    still_open = terms.join(resolved, "custom_line", "anti")
+    waiting = still_open.where(~is_statement_line).join(inner, "term_line", "anti")
+    ready = still_open.join(waiting, "custom_line", "anti")
 
-def lines_used(formulas: dict[str, Formula | None]) -> list[str]:
-    """The statement lines that a statement needs for :func:`apply_formulas`."""
-    used = (line for formula in formulas.values() if formula for line in formula.factors)
-    return lines_among([UNITS, *used])
-
-
-def apply_formulas(statement: DataFrame, formulas: dict[str, Formula | None]) -> DataFrame:
-    """Each custom line's ``value`` in every view, region and month; null if not ``resolved``."""
-    rows = []
-    for name, formula in formulas.items():
-        terms = [f"{line} * {n}BD" for line, n in formula.factors.items()] if formula else ["NULL"]
-        rows.append(
-            F.struct(
-                F.lit(name).alias("custom_line"),
-                F.lit(formula is not None).alias("resolved"),
-                F.lit(formula and formula.depth).cast("int").alias("depth"),
-                F.expr(" + ".join(terms)).cast("decimal(38,2)").alias("value"),
-            )
-        )
-    row_type = "struct<custom_line: string, resolved: boolean, depth: int, value: decimal(38,2)>"
-    return statement.select(*MONTH_KEY, F.inline(F.array(*rows).cast(f"array<{row_type}>")))
+    direct = ready.where(is_statement_line).selectExpr("custom_line", "term_line AS line", "factor")
+    nested = ready.where(~is_statement_line).join(inner, "term_line")
+    parts = direct.union(nested.selectExpr("custom_line", "line", "factor * times"))
+    return parts.groupBy("custom_line", "line").agg(F.sum("factor").alias("factor"))

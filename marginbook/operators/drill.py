@@ -5,7 +5,7 @@ in a month or over a period. Its *items* are the facts that are not zero on that
 period, the rows of one home are netted into one item, and the rows without an id count as one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from marginbook.catalog import LineCatalog
 from marginbook.chart import check_choices, lines_among
 from marginbook.functions.money import CELL_VALUE, or_zero, percent
+from marginbook.functions.text import or_dash, signed_percent_text, whole_text
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY, unpivot_lines
+from marginbook.operators.periods import by_preset
 from marginbook.operators.ranking import row_numbers
 from marginbook.operators.regions import with_total
 from marginbook.policy import TOTAL
@@ -23,6 +25,7 @@ from marginbook.sources.scratch import materialize
 SCOPE = ("cell_region", "is_total")
 #: The sign that is wrong for each expected sign. Net lines and counts have none.
 WRONG_SIGNS = {"cost": 1, "income": -1}
+ITEM_TEXTS = ("value_text", "revenue_text", "revenue_share_text", "line_share_text")
 
 
 def largest_first() -> list[Column]:
@@ -66,7 +69,7 @@ def drill_months(
 ) -> DataFrame:
     """Rank the deals behind each monthly cell of a line. Rows of one home stay apart."""
     items = in_scopes(_items_of(facts, line), region)
-    return _rank_items(items, ["view", *SCOPE, "month"], expected_sign)
+    return _rank_items(items, ["view", *SCOPE, "month"], has_wrong_sign(expected_sign))
 
 
 def drill_homes(
@@ -74,27 +77,36 @@ def drill_homes(
 ) -> DataFrame:
     """Rank the homes behind a line over all the months of ``facts``.
 
-    ``months`` lists the month of each of the home's rows. It is spelled out from counts per month,
-    so that a bulk id never has its rows gathered in one place.
+    ``months`` lists the month of each of the home's rows.
     """
     cell = ["view", *SCOPE]
-    monthly = (
-        in_scopes(_items_of(facts, line), region)
-        .groupBy(*cell, "entity_id", "month")
-        .agg(
-            F.min("region").alias("region"),
-            F.sum("value").alias("value"),
-            F.sum("revenue").alias("revenue"),
-            F.count("*").cast("int").alias("n_rows"),
-        )
-    )
-    runs = F.transform(
-        F.sort_array(F.collect_list(F.struct("month", "n_rows"))),
-        lambda run: F.repeat(F.concat(run.month, F.lit(",")), run.n_rows),
+    homes = _homes_with_months(in_scopes(_items_of(facts, line), region), cell)
+    return _rank_items(homes, cell, has_wrong_sign(expected_sign))
+
+
+def drill_lines(
+    facts: DataFrame, catalog: LineCatalog, periods: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Rank the items of all the catalog's lines at once, in every month and named ``period``."""
+    cell = ["view", "line", "period", *SCOPE]
+    items = in_scopes(line_items(facts, catalog, keep=["revenue"]))
+    in_periods = by_preset(items, periods).withColumnRenamed("preset", "period")
+    homes = net_by_home(in_periods, cell, F.sum("revenue").alias("revenue"))
+    deals = items.withColumnRenamed("month", "period")
+    return _rank_items(deals.unionByName(homes), cell, is_flagged(catalog))
+
+
+def format_items(items: DataFrame) -> DataFrame:
+    """Add the :data:`ITEM_TEXTS` to ranked items: whole amounts, and shares with one decimal."""
+    value, revenue = F.col("value"), F.col("revenue")
+    line_share = signed_percent_text(value, F.col("line_total"))
+    texts = (
+        whole_text(value),
+        or_dash(whole_text(F.nullif(revenue, F.lit(0)))),
+        or_dash(signed_percent_text(value, revenue, plus="+")),
+        F.coalesce(line_share, F.lit("0.0%")),
     )
-    months = F.rtrim(F.array_join(runs, ""), F.lit(",")).alias("months")
-    homes = net_by_home(monthly, cell, months, F.sum("revenue").alias("revenue"))
-    return _rank_items(homes, cell, expected_sign)
+    return items.withColumns(dict(zip(ITEM_TEXTS, texts, strict=True)))
 
 
 def net_by_home(items: DataFrame, cell: Sequence[str], *measures: Column) -> DataFrame:
@@ -136,13 +148,30 @@ def _items_of(facts: DataFrame, line: str) -> DataFrame:
     return facts.where(F.col(line) != 0).select("view", *FACT_KEY, value, "revenue")
 
 
-def _rank_items(items: DataFrame, cell: Sequence[str], expected_sign: str) -> DataFrame:
+def _homes_with_months(items: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The months are spelled out from counts, so a bulk id never has its rows in one place."""
+    monthly = items.groupBy(*cell, "entity_id", "month").agg(
+        F.min("region").alias("region"),
+        F.sum("value").alias("value"),
+        F.sum("revenue").alias("revenue"),
+        F.count("*").cast("int").alias("n_rows"),
+    )
+    runs = F.transform(
+        F.sort_array(F.collect_list(F.struct("month", "n_rows"))),
+        lambda run: F.repeat(F.concat(run.month, F.lit(",")), run.n_rows),
+    )
+    months = F.rtrim(F.array_join(runs, ""), F.lit(",")).alias("months")
+    return net_by_home(monthly, cell, months, F.sum("revenue").alias("revenue"))
+
+
+def _rank_items(items: DataFrame, cell: Sequence[str], is_wrong: Column) -> DataFrame:
     value = F.col("value")
     order = [*largest_first(), "revenue"]
-    return row_numbers(items, cell, order, total_value=value).select(
+    return row_numbers(items, cell, order, line_total=value).select(
         *items.columns,
         "rank",
-        or_zero(percent(value, F.col("total_value"))).alias("pct_of_line"),
+        "line_total",
+        or_zero(percent(value, F.col("line_total"))).alias("pct_of_line"),
         percent(value, F.col("revenue")).alias("pct_of_own_revenue"),
-        has_wrong_sign(expected_sign).alias("wrong_sign"),
+        is_wrong.alias("wrong_sign"),
     )

@@ -88,6 +88,15 @@ def describe_run(tracker: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         F.count_if(F.col("invoice_date").isNull()).alias("excluded_rows"),
         F.min("invoice_date").alias("first_invoice_date"),
         F.max("invoice_date").alias("last_invoice_date"),
-        F.lit(policy.min_rows_per_region).alias("min_rows_per_region"),
-        F.lit(policy.currency).alias("currency"),
+        *(F.lit(value).alias(name) for name, value in run_rules(policy).items()),
     )
+
+
+def run_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, str | int]:
+    """What a reader needs to know to read the figures of a run."""
+    return {
+        "min_rows_per_region": policy.min_rows_per_region,
+        "currency": policy.currency,
+        "cohort_basis": "invoice_date",
+        "unit": "ones",
+    }

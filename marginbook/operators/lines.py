@@ -126,6 +126,11 @@ def unpivot_lines(
     return exploded.selectExpr(*keep, f"get({_texts_sql(lines)}, _position) AS line", value)
 
 
+def require_line_columns(deals: DataFrame) -> None:
+    """Raise an error that names every column which some line needs and the deals lack."""
+    _source_columns(deals, list(LEAVES), VIEWS)
+
+
 def _source_columns(
     deals: DataFrame, blocks: Sequence[str], views: Sequence[str]
 ) -> dict[str, str]:

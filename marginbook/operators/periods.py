@@ -8,6 +8,7 @@ collected once and periods become literal filters that prune files.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +61,22 @@ class Period:
         return [month for month in axis if first <= month <= last]
 
 
+class MonthSales(NamedTuple):
+    """How many deals a month has, and the days of its first and last invoice."""
+
+    n_rows: int
+    first_day: str
+    last_day: str
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """The ``months`` of the axis, ascending, and the number of ``unsold`` deals."""
+
+    months: dict[str, MonthSales]
+    unsold: int
+
+
 def latest_year(axis: Sequence[str]) -> int | None:
     """The latest year that has sales, if any has."""
     return _year(axis[-1]) if axis else None
@@ -128,9 +145,27 @@ def count_months(deals: DataFrame) -> DataFrame:
     return counts.select(month_of("start").alias("month"), F.col("count").alias("n_rows"))
 
 
-def collect_axis(deals: DataFrame) -> list[str]:
-    """The axis as an ascending list."""
-    return sorted(row.month for row in count_months(deals).collect())
+def as_profile(deals: DataFrame) -> DataFrame:
+    """Each deal's label, with the ``n_rows`` and the first and last invoice that it stands for."""
+    return deals.selectExpr("region", "invoice_date", "invoice_date AS last_date", "1L AS n_rows")
+
+
+def condense_profile(profile: DataFrame, *by: str) -> DataFrame:
+    """A profile with one row for each month, or for none, and each value of further columns."""
+    return profile.groupBy(*by, F.trunc("invoice_date", "month").alias("start")).agg(
+        F.min("invoice_date").alias("invoice_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+
+
+def collect_calendar(profile: DataFrame) -> Calendar:
+    """The sales of each month, and the deals that have none."""
+    days = (F.col(name).cast("string") for name in ("invoice_date", "last_date"))
+    rows = condense_profile(profile).select(month_of("start"), "n_rows", *days).collect()
+    months = {month: MonthSales(*sales) for month, *sales in rows}
+    unsold = months.pop(None).n_rows if None in months else 0
+    return Calendar(dict(sorted(months.items())), unsold)
 
 
 def describe_axis(deals: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
 from marginbook.operators.joins import Lookup
-from marginbook.operators.ranking import running_totals
+from marginbook.operators.ranking import row_numbers
 from marginbook.policy import DEFAULT_POLICY, OTHER, TOTAL, Policy
-from marginbook.sources.layout import broadcast_limit, fits_one_task
+from marginbook.sources.layout import broadcast_limit
 
 _MAX_LISTED_REGIONS = 2000
 _MAX_LISTED_NAME_BYTES = 8192
@@ -80,8 +80,13 @@ class Regions:
 
     def entries(self) -> DataFrame:
         """The regions and their total: ``region``, ``is_total`` and ``n_rows``."""
-        total = self.table.agg(F.lit(TOTAL), F.lit(True), or_zero(F.sum("n_rows")))
-        return self.table.select("region", F.lit(False).alias("is_total"), "n_rows").union(total)
+        return with_total_entry(self.table)
+
+
+def with_total_entry(regions: DataFrame) -> DataFrame:
+    """Regions with their ``n_rows``, and one more entry for their total."""
+    total = regions.agg(F.lit(TOTAL), F.lit(True), or_zero(F.sum("n_rows")))
+    return regions.select("region", F.lit(False).alias("is_total"), "n_rows").union(total)
 
 
 def with_total(rows: DataFrame, into: str = "region") -> DataFrame:
@@ -105,12 +110,8 @@ def catalog_position() -> Column:
 
 def number_regions(entries: DataFrame) -> DataFrame:
     """Add each region entry's place in reports, from 1, as ``region_order``."""
-    if fits_one_task(entries):
-        place = F.row_number().over(Window.orderBy(catalog_position()))
-        return entries.withColumn("region_order", place)
-    numbered = running_totals(entries, [], [catalog_position()], entries=F.lit(1))
-    order = F.col("running_entries").cast("int").alias("region_order")
-    return numbered.select(*entries.columns, order)
+    numbered = row_numbers(entries, [], [catalog_position()], into="region_order")
+    return numbered.withColumn("region_order", F.col("region_order").cast("int"))
 
 
 def _short_list(regions: DataFrame) -> dict[str, int] | None:

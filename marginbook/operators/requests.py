@@ -14,7 +14,13 @@ from marginbook.chart import ACCOUNTING, VIEWS
 from marginbook.functions.literals import array_of
 from marginbook.functions.money import or_zero
 from marginbook.functions.months import year_of
-from marginbook.operators.compare import METRICS, with_metrics, with_standing
+from marginbook.operators.compare import (
+    INSIGHT_LINES,
+    METRICS,
+    share_leaders,
+    with_metrics,
+    with_standing,
+)
 from marginbook.operators.concentration import MONTHLY_CELL, SUMMARY, summarise_cells
 from marginbook.operators.drill import SCOPE
 from marginbook.operators.joins import Lookup
@@ -76,22 +82,8 @@ def answer_comparisons(
     requests: DataFrame, statement: DataFrame, regions: Regions, catalog: LineCatalog
 ) -> DataFrame:
     """One row per request, chosen region (and the total) and headline line, with its standing."""
-    asked, selections = _selections(
-        requests,
-        "view",
-        F.when(F.col("metric").isin(*METRICS), F.col("metric")).otherwise("amount").alias("metric"),
-        F.array_min("months").alias("first_month"),
-        F.array_max("months").alias("last_month"),
-        F.sort_array(F.array_distinct(F.array_compact("regions"))).alias("regions"),
-    )
-    chosen = _chosen_regions(selections, regions)
-
-    period = ["first_month", "last_month"]
-    needed = chosen.select(*period, *REGION_KEY).distinct()
-    in_period = F.col("month").between(F.col("first_month"), F.col("last_month"))
-    months = needed.join(statement, list(REGION_KEY)).where(in_period)
-    sums = Lookup(sum_months(months, period)).join_to(chosen, [*period, *REGION_KEY], "left")
-
+    metric = F.when(F.col("metric").isin(*METRICS), F.col("metric")).otherwise("amount")
+    asked, sums = _sum_chosen_regions(requests, statement, regions, metric.alias("metric"))
     keep = ["selection", "metric", "n_rows", *REGION_KEY]
     value = F.coalesce(*(F.when(F.col("metric") == name, F.col(name)) for name in METRICS))
     values = (
@@ -104,6 +96,14 @@ def answer_comparisons(
     return Lookup(answers).join_to(asked, ["selection"]).drop("selection")
 
 
+def answer_insights(requests: DataFrame, statement: DataFrame, regions: Regions) -> DataFrame:
+    """Per request and key margin, who leads and lags among two or more of its chosen regions."""
+    asked, sums = _sum_chosen_regions(requests, statement, regions)
+    rows = with_metrics(sums, ["selection", "n_rows", *REGION_KEY], INSIGHT_LINES)
+    answers = share_leaders(rows, ["selection", "line"])
+    return Lookup(answers).join_to(asked, ["selection"]).drop("selection")
+
+
 def answer_drills(requests: DataFrame, facts: DataFrame, catalog: LineCatalog) -> DataFrame:
     """The summary of each request's cell, all zeros where it has no items."""
     asked, selections = _selections(
@@ -155,6 +155,27 @@ def _selections(requests: DataFrame, *choices: Column | str) -> tuple[DataFrame,
     return keyed.select("request_id", "selection"), selections
 
 
+def _sum_chosen_regions(
+    requests: DataFrame, statement: DataFrame, regions: Regions, *choices: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Each request's ``selection``, and the sums of each selection's regions over its period."""
+    asked, selections = _selections(
+        requests,
+        "view",
+        *choices,
+        F.array_min("months").alias("first_month"),
+        F.array_max("months").alias("last_month"),
+        F.sort_array(F.array_distinct(F.array_compact("regions"))).alias("regions"),
+    )
+    chosen = _chosen_regions(selections, regions)
+
+    period = ["first_month", "last_month"]
+    needed = chosen.select(*period, *REGION_KEY).distinct()
+    in_period = F.col("month").between(F.col("first_month"), F.col("last_month"))
+    months = needed.join(statement, list(REGION_KEY)).where(in_period)
+    return asked, Lookup(sum_months(months, period)).join_to(chosen, [*period, *REGION_KEY], "left")
+
+
 def _chosen_regions(selections: DataFrame, regions: Regions) -> DataFrame:
     """One row per selection and column of its comparison. No list of regions means all of them."""
     listed = selections.withColumn("region", F.explode("regions")).drop("regions")

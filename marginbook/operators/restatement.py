@@ -15,7 +15,8 @@ from marginbook.functions.literals import array_of
 from marginbook.functions.money import or_zero
 from marginbook.operators.changes import known_rows, merge_changes, received_months
 from marginbook.operators.extract import extract_deals
-from marginbook.operators.lines import add_up, finish_lines, sum_blocks
+from marginbook.operators.joins import Lookup
+from marginbook.operators.lines import FACT_KEY, add_up, deal_lines, finish_lines, sum_blocks
 from marginbook.operators.periods import sold_deals
 from marginbook.operators.reconcile import restatements
 from marginbook.operators.regions import Regions
@@ -25,6 +26,12 @@ from marginbook.sources.scratch import materialize
 
 LABEL_KEY = ("raw_region", "month")
 
+_CHANGE_NAMES = {
+    "revenue": "revenue_change",
+    "direct_costs": "direct_costs_change",
+    "contribution_margin": "margin_change",
+}
+
 
 def regions_of(label_sums: DataFrame, policy: Policy = DEFAULT_POLICY) -> Regions:
     """The reporting regions, going by the units in label sums."""
@@ -35,10 +42,7 @@ def pending_restatements(
     tracker: DataFrame, changes: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The cells that merging the changes would add, remove or change, from one pass over both."""
-    rows = known_rows(tracker, changes).withColumns(
-        {"is_old": F.col("known_from").isNull(), "is_new": F.col("known_until").isNull()}
-    )
-    sold = sold_deals(extract_deals(rows.where("is_old OR is_new"), policy))
+    sold = _old_and_new_sales(tracker, changes, policy)
     sums = materialize(sum_blocks(sold, ["is_old", "is_new", *LABEL_KEY]))
 
     def closed(side: str) -> DataFrame:
@@ -49,6 +53,48 @@ def pending_restatements(
     return restatements(old, new)
 
 
+def restated_homes(
+    tracker: DataFrame, changes: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """What merging the changes does to each home in each view, region and month, and its ``cause``.
+
+    Only the homes that were edited, or whose label changes region, have their lines worked out.
+    """
+    sold = _old_and_new_sales(tracker, changes, policy).withColumn("home", F.struct("entity_id"))
+    labels = materialize(sold.groupBy("raw_region", "is_old", "is_new").count())
+    for side in ("old", "new"):
+        regions = Regions(labels.where(f"is_{side}"), policy, "count")
+        sold = regions.assign(sold).withColumnRenamed("region", f"{side}_region")
+
+    is_unedited = F.col("is_old") & F.col("is_new")
+    fate = (
+        F.when(F.bool_or(is_unedited), "relabelled")
+        .when(~F.bool_or("is_old"), "added")
+        .when(~F.bool_or("is_new"), "removed")
+    )
+    affected = sold.where(~is_unedited | (F.col("old_region") != F.col("new_region")))
+    homes = Lookup(affected.groupBy("home").agg(fate.alias("fate")))
+    sides = homes.join_to(sold, ["home"]).selectExpr(
+        "*", "stack(2, old_region, IF(is_old, -1, 0), new_region, int(is_new)) AS (region, sign)"
+    )
+    facts = deal_lines(sides.where("sign != 0"), [*FACT_KEY, "fate", "sign"], list(_CHANGE_NAMES))
+
+    sign = F.col("sign")
+    old_rows, new_rows = F.count_if(sign < 0), F.count_if(sign > 0)
+    edit = F.when(F.least(old_rows, new_rows) == 0, "moved").otherwise("revised")
+    has_changed = " OR ".join(f"{name} != 0" for name in _CHANGE_NAMES.values())
+    return (
+        facts.groupBy("view", "region", "month", "entity_id")
+        .agg(
+            F.coalesce(F.first("fate"), edit).alias("cause"),
+            old_rows.alias("old_rows"),
+            new_rows.alias("new_rows"),
+            *(F.sum(sign * F.col(line)).alias(name) for line, name in _CHANGE_NAMES.items()),
+        )
+        .where(f"old_rows != new_rows OR {has_changed}")
+    )
+
+
 def totals_as_known(
     tracker: DataFrame,
     changes: DataFrame,
@@ -96,3 +142,11 @@ def label_moves(
         )
         .where("old_rows != new_rows OR relabelled")
     )
+
+
+def _old_and_new_sales(tracker: DataFrame, changes: DataFrame, policy: Policy) -> DataFrame:
+    """The sold rows before (``is_old``) and after (``is_new``) the merge; most are both."""
+    rows = known_rows(tracker, changes).withColumns(
+        {"is_old": F.col("known_from").isNull(), "is_new": F.col("known_until").isNull()}
+    )
+    return sold_deals(extract_deals(rows.where("is_old OR is_new"), policy))

@@ -2,7 +2,8 @@
 
 A report runs from the source tables alone and returns money as doubles. Whatever it publishes on
 the way goes to a new folder under ``spark.checkpoint.dir``, unless it is given a folder to keep it
-in. There, each run takes the place of the one before.
+in. There, each run takes the place of the one before. Reports that only read a publication skip
+the publishing when ``published`` names the output folder of a refresh.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL. It is written
 without the library's code, and the tests hold the two against each other.

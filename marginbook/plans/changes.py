@@ -12,7 +12,12 @@ from marginbook.jobs.tracker import store_history, store_merged
 from marginbook.ledger import Ledger
 from marginbook.operators.changes import merge_changes
 from marginbook.operators.periods import latest_year
-from marginbook.operators.restatement import label_moves, pending_restatements, totals_as_known
+from marginbook.operators.restatement import (
+    label_moves,
+    pending_restatements,
+    restated_homes,
+    totals_as_known,
+)
 from marginbook.operators.statement import CELL_KEY, statement_cells
 from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_changes, read_table, read_tracker
@@ -72,6 +77,11 @@ def restatement_report(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(cells, *CELL_KEY, "status", "old_value", "new_value", "difference")
 
 
+def restatement_drill(spark: SparkSession, source: str) -> DataFrame:
+    """The homes behind the figures that the next refresh will change, with effect and cause."""
+    return as_doubles(restated_homes(*_tracker_and_feed(spark, source)))
+
+
 def region_relabel_audit(spark: SparkSession, source: str) -> DataFrame:
     """The labels that gain or lose sales through the feed, or move into or out of Other."""
     return label_moves(*_tracker_and_feed(spark, source))

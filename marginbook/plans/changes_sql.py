@@ -99,6 +99,33 @@ RESTATEMENT_REPORT = f"""
     FULL JOIN ({query("FROM cells", _MERGED)}) n USING (view, region, is_total, month, line)
     WHERE o.value IS DISTINCT FROM n.value"""
 
+_HOMES = """
+    SELECT view, region, month, entity_id, count(*) AS n, sum(revenue) AS revenue,
+        sum(direct_costs) AS costs, sum(contribution_margin) AS margin
+    FROM facts GROUP BY ALL"""
+
+RESTATEMENT_DRILL = f"""
+    WITH sides AS (
+        SELECT *, -1 AS side FROM ({query(_HOMES)})
+        UNION ALL SELECT *, 1 FROM ({query(_HOMES, _MERGED)})),
+    homes AS (
+        SELECT view, region, month, entity_id, sum(if(side < 0, n, 0))::BIGINT AS old_rows,
+            sum(if(side > 0, n, 0))::BIGINT AS new_rows,
+            sum(side * revenue)::DOUBLE AS revenue_change,
+            sum(side * costs)::DOUBLE AS direct_costs_change,
+            sum(side * margin)::DOUBLE AS margin_change
+        FROM sides GROUP BY ALL)
+    SELECT view, region, month, entity_id,
+        CASE WHEN entity_id IS NULL OR entity_id NOT IN (SELECT entity_id FROM tracker_changes)
+                THEN 'relabelled'
+            WHEN sum(old_rows) OVER home = 0 THEN 'added'
+            WHEN sum(new_rows) OVER home = 0 THEN 'removed'
+            WHEN old_rows = 0 OR new_rows = 0 THEN 'moved' ELSE 'revised' END AS cause,
+        old_rows, new_rows, revenue_change, direct_costs_change, margin_change
+    FROM homes WINDOW home AS (PARTITION BY entity_id)
+    QUALIFY old_rows != new_rows OR revenue_change != 0 OR direct_costs_change != 0
+        OR margin_change != 0"""
+
 _LABELS = "SELECT raw_region, region, count(*) AS n_rows FROM prepared GROUP BY ALL"
 
 REGION_RELABEL_AUDIT = f"""

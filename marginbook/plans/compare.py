@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions.money import as_doubles
-from marginbook.jobs.refresh import publish_statement
+from marginbook.jobs.refresh import statement_to_read
 from marginbook.ledger import Ledger
 from marginbook.operators.compare import (
     BASE_LINES,
@@ -16,15 +16,16 @@ from marginbook.operators.compare import (
 )
 from marginbook.operators.periods import COMPARISON_PRESETS, months_covered, resolve_presets
 from marginbook.operators.statement import REGION_KEY
-from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_catalog
 
 
-def compare_regions(spark: SparkSession, source: str, period: str = "last_3") -> DataFrame:
+def compare_regions(
+    spark: SparkSession, source: str, period: str = "last_3", published: str | None = None
+) -> DataFrame:
     """All regions' published headline lines over a period: amount, share and per home sold."""
-    published = publish_statement(spark, source, scratch_folder(spark, "statement"))
-    statement, entries = published.statement(), published.region_entries()
-    rows = comparison(statement, entries, published.catalog, published.months(period))
+    publication = statement_to_read(spark, source, published)
+    statement, entries = publication.statement(), publication.region_entries()
+    rows = comparison(statement, entries, publication.catalog, publication.months(period))
     return as_doubles(rows, *REGION_KEY, "line", "region_order", "amount", "share", "per_unit")
 
 

@@ -1,5 +1,7 @@
 """Reports on the deals behind the figures, and on those that have the wrong sign."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.catalog import LineCatalog
@@ -15,9 +17,18 @@ from marginbook.operators.anomalies import (
     largest_monthly_anomalies,
 )
 from marginbook.operators.concentration import MONTHLY_CELL, summarise_months, summarise_periods
-from marginbook.operators.drill import SCOPE, drill_homes, drill_months, in_scopes
+from marginbook.operators.drill import (
+    ITEM_TEXTS,
+    SCOPE,
+    drill_homes,
+    drill_lines,
+    drill_months,
+    format_items,
+    in_scopes,
+)
 from marginbook.operators.periods import COMPARISON_PRESETS, months_covered, resolve_presets
 from marginbook.policy import TOTAL
+from marginbook.sources.publication import Publication
 from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_catalog
 
@@ -31,10 +42,11 @@ def drill_cell(
     source: str,
     view: str = ACCOUNTING,
     line: str = "holding_admin",
-    expected_sign: str = "cost",
+    published: str | None = None,
 ) -> DataFrame:
     """The published deals behind every monthly cell of one line, ranked, with shares and flags."""
-    items = drill_months(_published_facts(spark, source, view, line, "all"), line, expected_sign)
+    facts = _publication(spark, source, published).facts([view])
+    items = drill_months(facts, line, _expected_sign(spark, source, line))
     return as_doubles(items, *SCOPE, "month", *_ITEM, *_FIGURES)
 
 
@@ -43,14 +55,31 @@ def drill_period(
     source: str,
     view: str = SYNTHETIC,
     line: str = "direct_costs",
-    expected_sign: str = "cost",
     period: str = "last_12",
+    published: str | None = None,
 ) -> DataFrame:
     """The published homes behind one line over a period, ranked in each region and overall."""
-    homes = drill_homes(_published_facts(spark, source, view, line, period), line, expected_sign)
+    publication = _publication(spark, source, published)
+    facts = publication.facts([view], publication.months(period))
+    homes = drill_homes(facts, line, _expected_sign(spark, source, line))
     return as_doubles(homes, *SCOPE, *_ITEM, "months", *_FIGURES)
 
 
+def drill_list_formatted(
+    spark: SparkSession,
+    source: str,
+    view: str = ACCOUNTING,
+    lines: Sequence[str] = ("revenue", "direct_costs", "contribution_margin"),
+    period: str = "last_3",
+    published: str | None = None,
+) -> DataFrame:
+    """The deal lists behind every month and one period of some lines, as text for a report."""
+    publication = _publication(spark, source, published)
+    catalog, periods = read_catalog(spark, source), {period: publication.months(period)}
+    items = format_items(drill_lines(publication.facts([view]), catalog.only(*lines), periods))
+    return items.select("line", "period", *SCOPE, *_ITEM, *ITEM_TEXTS, "wrong_sign")
+
+
 def drill_rank(spark: SparkSession, source: str) -> DataFrame:
     """Each month's deals from the largest booked margin or loss to the smallest."""
     facts = Ledger.open(spark, source).facts(["revenue", "contribution_margin"], [ACCOUNTING])
@@ -121,14 +150,16 @@ def _suspects(spark: SparkSession, source: str) -> tuple[DataFrame, LineCatalog]
     return Ledger.open(spark, source).suspect_facts(catalog), catalog
 
 
-def _published_facts(
-    spark: SparkSession, source: str, view: str, line: str, period: str
-) -> DataFrame:
-    """Publish as much of the facts as a drill needs, and read the period back."""
-    ledger, output = Ledger.open(spark, source), scratch_folder(spark, "facts")
-    months = ledger.months(period)
-    since = min(months, default=None)
-    return publish_facts(ledger, output, [line, "revenue"], [view], since).facts([view], months)
+def _publication(spark: SparkSession, source: str, published: str | None) -> Publication:
+    """The publication in the folder ``published``, or else a new one of all the source's facts."""
+    if published:
+        return Publication.open(spark, published)
+    return publish_facts(Ledger.open(spark, source), scratch_folder(spark, "facts"))
+
+
+def _expected_sign(spark: SparkSession, source: str, line: str) -> str:
+    (entry,) = read_catalog(spark, source).only(line)
+    return entry.expected_sign
 
 
 def _by_region(cells: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB definitions of the reports in :mod:`marginbook.plans.drill`."""
 
-from marginbook.plans.shared_sql import query
+from marginbook.plans.shared_sql import number_text, query
 
 LARGEST_FIRST = "ORDER BY abs(value) DESC, entity_id NULLS LAST, region, value"
 IS_WRONG = "(expected_sign = 'cost' AND value > 0 OR expected_sign = 'income' AND value < 0)"
@@ -41,6 +41,11 @@ def _homes(rows: str, wanted: str) -> str:
         GROUP BY ALL HAVING sum(value) != 0)"""
 
 
+def _share_text(base: str, plus: str) -> str:
+    size = number_text("abs(value) * 100", f"abs({base})", 1)
+    return f"if((value < 0) != ({base} < 0), '-', '{plus}') || replace({size}, ',', '') || '%'"
+
+
 _PERIOD_COSTS = _homes(
     "items", "view = 'synthetic' AND line = 'direct_costs' AND preset = 'last_12'"
 )
@@ -58,6 +63,22 @@ DRILL_PERIOD = query(f"""
     SELECT cell_region, is_total, rank, entity_id, region, months, {_FIGURES}
     FROM {_ranked(_PERIOD_COSTS, "preset")}""")
 
+_LISTED = "view = 'accounting' AND line IN ('revenue', 'direct_costs', 'contribution_margin')"
+_LISTED_COLUMNS = "view, line, cell_region, is_total, entity_id, region, value, own_revenue"
+_LISTED_ITEMS = f"""(
+    SELECT month AS period, {_LISTED_COLUMNS} FROM items WHERE {_LISTED}
+    UNION ALL SELECT preset, {_LISTED_COLUMNS}
+    FROM {_homes("items", f"{_LISTED} AND preset = 'last_3'")})"""
+
+DRILL_LIST_FORMATTED = query(f"""
+    SELECT line, period, cell_region, is_total, rank, entity_id, region,
+        {number_text("value", "1", 0)} AS value_text,
+        if(own_revenue = 0, '—', {number_text("own_revenue", "1", 0)}) AS revenue_text,
+        coalesce({_share_text("own_revenue", "+")}, '—') AS revenue_share_text,
+        coalesce({_share_text("cell_sum", "")}, '0.0%') AS line_share_text,
+        {IS_WRONG} AS wrong_sign
+    FROM {_ranked(_LISTED_ITEMS, "period", ", own_revenue")} JOIN statement_lines USING (line)""")
+
 DRILL_RANK = query(f"""
     SELECT month, rank, entity_id, region, value::DOUBLE AS value
     FROM {_monthly("contribution_margin", "is_total")}""")

@@ -7,7 +7,7 @@ from marginbook.catalog import LineCatalog
 from marginbook.functions.money import as_doubles
 from marginbook.ledger import Ledger
 from marginbook.operators import requests
-from marginbook.operators.compare import BASE_LINES
+from marginbook.operators.compare import BASE_LINES, INSIGHT_LINES
 from marginbook.operators.periods import describe_periods
 from marginbook.sources.releases import publish_table
 from marginbook.sources.scratch import scratch_folder
@@ -38,6 +38,15 @@ def answer_comparison_requests(
     return requests.answer_comparisons(asked, statement, ledger.regions, catalog)
 
 
+def answer_insight_requests(
+    spark: SparkSession, source: str, rejects: str | None = None
+) -> DataFrame:
+    """For each comparison request, the leader and laggard of its regions on four key margins."""
+    ledger, _, asked = _admit(spark, source, rejects, requests.COMPARISON)
+    statement = ledger.statement([*BASE_LINES, *INSIGHT_LINES])
+    return requests.answer_insights(asked, statement, ledger.regions)
+
+
 def answer_drill_requests(
     spark: SparkSession, source: str, rejects: str | None = None
 ) -> DataFrame:

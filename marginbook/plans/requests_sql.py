@@ -63,6 +63,22 @@ ANSWER_COMPARISON_REQUESTS = query(f"""{_REQUESTS},
         END AS standing
     FROM answers WINDOW contest AS (PARTITION BY request_id, line, competes)""")
 
+ANSWER_INSIGHT_REQUESTS = query(f"""{_REQUESTS},
+    shares AS (
+        SELECT request_id, c.line, e.region, region_order,
+            (sum(value) * 100) / (sum(month_revenue) * 100) AS share
+        FROM asked JOIN asked_months USING (request_id) JOIN cells c USING (view, month)
+        JOIN entries e ON e.region = c.region AND NOT e.is_total AND NOT c.is_total
+        WHERE kind = 'comparison' AND (regions IS NULL OR list_contains(regions, e.region))
+            AND c.line IN ('gross_profit', 'gross_profit_ex_vat', 'direct_costs',
+                'contribution_margin')
+        GROUP BY ALL HAVING sum(month_revenue) != 0)
+    SELECT request_id, line,
+        first(region ORDER BY share DESC, region_order) AS best_region, max(share) AS best_share,
+        last(region ORDER BY share DESC, region_order) AS worst_region, min(share) AS worst_share,
+        100 * (max(share) - min(share)) AS gap_points, count(*)::INT AS n_regions
+    FROM shares GROUP BY request_id, line HAVING count(*) > 1""")
+
 ANSWER_DRILL_REQUESTS = query(f"""{_REQUESTS},
     drills AS (
         SELECT request_id, kind, view, line, cell_region, is_total, expected_sign

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from marginbook.chart import ACCOUNTING, LINES, SYNTHETIC, UNITS
 from marginbook.functions.money import as_doubles
-from marginbook.jobs.refresh import full_refresh, publish_statement, refresh, write_snapshot
+from marginbook.jobs.refresh import (
+    full_refresh,
+    publish_statement,
+    refresh,
+    statement_to_read,
+    write_snapshot,
+)
 from marginbook.ledger import Ledger
-from marginbook.operators.custom_lines import apply_formulas, lines_used, load_formulas
+from marginbook.operators.custom_lines import apply_formulas, lines_used, resolve_formulas
 from marginbook.operators.lines import sum_lines, unpivot_lines
 from marginbook.operators.periods import latest_year
 from marginbook.operators.statement import (
@@ -99,11 +105,13 @@ def full_refresh_restart(spark: SparkSession, source: str, output: str | None =
     return full_refresh(spark, source, output).describe()
 
 
-def statement_page(spark: SparkSession, source: str, period: str = "last_12") -> DataFrame:
+def statement_page(
+    spark: SparkSession, source: str, period: str = "last_12", published: str | None = None
+) -> DataFrame:
     """Each region's published statement, with shares of revenue and drillable cells marked."""
-    published = publish_statement(spark, source, scratch_folder(spark, "statement"))
-    statement, entries = published.statement(), published.region_entries()
-    cells = page(statement, entries, published.catalog, published.months(period))
+    publication = statement_to_read(spark, source, published)
+    statement, entries = publication.statement(), publication.region_entries()
+    cells = page(statement, entries, publication.catalog, publication.months(period))
     return as_doubles(cells.drop("revenue"))
 
 
@@ -170,6 +178,6 @@ def pct_of_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 def custom_line_statement(spark: SparkSession, source: str) -> DataFrame:
     """Analysts' own lines for every region and month, with broken definitions marked as such."""
-    formulas = load_formulas(read_table(spark, source, "custom_terms"))
+    formulas = resolve_formulas(read_table(spark, source, "custom_terms"))
     statement = Ledger.open(spark, source).statement(lines_used(formulas))
     return as_doubles(apply_formulas(statement, formulas))

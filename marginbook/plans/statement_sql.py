@@ -1,7 +1,7 @@
 """DuckDB definitions of the reports in :mod:`marginbook.plans.statement`."""
 
 from marginbook.plans.shared_sql import MONEY_LINES, doubles, each, number_text, query
-from marginbook.plans.tracker_sql import RUN_METADATA
+from marginbook.plans.tracker_sql import RUN_COVERAGE
 
 _CELL = "view, region, is_total, month, line"
 _LINES = f"units, {doubles(MONEY_LINES)}"
@@ -48,7 +48,7 @@ FULL_REFRESH_RESTART = query(f"""
     SELECT *, (SELECT count(DISTINCT region) FROM prepared) AS n_regions,
         (SELECT count(*) FROM axis) AS n_months, (SELECT count(*) FROM cells) AS statement_cells,
         (SELECT count(*) FROM facts) AS fact_rows
-    FROM ({RUN_METADATA})""")
+    FROM ({RUN_COVERAGE})""")
 
 STATEMENT_PAGE = query(f"""
     SELECT {_CELL}, line_no, line_label, value::DOUBLE AS value, {REVENUE_SHARE} AS revenue_share,

@@ -1,5 +1,7 @@
 """Reports on the tracker and on each step that prepares it for the statement."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from marginbook.sources.schemas import TEXT_AMOUNTS
 from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import query_tables, read_tracker
 
+log = logging.getLogger(__name__)
+
 _DEAL_LIST = (
     "SELECT entity_id, region, invoice_date, deal_type, lender, funding_date FROM {deal_tracker}"
 )
@@ -29,7 +33,7 @@ def raw_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_metadata(spark: SparkSession, source: str) -> DataFrame:
-    """How many rows a statement includes and leaves out, its date range, threshold and currency."""
+    """How many rows a statement includes and leaves out, its date range, rules and units."""
     return describe_run(read_tracker(spark, source))
 
 
@@ -38,6 +42,17 @@ def tracker_extract(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(extract_deals(read_tracker(spark, source)))
 
 
+def extract_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Snapshot the whole tracker, log its profile, and read each deal's derived fields back."""
+    output = output or scratch_folder(spark, "refresh")
+    log.info("the snapshot holds %s", snapshot_write(spark, source, output).first().asDict())
+    deals = open_snapshot(spark, output).read("deals")
+    given = ["entity_id", "region", "invoice_date", "deal_type", "lender", "funding_date"]
+    derived = ["vat_amount", "buyer_commission_max", "invoice_month", "invoice_year"]
+    deals = deals.withColumnRenamed("invoice_month_number", "invoice_month")
+    return as_doubles(deals, *given, *derived, "financed_amount")
+
+
 def snapshot_write(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a snapshot of the extract, and profile what was written."""
     output = output or scratch_folder(spark, "refresh")

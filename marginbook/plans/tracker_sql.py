@@ -13,12 +13,14 @@ RAW_PROFILE = """
 
 SNAPSHOT_WRITE = RAW_PROFILE
 
-RUN_METADATA = """
+RUN_COVERAGE = """
     SELECT count(*) AS raw_rows, count(invoice_date) AS included_rows,
         count(*) - count(invoice_date) AS excluded_rows, min(invoice_date) AS first_invoice_date,
         max(invoice_date) AS last_invoice_date, 50 AS min_rows_per_region, 'MXN' AS currency
     FROM deal_tracker"""
 
+RUN_METADATA = f"SELECT *, 'invoice_date' AS cohort_basis, 'ones' AS unit FROM ({RUN_COVERAGE})"
+
 TRACKER_EXTRACT = query(
     """
     SELECT unnest(original), vat_amount::DOUBLE AS vat_amount,
@@ -31,6 +33,11 @@ TRACKER_EXTRACT = query(
 
 SNAPSHOT_READ = TRACKER_EXTRACT
 
+EXTRACT_SNAPSHOT = f"""
+    SELECT entity_id, region, invoice_date, deal_type, lender, funding_date, vat_amount,
+        buyer_commission_max, invoice_month_number AS invoice_month, invoice_year, financed_amount
+    FROM ({TRACKER_EXTRACT})"""
+
 MARGIN_VAT = query("SELECT entity_id, deal_type, vat_amount::DOUBLE AS vat_amount FROM deals")
 
 BUYER_COMMISSION_MAX = query(

@@ -14,10 +14,6 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Spark describes the whole plan anew after each stage, which takes long for wide ones.
     "spark.sql.ui.explainMode": "simple",
-    # The streams remember what they have seen for good, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

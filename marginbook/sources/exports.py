@@ -12,6 +12,12 @@ STATUSES = (OK, "malformed", "bad_id", "bad_date")
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# JSON readers stop after the first value. Only a payload that is one value and nothing more makes
+# a list of one by itself, and a list of two when another value follows it.
+_IS_ONE_OBJECT = r"""
+    payload RLIKE r'\A\s*[{]'
+    AND json_array_length('[' || payload || ']') = 1
+    AND json_array_length('[' || payload || ',0]') = 2"""
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -20,6 +26,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("record_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("payload"),
+        F.col("_metadata.file_path").alias("file_path"),
     )
 
 
@@ -30,19 +37,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     decide where a deal is counted, cannot be read. Other unreadable fields just become null.
     Rejected lines keep their ``payload``.
     """
-    # The JSON reader stops after the first value and unwraps arrays. Putting the payload in a list
-    # that is followed by the payload's own hash shows whether it was one object and nothing more.
-    seal = F.xxhash64("payload").cast("string")
-    wrapped = F.concat(F.lit('{"found":['), "payload", F.lit('],"seal":'), seal, F.lit("}"))
-    as_text = ", ".join(f"{name}: string" for name in TRACKER.names)
+    as_text = ", ".join(f"{name} string" for name in TRACKER.names)
     document = F.from_json(
-        wrapped,
-        f"found array<struct<{as_text}>>, seal bigint, unreadable string",
+        "payload",
+        f"{as_text}, unreadable string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
     )
-    is_whole = "doc.unreadable IS NULL AND doc.seal = xxhash64(payload) AND size(doc.found) = 1"
+    is_whole = f"doc.unreadable IS NULL AND {_IS_ONE_OBJECT}"
     parsed = lines.withColumn("doc", document).selectExpr(
-        "record_id", "file_name", "payload", f"IF({is_whole}, get(doc.found, 0), NULL) AS raw"
+        "record_id", "file_name", "payload", f"IF({is_whole}, doc, NULL) AS raw"
     )
 
     def is_bad(name: str) -> str:

@@ -1,9 +1,11 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
+from hashlib import sha256
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +46,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def fingerprint(frame: DataFrame) -> str | None:
+    """A digest of the names, sizes and times of the files that a frame reads, if it reads any."""
+    spark, digest = frame.sparkSession, sha256()
+    addresses = sorted(frame.inputFiles())
+    for address in addresses:
+        file_system, location = locate(spark, unquote(address))
+        status = file_system.getFileStatus(location)
+        digest.update(f"{address} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest() if addresses else None
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as it knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,14 +1,19 @@
 """Dividing rows among tasks so that both small and very large inputs keep the cluster busy."""
 
+import math
 import sys
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginbook.functions.months import index_of
+from marginbook.functions.literals import array_of
 
 BROADCAST_SETTING = "spark.marginbook.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_ROWS_PER_FILE = 1_000_000
 _SIZED_SOURCES = ("LogicalRelation", "LocalRelation", "Range")
 
 
@@ -44,15 +49,18 @@ def spread_if_small(frame: DataFrame, *together: str) -> DataFrame:
     return frame.repartition(_cores(frame), *together) if _has_few_splits(frame) else frame
 
 
-def gather_months(frame: DataFrame) -> DataFrame:
+def gather_months(frame: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Bring each month's rows together, so that writing by month gives few, well-sized files.
 
-    Rebalancing splits a heavy month over many tasks. It would leave all the months of a small
-    input to a single task, though, so those are dealt out to the cores in turn instead.
+    ``sizes`` has the rows of each month. A heavy month gets many files, and all files are dealt out
+    to the tasks in turn.
     """
-    if fits_one_task(frame):
-        return frame.repartitionById(_cores(frame), index_of("month"))
-    return frame.hint("rebalance", "month")
+    files = [math.ceil(size / _ROWS_PER_FILE) for size in sizes.values()]
+    month = (F.array_position(array_of(sizes), F.col("month")) - 1).cast("int")
+    first_file = array_of(accumulate(files, initial=0), "int")[month]
+    file = first_file + F.spark_partition_id() % array_of(files, "int")[month]
+    tasks = min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(files) or 1)
+    return frame.withColumn("_task", file % tasks).repartitionById(tasks, "_task").drop("_task")
 
 
 def _cores(frame: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marginbook.catalog import LineCatalog
 from marginbook.chart import VIEWS, check_choices
 from marginbook.errors import MissingInputError
-from marginbook.operators.periods import Period
+from marginbook.operators.periods import MonthSales, Period
 from marginbook.operators.statement import statement_cells, unnest_statement
 from marginbook.sources.releases import Release
 
@@ -49,7 +49,7 @@ class Publication:
 
     @property
     def run(self) -> dict[str, Any]:
-        """Run time, source, currency, region threshold, row counts and date range."""
+        """Run time, source, currency and unit, cohort basis, region threshold, counts and dates."""
         return self.release.notes["run"]
 
     @property
@@ -60,7 +60,12 @@ class Publication:
     @property
     def axis(self) -> list[str]:
         """The months that have sales, ascending."""
-        return self.release.notes["months"]
+        return list(self.release.notes["months"])
+
+    @property
+    def sales(self) -> dict[str, MonthSales]:
+        """The deals of each month of the axis."""
+        return {month: MonthSales(*sales) for month, sales in self.release.notes["months"].items()}
 
     def months(self, preset: str) -> list[str]:
         """The months of a standard period, such as ``last_12``."""

@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
+from itertools import count
 from typing import Any, Self
 from uuid import uuid4
 
@@ -27,19 +28,23 @@ from marginbook.sources import files
 
 _COMPACT_AFTER_APPENDS = 32
 
+Part = str | int
+
 
 @dataclass(frozen=True)
 class Table:
     """Where a released table lies.
 
-    ``folders`` maps each data folder to the months that are read from it, or to ``None`` if the
-    table is not partitioned by month.
+    ``folders`` maps each data folder to the *parts* that are read from it, or to ``None`` for all
+    its rows. A part is a value of the last partition column, usually a month. ``merges`` says how
+    often the rows of a folder have been compacted.
     """
 
     format: str
     schema: dict[str, Any]
     partition_by: list[str]
-    folders: dict[str, list[str] | None]
+    folders: dict[str, list[Part] | None]
+    merges: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -80,12 +85,13 @@ class Release:
         reader = reader.option("mode", "FAILFAST")
         if not table.partition_by:
             return reader.load([f"{self.folder}/{path}" for path in table.folders])
+        part = F.col(table.partition_by[-1])
         parts = (
-            reader.load(f"{self.folder}/{path}").where(F.col("month").isin(months))
-            for path, months in table.folders.items()
+            reader.load(f"{self.folder}/{path}").where(F.lit(held is None) | part.isin(held or []))
+            for path, held in table.folders.items()
         )
         columns = [column["name"] for column in table.schema["fields"]]
-        return reduce(DataFrame.union, parts).select(*columns)
+        return reduce(DataFrame.union, (rows.select(*columns) for rows in parts))
 
     def emptied(self) -> Self:
         """Start afresh: nothing of this release carries over to the next."""
@@ -96,37 +102,36 @@ class Release:
         path = self._write(name, rows, file_format, [])
         return self._with(name, Table(file_format, rows.schema.jsonValue(), [], {path: None}))
 
-    def with_more_rows(self, name: str, rows: DataFrame) -> Self:
-        """Append to an unpartitioned table, starting it if need be."""
-        if name not in self.tables:
-            return self.with_table(name, rows)
-        table = self.tables[name]
-        path = self._write(name, rows, table.format, [])
+    def with_more_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
+        """Append to a table, starting it if need be."""
+        new = Table("parquet", rows.schema.jsonValue(), list(partition_by), {})
+        table = self.tables.get(name, new)
+        path = self._write(name, rows, table.format, table.partition_by)
         return self._with(name, replace(table, folders={**table.folders, path: None}))
 
-    def with_months(
+    def with_parts(
         self,
         name: str,
         rows: DataFrame,
-        replaces: Callable[[str], bool] = lambda month: True,
+        replaces: Callable[[Part], bool] = lambda part: True,
         partition_by: Sequence[str] = ("month",),
         file_format: str = "parquet",
     ) -> Self:
-        """Replace some months (by default all) of a table that is partitioned by month.
+        """Replace some parts (by default all) of a partitioned table.
 
-        A replaced month that ``rows`` lacks disappears. The files of other months stay as they are.
+        A replaced part that ``rows`` lacks disappears. The files of other parts stay as they are.
         """
         written = Observation()
-        observed = rows.observe(written, F.collect_set("month").alias("months"))
+        observed = rows.observe(written, F.collect_set(partition_by[-1]).alias("parts"))
         path = self._write(name, observed, file_format, partition_by)
-        months = set(written.get["months"])
+        parts = set(written.get["parts"])
         earlier = self.tables[name].folders if name in self.tables else {}
         folders = {
             earlier_path: kept
             for earlier_path, held in earlier.items()
-            if (kept := [month for month in held if not replaces(month) and month not in months])
+            if (kept := [part for part in held if not replaces(part) and part not in parts])
         }
-        folders[path] = sorted(months)
+        folders[path] = sorted(parts)
         schema = rows.schema.jsonValue()
         return self._with(name, Table(file_format, schema, list(partition_by), folders))
 
@@ -138,17 +143,30 @@ class Release:
             notes.update(item for item in draft.notes.items() if item not in self.notes.items())
         return replace(self, tables=tables, notes=notes)
 
-    def compacted(self, name: str, tidy: Callable[[DataFrame], DataFrame]) -> Self:
-        """Rewrite a table through ``tidy`` if many appends have left it in many folders."""
-        if name not in self.tables or len(self.tables[name].folders) < _COMPACT_AFTER_APPENDS:
-            return self
-        return self.with_table(name, tidy(self.read(name)))
+    def compacted(
+        self, name: str, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Self:
+        """Merge the folders that many appends have left, passing their rows through ``tidy``.
+
+        Only folders that have been merged equally often are put together, so a row is rewritten a
+        logarithmic number of times however long the table grows.
+        """
+        draft = self
+        for merges in count() if name in self.tables else ():
+            table = draft.tables[name]
+            alike = [path for path in table.folders if table.merges.get(path, 0) == merges]
+            if len(alike) < _COMPACT_AFTER_APPENDS:
+                break
+            rows = tidy(draft._read_folders(name, alike)).hint("rebalance", *table.partition_by)
+            merged = draft._write(name, rows, table.format, table.partition_by)
+            left = {path: table.merges.get(path, 0) for path in table.folders if path not in alike}
+            left[merged] = merges + 1
+            draft = draft._with(name, replace(table, folders=dict.fromkeys(left), merges=left))
+        return draft
 
     def last_written(self, name: str) -> DataFrame:
         """Only the rows that the latest write added to a table."""
-        table = self.tables[name]
-        path = next(reversed(table.folders))
-        return self._with(name, replace(table, folders={path: table.folders[path]})).read(name)
+        return self._read_folders(name, list(self.tables[name].folders)[-1:])
 
     def with_notes(self, **notes: Any) -> Self:
         """Add or replace small JSON-serialisable values that are kept in the manifest."""
@@ -165,6 +183,11 @@ class Release:
             raise ConcurrentWriteError(f"another job has published in {self.folder}") from error
         return release
 
+    def _read_folders(self, name: str, paths: Sequence[str]) -> DataFrame:
+        table = self.tables[name]
+        folders = {path: table.folders[path] for path in paths}
+        return self._with(name, replace(table, folders=folders)).read(name)
+
     def _with(self, name: str, table: Table) -> Self:
         return replace(self, tables={**self.tables, name: table})
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import short_lived_steps
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(
     spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1000
@@ -53,8 +56,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however late its copies come.
 
     Streaming de-duplication has no map-side step and would send all copies of a row to one task,
-    so each task first drops the copies within its own Arrow batches.
+    so each task first drops the copies within its own Arrow batches. What has been seen is
+    remembered for good, which is too much for the heap: unless the session names a state store,
+    it is kept in RocksDB.
     """
+    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
+        stream.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

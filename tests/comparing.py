@@ -7,23 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "deal_tracker",
-    "tracker_changes",
-    "tracker_export",
-    "report_requests",
-    "statement_lines",
-    "custom_terms",
-)
-
 
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(source, f"{table}.parquet")
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

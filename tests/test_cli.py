@@ -65,6 +65,10 @@ def test_drill_lists_the_largest_first_and_agrees_with_its_summary(table, output
     _, (items, total, *_) = table(*command, "--summary")
     assert (int(items), Decimal(total)) == (len(values), sum(values))
 
+    heading, *printed = table(*command, "--text")
+    shares = [float(row[heading.index("line_share_text")].rstrip("%")) for row in printed]
+    assert shares == pytest.approx([float(100 * value / sum(values)) for value in values], abs=0.1)
+
 
 def test_a_digest_over_a_period_names_it_in_every_message(spark, output, folder):
     assert main(["digest", output, folder, "--period", "last_12"]) == 0

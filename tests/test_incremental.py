@@ -37,8 +37,9 @@ def test_a_batch_rewrites_only_the_months_it_affects_and_is_applied_once(spark,
         ("2024-04", "SOUTH", 16),
     ]
     assert release.notes["rewritten_months"] == ["2024-02", "2024-03", "2024-04"]
-    (opening_folder,) = Release.numbered(spark, folder, 1).tables["statement"].folders
-    assert release.tables["statement"].folders[opening_folder] == ["2024-01"]
+    for table, untouched in [("statement", ["2024-01"]), ("label_sums", ["2024-01", "2024-02"])]:
+        (opening_folder,) = Release.numbered(spark, folder, 1).tables[table].folders
+        assert release.tables[table].folders[opening_folder] == untouched
     assert run() == release
 
     feed += [deletion(2, 1, 4, delay=6), deletion(3, 7, 3)]

@@ -20,6 +20,12 @@ STATUS_BY_PAYLOAD = {
     '{"entity_id": 1}{"entity_id": 2}': "malformed",
     '{"entity_id": 1}]}': "malformed",
     '{}],"reached_end":true}': "malformed",
+    '{"entity_id":1}],"x":[': "malformed",
+    '{"entity_id":1}],"found":[{"entity_id":2}': "malformed",
+    '{"entity_id":1},0]': "malformed",
+    '{"entity_id":1} and more': "malformed",
+    "{'entity_id': 1}": "malformed",
+    '{"unreadable": "just a field"}': "ok",
     '{"region": "bad \\x escape"}': "malformed",
     '{"entity_id": "TMP-17", "invoice_date": ""}': "bad_id",
     '{"entity_id": 9223372036854775808}': "bad_id",
@@ -54,3 +60,18 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     ]
     quarantined = rows_of(second.read("quarantine"), "file_name", "payload", "reason")
     assert quarantined == [("a.jsonl", "not json", "malformed")]
+
+
+def test_a_file_is_known_by_its_path_and_a_change_to_it_is_reported(spark, tmp_path, caplog):
+    def deliver(day, entity_id):
+        (tmp_path / day).mkdir(exist_ok=True)
+        (tmp_path / day / "export.jsonl").write_text(f'{{"entity_id": {entity_id}}}\n')
+        return ingest_files(read_export_files(spark, str(tmp_path / day)), str(tmp_path / "tables"))
+
+    deliver("monday", 1)
+    both = deliver("tuesday", 2)
+    assert rows_of(both.read("deals"), "entity_id") == [(1,), (2,)]
+    assert "changed" not in caplog.text
+
+    assert deliver("monday", 333) == both
+    assert "monday/export.jsonl" in caplog.text

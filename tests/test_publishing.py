@@ -3,19 +3,35 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook import Ledger, Publication
+from marginbook import Ledger, Policy, Publication
 from marginbook.chart import LINES
-from marginbook.errors import ConcurrentWriteError, MissingColumnsError, MissingInputError
+from marginbook.errors import (
+    ConcurrentWriteError,
+    MissingColumnsError,
+    MissingInputError,
+    PartialPublicationError,
+)
 from marginbook.functions.money import as_doubles
 from marginbook.jobs import outbox, refresh, tracker
 from marginbook.operators.columnar import pack_facts, unpack_facts
-from marginbook.plans import requests
+from marginbook.plans import drill, requests, statement
+from marginbook.sources import releases
 from marginbook.sources.releases import Release, publish_table, unused_folders
 from marginbook.sources.schemas import TRACKER
-from tests.building import change, changes_of, deal, deletion, ledger_of, rows_of, tracker_of
+from tests.building import (
+    arrow_table,
+    change,
+    changes_of,
+    deal,
+    deletion,
+    ledger_of,
+    rows_of,
+    tracker_of,
+)
 
 
 class Stop(Exception):
@@ -30,6 +46,10 @@ def files_read(frame):
     return {row[0] for row in frame.select(F.input_file_name()).collect()}
 
 
+def write_tracker(folder, deals, without=()):
+    pq.write_table(arrow_table(deals, TRACKER).drop(without), f"{folder}/deal_tracker.parquet")
+
+
 def test_readers_see_nothing_of_a_release_until_it_is_published(spark, folder):
     first = Release.latest(spark, folder).with_table("numbers", spark.range(1)).publish()
     draft = first.with_table("numbers", spark.range(2)).with_table("more", spark.range(3))
@@ -66,6 +86,17 @@ def test_only_superseded_folders_are_offered_for_removal(spark, folder):
     assert all(unused in path for path in oldest.inputFiles())
 
 
+def test_compaction_leaves_earlier_merges_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(releases, "_COMPACT_AFTER_APPENDS", 2)
+    draft = Release.latest(spark, folder)
+    for number in range(7):
+        draft = draft.with_more_rows("numbers", spark.range(number, number + 1))
+        draft = draft.compacted("numbers")
+    assert list(draft.tables["numbers"].merges.values()) == [2, 1]
+    assert len(draft.tables["numbers"].folders) == 3
+    assert rows_of(draft.publish().read("numbers")) == [(number,) for number in range(7)]
+
+
 def test_missing_inputs_say_what_to_do(spark, catalog, folder):
     with pytest.raises(MissingInputError, match="run the extract first"):
         refresh.refresh(spark, folder, catalog)
@@ -77,7 +108,7 @@ def test_missing_inputs_say_what_to_do(spark, catalog, folder):
 
 def test_a_stopped_refresh_shows_nothing_and_resumes_from_its_snapshot(spark, small, folder):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Release, "with_months", stop)
+        patch.setattr(Release, "with_parts", stop)
         refresh.full_refresh(spark, small, folder)
     with pytest.raises(MissingInputError):
         Publication.open(spark, folder)
@@ -96,9 +127,71 @@ def test_a_stopped_refresh_shows_nothing_and_resumes_from_its_snapshot(spark, sm
     assert Publication.open(spark, folder).release == published.release
 
 
+def test_a_refresh_reads_a_repaired_or_grown_source_again(spark, folder):
+    output = f"{folder}/out"
+    write_tracker(folder, [deal(1)], without=["alarms_acc"])
+    with pytest.raises(MissingColumnsError, match="alarms_acc"):
+        refresh.full_refresh(spark, folder, output)
+
+    write_tracker(folder, [deal(1)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(refresh, "refresh", stop)
+        refresh.full_refresh(spark, folder, output)
+    assert refresh.open_snapshot(spark, output).number == 1
+
+    write_tracker(folder, [deal(1), deal(2)])
+    run = refresh.full_refresh(spark, folder, output).run
+    assert (run["included_rows"], run["cohort_basis"], run["unit"]) == (2, "invoice_date", "ones")
+
+
+def test_one_output_cannot_take_the_place_of_both(spark, small, folder):
+    write_tracker(folder, [deal()])
+    published = refresh.publish_statement(spark, folder, folder, with_facts=True)
+    with pytest.raises(PartialPublicationError, match="regions and statement"):
+        refresh.publish_facts(Ledger.open(spark, small), folder)
+    with pytest.raises(PartialPublicationError, match="facts"):
+        refresh.publish_statement(spark, small, folder)
+    assert Publication.open(spark, folder).release == published.release
+    page = statement.statement_page(spark, small, published=folder)
+    assert rows_of(page.select("month").distinct()) == [("2024-01",)]
+
+
+def test_drills_read_a_part_of_the_whole_facts_and_flag_by_the_line(spark, folder):
+    deals = [deal(1, sale_price=5, buy_price=9), deal(2, sale_price=-3), deal(3, sale_price=8)]
+    published = refresh.publish_facts(ledger_of(spark, deals), folder)
+    assert published.facts().columns[4:] == list(LINES)
+    for unneeded in Path(folder).glob("publication/data/*/view=synthetic/*/*.parquet"):
+        unneeded.write_text("made-up damage, which a read of the other view would trip over")
+
+    for line, flagged in [("revenue", [(2,)]), ("contribution_margin", [])]:
+        items = drill.drill_cell(spark, folder, line=line, published=folder).where("is_total")
+        assert items.count() == 3
+        assert rows_of(items.where("wrong_sign"), "entity_id") == flagged
+
+
+def test_a_backfill_keeps_the_statement_and_its_catalogs_in_step_with_the_facts(spark, folder):
+    old = [deal(1, "NORTH", "2023-12-05", sale_price=1), deal(2, "GONE", sale_price=2)]
+    write_tracker(folder, old)
+    refresh.publish_statement(spark, folder, folder, Policy(min_rows_per_region=1), with_facts=True)
+
+    late = [deal(3, "NEW", "2024-03-09", sale_price=4)] * 2
+    corrected = [deal(1, "NORTH", "2023-11-01", sale_price=100), *late, deal(4, sold=None)]
+    published = refresh.backfill_facts(folder, ledger_of(spark, corrected), "2024-01")
+    assert published.axis == ["2023-12", "2024-03"]
+    cells = published.statement().where("view = 'accounting' AND NOT is_total")
+    sums = published.facts(["accounting"]).groupBy("month", "region").sum("revenue")
+    expected = [("2023-12", "NORTH", 1), ("2024-03", "NEW", 8)]
+    assert rows_of(cells, "month", "region", "revenue") == rows_of(sums) == expected
+    entries = rows_of(published.region_entries(), "region_order", "region", "n_rows")
+    assert entries == [(1, "NEW", 2), (2, "NORTH", 1), (3, "Total", 3)]
+    run = published.describe().first()
+    assert (run.raw_rows, run.included_rows, run.fact_rows) == (4, 3, 6)
+    assert (str(run.first_invoice_date), str(run.last_invoice_date)) == ("2023-12-05", "2024-03-09")
+
+
 def test_new_facts_replace_the_earlier_ones_whole(spark, folder):
     for day in ("2023-05-01", "2024-01-01"):
-        refresh.publish_facts(ledger_of(spark, [deal(sold=day)]), folder, ["revenue"])
+        refresh.publish_facts(ledger_of(spark, [deal(sold=day)]), folder)
     assert rows_of(Publication.open(spark, folder).facts(), "month") == [("2024-01",)] * 2
 
 
@@ -183,3 +276,12 @@ def test_every_drill_request_is_either_answered_or_rejected(spark, small, folder
     handled = answered.select("request_id").union(rejected.select("request_id"))
     assert rows_of(handled) == rows_of(asked, "request_id")
     assert rejected.count() == rejected.where("reason IS NOT NULL").count() > 0
+
+
+@pytest.mark.parametrize("kind", ["statement", "comparison"])
+def test_requests_for_an_unknown_view_are_set_aside(spark, medium, folder, kind):
+    getattr(requests, f"answer_{kind}_requests")(spark, medium, rejects=folder)
+    asked = spark.read.parquet(f"{medium}/report_requests.parquet").where(F.col("kind") == kind)
+    unknown = asked.where("view_name NOT IN ('accounting', 'synthetic')")
+    rejected = rows_of(Release.latest(spark, folder).read("rejects"), "request_id", "reason")
+    assert rejected == rows_of(unknown.selectExpr("request_id", "'unknown_view' AS reason")) != []

@@ -41,6 +41,8 @@ def test_report_matches_sql(outcomes, name):
         "region_catalog",
         "drill_cell",
         "drill_period",
+        "drill_list_formatted",
+        "restatement_drill",
         "drill_concentration",
         "period_anomaly_top",
         "margin_deciles",

@@ -14,6 +14,7 @@ from marginbook import Ledger
 from marginbook.concurrency import side_by_side
 from marginbook.errors import MarginbookError
 from marginbook.operators.components import connected_components
+from marginbook.operators.concentration import summarise_months
 from marginbook.operators.joins import Lookup, salted_join
 from marginbook.operators.lines import FACT_KEY, deal_lines, sum_blocks
 from marginbook.operators.ranking import row_numbers, running_totals, top_rows
@@ -38,6 +39,17 @@ def largest_share(frame, column):
     return max(sizes.values()) / sizes.total()
 
 
+def counted(frame, seen):
+    """The same rows, each added to an accumulator whenever it is read."""
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count_rows, frame.schema)
+
+
 @pytest.fixture
 def lopsided(spark):
     """Half of the rows are copies of one another, and some keys are null."""
@@ -72,13 +84,7 @@ def test_a_salted_join_splits_a_key_that_lies_in_one_partition(spark):
 
 def test_a_salted_join_counts_its_rows_in_one_pass(spark):
     seen = spark.sparkContext.accumulator(0)
-
-    def count_rows(batches):
-        for batch in batches:
-            seen.add(batch.num_rows)
-            yield batch
-
-    salted_join(spark.range(100).mapInArrow(count_rows, "id long"), spark.range(5), ["id"], "left")
+    salted_join(counted(spark.range(100), seen), spark.range(5), ["id"], "left")
     assert seen.value == 100
 
 
@@ -136,6 +142,20 @@ def test_top_rows_are_cut_before_the_shuffle(lopsided):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_cell_summaries_stay_in_the_jvm(spark, small, catalog):
+    lines = catalog.only("revenue", "holding")
+    plan = plan_of(summarise_months(Ledger.open(spark, small).facts(lines.names), lines))
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_regions_and_calendar_come_from_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+    deals = spark.range(100).selectExpr("'NORTH' AS region", "date'2024-01-05' AS invoice_date")
+    ledger = Ledger(counted(deals, seen)).profiled()
+    assert rows_of(ledger.region_entries(), "region") == [("NORTH",), ("Total",)]
+    assert (ledger.axis, seen.value) == (["2024-01"], 100)
+
+
 def test_components_follow_long_chains(spark):
     nodes = list(range(200))
     random.Random(5).shuffle(nodes)

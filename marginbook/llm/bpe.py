@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginbook.functions.literals import array_of
 from marginbook.llm.arrays import binary_array, flat_bytes, offsets_of
 from marginbook.llm.batches import map_batches
 from marginbook.llm.documents import byte_chunks, text_bytes, valid_text
@@ -62,12 +63,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They need not be valid UTF-8, as a token can hold part of a character. Null lists, null ids
     and ids outside the vocabulary give no bytes.
     """
-
-    @F.arrow_udf("binary")
-    def concatenate(ids: pa.Array) -> pa.Array:
-        return vocabulary.decode(ids)
-
-    return encoded.withColumn("decoded", concatenate("ids"))
+    tokens = array_of(token and token.hex() for token in vocabulary.tokens.to_pylist())
+    digits = F.concat_ws("", F.transform("ids", lambda token_id: F.get(tokens, token_id)))
+    return encoded.withColumn("decoded", F.unhex(digits))
 
 
 def _pretokenise(texts: DataFrame, vocabulary: Vocabulary, size: int, overlap: int) -> DataFrame:

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from marginbook.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
-from marginbook.llm.vocabulary import SPLIT_PATTERN
+from marginbook.llm.vocabulary import SPLIT_PATTERN, rank_encoding
 
 #: The bytes that byte-level vocabularies spell as themselves. The others follow from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -74,9 +74,7 @@ class TokenizerFile:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-        )
+        return rank_encoding(self._ranks, SPLIT_PATTERN)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -1,7 +1,7 @@
 """A byte-level BPE vocabulary, applied to a batch of pieces at a time."""
 
 import base64
-import heapq
+from functools import cached_property
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -12,20 +12,21 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 
-from marginbook.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, spans
+from marginbook.llm.arrays import flat_bytes, list_array, offsets_of, spans
 
 #: The pre-tokeniser of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_MERGE = np.iinfo(np.int32).max
-#: Merging many pieces in step takes time quadratic in their length, so longer ones use a heap.
+#: Merging pieces in step takes time quadratic in their length, so tiktoken merges longer ones.
 _LONGEST_IN_STEP = 48
 
 
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern that splits a text.
 
-    The pattern has to match every character and must not look behind.
+    The pattern has to match every character and must not look behind. ``tokens`` has the bytes of
+    each id, or null where the ranks have a gap.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -34,7 +35,7 @@ class Vocabulary:
         self._too_new = _letters_newer_than_tiktoken()
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
         by_id = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
@@ -64,23 +65,16 @@ class Vocabulary:
         by_piece = self._encode_each(coded.dictionary).take(coded.indices)
         return list_array(by_piece.values, by_piece.offsets.to_numpy()[offsets])
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each row's tokens, end to end. Null and unknown ids have no bytes."""
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        known = pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens)))
-        data, offsets = flat_bytes(self._tokens.take(known).fill_null(b""))
-        return binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-
     def _encode_each(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """Each piece starts as the ids of its bytes, and shrinks within the same stretch."""
         data, offsets = flat_bytes(pieces)
         ids, starts, counts = self._byte_ids[data], offsets[:-1], np.diff(offsets)
 
-        whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        whole = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
         is_token = whole >= 0
         ids[starts[is_token]], counts[is_token] = whole[is_token], 1
         for row in np.flatnonzero(counts > _LONGEST_IN_STEP):
-            merged = self._merge_long(pieces[row].as_py())
+            merged = self._unsplit_encoding.encode_ordinary(pieces[row].as_py().decode())
             ids[starts[row] : starts[row] + len(merged)], counts[row] = merged, len(merged)
         for width in range(_LONGEST_IN_STEP, 1, -1):
             rows = np.flatnonzero(counts == width)
@@ -100,36 +94,19 @@ class Vocabulary:
         ids[places[has_merged, :-1]] = shorter[has_merged]
         return has_merged
 
-    def _merge_long(self, piece: bytes) -> list[int]:
-        """Merge within one piece, keeping its parts as a linked list of their starts."""
-        size = len(piece)
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        offers: list[tuple[int, int, int, int]] = []
-
-        def offer(start: int) -> None:
-            middle = following[start]
-            if start >= 0 and middle < size:
-                end = following[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(offers, (rank, start, middle, end))
-
-        for start in range(size):
-            offer(start)
-        while offers:
-            _, start, middle, end = heapq.heappop(offers)
-            if following[start] == middle and following[middle] == end:
-                following[start], preceding[end], following[middle] = end, start, 0
-                offer(preceding[start])
-                offer(start)
-        return [self._ranks[piece[start:end]] for start, end in enumerate(following[:size]) if end]
+    @cached_property
+    def _unsplit_encoding(self) -> tiktoken.Encoding:
+        return rank_encoding(self._ranks, r"(?s).+")
+
+
+def rank_encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
+    """A tiktoken encoding without special tokens. It skips what the pattern does not match."""
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def _letters_newer_than_tiktoken() -> frozenset[str]:
     """Letters and digits that tiktoken's Unicode tables lack, so that it splits them as symbols."""
     everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     letters = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
-    ranks = {bytes([value]): value for value in range(256)}
-    symbols_only = tiktoken.Encoding(
-        "symbols", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=ranks, special_tokens={}
-    )
+    symbols_only = rank_encoding({bytes([value]): value for value in range(256)}, r"[^\p{L}\p{N}]")
     return frozenset(bytes(symbols_only.encode_ordinary(letters)).decode())

@@ -27,7 +27,7 @@ def test_pieces_merge_as_in_tiktoken(text):
     pieces = VOCABULARY.split(text)
     ids = VOCABULARY.encode(pieces, np.array([0, len(pieces)]))
     assert ids.to_pylist() == [TIKTOKEN.encode_ordinary(text)]
-    assert VOCABULARY.decode(ids).to_pylist() == [text.encode()]
+    assert b"".join(VOCABULARY.tokens.take(ids.values).to_pylist()) == text.encode()
 
 
 def test_odd_rows_are_encoded_and_decode_to_their_bytes(spark):

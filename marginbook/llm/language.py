@@ -13,7 +13,6 @@ from marginbook.functions.names import unused_name
 from marginbook.llm.batches import bound_batches, map_batches
 from marginbook.llm.documents import hash_fraction, valid_text
 from marginbook.llm.ngram_filters import UNDETERMINED, LanguageFilters, count_ngrams, slots_of
-from marginbook.operators.ranking import top_rows
 from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import materialize
 
@@ -52,17 +51,7 @@ def train(
         .where(rate >= F.col("needed"))
         .select("language", "ngram")
     )
-
-    def build_filter(ngrams: pa.Table) -> pa.Table:
-        bits = np.zeros(n_slots, bool)
-        bits[slots_of(ngrams["ngram"].to_numpy(), n_slots)] = True
-        return pa.table({"language": ngrams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    filters = np.zeros((len(languages), n_slots // 8), np.uint8)
-    built = members.groupBy("language").applyInArrow(build_filter, "language int, bits binary")
-    for language, bits in built.collect():
-        filters[language] = np.frombuffer(bits, np.uint8)
-    return LanguageFilters(languages, filters)
+    return LanguageFilters(languages, _fill_filters(members, len(languages), n_slots))
 
 
 def identify(docs: DataFrame, model: LanguageFilters) -> DataFrame:
@@ -114,14 +103,31 @@ def _sample(labelled: DataFrame, size: int, max_languages: int) -> tuple[list[st
         for number, row in enumerate(frequent)
     )
     shares = table_of(labelled.sparkSession, quotas, "lang string, language int, share double")
-    drawn = (
+    drawn = materialize(
         texts.join(F.broadcast(shares), "lang")
         .where(draw <= F.col("share"))
-        .select("language", "text")
+        .select("language", draw.alias("draw"), "text")
         .distinct()
     )
-    sample = top_rows(drawn, ["language"], [draw], size).drop("rank").repartition(draw)
-    return [row.lang for row in frequent], sample
+    last_draw = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, size))
+    limits = drawn.groupBy("language").agg(last_draw.alias("last_draw"))
+    sample = drawn.join(F.broadcast(limits), "language").where("draw <= last_draw")
+    return [row.lang for row in frequent], sample.select("language", "text")
+
+
+def _fill_filters(members: DataFrame, n_languages: int, n_slots: int) -> np.ndarray:
+    """A row of packed bits for each language, set in the slots of its n-grams."""
+
+    def locate(ngrams: pa.RecordBatch) -> pa.RecordBatch:
+        slots = slots_of(ngrams["ngram"].to_numpy(), n_slots)
+        places = slots + ngrams["language"].to_numpy().astype(np.int64) * n_slots
+        return pa.record_batch({"word": places.ravel() // 64, "bit": 1 << places.ravel() % 64})
+
+    bits = map_batches(members, locate, "word long, bit long")
+    filled = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    words = np.zeros(n_languages * n_slots // 64, "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words.view(np.uint8).reshape(n_languages, n_slots // 8)
 
 
 def _count_by_language(sample: pa.RecordBatch) -> pa.RecordBatch:

@@ -29,7 +29,7 @@ class LanguageFilters:
         self.false_positive_rates = (np.bitwise_count(filters).mean(axis=1) / 8) ** HASHES
         self._masks = np.zeros((8 * filters.shape[1], (len(filters) + 7) // 8), np.uint8)
         for language, bits in enumerate(filters):
-            self._masks[:, language // 8] |= np.unpackbits(bits) << language % 8
+            self._masks[:, language // 8] |= np.unpackbits(bits, bitorder="little") << language % 8
 
     def classify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's language, and the share of its n-grams which that language contains."""

@@ -29,6 +29,10 @@ def filter_of(text, n_slots=2**16):
     return bits
 
 
+def model_of(filters):
+    return LanguageFilters(filters, np.packbits(list(filters.values()), axis=1, bitorder="little"))
+
+
 def test_short_unseen_texts_get_their_language(spark, model):
     texts = [prose(f"unseen {seed}", 3, lang) for lang in LANGUAGES for seed in range(50)]
     judged = language.identify(documents(spark, enumerate(texts)), model)
@@ -64,14 +68,14 @@ def test_unknown_scripts_and_texts_without_letters_go(spark, model):
 
 def test_a_crowded_filter_does_not_win_by_its_false_positives():
     crowded = np.random.default_rng(0).random(2**16) < 0.93
-    filters = np.packbits([crowded, filter_of(prose(1, 12))], axis=1)
-    names, _ = LanguageFilters(["noise", "en"], filters).classify(pa.array([prose(2, 300)]))
+    model = model_of({"noise": crowded, "en": filter_of(prose(1, 12))})
+    names, _ = model.classify(pa.array([prose(2, 300)]))
     assert names.to_pylist() == ["en"]
 
 
 def test_masks_hold_more_than_eight_languages_and_ties_go_to_the_first():
     words = [letter * 3 for letter in "abcdefghijkk"]
-    model = LanguageFilters(map(str, range(12)), np.packbits(list(map(filter_of, words)), axis=1))
+    model = model_of({str(number): filter_of(word) for number, word in enumerate(words)})
     assert model.classify(pa.array(words))[0].to_pylist() == [*map(str, range(11)), "10"]
 
 

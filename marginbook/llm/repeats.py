@@ -10,18 +10,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.names import unused_name
-from marginbook.llm.arrays import binary_array, flat_bytes, offsets_of, runs, spans
+from marginbook.llm.arrays import binary_array, flat_bytes, offsets_of, runs
 from marginbook.llm.batches import bound_batches
 from marginbook.llm.documents import attach, let, text_bytes
 from marginbook.llm.excerpts import route_excerpts
 from marginbook.llm.suffix_array import common_prefixes, suffix_array
-from marginbook.operators.joins import Lookup
+from marginbook.operators.joins import Lookup, salted_join
 from marginbook.sources.scratch import materialize
 
+_EXCERPTS_PER_SLICE = 2**10
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,7 +32,7 @@ def find_repeats(
     min_bytes: int = 50,
     chunk_bytes: int = 2**15,
     block_bytes: int = 2**22,
-    slice_bytes: int = 2**19,
+    array_bytes: int = 2**19,
 ) -> DataFrame:
     """The ``spans`` of each ``row_key`` that repeat a document with a smaller ``doc_id``.
 
@@ -39,7 +41,7 @@ def find_repeats(
     with the same id do not count against each other, and rows without an id take no part.
 
     The other sizes bound the memory of a task and never change the result: texts are cut into
-    chunks, chunks are scanned in blocks, and a suffix array covers about one slice.
+    chunks, chunks are scanned in blocks, and excerpts are sorted in suffix arrays.
     """
     if min_bytes < 8:
         raise ValueError("a repeat must have at least 8 bytes")
@@ -47,20 +49,15 @@ def find_repeats(
     can_repeat = F.col("doc_id").isNotNull() & (F.length(text_bytes()) >= min_bytes)
     routed = route_excerpts(docs.where(can_repeat), min_bytes, chunk_bytes, block_bytes)
     found = _materialize_and_free(
-        _deal_into_arrays(_materialize_and_free(routed), slice_bytes)
+        _deal_into_arrays(_materialize_and_free(routed), array_bytes)
         .groupBy("array")
         .applyInArrow(
             lambda excerpts: _search(excerpts, min_bytes),
             "row_key binary, doc_id long, start long, end long, undecided binary",
         )
     )
-    across_slices = (
-        found.where("undecided IS NOT NULL")
-        .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("undecided")))
-        .where("doc_id > first_id")
-        .drop("first_id")
-    )
-    return _merge_spans(found.where("undecided IS NULL").union(across_slices))
+    decided = found.where("undecided IS NULL").select("row_key", "start", "end")
+    return _merge_spans(decided.union(_across_slices(found.where("undecided IS NOT NULL"))))
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -97,14 +94,15 @@ def _materialize_and_free(frame: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _deal_into_arrays(excerpts: DataFrame, slice_bytes: int) -> DataFrame:
+def _deal_into_arrays(excerpts: DataFrame, array_bytes: int) -> DataFrame:
     """Add the suffix ``array`` that takes each excerpt, and whether its home ``is_sliced``."""
     size = F.sum(F.length("data"))
-    n_arrays = math.ceil((excerpts.agg(size).first()[0] or 1) / slice_bytes * 2)
-    homes = excerpts.groupBy("home").agg(F.ceil(size / slice_bytes).alias("slices"))
+    n_arrays = math.ceil((excerpts.agg(size).first()[0] or 1) / array_bytes)
+    slices = F.ceil(F.greatest(size / array_bytes, F.count("*") / _EXCERPTS_PER_SLICE))
+    homes = excerpts.groupBy("home").agg(F.when(size > array_bytes, slices).alias("slices"))
     piece = F.pmod(F.xxhash64("row_key", "start"), F.col("slices"))
     return (
-        Lookup(homes.where("slices > 1"))
+        Lookup(homes.dropna())
         .join_to(excerpts, ["home"], "left")
         .withColumn("array", F.pmod(F.xxhash64("home", piece), n_arrays))
         .withColumn("is_sliced", F.col("slices").isNotNull())
@@ -137,10 +135,19 @@ def _search(excerpts: pa.Table, window: int) -> pa.Table:
 
     survivors = order[~is_repeat & excerpts["is_sliced"].to_numpy()[owner[order]]]
     lengths = np.full(len(survivors), window)
-    strings = binary_array(data[spans(survivors, lengths)], offsets_of(lengths))
+    heads = sliding_window_view(data, window)[survivors]
+    strings = binary_array(heads.ravel(), offsets_of(lengths))
     return pa.concat_tables([decided, located(survivors, lengths, strings)])
 
 
+def _across_slices(windows: DataFrame) -> DataFrame:
+    """The windows that were the first of their slice, but not of all slices."""
+    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    contested = windows.groupBy("undecided").agg(*ids).where("first_id < last_id")
+    later = salted_join(windows, contested, ["undecided"], "inner").where("doc_id > first_id")
+    return later.select("row_key", "start", "end")
+
+
 def _merge_spans(found: DataFrame) -> DataFrame:
     """Join each row's spans that overlap or touch, and list them in order."""
     in_order = Window.partitionBy("row_key").orderBy("start", "end")

@@ -75,10 +75,15 @@ def test_many_small_chunks_blocks_and_slices_lose_nothing(spark, min_bytes):
         edited = everywhere[:at] + chance.choice("xyz") + everywhere[at + 1 :]
         opening = "".join(chance.choices(parts, k=3))
         rows.append((doc_id, opening + edited + prose(doc_id, 9, "ru")))
-    sizes = {"chunk_bytes": 200, "block_bytes": 20_000, "slice_bytes": 6000}
+    sizes = {"chunk_bytes": 200, "block_bytes": 20_000, "array_bytes": 6000}
     assert_cut_like_brute_force(documents(spark, rows), rows, min_bytes, **sizes)
 
 
+def test_a_long_text_that_repeats_itself_loses_only_what_an_earlier_one_has(spark):
+    rows = [(1, "on and " * 8), (2, "on and " * 9000 + "ever " * 9000), (3, "for " + "ever " * 20)]
+    assert_cut_like_brute_force(documents(spark, rows), rows, 50, chunk_bytes=999, array_bytes=9999)
+
+
 def test_only_shared_text_travels_and_a_copy_stays_in_one_excerpt(spark):
     copied = prose("copied", 300)
     rows = [(1, copied), (2, copied), (3, prose("unique", 300, "de"))]

@@ -2,28 +2,31 @@
 
 :mod:`marginbook.llm.excerpts` brings equal strings to the same home. Each task then builds the
 suffix array of a few homes, in which equal strings are neighbours with a long common prefix. A home
-that is too large for one array is cut into slices. Each slice passes on the first copy of every
-string in it, and those are merged by their bytes.
+that is too large for one array is cut into slices. Each slice then claims the strings whose first
+copy it holds, and gives up those that another slice has in an earlier document.
 """
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.names import unused_name
-from marginbook.llm.arrays import binary_array, flat_bytes, offsets_of, runs
+from marginbook.llm.arrays import binary_array, flat_bytes, offsets_of, runs, spans
 from marginbook.llm.batches import bound_batches
 from marginbook.llm.documents import attach, let, text_bytes
 from marginbook.llm.excerpts import route_excerpts
 from marginbook.llm.suffix_array import common_prefixes, suffix_array
-from marginbook.operators.joins import Lookup, salted_join
+from marginbook.operators.joins import Lookup
 from marginbook.sources.scratch import materialize
 
 _EXCERPTS_PER_SLICE = 2**10
+_STRETCHES = "array long, row_key binary, doc_id long, start long, end long, data binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,13 +54,10 @@ def find_repeats(
     found = _materialize_and_free(
         _deal_into_arrays(_materialize_and_free(routed), array_bytes)
         .groupBy("array")
-        .applyInArrow(
-            lambda excerpts: _search(excerpts, min_bytes),
-            "row_key binary, doc_id long, start long, end long, undecided binary",
-        )
+        .applyInArrow(lambda excerpts: _search(excerpts, min_bytes), _STRETCHES)
     )
-    decided = found.where("undecided IS NULL").select("row_key", "start", "end")
-    return _merge_spans(decided.union(_across_slices(found.where("undecided IS NOT NULL"))))
+    given_up = _across_slices(found.where("data IS NOT NULL"), min_bytes, array_bytes)
+    return _merge_spans(found.where("data IS NULL").union(given_up))
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def _deal_into_arrays(excerpts: DataFrame, array_bytes: int) -> DataFrame:
 
 
 def _search(excerpts: pa.Table, window: int) -> pa.Table:
-    """The spans that repeat within these excerpts, and the windows that other slices may have."""
+    """The stretches that repeat here, and with their ``data`` those that other slices may have."""
     data, offsets = flat_bytes(excerpts["data"])
     order = suffix_array(data, window)
     string = np.cumsum(common_prefixes(data, order, window) < window)
@@ -123,29 +123,86 @@ def _search(excerpts: pa.Table, window: int) -> pa.Table:
     firsts, counts = runs(string)
     is_repeat = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, firsts), counts)
 
-    def located(positions: np.ndarray, lengths: np.ndarray, undecided: pa.Array) -> pa.Table:
-        origins = excerpts.select(["row_key", "doc_id", "start"]).take(owner[positions])
-        starts = origins["start"].to_numpy() + positions - offsets[owner[positions]]
-        columns = [origins["row_key"], origins["doc_id"], starts, starts + lengths, undecided]
-        return pa.table(columns, ["row_key", "doc_id", "start", "end", "undecided"])
-
-    repeats = np.flatnonzero(np.bincount(order[is_repeat]))
-    firsts, counts = runs(repeats - np.arange(len(repeats)))
-    decided = located(repeats[firsts], counts + window - 1, pa.nulls(len(firsts), pa.binary()))
-
-    survivors = order[~is_repeat & excerpts["is_sliced"].to_numpy()[owner[order]]]
-    lengths = np.full(len(survivors), window)
-    heads = sliding_window_view(data, window)[survivors]
-    strings = binary_array(heads.ravel(), offsets_of(lengths))
-    return pa.concat_tables([decided, located(survivors, lengths, strings)])
-
-
-def _across_slices(windows: DataFrame) -> DataFrame:
-    """The windows that were the first of their slice, but not of all slices."""
-    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    contested = windows.groupBy("undecided").agg(*ids).where("first_id < last_id")
-    later = salted_join(windows, contested, ["undecided"], "inner").where("doc_id > first_id")
-    return later.select("row_key", "start", "end")
+    is_undecided = ~is_repeat & excerpts["is_sliced"].to_numpy()[owner[order]]
+    undecided = _stretches(excerpts, order[is_undecided], window, with_data=True)
+    return pa.concat_tables([_stretches(excerpts, order[is_repeat], window), undecided])
+
+
+def _stretches(
+    excerpts: pa.Table, positions: np.ndarray, window: int, with_data: bool = False
+) -> pa.Table:
+    """Where each run of adjacent windows lies in its text, given their places in the excerpts."""
+    data, offsets = flat_bytes(excerpts["data"])
+    ascending = np.flatnonzero(np.bincount(positions))
+    firsts, counts = runs(ascending - np.arange(len(ascending)))
+    places, lengths = ascending[firsts], counts + window - 1
+    owner = np.searchsorted(offsets, places, "right") - 1
+    starts = excerpts["start"].to_numpy()[owner] + places - offsets[owner]
+    content = pa.nulls(len(places), pa.binary())
+    if with_data:
+        content = binary_array(data[spans(places, lengths)], offsets_of(lengths))
+    origins = {name: excerpts[name].take(owner) for name in ("array", "row_key", "doc_id")}
+    return pa.table(origins | {"start": starts, "end": starts + lengths, "data": content})
+
+
+def _across_slices(undecided: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """The stretches that were the first of their slice, but not of all slices.
+
+    An array claims a string once however often it has it, so no string makes a hot key.
+    """
+    n_buckets = math.ceil((undecided.agg(F.sum(F.length("data"))).first()[0] or 1) / bucket_bytes)
+    arrays = undecided.groupBy("array")
+    claims = arrays.applyInArrow(
+        lambda stretches: _claim_strings(stretches, window, n_buckets),
+        "bucket long, sender long, string_list array<binary>, doc_id_list array<long>",
+    )
+    refusals = claims.groupBy("bucket").applyInArrow(
+        _refuse_later_claims, "sender long, string_list array<binary>"
+    )
+
+    def give_up(stretches: pa.Table, refused: pa.Table) -> pa.Table:
+        windows = _windows(stretches, window)
+        is_refused = pc.is_in(windows["string"], refused["string_list"].combine_chunks().flatten())
+        return _stretches(stretches, windows["position"].filter(is_refused).to_numpy(), window)
+
+    return arrays.cogroup(refusals.groupBy("sender")).applyInArrow(give_up, _STRETCHES)
+
+
+def _windows(stretches: pa.Table, window: int) -> pa.Table:
+    """The ``position``, ``string`` and ``doc_id`` of every window in some stretches."""
+    data, offsets = flat_bytes(stretches["data"])
+    counts = np.diff(offsets) - window + 1
+    positions = spans(offsets[:-1], counts)
+    heads = sliding_window_view(data, window)[positions]
+    strings = binary_array(heads.ravel(), np.arange(len(heads) + 1) * window)
+    doc_ids = np.repeat(stretches["doc_id"].to_numpy(), counts)
+    return pa.table({"position": positions, "string": strings, "doc_id": doc_ids})
+
+
+def _claim_strings(stretches: pa.Table, window: int, n_buckets: int) -> pa.Table:
+    """An array's distinct strings and their documents, in two lists for each bucket of strings."""
+    claims = _listed(_windows(stretches, window), ["string", "doc_id"])
+    buckets = [zlib.crc32(string) % n_buckets for string in claims["string"].to_pylist()]
+    claims = claims.append_column("bucket", pa.array(buckets))
+    claims = claims.append_column("sender", pa.repeat(stretches["array"][0], len(claims)))
+    return _listed(claims, ["bucket", "sender"], "string", "doc_id")
+
+
+def _refuse_later_claims(claims: pa.Table) -> pa.Table:
+    """For each sender, its strings that another has claimed for a smaller ``doc_id``."""
+    lists = claims["string_list"].combine_chunks()
+    strings, senders = lists.flatten(), claims["sender"].take(lists.value_parent_indices())
+    doc_ids = claims["doc_id_list"].combine_chunks().flatten().to_numpy()
+    numbers = strings.dictionary_encode().indices.to_numpy()
+    first_ids = np.full(len(strings), doc_ids.max())
+    np.minimum.at(first_ids, numbers, doc_ids)
+    refused = pa.table({"sender": senders, "string": strings}).filter(doc_ids > first_ids[numbers])
+    return _listed(refused, ["sender"], "string")
+
+
+def _listed(rows: pa.Table, keys: list[str], *names: str) -> pa.Table:
+    """One row for each distinct key, with the values of each named column in ``<name>_list``."""
+    return rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in names])
 
 
 def _merge_spans(found: DataFrame) -> DataFrame:

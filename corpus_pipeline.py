@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
 Usage: ``spark-submit corpus_pipeline.py SOURCE OUTPUT``, where ``SOURCE`` holds ``documents``.
+With ``--stages FOLDER``, a run that was stopped carries on after its last finished stage.
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder.
 All but the last return the columns of the documents, any further ones included. Every stage reads
@@ -16,7 +17,9 @@ from marginbook.llm import exact, language, packing, repeats, simhash
 from marginbook.llm.reports import END_OF_DOCUMENT, SEQUENCE_TOKENS, tokenizer_path
 from marginbook.llm.tokenizer import TokenizerFile
 from marginbook.session import session_builder
-from marginbook.sources.scratch import materialize
+from marginbook.sources import files
+from marginbook.sources.releases import Release
+from marginbook.sources.scratch import scratch_folder, short_lived_steps
 from marginbook.sources.tables import read_table
 
 
@@ -76,20 +79,48 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
-    rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
-    return rows
+    return last_result(publish_stages(spark, sf_dir))
+
+
+def publish_stages(spark: SparkSession, source: str, folder: str | None = None) -> Release:
+    """Publish each stage's result under its name, and note how many ``rows`` it has.
+
+    Stages that ``folder`` already holds are skipped, unless the source's files have changed since.
+    A stage's intermediate tables are removed before the next one starts.
+    """
+    rows = read_table(spark, source, "documents")
+    done = Release.latest(spark, folder or scratch_folder(spark, "stages"))
+    state = files.fingerprint(rows)
+    if not done.number or done.notes["files"] != state:
+        done = done.emptied().with_notes(files=state, rows={"documents": rows.count()})
+    for name, stage in STAGES:
+        if name not in done.tables:
+            with short_lived_steps(spark):
+                draft = done.with_table(name, stage(spark, rows, source))
+            counts = {**done.notes["rows"], name: draft.read(name).count()}
+            done = draft.with_notes(rows=counts).publish()
+        rows = done.read(name)
+    return done
+
+
+def last_result(done: Release) -> DataFrame:
+    """The packed pieces of a finished run."""
+    name, _ = STAGES[-1]
+    return done.read(name)
 
 
 def main() -> None:
-    """Run the pipeline and write one row for each training sequence."""
+    """Run the pipeline, write one row for each training sequence, and print each stage's rows."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("source", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, to resume from")
     args = parser.parse_args()
     spark = session_builder("corpus pipeline").getOrCreate()
-    packing.assemble(run(spark, args.source)).write.parquet(args.output)
+    done = publish_stages(spark, args.source, args.stages)
+    packing.assemble(last_result(done)).write.parquet(args.output)
+    for name, count in done.notes["rows"].items():
+        print(f"{name}: {count:,} rows")
 
 
 if __name__ == "__main__":

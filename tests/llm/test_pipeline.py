@@ -5,6 +5,8 @@ from itertools import groupby
 import pytest
 
 import corpus_pipeline
+from marginbook.sources import files
+from marginbook.sources.scratch import materialize
 from tests.building import rows_of
 from tests.llm.brute_force import library_tokenizer
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
@@ -64,3 +66,33 @@ def test_the_sequences_hold_exactly_what_was_kept(results):
 def test_an_empty_corpus_runs_through(spark, folder):
     labelled(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_stopped_run_carries_on_unless_the_source_has_changed(spark, folder, monkeypatch):
+    steps = []
+
+    def keep_even(spark, docs, source):
+        step = materialize(docs.where("doc_id % 2 = 0"))
+        steps.append(step.inputFiles()[0])
+        return step
+
+    def stop(spark, docs, source):
+        raise InterruptedError
+
+    def rows_after(second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("second", second)])
+        return corpus_pipeline.publish_stages(spark, folder, f"{folder}/stages").notes["rows"]
+
+    def keep_late(spark, docs, source):
+        return docs.where("doc_id > 104")
+
+    delivery = documents(spark, CLEAN.items()).write.mode("append")
+    delivery.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        rows_after(stop)
+    assert rows_after(keep_late) == {"documents": 10, "even": 5, "second": 2}
+    assert len(steps) == 1
+
+    delivery.parquet(f"{folder}/documents.parquet")
+    assert rows_after(keep_late) == {"documents": 20, "even": 10, "second": 4}
+    assert [files.exists(spark, path) for path in steps] == [False, False]

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.literals import table_of
@@ -87,6 +87,22 @@ def keep_identified(docs: DataFrame, model: LanguageFilters, min_score: float =
     return judged.where(is_known).select("row.*")
 
 
+def save(spark: SparkSession, model: LanguageFilters, path: str) -> None:
+    """Write a model to a new Parquet folder, so that later corpora need no labels."""
+    rows = [
+        (number, lang, model.filter_of(number).tobytes())
+        for number, lang in enumerate(model.languages)
+    ]
+    spark.createDataFrame(rows, "language int, lang string, bits binary").write.parquet(path)
+
+
+def load(spark: SparkSession, path: str) -> LanguageFilters:
+    """The model that :func:`save` wrote."""
+    rows = sorted(spark.read.parquet(path).collect())
+    filters = [np.frombuffer(row.bits, np.uint8) for row in rows] or np.empty((0, 1), np.uint8)
+    return LanguageFilters([row.lang for row in rows], np.array(filters))
+
+
 def _has_letter() -> Column:
     return F.col("text").cast("string").rlike(r"\p{L}")
 

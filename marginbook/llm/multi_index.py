@@ -5,6 +5,8 @@ cell is the sum of its distances to the two, where a distance is a negated inner
 """
 
 import heapq
+from collections.abc import Sequence
+from typing import Self
 
 import numpy as np
 
@@ -13,18 +15,23 @@ _ASSIGNED_AT_ONCE = 2**12
 
 
 class Quantiser:
-    """Two codebooks of the same size, fitted by k-means on the halves of sample vectors."""
+    """Two codebooks of the same size, for the halves of vectors that are divided by ``scale``."""
 
-    def __init__(self, sample: np.ndarray, n_centroids: int):
-        self.dimensions = sample.shape[1]
-        self.n_centroids = min(n_centroids, len(sample))
+    def __init__(self, codebooks: Sequence[np.ndarray], scale: float):
+        self.codebooks, self.scale = codebooks, scale
+        self.dimensions = sum(codebook.shape[1] for codebook in codebooks)
+        self.n_centroids = len(codebooks[0])
         self.n_cells = self.n_centroids**2
-        self._scale = np.median(np.abs(sample).max(axis=1))
-        self._codebooks = [_k_means(half, self.n_centroids) for half in self._halves(sample)]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_centroids: int) -> Self:
+        """Fit each codebook by k-means. It has no more centroids than the sample has vectors."""
+        scale, size = float(np.median(np.abs(sample).max(axis=1))), min(n_centroids, len(sample))
+        return cls([_k_means(half, size) for half in _halves(sample, scale)], scale)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
-        first, second = map(_nearest, self._halves(vectors), self._codebooks)
+        first, second = map(_nearest, _halves(vectors, self.scale), self.codebooks)
         return (first * self.n_centroids + second).astype(np.int32)
 
     def traverse(self, query: np.ndarray, n_cells: int) -> np.ndarray:
@@ -53,12 +60,13 @@ class Quantiser:
 
     def _distances(self, query: np.ndarray) -> list[np.ndarray]:
         halves = np.array_split(query / np.abs(query).max(), 2)
-        return [-(codebook @ half) for half, codebook in zip(halves, self._codebooks)]
+        return [-(codebook @ half) for half, codebook in zip(halves, self.codebooks)]
+
 
-    def _halves(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The halves, on a scale at which squares neither overflow nor vanish."""
-        limit = 1e6 * self._scale
-        return np.array_split(vectors.clip(-limit, limit) / self._scale, 2, axis=1)
+def _halves(vectors: np.ndarray, scale: float) -> list[np.ndarray]:
+    """The halves, on a scale at which squares neither overflow nor vanish."""
+    limit = 1e6 * scale
+    return np.array_split(vectors.clip(-limit, limit) / scale, 2, axis=1)
 
 
 def _k_means(points: np.ndarray, n_centroids: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import list_array, offsets_of, runs, spans
@@ -21,6 +21,7 @@ from marginbook.llm.batches import map_batches
 from marginbook.llm.documents import hash_fraction
 from marginbook.llm.multi_index import Quantiser
 from marginbook.operators.ranking import row_numbers, top_rows
+from marginbook.sources.releases import Release
 from marginbook.sources.scratch import materialize
 
 _MATCHES = "query_id long, vec_id long, cell int, score double"
@@ -64,7 +65,7 @@ def build_index(vectors: DataFrame, sample_size: int = 2**14, shard_size: int =
 
     sample = _matrix(_draw(rows, n_rows, sample_size).toArrow()["embedding"], dimensions)
     n_centroids = min(math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
-    quantiser = Quantiser(sample if len(sample) else np.ones((1, dimensions)), n_centroids)
+    quantiser = Quantiser.fit(sample if len(sample) else np.ones((1, dimensions)), n_centroids)
 
     def add_cells(batch: pa.RecordBatch) -> pa.RecordBatch:
         cells = quantiser.cells(_matrix(batch["embedding"], dimensions))
@@ -72,13 +73,27 @@ def build_index(vectors: DataFrame, sample_size: int = 2**14, shard_size: int =
 
     schema = "vec_id long, embedding array<double>, cell int"
     quantised = materialize(map_batches(rows, add_cells, schema))
-    filled = quantised.groupBy("cell").count().toArrow()
-    sizes = np.zeros(quantiser.n_cells, np.int64)
-    sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-
     shard = F.call_function("div", F.col("rank") - 1, F.lit(shard_size))
     entries = row_numbers(quantised, [], ["cell", "vec_id"]).withColumn("shard", shard)
-    return Index(entries.drop("rank"), quantiser, offsets_of(sizes), shard_size)
+    return Index(entries.drop("rank"), quantiser, _cell_offsets(quantised, quantiser), shard_size)
+
+
+def save_index(index: Index, folder: str) -> None:
+    """Publish an index for later sessions. It replaces the folder's earlier one in one step."""
+    draft = Release.latest(index.entries.sparkSession, folder).with_table("entries", index.entries)
+    draft.with_notes(
+        codebooks=[codebook.tolist() for codebook in index.quantiser.codebooks],
+        scale=index.quantiser.scale,
+        shard_size=index.shard_size,
+    ).publish()
+
+
+def load_index(spark: SparkSession, folder: str) -> Index:
+    """The index that :func:`save_index` last published in a folder."""
+    release = Release.latest(spark, folder)
+    entries, notes = release.read("entries"), release.notes
+    quantiser = Quantiser(list(map(np.array, notes["codebooks"])), notes["scale"])
+    return Index(entries, quantiser, _cell_offsets(entries, quantiser), notes["shard_size"])
 
 
 def cells_for_recall(
@@ -232,6 +247,14 @@ def _answer(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> Itera
                 entries.append(part)
 
 
+def _cell_offsets(entries: DataFrame, quantiser: Quantiser) -> np.ndarray:
+    """Where each cell starts among the entries. There are at most ``_MAX_CENTROIDS ** 2`` cells."""
+    filled = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(quantiser.n_cells, np.int64)
+    sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
+    return offsets_of(sizes)
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 

@@ -31,6 +31,10 @@ class LanguageFilters:
         for language, bits in enumerate(filters):
             self._masks[:, language // 8] |= np.unpackbits(bits, bitorder="little") << language % 8
 
+    def filter_of(self, language: int) -> np.ndarray:
+        """One language's row of packed bits."""
+        return np.packbits(self._masks[:, language // 8] >> language % 8 & 1, bitorder="little")
+
     def classify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's language, and the share of its n-grams which that language contains."""
         names = pa.array([*self.languages, UNDETERMINED])

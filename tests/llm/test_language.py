@@ -79,6 +79,18 @@ def test_masks_hold_more_than_eight_languages_and_ties_go_to_the_first():
     assert model.classify(pa.array(words))[0].to_pylist() == [*map(str, range(11)), "10"]
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijkk", ""])
+def test_a_stored_model_gives_the_same_answers(spark, folder, letters):
+    filters = np.array([filter_of(letter * 3) for letter in letters], bool).reshape(-1, 2**16)
+    names = [str(number) for number in range(len(letters))]
+    built = LanguageFilters(names, np.packbits(filters, axis=1, bitorder="little"))
+    language.save(spark, built, f"{folder}/model")
+
+    models, texts = (built, language.load(spark, f"{folder}/model")), pa.array(["aaa b", "kk", "7"])
+    before, after = (list(zip(*model.classify(texts))) for model in models)
+    assert after == before
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, "42")]])
 def test_without_labels_nothing_is_identified_and_only_texts_without_letters_go(spark, rows):
     docs = documents(spark, rows).withColumn("lang", F.lit(None))

@@ -16,7 +16,7 @@ def vectors_of(spark, rows):
 
 def test_cells_are_visited_in_the_order_of_their_summed_distance():
     points = np.random.default_rng(0).normal(size=(500, 7))
-    quantiser = Quantiser(points, n_centroids=9)
+    quantiser = Quantiser.fit(points, n_centroids=9)
     visited = quantiser.traverse(points[0], 1000)
     assert quantiser.depths(points[0], visited).tolist() == list(range(1, 82))
     assert quantiser.traverse(points[0], 10).tolist() == visited[:10].tolist()
@@ -64,6 +64,16 @@ def test_a_query_goes_on_to_further_cells_until_it_has_enough(spark):
     assert found.count() == 450
 
 
+def test_a_stored_index_gives_the_same_answers(spark, folder):
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(3).normal(size=(300, 5)).tolist()))
+    built, queries = neighbours.build_index(vectors, shard_size=70), vectors.where("vec_id < 9")
+    neighbours.save_index(built, folder)
+    indexes = built, neighbours.load_index(spark, folder)
+    before, after = (rows_of(neighbours.search(index, queries, 5, n_cells=3)) for index in indexes)
+    assert len(before) == 45
+    assert after == before
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     vectors = vectors_of(spark, [])
     assert neighbours.search(neighbours.build_index(vectors), vectors, k=20).isEmpty()

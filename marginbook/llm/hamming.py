@@ -6,6 +6,8 @@ that it shares, and only pairs that reach the minimum have their bits compared.
 
 A single list holds one fingerprint in 256, which is too many to pair up. So the index is sharded by
 the first few positions that a pair can share, and each shard tallies the positions after those.
+Near copies crowd a shard and share most of its lists. There the tallies are kept in a matrix, for
+two blocks of members at a time, and not as a list of pairs.
 """
 
 import math
@@ -13,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marginbook.functions.literals import array_of
@@ -30,12 +32,12 @@ _LINKS = "fingerprint long, root long"
 
 
 def hamming_components(
-    fingerprints: DataFrame, max_distance: int, block_size: int = 256
+    fingerprints: DataFrame, max_distance: int, block_size: int = 2048
 ) -> DataFrame:
     """Map each distinct ``fingerprint`` to the least one (``root``) that its links reach.
 
-    Roots get no row. No link is lost: a shard with more than twice ``block_size`` members is cut
-    into blocks, and every two of them meet in some task. Tasks return spanning trees, never pairs.
+    Roots get no row. No link is lost: a shard that would fill over a quarter of a block is cut into
+    blocks, and every two of them meet in some task. Tasks return spanning trees, never pairs.
     """
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError("fingerprints must share a byte, so the distance is from 0 to 7")
@@ -43,14 +45,16 @@ def hamming_components(
     shards = _shards(needed, n_fingerprints)
     postings = fingerprints.select("fingerprint", F.explode(array_of(shards, "long")).alias("mask"))
     shard = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    cells = _split_crowded(postings.withColumn("shard", shard), block_size)
+    postings = postings.withColumn("shard", shard)
+    sizes = postings.groupBy("shard").agg((F.count("*") / block_size).alias("blocks"))
+    crowded = Lookup(sizes.where("blocks > 0.25").withColumn("blocks", F.ceil("blocks")))
 
     n_groups = math.ceil(n_fingerprints * len(shards) / _POSTINGS_PER_GROUP)
-    group = F.when(F.col("blocks").isNull(), F.pmod("cell", n_groups)).otherwise(F.col("cell"))
+    sparse = crowded.join_to(postings, ["shard"], "anti").groupBy(F.pmod("shard", n_groups))
+    dense = _pairs_of_blocks(crowded.join_to(postings, ["shard"]))
     links = materialize(
-        cells.select(group.alias("group"), "cell", "mask", "fingerprint")
-        .groupBy("group")
-        .applyInArrow(lambda members: _link(members, max_distance), _LINKS)
+        sparse.applyInArrow(lambda members: _link_shards(members, max_distance), _LINKS)
+        .union(dense.applyInArrow(lambda blocks: _link_blocks(blocks, max_distance), _LINKS))
         .distinct()
     )
     return connected_components(_contract(links)).toDF("fingerprint", "root")
@@ -67,14 +71,15 @@ def _shards(needed: int, n_fingerprints: int) -> list[int]:
     return [int.from_bytes(mask, "little", signed=True) for mask in masks]
 
 
-def _split_crowded(postings: DataFrame, block_size: int) -> DataFrame:
-    """Add the ``cell`` in which a posting is tallied: its shard, or each of its pairs of blocks."""
-    sizes = postings.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    marked = Lookup(sizes.where("blocks > 2")).join_to(postings, ["shard"], "left")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
-    cell = F.xxhash64("shard", F.least(own, "other"), F.greatest(own, "other"))
-    return marked.withColumn("other", F.explode_outer(others)).withColumn("cell", cell)
+def _pairs_of_blocks(postings: DataFrame) -> GroupedData:
+    """A group for each block of a shard, and for each two. A block is one row of ``members``."""
+    block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).alias("block")
+    return (
+        postings.groupBy("shard", "mask", "blocks", block)
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("shard", "mask", F.least("block", "other"), F.greatest("block", "other"))
+    )
 
 
 def _contract(links: DataFrame) -> DataFrame:
@@ -85,34 +90,53 @@ def _contract(links: DataFrame) -> DataFrame:
     )
 
 
-def _link(postings: pa.Table, max_distance: int) -> pa.Table:
-    """Stars that connect the close fingerprints of some cells, taken a few cells at a time."""
-    postings = postings.sort_by([("cell", "ascending"), ("mask", "ascending")])
+def _link_shards(postings: pa.Table, max_distance: int) -> pa.Table:
+    """Stars that connect the close fingerprints of some shards, taken a few shards at a time."""
+    postings = postings.sort_by([("shard", "ascending"), ("mask", "ascending")])
     fingerprints, masks = (postings[name].to_numpy() for name in ("fingerprint", "mask"))
-    starts, sizes = runs(postings["cell"].to_numpy(), masks)
-    cells = np.repeat(np.arange(len(sizes)), sizes)
+    starts, sizes = runs(postings["shard"].to_numpy(), masks)
+    shards = np.repeat(np.arange(len(sizes)), sizes)
     pairs_before = offsets_of(sizes * (sizes - 1) // 2)[:-1]
     turns, _ = runs(pairs_before // _PAIRS_AT_ONCE)
 
     found = []
-    for part in np.split(np.arange(len(cells)), starts[turns[1:]]):
-        left, right = _count_filter(fingerprints[part], masks[part], cells[part], max_distance)
-        is_close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+    for part in np.split(np.arange(len(shards)), starts[turns[1:]]):
+        left, right = _count_filter(fingerprints[part], masks[part], shards[part], max_distance)
+        is_close = _distances(left, right) <= max_distance
         found.append(_stars(left[is_close], right[is_close]))
     return pa.concat_tables(found)
 
 
+def _link_blocks(blocks: pa.Table, max_distance: int) -> pa.Table:
+    """Stars that connect the close fingerprints of two blocks, or of one block with itself."""
+    left, right = (blocks["members"][side].values.to_numpy() for side in (0, -1))
+    nodes, places = np.unique(np.append(left, right), return_inverse=True)
+    rows, columns = np.split(places, [len(left)])
+    values, roots = _bytes_of(nodes).T, np.arange(len(nodes))
+    # A pair that shares a position which this shard skips is verified in an earlier shard.
+    chosen = np.flatnonzero(_bytes_of(blocks["mask"].to_numpy())[0])
+    skipped = np.setdiff1d(np.arange(chosen[-1]), chosen)
+
+    for strip in np.array_split(rows, math.ceil(len(rows) * len(columns) / _PAIRS_AT_ONCE)):
+        shared = values.take(strip, axis=1)[:, :, None] == values.take(columns, axis=1)[:, None]
+        tallies = shared.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        is_candidate = (tallies >= _POSITIONS - max_distance) & ~shared[skipped].any(axis=0)
+        down, across = np.divmod(np.flatnonzero(is_candidate), len(columns))
+        ends = np.stack((strip[down], columns[across]))
+        roots = _unite(roots, ends.compress(_distances(*nodes[ends]) <= max_distance, axis=1))
+    return _leaves(nodes, roots)
+
+
 def _count_filter(
-    fingerprints: np.ndarray, masks: np.ndarray, cells: np.ndarray, max_distance: int
+    fingerprints: np.ndarray, masks: np.ndarray, shards: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs within each cell whose tally of shared bytes reaches the guaranteed minimum."""
-    values = fingerprints.astype("<i8").view(np.uint8).reshape(-1, _POSITIONS)
-    is_in_shard = masks.astype("<i8").view(np.uint8).reshape(-1, _POSITIONS) > 0
+    """The pairs within each shard whose tally of shared bytes reaches the guaranteed minimum."""
+    values, is_in_shard = _bytes_of(fingerprints), _bytes_of(masks) > 0
     still_needed = _POSITIONS - max_distance - is_in_shard[0].sum()
-    pairs = [] if still_needed else [_pairs_in_lists(np.arange(len(cells)), cells)]
+    pairs = [] if still_needed else [_pairs_in_lists(np.arange(len(shards)), shards)]
     for position in range(_POSITIONS):
         members = np.flatnonzero(~is_in_shard[:, position:].any(axis=1))
-        pairs.append(_pairs_in_lists(members, cells[members] << 8 | values[members, position]))
+        pairs.append(_pairs_in_lists(members, shards[members] << 8 | values[members, position]))
 
     met, tallies = np.unique(np.concatenate(pairs), return_counts=True)
     left, right = np.divmod(met[tallies >= still_needed], 2**32)
@@ -128,14 +152,31 @@ def _pairs_in_lists(members: np.ndarray, lists: np.ndarray) -> np.ndarray:
     return np.repeat(members[order], n_later) << 32 | members[order][spans(nexts, n_later)]
 
 
+def _bytes_of(values: np.ndarray) -> np.ndarray:
+    return values.astype("<i8").view(np.uint8).reshape(-1, _POSITIONS)
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
 def _stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Link each end of some links to the least end of its component, by hooking and jumping."""
+    """Link each end of some links to the least end of its component."""
     nodes, ends = np.unique(np.stack((left, right)), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+    return _leaves(nodes, _unite(np.arange(len(nodes)), ends))
+
+
+def _unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's root once the links between ``ends`` are added, by hooking and jumping."""
+    ends = roots[ends]
+    while (ends := ends.compress(ends[0] != ends[1], axis=1)).size:
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
         while (roots != (jumped := roots[roots])).any():
             roots = jumped
         ends = roots[ends]
+    return roots
+
+
+def _leaves(nodes: np.ndarray, roots: np.ndarray) -> pa.Table:
     is_leaf = nodes[roots] != nodes
     return pa.table({"fingerprint": nodes[is_leaf], "root": nodes[roots][is_leaf]})

@@ -54,6 +54,19 @@ def test_no_link_is_lost_in_chains_or_crowded_shards(spark, monkeypatch, max_dis
     assert dict(rows_of(roots)) == {value: group[0] for group in groups for value in group[1:]}
 
 
+@pytest.mark.parametrize("max_distance", [1, 4])
+def test_the_only_link_of_a_pair_is_found_whichever_blocks_it_spans(spark, max_distance):
+    chance = random.Random(max_distance)
+    firsts = [chance.getrandbits(40) << 24 | chance.getrandbits(8) for _ in range(300)]
+    unstable = [*range(8), *range(24, 64)]
+    values = {*firsts, *(flipped(chance, value, max_distance, unstable) for value in firsts)}
+
+    frame = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
+    roots = hamming.hamming_components(frame, max_distance, block_size=100)
+    groups = [sorted(map(signed, g)) for g in brute_force.hamming_groups(values, max_distance)]
+    assert dict(rows_of(roots)) == {value: group[0] for group in groups for value in group[1:]}
+
+
 def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     other = (100, prose("other", 50))
     rows = [*NEAR_COPIES, NEAR_COPIES[0], (None, NEAR_COPIES[0][1]), other, (3, " "), (2, None)]

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Spark describes the whole plan anew after each stage, which takes long for wide ones.
     "spark.sql.ui.explainMode": "simple",
+    # Listing the folders of twenty years of months is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "240",
 }
 
 

@@ -1,6 +1,8 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
 from hashlib import sha256
+from itertools import groupby
+from posixpath import basename, dirname
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -47,13 +49,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def fingerprint(frame: DataFrame) -> str | None:
-    """A digest of the names, sizes and times of the files that a frame reads, if it reads any."""
+    """A digest of the names, sizes and times of the files that a frame reads, if it reads any.
+
+    Whole folders are listed, as a request for each file would be slow on an object store.
+    """
     spark, digest = frame.sparkSession, sha256()
     addresses = sorted(frame.inputFiles())
-    for address in addresses:
-        file_system, location = locate(spark, unquote(address))
-        status = file_system.getFileStatus(location)
-        digest.update(f"{address} {status.getLen()} {status.getModificationTime()}\n".encode())
+    for _, (*siblings,) in groupby(addresses, dirname):
+        file_system, first = locate(spark, unquote(siblings[0]))
+        listing = file_system.listStatus(first.getParent())
+        statuses = {status.getPath().getName(): status for status in listing}
+        for address in siblings:
+            status = statuses[unquote(basename(address))]
+            digest.update(f"{address} {status.getLen()} {status.getModificationTime()}\n".encode())
     return digest.hexdigest() if addresses else None
 
 

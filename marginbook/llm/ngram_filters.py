@@ -19,6 +19,8 @@ HASHES = 3
 
 _SPACE = ord(" ")
 _SLICE_BYTES = 2**21
+#: The hashes and slots of this many characters stay in the processor's cache.
+_LOOKED_UP_AT_ONCE = 2**14
 
 
 class LanguageFilters:
@@ -55,14 +57,15 @@ class LanguageFilters:
     def _count_hits(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the popcount of every language's bit, and the number of its n-grams."""
         hits, ngrams = np.zeros((len(self.languages), len(words)), np.int32), np.zeros(len(words))
-        for hashes, owners in _ngrams(words):
+        for hashes, owners in _ngrams(words, _LOOKED_UP_AT_ONCE):
             slots = slots_of(hashes, len(self._masks))
             masks = np.bitwise_and.reduce(self._masks.take(slots, axis=0))
             starts, counts = runs(owners)
-            ngrams[owners[starts]] += counts
+            own_words = owners[starts]
+            ngrams[own_words] += counts
             for language, popcounts in enumerate(hits):
                 bits = masks[:, language // 8] >> language % 8 & 1
-                popcounts[owners[starts]] += np.add.reduceat(bits, starts, dtype=np.int32)
+                popcounts[own_words] += np.add.reduceat(bits, starts, dtype=np.int32)
         return hits, ngrams
 
 
@@ -78,7 +81,7 @@ def count_ngrams(texts: pa.Array) -> pa.Table:
     for words, occurrences, owners in _words(texts):
         uses = np.sort(owners * len(words) + occurrences)
         texts_with_word = np.bincount(uses[runs(uses)[0]] % len(words))
-        for hashes, word in _ngrams(words):
+        for hashes, word in _ngrams(words, _SLICE_BYTES):
             found = pa.table({"ngram": hashes.view(np.int64), "count": texts_with_word[word]})
             sums = found.group_by("ngram", use_threads=False).aggregate([("count", "sum")])
             tables.append(sums.rename_columns({"count_sum": "count"}))
@@ -109,28 +112,37 @@ def _slice_end(data: np.ndarray, offsets: np.ndarray, start: int) -> int:
     return start + 1 + (spaces if len(spaces) else np.flatnonzero(ahead & 0xC0 != 0x80))[-1]
 
 
-def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Length by length: the hash of each n-gram, and the word that it is from.
+def _ngrams(words: pa.Array, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash of each n-gram and the word that it is from, for ``at_once`` starts at a time.
 
     Anything but letters and marks is read as a space, which only an n-gram's ends may be. An
     n-gram holds at least one letter.
     """
-    line = f" {' '.join(words.to_pylist())} ".encode("utf-32-le")
-    symbols, is_letter = _fold(np.frombuffer(line, np.uint32))
+    line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+    symbols, is_letter = _fold(np.frombuffer(f" {line} ".encode("utf-32-le"), np.uint32))
     owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 1)
+    for first in range(0, len(owners), at_once):
+        stretch = slice(first, first + at_once + LONGEST_NGRAM - 1)
+        for hashes, is_ngram in _windows(symbols[stretch].astype(np.uint64), is_letter[stretch]):
+            starts = np.flatnonzero(is_ngram[:at_once])
+            yield scramble(hashes[starts]), owners[stretch][starts]
+
+
+def _windows(symbols: np.ndarray, is_letter: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Length by length: the hash of the symbols from each position, and if they are an n-gram."""
     hashes, has_letter, is_unbroken = scramble(symbols), is_letter, np.ones(len(symbols), bool)
-    for length in range(1, LONGEST_NGRAM + 1):
-        starts = np.flatnonzero(is_unbroken & has_letter)
-        yield scramble(hashes[starts]), owners[starts]
-        hashes = scramble(hashes[:-1] + symbols[length:])
-        has_letter = has_letter[:-1] | is_letter[length:]
-        is_unbroken = is_unbroken[:-1] & (length == 1 or symbols[length - 1 : -1] != _SPACE)
+    yield hashes, has_letter
+    for last in range(1, LONGEST_NGRAM):
+        hashes = scramble(hashes[:-1] + symbols[last:])
+        has_letter = has_letter[:-1] | is_letter[last:]
+        is_unbroken = is_unbroken[:-1] & (last == 1 or symbols[last - 1 : -1] != _SPACE)
+        yield hashes, is_unbroken & has_letter
 
 
 def _fold(code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each character in lower case or as a space, and whether it is a letter."""
     uses = np.bincount(code_points)
-    folded, is_letter = np.full(len(uses), _SPACE, np.uint64), np.zeros(len(uses), bool)
+    folded, is_letter = np.full(len(uses), _SPACE, np.uint32), np.zeros(len(uses), bool)
     for code_point in np.flatnonzero(uses):
         kind = unicodedata.category(chr(code_point))[0]
         if kind in "LM":

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.llm import language
+from marginbook.llm import language, ngram_filters
 from marginbook.llm.ngram_filters import LanguageFilters, count_ngrams, slots_of
 from tests.building import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
@@ -58,6 +58,14 @@ def test_the_whole_of_a_very_long_text_decides(model):
     assert names.to_pylist() == ["de", "ru", "en"]
 
 
+@pytest.mark.parametrize("at_once", [1, 3, 64])
+def test_ngrams_that_span_two_lookups_count_once(model, monkeypatch, at_once):
+    texts = pa.array([prose("mixed", 30) + " " + prose("mixed", 20, "de"), "ст" * 90, "4 2 !", ""])
+    whole = list(zip(*model.classify(texts)))
+    monkeypatch.setattr(ngram_filters, "_LOOKED_UP_AT_ONCE", at_once)
+    assert list(zip(*model.classify(texts))) == whole
+
+
 def test_unknown_scripts_and_texts_without_letters_go(spark, model):
     rows = [(1, prose(1, 9)), (1, prose(1, 9)), (2, "こんにちは 世界"), (3, None), (4, "42")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -1,5 +1,7 @@
 """Ragged arrays in NumPy: the values of all rows end to end, and where each row starts."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,6 +25,12 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def portions(sizes: np.ndarray, limit: int) -> list[slice]:
+    """One or more slices that cover all rows. Without its last row, each is within the limit."""
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit)) + 1
+    return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)])]
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary column that has no nulls."""
     values = values.cast(pa.large_binary())

@@ -5,18 +5,21 @@ They return digests in place of token ids and texts, so that two runs are cheap
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.errors import MissingInputError
 from marginbook.functions.literals import table_of
 from marginbook.llm import (
     bpe,
+    clustering,
     exact,
     language,
     licences,
+    mixing,
     neighbours,
     packing,
+    periodic,
     repeats,
     sharding,
     simhash,
@@ -25,6 +28,8 @@ from marginbook.llm import (
 from marginbook.llm.documents import text_bytes
 from marginbook.llm.tokenizer import TokenizerFile
 from marginbook.llm.vocabulary import Vocabulary
+from marginbook.operators.ranking import row_numbers
+from marginbook.sources.scratch import materialize
 from marginbook.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -146,3 +151,54 @@ def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     digested = docs.withColumn("text_sha256", F.sha2(exact.normalised_bytes(), 256))
     marked = exact.mark_copies(digested, exact.find_copies(docs))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of every document, in up to three copies.
+
+    In the order of their names, null last, the sources weigh 1, 2, 3, 1, 2, 3 and so on.
+    """
+    docs = mixing.measure(read_table(spark, source, "documents").select("doc_id", "source", "text"))
+    sized = materialize(docs.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    ranked = row_numbers(mixing.source_sizes(sized), [], [F.asc_nulls_last("source")])
+    weighted = ranked.withColumn("weight", (F.col("rank") - 1) % 3 + 1)
+    mixed = mixing.mix(sized, mixing.plan_mix(weighted, share=1, max_rate=3), keep_unused=True)
+    documents = mixed.groupBy("row", "doc_id", "size", "source_size", "target")
+    return documents.agg((F.count("copy") * F.col("size")).alias("taken")).drop("row")
+
+
+def embedding_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding's cluster among 40, after five rounds, and how tight the clusters are."""
+    vectors = read_table(spark, source, "embeddings").select("vec_id", "embedding")
+    points = materialize(clustering.quantise(vectors, dimensions=64, scale=256).drop("embedding"))
+    seeds = clustering.seed_centroids(points, n_clusters=40, seed=2)
+    centroids = clustering.refine(points, seeds, n_rounds=5)
+    assigned = materialize(clustering.assign(points, centroids).drop("point"))
+
+    spelled = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    # There is one row for each cluster, so the window and the broadcast are both small.
+    clusters = clustering.describe_clusters(assigned, centroids).select(
+        "cluster",
+        F.col("cluster_inertia").try_cast("long").alias("cluster_inertia"),
+        F.sum("cluster_inertia").over(Window.partitionBy()).try_cast("long").alias("inertia"),
+        F.sha2(spelled, 256).alias("centroid_sha256"),
+    )
+    described = assigned.join(F.broadcast(clusters), "cluster")
+    return described.select(*assigned.columns, *clusters.drop("cluster").columns)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's loops of twelve words or more: how many, the longest, and digests."""
+    found = periodic.find_runs(docs.select("doc_id", "text"), min_words=12)
+    longest = periodic.longest_run("runs")
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[field].alias(field) for field in ("start", "length", "period")),
+        F.call_function("div", longest["length"] * 1000, longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

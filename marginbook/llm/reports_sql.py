@@ -25,3 +25,62 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM texts
 WINDOW copies AS (PARTITION BY text)
 """
+
+#: All of the source mix but what it takes, which depends on Spark's hash function. A unit of weight
+#: gets the most that it could if the first few sources to reach their limit stopped there.
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (3 * sum(source_size) OVER unlimited - 2 * sum(source_size) OVER ())
+           / sum(weight) OVER unlimited AS level
+    FROM sources
+    WINDOW unlimited AS (ORDER BY source_size / weight DESC, source ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size,
+       least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized d JOIN sources s ON d.source IS NOT DISTINCT FROM s.source
+"""
+
+_NEAREST = """
+nearest_{round} AS MATERIALIZED (
+    SELECT vec_id, point, cluster,
+           list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)])
+               ::BIGINT AS distance
+    FROM points, centroids_{round}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED = """
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{round} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY i) AS moved
+        FROM (SELECT cluster, i, floor(sum(point[i]) / count(*))::BIGINT AS mean
+              FROM nearest_{round}, range(1, 65) AS components(i) GROUP BY ALL)
+        GROUP BY cluster) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id,
+           [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256(concat('2:', vec_id)), point) - 1)::INT AS cluster,
+           point AS centroid
+    FROM points QUALIFY cluster < 40
+), {",".join(f"{_NEAREST},{_MOVED}".format(round=n, next=n + 1) for n in range(5))},
+{_NEAREST.format(round=5)}
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM nearest_5 JOIN centroids_5 USING (cluster)
+"""

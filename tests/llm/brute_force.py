@@ -1,9 +1,12 @@
 """What the operators should return, worked out in the plainest way and without their code."""
 
 import base64
+import math
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from fractions import Fraction
+from hashlib import sha256
 from itertools import groupby
 from pathlib import Path
 
@@ -72,3 +75,58 @@ def hamming_groups(fingerprints: Iterable[int], max_distance: int) -> list[set[i
         near = [g for g in groups if any((new ^ old).bit_count() <= max_distance for old in g)]
         groups = [group for group in groups if group not in near] + [{new}.union(*near)]
     return groups
+
+
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(words: Sequence, min_words: int) -> list[tuple[int, int, int]]:
+    """The start, length and period of each run, by trying every period at every word."""
+    smallest: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for agrees, pairs in groupby(a == b for a, b in zip(words, words[period:])):
+            count = len(list(pairs))
+            if agrees and count + period >= max(min_words, 2 * period):
+                smallest.setdefault((start, count + period), period)
+            start += count
+    return sorted(((*span, period) for span, period in smallest.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def mix_targets(sizes: Sequence[int], weights: Sequence[int], share: int, most: int) -> list[float]:
+    """Share by weight, stop whatever is above its limit there, and share the rest again."""
+    targets: dict[int, Fraction] = {}
+    while True:
+        rest = [at for at, weight in enumerate(weights) if weight and at not in targets]
+        left = share * sum(sizes) - sum(targets.values())
+        shares = {at: Fraction(left * weights[at], sum(weights[i] for i in rest)) for at in rest}
+        limited = {at: Fraction(most * sizes[at]) for at in rest if shares[at] > most * sizes[at]}
+        if not limited:
+            return [float((targets | shares).get(at, 0)) for at in range(len(sizes))]
+        targets |= limited
+
+
+def k_means(rows: Iterable[tuple], n_clusters: int, seed: int, n_rounds: int) -> tuple[list, list]:
+    """The centroids, and each row's id, cluster and distance, in Python's own integers."""
+    points = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
+
+    def draw(row: tuple) -> tuple:
+        return sha256(f"{seed}:{'' if row[0] is None else row[0]}".encode()).hexdigest(), row[1]
+
+    def nearest(point: list[int]) -> tuple[int, int]:
+        distances = [sum((a - b) ** 2 for a, b in zip(point, centroid)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    centroids = [point for _, point in sorted(points, key=draw)[:n_clusters]]
+    for _ in range(n_rounds):
+        clusters = [nearest(point)[0] for _, point in points]
+        for number in set(clusters):
+            members = [point for (_, point), cluster in zip(points, clusters) if cluster == number]
+            centroids[number] = [sum(values) // len(members) for values in zip(*members)]
+    return centroids, [(vec_id, *nearest(point)) for vec_id, point in points]

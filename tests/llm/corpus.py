@@ -20,6 +20,7 @@ CLASHING_NAMES = (
     *("row_key", "ROW_KEY_", "row", "rows", "data", "chunk", "block", "start", "fate", "spans"),
     *("kept", "fingerprint", "leader", "score", "verdict", "item", "bin", "offset", "place"),
     *("_place", "_piece", "_salt", "shard", "token", "rule", "host", "family", "cell", "odd.name"),
+    *("findings", "runs", "collapsed", "source_key", "size", "rate", "copy", "nearest", "point"),
 )
 
 

@@ -1,5 +1,6 @@
 """The ready-made corpus reports on the sample tables."""
 
+import math
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -11,8 +12,9 @@ import pytest
 
 from marginbook.llm import reports, reports_sql
 from tests.building import rows_of
+from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpus import in_order
+from tests.llm.corpus import documents, in_order
 
 
 @pytest.fixture(scope="module")
@@ -34,12 +36,13 @@ def digest(data):
     [
         (reports.url_verdicts, reports_sql.URL_VERDICTS),
         (reports.exact_duplicate_groups, reports_sql.EXACT_DUPLICATE_GROUPS),
+        (reports.embedding_clusters, reports_sql.EMBEDDING_CLUSTERS),
     ],
-    ids=["urls", "copies"],
+    ids=["urls", "copies", "clusters"],
 )
 def test_report_matches_sql(spark, medium, report, sql):
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{medium}/{name}.parquet'")
         expected = connection.sql(sql)
         result = report(spark, medium)
@@ -113,3 +116,28 @@ def test_nearest_neighbours_reach_their_recall(spark, medium):
     found = rows_of(reports.nearest_neighbours(spark, medium))
     assert Counter(query for query, *_ in found) == dict.fromkeys(range(0, len(points), 20), 20)
     assert np.mean([row in np.argsort(-scores[query])[:20] for query, _, row, _ in found]) >= 0.9
+
+
+def test_source_mix(spark, medium):
+    mixed = reports.source_mix(spark, medium)
+    assert_matches_sql(mixed.drop("taken"), reports_sql.SOURCE_TARGETS, medium)
+    for _, size, source_size, target, taken in rows_of(mixed):
+        rate = target / source_size
+        assert taken in (size * math.floor(rate), size * math.ceil(rate))
+
+
+def test_run_digests(spark):
+    # Made-up loops: two of twelve words, of which the first counts as the longest, and none.
+    docs = documents(spark, [(1, f"go {'a b ' * 6}\n{'c ' * 12}"), (2, " no\tloop "), (3, None)])
+    assert rows_of(reports.run_digests(docs)) == [
+        (1, 2, 1, 12, 2, 6000, digest(b"1,12,2\n13,12,1\n"), digest(b"go a b c")),
+        (2, 0, None, None, None, None, digest(b""), digest(b"no loop")),
+        (3, 0, None, None, None, None, digest(b""), digest(b"")),
+    ]
+
+
+def test_the_mix_and_the_clusters_of_empty_tables_are_empty(spark, medium, folder):
+    for name in ("documents", "embeddings"):
+        pq.write_table(pq.read_table(f"{medium}/{name}.parquet")[:0], f"{folder}/{name}.parquet")
+    assert rows_of(reports.source_mix(spark, folder)) == []
+    assert rows_of(reports.embedding_clusters(spark, folder)) == []

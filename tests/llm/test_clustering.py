@@ -21,7 +21,8 @@ def vectors_of(spark, rows):
 
 def cluster(vectors, dimensions, n_clusters, n_rounds=4):
     points = clustering.quantise(vectors, dimensions)
-    centroids = clustering.refine(points, clustering.seed_centroids(points, n_clusters, 2), n_rounds)
+    seeds = clustering.seed_centroids(points, n_clusters, seed=2)
+    centroids = clustering.refine(points, seeds, n_rounds)
     return centroids, clustering.assign(points, centroids)
 
 

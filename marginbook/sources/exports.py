@@ -9,9 +9,11 @@ from marginbook.sources.schemas import TRACKER
 
 OK = "ok"
 STATUSES = (OK, "malformed", "bad_id", "bad_date")
+VALUE_KINDS = ("number", "text", "other")
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_REST_OF_STRING = r'"((?:[^"\\]++|\\.)*+")'
 # JSON readers stop after the first value. Only a payload that is one value and nothing more makes
 # a list of one by itself, and a list of two when another value follows it.
 _IS_ONE_OBJECT = r"""
@@ -37,21 +39,11 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     decide where a deal is counted, cannot be read. Other unreadable fields just become null.
     Rejected lines keep their ``payload``.
     """
-    as_text = ", ".join(f"{name} string" for name in TRACKER.names)
-    document = F.from_json(
-        "payload",
-        f"{as_text}, unreadable string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
-    )
-    is_whole = f"doc.unreadable IS NULL AND {_IS_ONE_OBJECT}"
-    parsed = lines.withColumn("doc", document).selectExpr(
-        "record_id", "file_name", "payload", f"IF({is_whole}, doc, NULL) AS raw"
-    )
 
     def is_bad(name: str) -> str:
         return f"raw.{name} IS NOT NULL AND {_typed_sql(TRACKER[name])} IS NULL"
 
-    return parsed.selectExpr(
+    return _with_objects(lines).selectExpr(
         "record_id",
         "file_name",
         f"CASE WHEN raw IS NULL THEN 'malformed' WHEN {is_bad('entity_id')} THEN 'bad_id' "
@@ -61,6 +53,28 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def field_kinds(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``fields`` of each line that is not malformed.
+
+    Every top-level key is a ``field``, with the ``kind`` of its value: one of :data:`VALUE_KINDS`,
+    or null for a null. A key that is repeated counts by its last value, which is the one loaded.
+    """
+    # Read as text, 12 and "12" look alike. So every string first gets an "s" put in front.
+    marked = F.regexp_replace("payload", _REST_OF_STRING, '"s$1')
+    entries = F.reverse(F.map_entries(F.from_json(marked, "map<string, string>")))
+    objects = _with_objects(lines).where(F.col("raw").isNotNull())
+    described = """
+        transform(
+            IF(size(array_distinct(entries.key)) = size(entries), entries,
+                filter(entries, (entry, at) -> array_position(entries.key, entry.key) = at + 1)),
+            entry -> struct(
+                substring(entry.key, 2) AS field,
+                CASE WHEN left(entry.value, 1) = 's' THEN 'text'
+                    WHEN left(entry.value, 1) IN ('t', 'f', '[', '{') THEN 'other'
+                    WHEN entry.value IS NOT NULL THEN 'number' END AS kind))"""
+    return objects.withColumn("entries", entries).selectExpr("file_name", f"{described} AS fields")
+
+
 def tally_files(parsed: DataFrame) -> DataFrame:
     """Per file, its lines by status, and the number and revenue of the sales that it brings."""
     status = F.col("status")
@@ -73,6 +87,20 @@ def tally_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _with_objects(lines: DataFrame) -> DataFrame:
+    """Add ``raw``: the tracker's fields as text, or null unless the line is one JSON object."""
+    as_text = ", ".join(f"{name} string" for name in TRACKER.names)
+    document = F.from_json(
+        "payload",
+        f"{as_text}, unreadable string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"},
+    )
+    is_whole = f"doc.unreadable IS NULL AND {_IS_ONE_OBJECT}"
+    return lines.withColumn("doc", document).selectExpr(
+        "record_id", "file_name", "payload", f"IF({is_whole}, doc, NULL) AS raw"
+    )
+
+
 def _typed_sql(field: StructField) -> str:
     text = f"raw.{field.name}"
     match field.dataType:

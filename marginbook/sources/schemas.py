@@ -83,3 +83,6 @@ CHANGES = _schema(
 EXPORT_LINES = _schema(
     {"record_id": LongType(), "file_name": StringType(), "payload": StringType()}
 )
+
+#: The declared schemas by the name of their table.
+DECLARED = {"deal_tracker": TRACKER, "tracker_changes": CHANGES, "tracker_export": EXPORT_LINES}

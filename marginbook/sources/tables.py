@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.catalog import LineCatalog
 from marginbook.errors import MissingColumnsError, MissingInputError
 from marginbook.sources import files
+from marginbook.sources.evolution import describe_layouts, read_parquet
+from marginbook.sources.schemas import DECLARED
 from marginbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -16,17 +18,27 @@ log = logging.getLogger(__name__)
 _QUOTED_OR_BRACES = re.compile(r"""(?s)(['"])(?:\\.|(?!\1).)*\1|\{(?P<table>[A-Za-z_]\w*)}|[{}]""")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with the columns it really has, so that absent ones can be noticed."""
-    path = f"{folder}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise MissingInputError(f"the table {name} is missing: nothing found at {path}")
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, folder: str, name: str, stamped: bool = False) -> DataFrame:
+    """Read a table with the columns that any of its files has, so that absent ones are noticed.
+
+    See :mod:`marginbook.sources.evolution` for files that differ, and for ``stamped``.
+    """
+    path = _table_path(spark, folder, name)
+    return read_parquet(spark, path, DECLARED.get(name, ()), stamped=stamped)
+
 
+def table_layouts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The schemas among a table's files, and how each departs from the declared one."""
+    return describe_layouts(spark, _table_path(spark, folder, name), DECLARED.get(name, ()))
 
-def read_tracker(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+
+def read_tracker(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, stamped: bool = False
+) -> DataFrame:
     """The deal tracker, meant to hold one row per home: the warehouse's, or else the folder's."""
-    return warehouse.read(spark) if warehouse else read_table(spark, folder, "deal_tracker")
+    if warehouse:
+        return warehouse.read(spark, stamped)
+    return read_table(spark, folder, "deal_tracker", stamped)
 
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +73,10 @@ def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
     missing = sorted(set(columns) - set(frame.columns))
     if missing:
         raise MissingColumnsError(f"the input lacks the columns {', '.join(missing)}")
+
+
+def _table_path(spark: SparkSession, folder: str, name: str) -> str:
+    path = f"{folder}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise MissingInputError(f"the table {name} is missing: nothing found at {path}")
+    return path

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from marginbook.chart import check_choices
+from marginbook.sources.evolution import FILE_STAMP, read_parquet
 from marginbook.sources.schemas import TRACKER
 
+#: What keeps one file from speaking for all: ORC merges their columns, and CSV checks each header.
+_HEED_EVERY_FILE = {"orc": {"mergeSchema": "true"}, "csv": {"enforceSchema": "false"}}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -30,10 +34,16 @@ class Warehouse:
         """What the run metadata calls this source."""
         return self.table or self.path or self.format
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The source's rows as tracker rows."""
-        reader = spark.read.options(**self.options)
-        rows = reader.table(self.table) if self.table else reader.load(self.path, self.format)
+    def read(self, spark: SparkSession, stamped: bool = False) -> DataFrame:
+        """The source's rows as tracker rows. Only those of Parquet files can be ``stamped``."""
+        if self.table:
+            rows = spark.read.options(**self.options).table(self.table)
+        elif self.format == "parquet" and self.path:
+            by_name = [column for column in TRACKER if column.name not in self.columns]
+            rows = read_parquet(spark, self.path, by_name, self.options, stamped)
+        else:
+            options = {**_HEED_EVERY_FILE.get(self.format, {}), **self.options}
+            rows = spark.read.options(**options).load(self.path, self.format)
         return conform_tracker(rows, self.columns)
 
 
@@ -47,7 +57,8 @@ def conform_tracker(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     check_choices("tracker column", columns, TRACKER.names)
     sources = {name.lower(): f"`{name}`" for name in rows.columns} | dict(columns)
     present = [name for name in TRACKER.names if name in sources]
-    return rows.select(*(_conformed(F.expr(sources[name]), name).alias(name) for name in present))
+    conformed = [_conformed(F.expr(sources[name]), name).alias(name) for name in present]
+    return rows.select(*conformed, *{FILE_STAMP}.intersection(rows.columns))
 
 
 def _conformed(value: Column, name: str) -> Column:

@@ -66,11 +66,12 @@ def insights(
     regions: Sequence[str] | None = None,
     period: Period = _LAST_3,
 ) -> DataFrame:
-    """Which of the regions leads and which lags on the key margins, and by how many points."""
+    """Which of the regions leads and which lags on the key margins, in figures and in words."""
     entries = compare.choose_regions(published.region_entries(), regions)
     periods = {period.mode: period.months(published.axis)}
     gaps = compare.share_gaps(_in_view(published.statement(), view), entries, periods)
-    return gaps.orderBy(published.catalog.attribute("line_no")).drop("preset", "view")
+    worded = compare.word_gaps(gaps, published.catalog)
+    return worded.orderBy(published.catalog.attribute("line_no")).drop("preset", "view")
 
 
 def drill_down(
@@ -80,8 +81,13 @@ def drill_down(
     view: str = ACCOUNTING,
     region: str = TOTAL,
 ) -> DataFrame:
-    """What is behind a figure, largest first: the deals of a month, or the homes of a period."""
+    """What is behind a figure, largest first: the deals of a month, or the homes of a period.
+
+    A home's ``months`` names each month once, with the number of its rows if there are several.
+    """
     items = _ranked_items(published, line, when, view, region).drop("line_total")
+    if isinstance(when, Period):
+        items = items.withColumn("months", drill.months_in_brief())
     return items.select("rank", *items.drop("rank").columns).orderBy("rank")
 
 

@@ -142,6 +142,29 @@ def share_leaders(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return leaders.select(*leaders.drop("n_regions").columns, gap.alias("gap_points"), "n_regions")
 
 
+def word_gaps(gaps: DataFrame, catalog: LineCatalog) -> DataFrame:
+    """Add to :func:`share_leaders` both shares and the gap as text, and a ``headline``.
+
+    On an income the leader is ahead of the laggard; on a cost it is more efficient.
+    """
+
+    def one_decimal(value: Column, unit: str) -> Column:
+        return F.concat(F.format_number(F.round(value, 1), 1), F.lit(unit))
+
+    points, is_cost = F.col("gap_points"), catalog.expecting("cost").has_line()
+    gap = F.concat(F.when(points > 0, "+").otherwise(""), one_decimal(points, "pp"))
+    relation = F.when(is_cost, "more efficient than").otherwise("ahead of")
+    headline = F.format_string("%s is %s %s by %s", "best_region", relation, "worst_region", gap)
+    return gaps.withColumns(
+        {
+            "best_text": one_decimal(F.col("best_share") * 100, "%"),
+            "worst_text": one_decimal(F.col("worst_share") * 100, "%"),
+            "gap_text": gap,
+            "headline": headline,
+        }
+    )
+
+
 def amount_gaps(
     statement: DataFrame,
     entries: DataFrame,

@@ -1,31 +1,30 @@
 """Summaries of many cells at once: their items, total, concentration and wrong signs.
 
-Counts and sums add up, and the five largest items of a wider cell are among the five largest of
-its parts. So the items are condensed once per region and month, and totals and periods are built
-from what is left.
+A *tally* is what a summary needs of some items: their counts and sums, and their five ``leaders``
+in the order of a drill-down. Tallies merge, because sums add up and the leaders of a whole are
+among those of its parts. So one pass over the facts tallies every line by region and month, only
+tallies are shuffled, and totals and periods are merged from them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.catalog import LineCatalog
+from marginbook.catalog import CatalogLine, LineCatalog
 from marginbook.functions.money import or_zero, percent
 from marginbook.operators.drill import (
     SCOPE,
+    has_wrong_sign,
     in_scopes,
     is_flagged,
-    largest_first,
     line_items,
     net_by_home,
     split_repeated,
 )
 from marginbook.operators.lines import FACT_KEY
 from marginbook.operators.periods import by_preset
-from marginbook.operators.ranking import top_rows
+from marginbook.operators.ranking import smallest_values
 
 TOP_ITEMS = 5
 MONTHLY_CELL = ("view", *SCOPE, "month", "line")
@@ -34,61 +33,13 @@ SUMMARY = ("items", "total", "top_five_pct", "flagged", "flagged_sum")
 _SUMS = ("items", "total", "flagged", "flagged_sum")
 
 
-@dataclass(frozen=True)
-class _Tally:
-    """What a summary needs of some items: their additive ``sums`` and their largest few."""
-
-    sums: DataFrame
-    leaders: DataFrame
-
-    @classmethod
-    def of(cls, items: DataFrame, catalog: LineCatalog) -> Self:
-        """Items as they are, each a tally of one."""
-        flagged = is_flagged(catalog)
-        shares = {
-            "items": F.lit(1),
-            "total": F.col("value"),
-            "flagged": flagged.cast("int"),
-            "flagged_sum": F.when(flagged, F.col("value")),
-        }
-        return cls(items.withColumns(shares), items)
-
-    def moved(self, assign: Callable[[DataFrame], DataFrame]) -> Self:
-        """With the rows of both parts placed in other cells."""
-        return type(self)(assign(self.sums), assign(self.leaders))
-
-    def condensed(self, cell: Sequence[str]) -> Self:
-        """With one row of sums and at most five leaders left per cell."""
-        sums = self.sums.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _SUMS))
-        return type(self)(sums, top_rows(self.leaders, cell, largest_first(), TOP_ITEMS))
-
-    def __add__(self, other: Self) -> Self:
-        return type(self)(
-            self.sums.unionByName(other.sums, allowMissingColumns=True),
-            self.leaders.unionByName(other.leaders, allowMissingColumns=True),
-        )
-
-    def summary(self, cell: Sequence[str]) -> DataFrame:
-        """The :data:`SUMMARY` of each cell."""
-        tally = self.condensed(cell)
-        top = tally.leaders.groupBy(*cell).agg(F.sum("value").alias("top"))
-        return tally.sums.join(top, list(cell)).select(
-            *cell,
-            "items",
-            "total",
-            or_zero(percent(F.col("top"), F.col("total"))).alias("top_five_pct"),
-            "flagged",
-            or_zero("flagged_sum").alias("flagged_sum"),
-        )
-
-
 def summarise_months(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
     """Summarise every monthly cell of the catalog's lines that has an item.
 
     The five largest items are picked by size but summed with their signs, so ``top_five_pct`` can
     be negative or above 100.
     """
-    return _monthly_tally(facts, catalog).summary(MONTHLY_CELL)
+    return _summarise(_monthly_tallies(facts, catalog), MONTHLY_CELL)
 
 
 def summarise_periods(
@@ -113,18 +64,87 @@ def summarise_cells(
     cells for which ``keeps_rows_apart`` holds.
     """
     single, repeated = split_repeated(facts)
-    tally = _monthly_tally(single, catalog).condensed(MONTHLY_CELL).moved(assign)
+    tallies = assign(_merge(_monthly_tallies(single, catalog), MONTHLY_CELL))
 
     by_month = line_items(repeated, catalog).groupBy("view", "line", *FACT_KEY)
     to_net = assign(in_scopes(by_month.agg(F.sum("value").alias("value"))))
-    if keeps_rows_apart is not None:
-        to_net = to_net.where(~keeps_rows_apart)
-        apart = _monthly_tally(repeated, catalog)
-        tally += apart.moved(lambda rows: assign(rows).where(keeps_rows_apart))
-    return (tally + _Tally.of(net_by_home(to_net, cell), catalog)).summary(cell)
+    if keeps_rows_apart is None:
+        items = net_by_home(to_net, cell)
+    else:
+        apart = assign(_merge(_monthly_tallies(repeated, catalog), MONTHLY_CELL))
+        tallies = tallies.unionByName(apart.where(keeps_rows_apart))
+        items = net_by_home(to_net.where(~keeps_rows_apart), cell)
+    homes = _tallies_of_one(items, catalog)
+    return _summarise(tallies.unionByName(homes, allowMissingColumns=True), cell)
+
 
+def _monthly_tallies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
+    """The tally of every regional monthly cell, and the same again as part of the month's total.
 
-def _monthly_tally(facts: DataFrame, catalog: LineCatalog) -> _Tally:
-    """Every regional monthly cell, condensed, and again as a part of the month's total."""
-    items = _Tally.of(line_items(facts, catalog), catalog)
-    return items.condensed(["view", "region", "month", "line"]).moved(in_scopes)
+    The lines stay columns until they are aggregated, so each fact is handled as a single row.
+    """
+    if not catalog.names:
+        return _tallies_of_one(in_scopes(line_items(facts, catalog)), catalog)
+
+    def tally(entry: CatalogLine) -> Column:
+        value, flagged = F.col(entry.line), has_wrong_sign(entry.expected_sign, entry.line)
+        return F.struct(
+            F.lit(entry.line).alias("line"),
+            F.count_if(value != 0).alias("items"),
+            F.sum(value).alias("total"),
+            F.count_if(flagged).alias("flagged"),
+            F.sum(F.when(flagged, value)).alias("flagged_sum"),
+            smallest_values(F.when(value != 0, _place(entry.line)), TOP_ITEMS).alias("leaders"),
+        )
+
+    key = ["view", "region", "month"]
+    by_line = facts.groupBy(*key).agg(F.array(*map(tally, catalog)).alias("tallies"))
+    tallies = by_line.select(*key, F.inline_outer("tallies"))
+    return in_scopes(tallies.where((F.col("items") > 0) & catalog.is_shown()))
+
+
+def _tallies_of_one(items: DataFrame, catalog: LineCatalog) -> DataFrame:
+    value, flagged = F.col("value"), is_flagged(catalog)
+    return items.withColumns(
+        {
+            "items": F.lit(1),
+            "total": value,
+            "flagged": flagged.cast("int"),
+            "flagged_sum": F.when(flagged, value),
+            "leaders": F.array(_place("value")),
+        }
+    )
+
+
+def _place(value: str) -> Column:
+    """An item, such that ascending order is that of :func:`~.drill.largest_first`."""
+    return F.expr(
+        f"struct(-abs({value}) AS smallness, entity_id IS NULL AS lacks_id, entity_id, region, "
+        f"{value} AS value)"
+    )
+
+
+def _merge(tallies: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """One tally for each cell, in bounded memory however many parts the cell has.
+
+    A part's n-th leader only leads the cell together with those before it. So at most two second
+    leaders can, and one of each later place.
+    """
+    contenders = (
+        smallest_values(F.get("leaders", place), TOP_ITEMS // (place + 1))
+        for place in range(TOP_ITEMS)
+    )
+    leaders = F.slice(F.sort_array(F.concat(*contenders)), 1, TOP_ITEMS).alias("leaders")
+    return tallies.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _SUMS), leaders)
+
+
+def _summarise(tallies: DataFrame, cell: Sequence[str]) -> DataFrame:
+    top = sum(or_zero(F.get("leaders", place)["value"]) for place in range(TOP_ITEMS))
+    return _merge(tallies, cell).select(
+        *cell,
+        "items",
+        "total",
+        or_zero(percent(top, F.col("total"))).alias("top_five_pct"),
+        "flagged",
+        or_zero("flagged_sum").alias("flagged_sum"),
+    )

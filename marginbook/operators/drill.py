@@ -33,11 +33,11 @@ def largest_first() -> list[Column]:
     return [F.abs("value").desc(), F.asc_nulls_last("entity_id"), F.asc("region"), F.asc("value")]
 
 
-def has_wrong_sign(expected_sign: str) -> Column:
-    """Whether ``value`` is a positive cost or a negative income."""
+def has_wrong_sign(expected_sign: str, value: str = "value") -> Column:
+    """Whether the ``value`` column is a positive cost or a negative income."""
     if expected_sign not in WRONG_SIGNS:
         return F.lit(False)
-    return F.col("value") > 0 if WRONG_SIGNS[expected_sign] > 0 else F.col("value") < 0
+    return F.col(value) > 0 if WRONG_SIGNS[expected_sign] > 0 else F.col(value) < 0
 
 
 def is_flagged(catalog: LineCatalog) -> Column:
@@ -77,7 +77,8 @@ def drill_homes(
 ) -> DataFrame:
     """Rank the homes behind a line over all the months of ``facts``.
 
-    ``months`` lists the month of each of the home's rows.
+    ``months`` has each ``month`` in which the home has rows, ascending, and their number
+    (``n_rows``). So the calendar bounds it, even for an id that holds much of the tracker.
     """
     cell = ["view", *SCOPE]
     homes = _homes_with_months(in_scopes(_items_of(facts, line), region), cell)
@@ -96,6 +97,24 @@ def drill_lines(
     return _rank_items(deals.unionByName(homes), cell, is_flagged(catalog))
 
 
+def months_in_brief() -> Column:
+    """A home's ``months`` as text that names each once, like ``2024-02, 2024-03 ×2``."""
+
+    def text(run: Column) -> Column:
+        return F.concat_ws(" ×", run.month, F.when(run.n_rows > 1, run.n_rows))
+
+    return F.array_join(F.transform("months", text), ", ")
+
+
+def months_in_full() -> Column:
+    """The same with a month for every row, ``2024-02,2024-03,2024-03``, so without any bound."""
+
+    def text(run: Column) -> Column:
+        return F.repeat(F.concat(run.month, F.lit(",")), run.n_rows.cast("int"))
+
+    return F.rtrim(F.array_join(F.transform("months", text), ""), F.lit(","))
+
+
 def format_items(items: DataFrame) -> DataFrame:
     """Add the :data:`ITEM_TEXTS` to ranked items: whole amounts, and shares with one decimal."""
     value, revenue = F.col("value"), F.col("revenue")
@@ -149,18 +168,14 @@ def _items_of(facts: DataFrame, line: str) -> DataFrame:
 
 
 def _homes_with_months(items: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """The months are spelled out from counts, so a bulk id never has its rows in one place."""
+    """The rows are counted by month first, so a bulk id never has them all in one place."""
     monthly = items.groupBy(*cell, "entity_id", "month").agg(
         F.min("region").alias("region"),
         F.sum("value").alias("value"),
         F.sum("revenue").alias("revenue"),
-        F.count("*").cast("int").alias("n_rows"),
-    )
-    runs = F.transform(
-        F.sort_array(F.collect_list(F.struct("month", "n_rows"))),
-        lambda run: F.repeat(F.concat(run.month, F.lit(",")), run.n_rows),
+        F.count("*").alias("n_rows"),
     )
-    months = F.rtrim(F.array_join(runs, ""), F.lit(",")).alias("months")
+    months = F.sort_array(F.collect_list(F.struct("month", "n_rows"))).alias("months")
     return net_by_home(monthly, cell, months, F.sum("revenue").alias("revenue"))
 
 

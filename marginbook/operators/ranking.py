@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from marginbook.functions.money import or_zero
 from marginbook.functions.names import unused_name
@@ -95,6 +96,15 @@ def top_rows(
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= limit)
 
 
+def smallest_values(value: Column, limit: int) -> Column:
+    """Aggregate to the ``limit`` smallest values that are not null, ascending.
+
+    Its state is a heap of that size, so it combines before the shuffle like a sum. Spark 4.1 has
+    this aggregate for its own libraries but not yet among its SQL functions.
+    """
+    return InternalFunction.collect_top_k(value, limit, reverse=True)
+
+
 def _sums_in_other_slices(
     sliced: DataFrame, group: Sequence[str], weights: dict[str, Column]
 ) -> DataFrame:

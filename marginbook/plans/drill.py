@@ -25,6 +25,7 @@ from marginbook.operators.drill import (
     drill_months,
     format_items,
     in_scopes,
+    months_in_full,
 )
 from marginbook.operators.periods import COMPARISON_PRESETS, months_covered, resolve_presets
 from marginbook.policy import TOTAL
@@ -62,7 +63,8 @@ def drill_period(
     publication = _publication(spark, source, published)
     facts = publication.facts([view], publication.months(period))
     homes = drill_homes(facts, line, _expected_sign(spark, source, line))
-    return as_doubles(homes, *SCOPE, *_ITEM, "months", *_FIGURES)
+    spelled = homes.withColumn("months", months_in_full())
+    return as_doubles(spelled, *SCOPE, *_ITEM, "months", *_FIGURES)
 
 
 def drill_list_formatted(

@@ -32,6 +32,21 @@ def test_a_region_without_revenue_competes_on_amounts_but_not_on_shares(spark):
     assert rows_of(compare.amount_gaps(*inputs), "best_region", "gap_pct") == [("A", 400)]
 
 
+def test_insights_are_worded_one_way_for_incomes_and_another_for_costs(spark, catalog):
+    deals = [
+        deal(region="A", sale_price=1000, buy_price=800, alarms_acc=30),
+        deal(region="B", sale_price=1000, buy_price=812, alarms_acc=18),
+    ]
+    ledger, lines = ledger_of(spark, deals), ["gross_profit", "alarms", "contribution_margin"]
+    statement = ledger.statement(["units", "revenue", *lines], [ACCOUNTING])
+    gaps = compare.share_gaps(statement, ledger.region_entries(), JANUARY, lines)
+    assert rows_of(compare.word_gaps(gaps, catalog), "headline", "best_text", "worst_text") == [
+        ("A is ahead of B by +1.2pp", "20.0%", "18.8%"),
+        ("A is ahead of B by 0.0pp", "17.0%", "17.0%"),
+        ("B is more efficient than A by +1.2pp", "-1.8%", "-3.0%"),
+    ]
+
+
 def test_a_period_drill_skips_zero_rows_and_homes_that_net_to_zero(spark):
     deals = [
         deal(1, "SOUTH", "2024-02-01", holding_admin_acc=5, sale_price=100),
@@ -43,8 +58,17 @@ def test_a_period_drill_skips_zero_rows_and_homes_that_net_to_zero(spark):
     ]
     homes = drill.drill_homes(admin_facts(spark, deals), "holding_admin", "cost", "Total")
     assert rows_of(homes, "entity_id", "region", "months", "value", "revenue") == [
-        (1, "SOUTH", "2024-02,2024-03,2024-03", -8, 150)
+        (1, "SOUTH", [("2024-02", 1), ("2024-03", 2)], -8, 150)
     ]
+    texts = homes.select(drill.months_in_full(), drill.months_in_brief()).first()
+    assert texts == ("2024-02,2024-03,2024-03", "2024-02, 2024-03 ×2")
+
+
+def test_the_months_of_a_bulk_id_are_bounded_by_the_calendar(spark):
+    home = "'accounting' AS view", "7L AS entity_id", "'NORTH' AS region", "1.00 AS revenue"
+    facts = spark.range(200_000).selectExpr(*home, "concat('2024-0', id % 2 + 1) AS month")
+    homes = drill.drill_homes(facts, "revenue", "income", "Total")
+    assert homes.select(drill.months_in_brief()).first() == ("2024-01 ×100000, 2024-02 ×100000",)
 
 
 def test_shares_of_a_cell_that_nets_to_zero_are_zero(spark):
@@ -62,6 +86,21 @@ def test_the_five_largest_can_exceed_the_whole(spark, catalog):
     assert rows_of(summary, *concentration.SUMMARY) == [expected] * 2
 
 
+@pytest.mark.parametrize("regions", ["AAAAAAA", "ABABABA", "AAABBCD", "ABCDEFG"])
+def test_the_five_largest_merge_across_regions_and_a_tie_goes_to_the_smaller_id(
+    spark, catalog, regions
+):
+    costs = {1: 90, 2: 80, 3: 70, 4: 60, None: 50, 6: 50, 5: -50}
+    deals = [deal(home, at, holding_admin_acc=costs[home]) for home, at in zip(costs, regions)]
+    cells = concentration.summarise_months(admin_facts(spark, deals), catalog.only("holding_admin"))
+    expected = (7, -350, pytest.approx(100 * 250 / 350), 1, 50)
+    assert rows_of(cells.where("is_total"), *concentration.SUMMARY) == [expected]
+
+
+def test_no_lines_give_no_summaries(spark, catalog):
+    assert concentration.summarise_months(admin_facts(spark, [deal()]), catalog.only()).isEmpty()
+
+
 def test_a_period_report_lists_twenty_homes_with_their_regions(spark, catalog):
     facts = admin_facts(spark, [deal(n, holding_admin_acc=-1000.5 * n) for n in range(1, 24)])
     largest = anomalies.largest_period_anomalies(facts, catalog.only("holding_admin"))

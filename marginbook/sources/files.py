@@ -1,5 +1,8 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
+import errno
+import logging
+import os
 from hashlib import sha256
 from itertools import groupby
 from posixpath import basename, dirname
@@ -7,8 +10,14 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+#: Hadoop's name for a write that an object store refuses if the object exists.
+_CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -36,15 +45,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file that appears whole or not at all; an existing file is an error."""
+    """Create a UTF-8 file that appears whole or not at all.
+
+    Of writers that race for a path, exactly one succeeds and the others get ``FileExistsError``.
+    The storage decides that in one step: an object store by a conditional write, a local or mounted
+    disk by a hard link, and HDFS and its like by a rename that never replaces.
+    """
     file_system, location = locate(spark, path)
-    _, hidden = locate(spark, f"{location.getParent().toString()}/.{uuid4().hex}")
-    stream = file_system.create(hidden, False)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(hidden, location):
+    if file_system.hasPathCapability(location, _CREATE_IF_ABSENT):
+        has_won = _put_if_absent(file_system, location, text)
+    else:
+        _, staged = locate(spark, f"{location.getParent().toString()}/.{uuid4().hex}")
+        try:
+            _write(file_system.create(staged, False), text)
+            has_won = _claim(file_system, staged, location)
+        finally:
+            file_system.delete(staged, False)
+    if not has_won:
         raise FileExistsError(path)
 
 
@@ -69,3 +86,36 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as it knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _write(stream: JavaObject, text: str) -> None:
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def _put_if_absent(file_system: JavaObject, location: JavaObject, text: str) -> bool:
+    try:
+        _write(file_system.createFile(location).must(_CREATE_IF_ABSENT, True).build(), text)
+    except Py4JJavaError:
+        if not file_system.exists(location):
+            raise
+        return False
+    return True
+
+
+def _claim(file_system: JavaObject, staged: JavaObject, location: JavaObject) -> bool:
+    """Give a staged file its real name, unless that is taken. A local rename would replace."""
+    if file_system.getUri().getScheme() == "file":
+        paths = [file_system.makeQualified(path).toUri().getPath() for path in (staged, location)]
+        try:
+            os.link(*paths)
+            return True
+        except FileExistsError:
+            return False
+        except OSError as error:
+            if error.errno not in (errno.EPERM, errno.ENOSYS, errno.ENOTSUP):
+                raise
+            log.warning("no hard links at %s, so racing writers cannot be told apart", paths[1])
+    return not file_system.exists(location) and file_system.rename(staged, location)

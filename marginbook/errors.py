@@ -9,6 +9,10 @@ class MissingInputError(MarginbookError, FileNotFoundError):
     """A table, snapshot or publication that a job needs does not exist."""
 
 
+class RetiredReleaseError(MissingInputError):
+    """A release was asked for that a clean-up has retired."""
+
+
 class MissingColumnsError(MarginbookError, ValueError):
     """An input lacks columns that a job needs."""
 
@@ -25,5 +29,9 @@ class PartialPublicationError(MarginbookError, ValueError):
     """A job would replace a publication with one that lacks some of its tables."""
 
 
+class IncompatibleStateError(MarginbookError, ValueError):
+    """A job cannot carry on from the tables that it finds in its folder."""
+
+
 class SettingsError(MarginbookError, ValueError):
     """A settings file cannot be read, or holds something that is not a setting."""

@@ -12,6 +12,12 @@ def array_of(values: Iterable[object], element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin`` for whole numbers, but quick for thousands. It reaches the file scan."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def table_of(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A constant table. Unlike ``createDataFrame``, reading it starts no Python workers."""
     return spark.range(0, 1, 1, 1).select(F.inline(array_of(rows, f"struct<{schema}>")))

@@ -1,118 +1,190 @@
 """Keeping a stored statement current by applying differences instead of starting over.
 
-Beside the ``statement`` the job keeps its exact ``label_sums``, both by month, the current
-``regions`` and the changes it has ``adopted``. A batch updates all of them in one release.
+A batch updates all of these tables in one release::
+
+    statement, region_sums      by month: the figures, and the exact sums behind them
+    label_counts, label_sums    by label: what decides its region, and what would move with it
+    originals, adopted          by home: its rows in the tracker, and the changes that replaced them
+
+The first two are rewritten for the months that the batch affects. The others are only appended to,
+and read for the batch's own labels and homes (see :mod:`marginbook.sources.keyed`).
 """
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.chart import UNITS
-from marginbook.functions.months import month_of
-from marginbook.operators.changes import is_delete, latest_changes, newer_changes, received_months
-from marginbook.operators.extract import extract_deals
+from marginbook.chart import ACCOUNTING, UNITS
+from marginbook.errors import IncompatibleStateError
+from marginbook.operators.changes import (
+    is_delete,
+    latest_changes,
+    newer_changes,
+    received_before,
+    received_months,
+)
+from marginbook.operators.extract import extract_deals, statement_inputs
 from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import add_up, sum_blocks
-from marginbook.operators.periods import sold_deals
-from marginbook.operators.regions import filled_label
-from marginbook.operators.restatement import LABEL_KEY, regions_of
+from marginbook.operators.periods import months_of, sold_deals
+from marginbook.operators.regions import count_labels, filled_label, region_of_label
+from marginbook.operators.restatement import LABEL_KEY
 from marginbook.operators.statement import close_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
+from marginbook.sources.keyed import KeyedTable
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import materialize, short_lived_steps
 
 log = logging.getLogger(__name__)
 
+_COUNTS = ("n_rows", "labelled")
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("label").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _add_sums(sums: DataFrame) -> DataFrame:
+    return signed(add_up(sums, ["label", "month"], factor="sign"))
+
+
+_LABEL_COUNTS = KeyedTable("label_counts", "label", _add_counts, rows_per_group=256)
+_LABEL_SUMS = KeyedTable("label_sums", "label", _add_sums)
+_ORIGINALS = KeyedTable("originals", "entity_id")
+_ADOPTED = KeyedTable("adopted", "entity_id", latest_changes)
+
 
 def refresh_incrementally(
     tracker: DataFrame, changes: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> Release:
     """Publish the tracker's statement if there is none yet, then apply the feed month by month.
 
-    ``tracker`` is the table as it was when the feed began, on every run. A month of arrivals that
-    is already applied is skipped, unless more changes have arrived in it since.
+    ``tracker`` is the table as it was when the feed began; only the first run reads it. A month of
+    arrivals that is already applied is skipped, unless more changes have arrived in it since.
     """
     release = Release.latest(tracker.sparkSession, folder)
     if not release.number:
-        with short_lived_steps(release.spark):
-            opening = apply_rows(release, tracker.withColumn("sign", F.lit(1)), policy)
+        with short_lived_steps():
+            opening = release.with_each(
+                lambda draft: apply_rows(draft, signed(tracker), policy),
+                lambda draft: _store_originals(draft, tracker),
+            )
         release = opening.with_notes(applied={}).publish()
 
     for month, size in received_months(changes).items():
         if release.notes["applied"].get(month) == size:
             continue
-        batch = changes.where(month_of("received_at") == month)
-        with short_lived_steps(release.spark):
-            draft, signed_rows = adopt_changes(release, batch, tracker)
-            draft = apply_rows(draft, signed_rows, policy)
+        batch = changes.where(~received_before(month) & received_before(month, months_later=1))
+        with short_lived_steps():
+            draft = apply_rows(*adopt_changes(release, batch), policy)
         release = draft.with_notes(applied={**release.notes["applied"], month: size}).publish()
         log.info("applied the %d changes of %s", size, month)
     return release
 
 
-def adopt_changes(
-    draft: Release, changes: DataFrame, tracker: DataFrame | None = None
-) -> tuple[Release, DataFrame]:
+def adopt_changes(draft: Release, changes: DataFrame) -> tuple[Release, DataFrame]:
     """Store the changes that beat all earlier ones, and say what they do to the tracker.
 
     The rows returned have ``sign`` 1 if they enter the tracker and -1 if they leave it. Deletes
     are stored too, so that a late edit cannot revive a home.
     """
-    draft = draft.compacted("adopted", latest_changes)
-    earlier = draft.read("adopted") if "adopted" in draft.tables else changes.limit(0)
-    draft = draft.with_more_rows("adopted", newer_changes(changes, earlier))
-    fresh = draft.last_written("adopted")
-
-    replaced = Lookup(fresh.selectExpr("replaces AS change_id").dropna())
-    superseded = replaced.join_to(earlier, ["change_id"], "left_semi")
-    parts = [(fresh.where(~is_delete()), 1), (superseded.where(~is_delete()), -1)]
-    if tracker is not None:
+    homes = Lookup(changes.select("entity_id").distinct())
+    earlier = _ADOPTED.fetch(draft, homes) if _ADOPTED.name in draft.tables else changes.limit(0)
+    draft = _ADOPTED.append(draft, newer_changes(changes, earlier), homes.n_rows)
+    fresh = draft.last_written(_ADOPTED.name)
+
+    superseded = earlier.join(fresh.selectExpr("replaces AS change_id"), "change_id", "semi")
+    parts = [signed(fresh.where(~is_delete())), signed(superseded.where(~is_delete()), -1)]
+    if _ORIGINALS.name in draft.tables:
         first_edited = Lookup(fresh.where(F.col("replaces").isNull()).select("entity_id"))
-        parts.append((first_edited.join_to(tracker, ["entity_id"], "left_semi"), -1))
-    signed = (rows.withColumn("sign", F.lit(sign)) for rows, sign in parts)
-    return draft, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), signed)
+        parts.append(signed(_ORIGINALS.fetch(draft, first_edited), -1))
+    return draft, _union(parts)
 
 
 def current_deals(release: Release) -> DataFrame:
     """The latest row of every home that the adopted changes have edited and not deleted."""
-    return latest_changes(release.read("adopted")).where(~is_delete()).drop("replaces")
+    return _ADOPTED.read(release).where(~is_delete()).drop("replaces")
 
 
 def apply_rows(draft: Release, signed_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> Release:
     """Add tracker rows to the stored statement (``sign`` 1) or take them out of it (-1).
 
     Only two kinds of month are rewritten: those of the rows themselves, and those of a label that
-    has become or ceased to be a region of its own.
+    has become or ceased to be a region of its own. Only such a label has its sums read.
     """
+    if "statement" in draft.tables and draft.notes.get("policy") != repr(policy):
+        raise IncompatibleStateError(
+            f"the statement in {draft.folder} was begun under other rules; choose a new folder"
+        )
     sold = sold_deals(extract_deals(signed_rows, policy))
-    parts = materialize(sum_blocks(sold, [*LABEL_KEY, "sign"]))
-    touched = _months_of(parts)
-    if "label_sums" in draft.tables:
-        stored = draft.read("label_sums").where(F.col("month").isin(touched))
-        parts = parts.unionByName(stored.withColumn("sign", F.lit(1)))
-    updated = add_up(parts, LABEL_KEY, factor="sign").where(F.col(UNITS) > 0)
-    draft = draft.with_parts("label_sums", updated.hint("rebalance", "month"), touched.__contains__)
-
-    sums = draft.read("label_sums")
-    regions, affected = regions_of(sums, policy), touched
-    if "regions" in draft.tables:
-        sightings = draft.read("regions").union(regions.table).groupBy("region").count()
-        has_moved = filled_label("raw_region", policy) == F.col("region")
-        affected = touched | _months_of(sums.join(sightings.where("count = 1"), has_moved, "semi"))
-    months = sorted(affected)
-
-    def rewrite_months(draft: Release) -> Release:
-        statement = close_statement(regions.assign(sums.where(F.col("month").isin(months))))
-        by_month = statement.hint("rebalance", "month")
-        return draft.with_parts("statement", by_month, affected.__contains__)
+    sums = materialize(sum_blocks(sold, [*LABEL_KEY, "sign"]))
+    sales = sums.where(F.col("view") == ACCOUNTING).withColumn("sales", F.expr(f"{UNITS} * sign"))
+    counts = Lookup(count_labels(sales, policy, "sales"))
+    sums = sums.withColumn("label", filled_label("raw_region", policy)).drop("raw_region")
+
+    def restate(draft: Release) -> Release:
+        return _shift_regions(draft, _by_region(draft, sums, _place_labels(draft, counts, policy)))
+
+    return draft.with_notes(policy=repr(policy)).with_each(
+        restate,
+        lambda draft: _LABEL_COUNTS.append(draft, counts.table, counts.n_rows),
+        lambda draft: _LABEL_SUMS.append(draft, sums, sums.count()),
+    )
+
+
+def signed(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """The rows with a ``sign``: 1 to add them to a stored figure, -1 to take them out of it."""
+    return rows.withColumn("sign", F.lit(sign))
+
+
+def _store_originals(draft: Release, tracker: DataFrame) -> Release:
+    """Keep the sales that an edit could replace, so that no batch has to scan the tracker."""
+    editable = statement_inputs(tracker).where("invoice_date IS NOT NULL AND entity_id IS NOT NULL")
+    return _ORIGINALS.append(draft, editable, tracker.count())
+
+
+def _place_labels(before: Release, counts: Lookup, policy: Policy) -> Lookup:
+    """Each label of a batch with its ``region``, and the one it ``leaves`` if that is another."""
+    rows = counts.table.withColumn("is_stored", F.lit(False))
+    if _LABEL_COUNTS.name in before.tables:
+        stored = _LABEL_COUNTS.fetch(before, counts.select("label"))
+        rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    old_rows, old_labelled = (F.sum(F.when(F.col("is_stored"), F.col(name))) for name in _COUNTS)
+    old, new = region_of_label(old_labelled, policy), region_of_label(F.sum("labelled"), policy)
+    leaves = F.when((old_rows > 0) & (old != new), old)
+    return Lookup(rows.groupBy("label").agg(new.alias("region"), leaves.alias("leaves")))
+
+
+def _by_region(before: Release, sums: DataFrame, labels: Lookup) -> DataFrame:
+    """What each region gains or loses: the batch's sums, and all earlier ones of a moved label."""
+    parts = [labels.join_to(sums, ["label"])]
+    moved = labels.table.where(F.col("leaves").isNotNull())
+    if _LABEL_SUMS.name in before.tables and not moved.isEmpty():
+        history = _LABEL_SUMS.fetch(before, Lookup(moved))
+        parts += [history, history.withColumns({"region": F.col("leaves"), "sign": -F.col("sign")})]
+    return _union(parts)
+
+
+def _shift_regions(draft: Release, shifts: DataFrame) -> Release:
+    """Add signed sums to those of their regions, and rewrite the months that they are in."""
+    months = months_of(shifts)
+    if "region_sums" in draft.tables:
+        stored = draft.read("region_sums").where(F.col("month").isin(months))
+        shifts = _union([shifts, signed(stored)])
+
+    def rewrite(draft: Release, name: str, rows: DataFrame) -> Release:
+        by_month = rows.where(F.col(UNITS) > 0).hint("rebalance", "month")
+        return draft.with_parts(name, by_month, months.__contains__)
 
+    sums = add_up(shifts, ["region", "month"], factor="sign")
     return draft.with_notes(rewritten_months=months).with_each(
-        rewrite_months, lambda draft: draft.with_table("regions", regions.table)
+        lambda draft: rewrite(draft, "region_sums", sums),
+        lambda draft: rewrite(draft, "statement", close_statement(shifts, factor="sign")),
     )
 
 
-def _months_of(rows: DataFrame) -> set[str]:
-    return {row.month for row in rows.select("month").distinct().collect()}
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

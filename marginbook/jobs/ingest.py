@@ -31,7 +31,7 @@ def ingest_files(lines: DataFrame, folder: str) -> Release:
     if "file_path" not in lines.columns:
         lines = lines.withColumn("file_path", F.col("file_name"))
     size = F.sum(or_zero(F.octet_length("payload")) + 1).alias("n_bytes")
-    with short_lived_steps(release.spark):
+    with short_lived_steps():
         origins = materialize(lines.groupBy("file_path").agg(size))
         if "origins" in release.tables:
             known = release.read("origins")

@@ -27,6 +27,12 @@ def received_months(changes: DataFrame) -> dict[str, int]:
     return dict(sorted(changes.groupBy(month_of("received_at")).count().collect()))
 
 
+def received_before(month: str, months_later: int = 0) -> Column:
+    """Whether a change arrived before a month, or a later one, began. This reaches the scan."""
+    start = F.add_months(F.lit(f"{month}-01").cast("date"), months_later)
+    return F.col("received_at") < start.cast("timestamp_ntz")
+
+
 def latest_changes(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The winning change of each home, or of each home and value of further columns."""
     newest_first = [F.desc(name) for name in EDIT_ORDER]
@@ -45,14 +51,12 @@ def merge_changes(tracker: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def newer_changes(changes: DataFrame, adopted: DataFrame) -> DataFrame:
-    """The winners among ``changes`` that also beat every change adopted so far.
+    """The winners among ``changes`` that also beat their homes' ``adopted`` changes.
 
     ``replaces`` is the id of the adopted change that each one supersedes, null for a first edit.
     """
     edit = F.struct(*EDIT_ORDER)
-    homes = Lookup(changes.select("entity_id").distinct())
-    rivals = homes.join_to(adopted.select("entity_id", *EDIT_ORDER), ["entity_id"], "semi")
-    held = rivals.groupBy("entity_id").agg(F.max(edit).alias("held"))
+    held = adopted.groupBy("entity_id").agg(F.max(edit).alias("held"))
     return (
         latest_changes(changes)
         .join(held, "entity_id", "left")

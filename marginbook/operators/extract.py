@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import AMOUNT, amount, or_zero
 from marginbook.policy import DEFAULT_POLICY, Policy
+from marginbook.sources.schemas import COST_COLUMNS, PRICE_COLUMNS
 from marginbook.sources.tables import require_columns
 
 _INPUTS = (
@@ -41,6 +42,12 @@ def extract_deals(tracker: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
+def statement_inputs(tracker: DataFrame) -> DataFrame:
+    """Only those of the tracker's columns that the extract or some line reads."""
+    needed = {*_INPUTS, *PRICE_COLUMNS, *COST_COLUMNS}
+    return tracker.select(*(name for name in tracker.columns if name in needed))
+
+
 def is_vat_exempt(policy: Policy = DEFAULT_POLICY) -> Column:
     """Whether the deal is of the exempt type. A deal of unknown type is not."""
     return F.col("deal_type").eqNullSafe(policy.vat_exempt_deal_type)

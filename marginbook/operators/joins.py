@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,9 +25,17 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         size = Observation()
-        self.table = materialize(table.observe(size, F.sum(_row_bytes(table)).alias("bytes")))
+        measures = F.count("*").alias("rows"), F.sum(_row_bytes(table)).alias("bytes")
+        self.table = materialize(table.observe(size, *measures))
+        self.n_rows: int = size.get["rows"]
         self.n_bytes: int = size.get["bytes"] or 0
 
+    def select(self, *columns: str) -> Self:
+        """The same rows with fewer columns, taken to be no smaller."""
+        narrower = copy(self)
+        narrower.table = self.table.select(*columns)
+        return narrower
+
     @property
     def is_empty(self) -> bool:
         """Whether the table has no rows."""

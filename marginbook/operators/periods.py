@@ -145,9 +145,15 @@ def count_months(deals: DataFrame) -> DataFrame:
     return counts.select(month_of("start").alias("month"), F.col("count").alias("n_rows"))
 
 
-def as_profile(deals: DataFrame) -> DataFrame:
+def months_of(rows: DataFrame) -> list[str]:
+    """The distinct values of ``month``, ascending."""
+    return sorted(month for (month,) in rows.select("month").distinct().collect())
+
+
+def as_profile(deals: DataFrame, *keep: str) -> DataFrame:
     """Each deal's label, with the ``n_rows`` and the first and last invoice that it stands for."""
-    return deals.selectExpr("region", "invoice_date", "invoice_date AS last_date", "1L AS n_rows")
+    extent = "invoice_date", "invoice_date AS last_date", "1L AS n_rows"
+    return deals.selectExpr(*keep, "region", *extent)
 
 
 def condense_profile(profile: DataFrame, *by: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import or_zero
@@ -22,30 +22,38 @@ def filled_label(label: Column | str, policy: Policy = DEFAULT_POLICY) -> Column
     return F.coalesce(label, F.lit(policy.default_region))
 
 
-def map_labels(
+def count_labels(
     sales: DataFrame, policy: Policy = DEFAULT_POLICY, count: str | None = None
 ) -> DataFrame:
-    """Decide where each label is reported: ``label``, ``n_rows`` and ``region``.
+    """Each ``label`` with its sold deals (``n_rows``), and those of them that are ``labelled``.
 
     ``sales`` has a ``raw_region`` and stands for one sold deal per row, or for as many as its
-    ``count`` column says. Unlabelled deals follow the default region but do not help it over the
-    threshold.
+    ``count`` column says. Unlabelled deals follow the default region.
     """
     deals = F.col(count) if count else F.lit(1)
-    is_rare = F.col("labelled").between(1, policy.min_rows_per_region - 1)
-    is_rare &= ~F.col("label").isin(*policy.always_shown_regions)
-    return (
-        sales.groupBy(filled_label("raw_region", policy).alias("label"))
-        .agg(
-            F.sum(deals).alias("n_rows"),
-            F.sum(F.when(F.col("raw_region").isNotNull(), deals)).alias("labelled"),
-        )
-        .select("label", "n_rows", F.when(is_rare, OTHER).otherwise(F.col("label")).alias("region"))
+    return sales.groupBy(filled_label("raw_region", policy).alias("label")).agg(
+        F.sum(deals).alias("n_rows"),
+        F.sum(F.when(F.col("raw_region").isNotNull(), deals)).alias("labelled"),
     )
 
 
+def region_of_label(labelled: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """Where ``label`` is reported. Unlabelled deals do not help a region over the threshold."""
+    is_rare = labelled.between(1, policy.min_rows_per_region - 1)
+    is_rare &= ~F.col("label").isin(*policy.always_shown_regions)
+    return F.when(is_rare, OTHER).otherwise(F.col("label"))
+
+
+def map_labels(
+    sales: DataFrame, policy: Policy = DEFAULT_POLICY, count: str | None = None
+) -> DataFrame:
+    """Decide where each label is reported: ``label``, ``n_rows`` and ``region``."""
+    region = region_of_label(F.col("labelled"), policy).alias("region")
+    return count_labels(sales, policy, count).select("label", "n_rows", region)
+
+
 class Regions:
-    """The reporting regions, decided from all ``sales`` as in :func:`map_labels`.
+    """The reporting regions, decided from all ``sales`` as in :func:`count_labels`.
 
     ``table`` has each ``region`` and its sold deals (``n_rows``). It leaves out the one-off labels,
     which grow with the tracker, so it is usually a short list that goes into plans as a constant.
@@ -82,6 +90,13 @@ class Regions:
         """The regions and their total: ``region``, ``is_total`` and ``n_rows``."""
         return with_total_entry(self.table)
 
+    def numbered_entries(self) -> DataFrame:
+        """The :meth:`entries` with their ``region_order``. A short list is ranked in one task."""
+        if self._listed is None:
+            return number_regions(self.entries())
+        place = F.row_number().over(Window.orderBy(catalog_position()))
+        return self.entries().withColumn("region_order", place)
+
 
 def with_total_entry(regions: DataFrame) -> DataFrame:
     """Regions with their ``n_rows``, and one more entry for their total."""

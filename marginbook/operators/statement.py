@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
-from marginbook.chart import LINES, UNITS, VIEWS, lines_among
+from marginbook.chart import ACCOUNTING, LINES, UNITS, VIEWS, lines_among
 from marginbook.functions.literals import array_of
 from marginbook.functions.money import CELL_VALUE, or_zero, ratio
 from marginbook.functions.text import or_dash, percent_text, thousands_text, whole_text
@@ -29,11 +29,14 @@ def build_statement(
 
 
 def close_statement(
-    block_sums: DataFrame, lines: Sequence[str] = LINES, views: Sequence[str] = VIEWS
+    block_sums: DataFrame,
+    lines: Sequence[str] = LINES,
+    views: Sequence[str] = VIEWS,
+    factor: str | None = None,
 ) -> DataFrame:
-    """The statement from block sums that have a ``region`` and a ``month``."""
+    """The statement from block sums with a ``region``, a ``month`` and perhaps a ``factor``."""
     key = ["region", "is_total", "month"]
-    return finish_lines(add_up(with_total(block_sums), key), key, lines, views)
+    return finish_lines(add_up(with_total(block_sums), key, factor=factor), key, lines, views)
 
 
 def statement_cells(statement: DataFrame) -> DataFrame:
@@ -54,6 +57,19 @@ def unnest_statement(nested: DataFrame) -> DataFrame:
     return months.select(*MONTH_KEY, "lines.*")
 
 
+def control_totals() -> dict[str, Column]:
+    """Aggregates that a nested statement can be checked by: its cells and all its booked margin."""
+    margin = (
+        "aggregate(map_values(months), CAST(0 AS decimal(28,2)), "
+        "(so_far, lines) -> CAST(so_far + lines.contribution_margin AS decimal(28,2)))"
+    )
+    booked = F.expr(f"IF(is_total AND view = '{ACCOUNTING}', {margin}, NULL)")
+    return {
+        "statement_cells": or_zero(F.sum(F.size("months"))) * len(LINES),
+        "contribution_margin": or_zero(F.sum(booked)),
+    }
+
+
 def sum_months(statement: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up the months of each view and region, and count them in ``n_months``.
 

@@ -40,8 +40,10 @@ class Publication:
         self.release = release
 
     @classmethod
-    def open(cls, spark: SparkSession, output: str) -> Self:
-        """The newest publication in a refresh's output folder."""
+    def open(cls, spark: SparkSession, output: str, number: int | None = None) -> Self:
+        """The newest publication in a refresh's output folder, or an earlier one that is kept."""
+        if number is not None:
+            return cls(Release.numbered(spark, publication_folder(output), number))
         release = Release.latest(spark, publication_folder(output))
         if not release.number:
             raise MissingInputError(f"nothing is published in {output}; run a refresh first")

@@ -2,31 +2,35 @@
 
 A job writes its tables to new folders and then creates one small manifest that names them::
 
-    <folder>/data/<table>-<random>/...    Parquet or JSON, never changed once written
-    <folder>/releases/00000007.json       the tables and notes of the seventh release
+    <folder>/data/00000007-<table>-<random>/    Parquet or JSON, written for the seventh release
+    <folder>/releases/00000007.json             that release's tables and notes
+    <folder>/retired/00000007                   there once its data is no longer kept
 
 Readers follow the newest manifest. A job that stops early leaves no manifest, so the release
-before it stays in force and the job can simply be run again. Nothing is overwritten or deleted;
-:func:`unused_folders` tells a retention job what may go. One job writes to a folder at a time.
+before it stays in force and the job can simply be run again. Of two jobs that publish at the same
+time, exactly one succeeds. Nothing is overwritten; :mod:`marginbook.sources.retention` frees what
+is no longer needed.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from itertools import count
 from typing import Any, Self
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginbook.concurrency import side_by_side
-from marginbook.errors import ConcurrentWriteError, MissingInputError
-from marginbook.sources import files
+from marginbook.errors import ConcurrentWriteError, MissingInputError, RetiredReleaseError
+from marginbook.sources import files, ownership
 
 _COMPACT_AFTER_APPENDS = 32
+#: Parquet keeps the range of each row group and page, so small ones let readers skip more.
+_FINE_GRAINED = {"parquet.block.row.count.limit": 2**15, "parquet.page.row.count.limit": 2**10}
 
 Part = str | int
 
@@ -37,7 +41,8 @@ class Table:
 
     ``folders`` maps each data folder to the *parts* that are read from it, or to ``None`` for all
     its rows. A part is a value of the last partition column, usually a month. ``merges`` says how
-    often the rows of a folder have been compacted.
+    often the rows of a folder have been compacted. A keyed table instead has the number of rows and
+    files of each folder in ``runs``.
     """
 
     format: str
@@ -45,6 +50,7 @@ class Table:
     partition_by: list[str]
     folders: dict[str, list[Part] | None]
     merges: dict[str, int] = field(default_factory=dict)
+    runs: dict[str, list[int]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -67,31 +73,45 @@ class Release:
         manifests = files.list_names(spark, f"{folder}/releases")
         if not manifests:
             return cls(spark, folder)
-        return cls.numbered(spark, folder, int(manifests[-1].removesuffix(".json")))
+        return cls.recorded(spark, folder, int(manifests[-1].removesuffix(".json")))
 
     @classmethod
     def numbered(cls, spark: SparkSession, folder: str, number: int) -> Self:
-        """An earlier or the current release."""
-        manifest = json.loads(files.read_text(spark, _manifest_path(folder, number)))
+        """An earlier or the current release. One that has been retired is an error."""
+        release = cls.recorded(spark, folder, number)
+        release._refuse_if_retired()
+        return release
+
+    @classmethod
+    def recorded(cls, spark: SparkSession, folder: str, number: int) -> Self:
+        """What the manifest says of a release, even if it has been retired."""
+        path = _manifest_path(folder, number)
+        if not files.exists(spark, path):
+            raise MissingInputError(f"there is no release {number} in {folder}")
+        manifest = json.loads(files.read_text(spark, path))
         tables = {name: Table(**table) for name, table in manifest["tables"].items()}
         return cls(spark, folder, number, tables, manifest["notes"])
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table with the schema that the manifest declares."""
+    @property
+    def is_retired(self) -> bool:
+        """Whether the release's data is no longer kept."""
+        return files.exists(self.spark, self._retirement_path)
+
+    def retire(self) -> None:
+        """Refuse all further reads of this release, ahead of freeing its data."""
+        with suppress(FileExistsError):
+            files.create_text(self.spark, self._retirement_path, "")
+
+    def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """Read a table, or some of its folders, with the schema that the manifest declares."""
         if name not in self.tables:
             raise MissingInputError(f"no {name} table has been published in {self.folder}")
         table = self.tables[name]
-        reader = self.spark.read.format(table.format).schema(StructType.fromJson(table.schema))
-        reader = reader.option("mode", "FAILFAST")
-        if not table.partition_by:
-            return reader.load([f"{self.folder}/{path}" for path in table.folders])
-        part = F.col(table.partition_by[-1])
-        parts = (
-            reader.load(f"{self.folder}/{path}").where(F.lit(held is None) | part.isin(held or []))
-            for path, held in table.folders.items()
-        )
-        columns = [column["name"] for column in table.schema["fields"]]
-        return reduce(DataFrame.union, (rows.select(*columns) for rows in parts))
+        try:
+            return self._load(table, list(table.folders) if folders is None else folders)
+        finally:
+            # Asking after the files are listed ensures that none had been freed by then.
+            self._refuse_if_retired()
 
     def emptied(self) -> Self:
         """Start afresh: nothing of this release carries over to the next."""
@@ -99,15 +119,14 @@ class Release:
 
     def with_table(self, name: str, rows: DataFrame, file_format: str = "parquet") -> Self:
         """Add a table, or replace it whole."""
-        path = self._write(name, rows, file_format, [])
-        return self._with(name, Table(file_format, rows.schema.jsonValue(), [], {path: None}))
+        path = self.write_folder(name, rows, file_format)
+        return self.with_entry(name, Table(file_format, rows.schema.jsonValue(), [], {path: None}))
 
-    def with_more_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
-        """Append to a table, starting it if need be."""
-        new = Table("parquet", rows.schema.jsonValue(), list(partition_by), {})
-        table = self.tables.get(name, new)
-        path = self._write(name, rows, table.format, table.partition_by)
-        return self._with(name, replace(table, folders={**table.folders, path: None}))
+    def with_more_rows(self, name: str, rows: DataFrame) -> Self:
+        """Append to a table, starting it if need be. A new column is null in the earlier rows."""
+        table = self.extended_table(name, rows)
+        path = self.write_folder(name, rows, table.format)
+        return self.with_entry(name, replace(table, folders={**table.folders, path: None}))
 
     def with_parts(
         self,
@@ -116,14 +135,18 @@ class Release:
         replaces: Callable[[Part], bool] = lambda part: True,
         partition_by: Sequence[str] = ("month",),
         file_format: str = "parquet",
+        cluster_by: Sequence[str] = (),
     ) -> Self:
         """Replace some parts (by default all) of a partitioned table.
 
         A replaced part that ``rows`` lacks disappears. The files of other parts stay as they are.
+        Within each file, rows are sorted by ``cluster_by``, so that a filter on it skips the rest.
         """
         written = Observation()
         observed = rows.observe(written, F.collect_set(partition_by[-1]).alias("parts"))
-        path = self._write(name, observed, file_format, partition_by)
+        ordered = observed.sortWithinPartitions(*partition_by, *cluster_by)
+        options = _FINE_GRAINED if cluster_by else None
+        path = self.write_folder(name, ordered, file_format, partition_by, options)
         parts = set(written.get["parts"])
         earlier = self.tables[name].folders if name in self.tables else {}
         folders = {
@@ -133,7 +156,7 @@ class Release:
         }
         folders[path] = sorted(parts)
         schema = rows.schema.jsonValue()
-        return self._with(name, Table(file_format, schema, list(partition_by), folders))
+        return self.with_entry(name, Table(file_format, schema, list(partition_by), folders))
 
     def with_each(self, *steps: Callable[[Self], Self]) -> Self:
         """Take several steps side by side. No two of them may change the same table or note."""
@@ -143,10 +166,8 @@ class Release:
             notes.update(item for item in draft.notes.items() if item not in self.notes.items())
         return replace(self, tables=tables, notes=notes)
 
-    def compacted(
-        self, name: str, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> Self:
-        """Merge the folders that many appends have left, passing their rows through ``tidy``.
+    def compacted(self, name: str) -> Self:
+        """Merge the folders that many appends have left.
 
         Only folders that have been merged equally often are put together, so a row is rewritten a
         logarithmic number of times however long the table grows.
@@ -157,16 +178,15 @@ class Release:
             alike = [path for path in table.folders if table.merges.get(path, 0) == merges]
             if len(alike) < _COMPACT_AFTER_APPENDS:
                 break
-            rows = tidy(draft._read_folders(name, alike)).hint("rebalance", *table.partition_by)
-            merged = draft._write(name, rows, table.format, table.partition_by)
+            merged = draft.write_folder(name, draft.read(name, alike).hint("rebalance"))
             left = {path: table.merges.get(path, 0) for path in table.folders if path not in alike}
             left[merged] = merges + 1
-            draft = draft._with(name, replace(table, folders=dict.fromkeys(left), merges=left))
+            draft = draft.with_entry(name, replace(table, folders=dict.fromkeys(left), merges=left))
         return draft
 
     def last_written(self, name: str) -> DataFrame:
         """Only the rows that the latest write added to a table."""
-        return self._read_folders(name, list(self.tables[name].folders)[-1:])
+        return self.read(name, list(self.tables[name].folders)[-1:])
 
     def with_notes(self, **notes: Any) -> Self:
         """Add or replace small JSON-serialisable values that are kept in the manifest."""
@@ -183,20 +203,54 @@ class Release:
             raise ConcurrentWriteError(f"another job has published in {self.folder}") from error
         return release
 
-    def _read_folders(self, name: str, paths: Sequence[str]) -> DataFrame:
-        table = self.tables[name]
-        folders = {path: table.folders[path] for path in paths}
-        return self._with(name, replace(table, folders=folders)).read(name)
+    def write_folder(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ) -> str:
+        """Write rows for the next release to a new data folder, and return its relative path."""
+        prefix = f"{self.number + 1:08d}-{name}"
+        path = f"data/{ownership.new_folder(self.spark, f'{self.folder}/data', prefix)}"
+        writer = rows.write.format(file_format).options(**(options or {}))
+        writer.partitionBy(*partition_by).save(f"{self.folder}/{path}")
+        return path
+
+    def extended_table(self, name: str, rows: DataFrame) -> Table:
+        """A table's entry, or a new one, with a schema that has all the columns of ``rows`` too."""
+        table = self.tables.get(name, Table("parquet", StructType().jsonValue(), [], {}))
+        known = StructType.fromJson(table.schema)
+        added = [column for column in rows.schema if column.name not in known.names]
+        return replace(table, schema=StructType([*known, *added]).jsonValue())
 
-    def _with(self, name: str, table: Table) -> Self:
+    def with_entry(self, name: str, table: Table) -> Self:
+        """Add or replace a table whose folders are already written."""
         return replace(self, tables={**self.tables, name: table})
 
-    def _write(
-        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]
-    ) -> str:
-        path = f"data/{name}-{uuid4().hex}"
-        rows.write.format(file_format).partitionBy(*partition_by).save(f"{self.folder}/{path}")
-        return path
+    @property
+    def _retirement_path(self) -> str:
+        return f"{self.folder}/retired/{self.number:08d}"
+
+    def _refuse_if_retired(self) -> None:
+        if self.is_retired:
+            raise RetiredReleaseError(
+                f"release {self.number} of {self.folder} has been retired; open a newer one"
+            )
+
+    def _load(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        reader = self.spark.read.format(table.format).schema(schema).option("mode", "FAILFAST")
+        if not table.partition_by:
+            paths = [f"{self.folder}/{path}" for path in folders]
+            return reader.load(paths, recursiveFileLookup=True)
+
+        def held_rows(path: str) -> DataFrame:
+            rows, held = reader.load(f"{self.folder}/{path}"), table.folders[path]
+            return rows.where(F.col(table.partition_by[-1]).isin(held)).select(*schema.names)
+
+        return reduce(DataFrame.union, map(held_rows, folders))
 
 
 def publish_table(
@@ -207,20 +261,10 @@ def publish_table(
     return draft.publish().read(name)
 
 
-def unused_folders(spark: SparkSession, folder: str, keep: int = 2) -> list[str]:
-    """The data folders that none of the ``keep`` newest releases reads.
-
-    Ask while no job is writing: the folders of an unfinished run count as unused.
-    """
-    newest = Release.latest(spark, folder).number
-    used = {
-        path
-        for number in range(max(newest - keep, 0) + 1, newest + 1)
-        for table in Release.numbered(spark, folder, number).tables.values()
-        for path in table.folders
-    }
-    names = files.list_names(spark, f"{folder}/data")
-    return [f"{folder}/data/{name}" for name in names if f"data/{name}" not in used]
+def written_for(folder_name: str) -> int:
+    """The number of the release that a data folder was written for; 0 if its name does not say."""
+    prefix, _, _ = folder_name.partition("-")
+    return int(prefix) if prefix.isdecimal() else 0
 
 
 def _manifest_path(folder: str, number: int) -> str:

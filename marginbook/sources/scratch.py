@@ -1,19 +1,22 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
+import atexit
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.errors import MarginbookError
-from marginbook.sources import files
+from marginbook.sources import ownership
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _short_lived_steps: ContextVar[list[str]] = ContextVar("short_lived_steps")
+_other_steps: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -21,32 +24,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting unset; it then works in its warehouse folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
-            raise MarginbookError(
-                f"start Spark with {CHECKPOINT_SETTING} (--scratch on the command line) "
-                "set to a folder that all executors share"
-            )
-        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
-    application = spark.sparkContext.applicationId
-    return f"{root.rstrip('/')}/marginbook-{application}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, and return it as a table on shared storage.
 
     This cuts the lineage like a checkpoint, and later reads still prune columns and skip rows.
+    The table lasts until the enclosing :func:`short_lived_steps` ends, or else the process does.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "step")
-    frame.write.mode("errorifexists").parquet(path)
-    _short_lived_steps.get([]).append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    parent = _application_folder(spark)
+    name = ownership.new_folder(spark, parent, "step")
+    _short_lived_steps.get(_other_steps).append(name)
+    frame.write.mode("errorifexists").parquet(f"{parent}/{name}")
+    return spark.read.schema(frame.schema).parquet(f"{parent}/{name}")
 
 
 @contextmanager
-def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+def short_lived_steps() -> Iterator[None]:
     """Remove the tables that :func:`materialize` creates within the block, once it ends.
 
     Without this, a job that runs batch after batch would fill the shared folder. No DataFrame that
@@ -58,6 +54,25 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived_steps.reset(token)
-        for path in created:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
+        for name in created:
+            ownership.remove_own(name)
+
+
+@atexit.register
+def _remove_other_steps() -> None:
+    # If Spark's JVM has died, there is no way left to reach the tables.
+    with suppress(Py4JError, OSError):
+        for name in _other_steps:
+            ownership.remove_own(name)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+            raise MarginbookError(
+                f"start Spark with {CHECKPOINT_SETTING} (--scratch on the command line) "
+                "set to a folder that all executors share"
+            )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    return f"{root.rstrip('/')}/marginbook-{spark.sparkContext.applicationId}"

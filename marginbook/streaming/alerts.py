@@ -1,12 +1,11 @@
 """Watching the change feed for booked costs with the wrong sign."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions.money import DEAL_VALUE
-from marginbook.operators.bookings import find_episodes, flag_edits, wrong_sign_bookings
-from marginbook.operators.joins import Lookup
+from marginbook.jobs import episodes
+from marginbook.operators.bookings import wrong_sign_bookings
 from marginbook.sources.releases import Release
 from marginbook.streaming.runner import first_sightings, fold_batches, start
 
@@ -23,7 +22,7 @@ def keep_alerts(changes: DataFrame, folder: str, every: str | None = None) -> St
     """
     alerts = first_sightings(wrong_sign_bookings(changes))
     writer = alerts.writeStream.format("parquet").option("path", f"{folder}/alerts")
-    return start(writer, folder, every)
+    return start(changes.sparkSession, writer, folder, every)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,40 +30,14 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ALERT_SCHEMA).parquet(f"{folder}/alerts")
 
 
-def keep_episodes(
-    changes: DataFrame, folder: str, every: str | None = None, n_buckets: int = 32
-) -> StreamingQuery:
-    """Keep an ``episodes`` table of when each deal started and stopped having a wrong sign.
+def keep_episodes(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep a table of when each deal started and stopped having a wrong sign.
 
-    A late change can split or extend any earlier episode of its home. So a few columns of every
-    edit are kept, and each batch works out the episodes of the homes it touches anew. Both tables
-    are stored in buckets of homes, and a batch opens only its own. The first run sets their number.
+    A late change takes its proper place, and may split or extend an earlier episode of its home.
     """
-
-    def fold(draft: Release, batch: DataFrame) -> Release:
-        draft = draft.with_notes(n_buckets=draft.notes.get("n_buckets", n_buckets))
-        bucket = F.pmod(F.hash("entity_id"), draft.notes["n_buckets"])
-
-        def bucketed(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-
-        draft = draft.compacted("edits", lambda edits: edits.distinct())
-        draft = draft.with_more_rows("edits", bucketed(flag_edits(batch)), ["bucket"])
-        homes = Lookup(draft.last_written("edits").select("entity_id").distinct())
-        touched = {number for (number,) in homes.table.select(bucket).distinct().collect()}
-
-        def stored(table: str, how: str) -> DataFrame:
-            rows = draft.read(table).where(F.col("bucket").isin(touched)).drop("bucket")
-            return homes.join_to(rows, ["entity_id"], how)
-
-        episodes = find_episodes(stored("edits", "semi").distinct())
-        if "episodes" in draft.tables:
-            episodes = episodes.unionByName(stored("episodes", "anti"))
-        return draft.with_parts("episodes", bucketed(episodes), touched.__contains__, ["bucket"])
-
-    return fold_batches(changes, folder, fold, every)
+    return fold_batches(changes, folder, episodes.add_changes, every)
 
 
 def read_episodes(release: Release) -> DataFrame:
     """The episodes that :func:`keep_episodes` has published."""
-    return release.read("episodes").drop("bucket")
+    return episodes.current_episodes(release)

@@ -45,7 +45,8 @@ def keep_activity(changes: DataFrame, folder: str, every: str | None = None) ->
     def store(days: DataFrame, _batch_id: int) -> None:
         publish_table(days, folder, "activity")
 
-    return start(counts.writeStream.outputMode("complete").foreachBatch(store), folder, every)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(store)
+    return start(changes.sparkSession, writer, folder, every)
 
 
 def keep_exports(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

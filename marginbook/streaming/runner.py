@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from marginbook.sources.scratch import short_lived_steps
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
 def read_arrivals(
@@ -23,10 +25,24 @@ def read_arrivals(
     return reader.parquet(landing)
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a query with its checkpoint in ``folder``."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+) -> StreamingQuery:
+    """Start a query with its checkpoint in ``folder``.
+
+    State is remembered for good, which is too much for the heap. So unless the session names a
+    state store, the query gets RocksDB. It takes its own copy of the settings as it starts.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None) is not None:
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
 
 
 def fold_batches(
@@ -46,22 +62,18 @@ def fold_batches(
         nonlocal release
         if batch_id > release.notes.get("batch_id", -1):
             draft = replace(release, spark=batch.sparkSession)
-            with short_lived_steps(batch.sparkSession):
+            with short_lived_steps():
                 release = fold(draft, batch).with_notes(batch_id=batch_id).publish()
 
-    return start(stream.writeStream.foreachBatch(apply), folder, every)
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(apply), folder, every)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however late its copies come.
 
     Streaming de-duplication has no map-side step and would send all copies of a row to one task,
-    so each task first drops the copies within its own Arrow batches. What has been seen is
-    remembered for good, which is too much for the heap: unless the session names a state store,
-    it is kept in RocksDB.
+    so each task first drops the copies within its own Arrow batches.
     """
-    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
-        stream.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.chart import KEY_LINES, UNITS
-from marginbook.jobs.incremental import adopt_changes, apply_rows
+from marginbook.jobs.incremental import adopt_changes, apply_rows, signed
 from marginbook.operators.extract import extract_deals
 from marginbook.operators.lines import add_up, finish_lines, sum_blocks
 from marginbook.operators.periods import sold_deals
@@ -23,7 +23,7 @@ def keep_statement(
     """
 
     def fold(draft: Release, rows: DataFrame) -> Release:
-        return apply_rows(draft, rows.withColumn("sign", F.lit(1)), policy)
+        return apply_rows(draft, signed(rows), policy)
 
     return fold_batches(tracker, folder, fold, every)
 
@@ -42,7 +42,7 @@ def keep_current_margin(
         sold = sold_deals(extract_deals(signed_rows, policy))
         parts = sum_blocks(sold, ["month", "sign"], KEY_LINES)
         if "totals" in draft.tables:
-            parts = parts.unionByName(draft.read("totals").withColumn("sign", F.lit(1)))
+            parts = parts.unionByName(signed(draft.read("totals")))
         totals = add_up(parts, ["month"], factor="sign").where(F.col(UNITS) > 0)
         return draft.with_table("totals", totals)
 

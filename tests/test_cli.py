@@ -93,7 +93,8 @@ def test_commands_run_on_a_spark_without_any_settings(small, output, tmp_path):
     report = start("report", small, "margin_bridge", "--scratch", str(tmp_path / "steps"))
     assert [drill.wait(300), report.wait(300)] == [0, 0]
     assert (tmp_path / "spark-warehouse/scratch").is_dir()
-    assert list(tmp_path.glob("steps/marginbook-*/step-*"))
+    assert list(tmp_path.glob("steps/marginbook-*"))
+    assert not list(tmp_path.rglob("step-*"))
 
 
 def test_expected_errors_end_with_a_message(output, capsys):

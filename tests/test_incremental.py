@@ -1,10 +1,19 @@
+"""The jobs that work batch by batch: what they store and rewrite."""
+
+import random
+
+import pyarrow.parquet as pq
 import pytest
 
 from marginbook import Policy
-from marginbook.jobs import incremental
-from marginbook.sources import releases
+from marginbook.errors import IncompatibleStateError
+from marginbook.jobs import episodes, incremental
+from marginbook.sources import keyed
 from marginbook.sources.releases import Release
-from tests.building import change, changes_of, deal, deletion, rows_of, tracker_of
+from marginbook.sources.schemas import CHANGES
+from marginbook.streaming.results_sql import ANOMALY_EPISODES
+from tests.building import arrow_table, change, changes_of, deal, deletion, rows_of, tracker_of
+from tests.comparing import assert_matches_sql
 
 TWO_MAKE_A_REGION = Policy(min_rows_per_region=2)
 
@@ -37,9 +46,9 @@ def test_a_batch_rewrites_only_the_months_it_affects_and_is_applied_once(spark,
         ("2024-04", "SOUTH", 16),
     ]
     assert release.notes["rewritten_months"] == ["2024-02", "2024-03", "2024-04"]
-    for table, untouched in [("statement", ["2024-01"]), ("label_sums", ["2024-01", "2024-02"])]:
+    for table in ("statement", "region_sums"):
         (opening_folder,) = Release.numbered(spark, folder, 1).tables[table].folders
-        assert release.tables[table].folders[opening_folder] == untouched
+        assert release.tables[table].folders[opening_folder] == ["2024-01"]
     assert run() == release
 
     feed += [deletion(2, 1, 4, delay=6), deletion(3, 7, 3)]
@@ -54,9 +63,34 @@ def test_compacting_the_adopted_changes_keeps_deletes(spark, folder):
     ]
     draft = Release.latest(spark, folder)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(releases, "_COMPACT_AFTER_APPENDS", 2)
+        patch.setattr(keyed, "_RUNS_PER_MERGE", 2)
         for batch in batches:
             draft, signed_rows = incremental.adopt_changes(draft, changes_of(spark, batch))
     assert len(draft.tables["adopted"].folders) == 2
     assert rows_of(signed_rows, "region", "sign") == [("B", -1), ("C", 1)]
     assert rows_of(incremental.current_deals(draft), "entity_id", "region") == [(2, "C")]
+
+
+def test_unlabelled_deals_follow_the_default_region_into_other(spark, folder):
+    def apply(draft, row, policy=TWO_MAKE_A_REGION):
+        return incremental.apply_rows(draft, incremental.signed(tracker_of(spark, [row])), policy)
+
+    draft = apply(Release.latest(spark, folder), deal(1, None, sale_price=1))
+    assert revenues(draft) == [("2024-01", "EDO MEX", 1)]
+    draft = apply(draft, deal(2, "EDO MEX", "2024-02-01", sale_price=2))
+    assert revenues(draft) == [("2024-01", "Other", 1), ("2024-02", "Other", 2)]
+    with pytest.raises(IncompatibleStateError, match="other rules"):
+        apply(draft, deal(), Policy())
+
+
+def test_episodes_are_split_and_extended_by_late_changes_across_merges(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed, "_RUNS_PER_MERGE", 2)
+    chance = random.Random(4)
+    images = (deal(number % 12, alarms_acc=chance.choice([-1, -1, 1])) for number in range(120))
+    feed = [change(number, chance.randrange(6), image) for number, image in enumerate(images)]
+    pq.write_table(arrow_table(feed, CHANGES), f"{folder}/tracker_changes.parquet")
+    arrivals, draft = chance.sample(feed + feed[:20], 140), Release.latest(spark, folder)
+    for batch in range(4):
+        draft = episodes.add_changes(draft, changes_of(spark, arrivals[batch::4]))
+    assert len(draft.tables["edits"].folders) < 4
+    assert_matches_sql(episodes.current_episodes(draft), ANOMALY_EPISODES, folder)

@@ -20,7 +20,8 @@ from marginbook.jobs import outbox, refresh, tracker
 from marginbook.operators.columnar import pack_facts, unpack_facts
 from marginbook.plans import drill, requests, statement
 from marginbook.sources import releases
-from marginbook.sources.releases import Release, publish_table, unused_folders
+from marginbook.sources.releases import Release, publish_table
+from marginbook.sources.retention import unused_folders
 from marginbook.sources.schemas import TRACKER
 from tests.building import (
     arrow_table,
@@ -97,6 +98,12 @@ def test_compaction_leaves_earlier_merges_alone(spark, folder, monkeypatch):
     assert rows_of(draft.publish().read("numbers")) == [(number,) for number in range(7)]
 
 
+def test_a_column_that_later_rows_bring_is_kept(spark, folder):
+    draft = Release.latest(spark, folder).with_more_rows("rows", spark.range(1))
+    draft = draft.with_more_rows("rows", spark.range(1, 2).withColumn("late", F.lit("new")))
+    assert rows_of(draft.read("rows")) == [(0, None), (1, "new")]
+
+
 def test_missing_inputs_say_what_to_do(spark, catalog, folder):
     with pytest.raises(MissingInputError, match="run the extract first"):
         refresh.refresh(spark, folder, catalog)

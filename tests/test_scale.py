@@ -142,10 +142,11 @@ def test_top_rows_are_cut_before_the_shuffle(lopsided):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_cell_summaries_stay_in_the_jvm(spark, small, catalog):
+def test_cell_summaries_take_one_scan_in_the_jvm(spark, small, catalog):
     lines = catalog.only("revenue", "holding")
     plan = plan_of(summarise_months(Ledger.open(spark, small).facts(lines.names), lines))
-    assert not re.search("Python|Arrow|Pandas", plan)
+    assert not re.search("Python|Arrow|Pandas|Window|Join|collect_list", plan)
+    assert plan.count("FileScan") == 1
 
 
 def test_regions_and_calendar_come_from_one_pass(spark):
@@ -225,7 +226,7 @@ def test_a_batch_removes_its_own_intermediate_tables_and_no_others(spark):
         return materialize(spark.range(1)).inputFiles()[0]
 
     before = step()
-    with short_lived_steps(spark):
+    with short_lived_steps():
         within = [step(), *side_by_side(spark, step)]
     remaining = [files.exists(spark, path) for path in (before, *within, step())]
     assert remaining == [True, False, False, True]

@@ -15,7 +15,6 @@ from marginbook.sources.releases import Release
 from marginbook.sources.schemas import CHANGES, EXPORT_LINES, TRACKER
 from marginbook.streaming import alerts, monitors, results_sql, statement
 from marginbook.streaming.runner import read_arrivals
-from tests.building import arrow_table, change, deal, rows_of
 from tests.comparing import assert_matches_sql
 
 SCHEMAS = {"deal_tracker": TRACKER, "tracker_changes": CHANGES, "tracker_export": EXPORT_LINES}
@@ -67,7 +66,10 @@ def test_current_margin(replay, awkward):
 
 
 def test_alerts(replay, spark, awkward, folder):
+    settings = spark.conf.getAll
     replay("tracker_changes", alerts.keep_alerts, crash=False)
+    assert spark.conf.getAll == settings
+    assert "RocksDB" in Path(folder, "checkpoint/offsets/0").read_text("utf-8")
     # A crash after the last batch was written would have left it without its commit.
     for commit in Path(folder, "checkpoint/commits").glob("*1*"):
         commit.unlink()
@@ -83,21 +85,6 @@ def test_episodes(replay, awkward):
     assert_matches_sql(stored, results_sql.ANOMALY_EPISODES, awkward)
 
 
-def test_one_edit_leaves_the_episodes_of_other_buckets_alone(spark, folder):
-    def deliver(name, edits):
-        Path(folder, "landing").mkdir(exist_ok=True)
-        pq.write_table(arrow_table(edits, CHANGES), f"{folder}/landing/{name}.parquet")
-        arrivals = read_arrivals(spark, f"{folder}/landing", CHANGES)
-        alerts.keep_episodes(arrivals, folder, n_buckets=4).awaitTermination()
-        return Release.latest(spark, folder)
-
-    deliver("many", [change(home, 0, deal(home, alarms_acc=-1)) for home in range(40)])
-    release = deliver("one", [change(99, 1, deal(7))])
-    assert [len(buckets) for buckets in release.tables["episodes"].folders.values()] == [3, 1]
-    outcomes = alerts.read_episodes(release).groupBy("outcome").count()
-    assert rows_of(outcomes) == [("corrected", 1), ("open", 39)]
-
-
 def test_activity(replay, awkward):
     stored = replay("tracker_changes", monitors.keep_activity).read("activity")
     assert_matches_sql(stored, results_sql.CHANGE_ACTIVITY, awkward)

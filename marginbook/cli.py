@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -13,20 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook import browse
 from marginbook.chart import ACCOUNTING, VIEWS
 from marginbook.errors import MarginbookError
-from marginbook.jobs import incremental, ingest, outbox, refresh, tracker
+from marginbook.functions.literals import table_of
+from marginbook.jobs import housekeeping, incremental, ingest, outbox, refresh, tracker
 from marginbook.ledger import Ledger
 from marginbook.operators.changes import merge_changes
 from marginbook.operators.compare import METRICS
+from marginbook.operators.drift import field_usage
 from marginbook.operators.extract import profile_tracker
 from marginbook.operators.periods import MODES, PRESETS, Period
 from marginbook.plans import reports
 from marginbook.policy import TOTAL
 from marginbook.session import session_builder
 from marginbook.settings import Settings
-from marginbook.sources import schemas
+from marginbook.sources import retention, schemas
 from marginbook.sources.exports import read_export_files
 from marginbook.sources.publication import Publication
-from marginbook.sources.tables import read_catalog, read_changes, read_tracker
+from marginbook.sources.scratch import short_lived_steps
+from marginbook.sources.tables import read_catalog, read_changes, read_tracker, table_layouts
 from marginbook.streaming import alerts, monitors, statement
 from marginbook.streaming.runner import read_arrivals
 
@@ -42,10 +46,13 @@ _STREAMS = {
     "exports": (monitors.keep_exports, schemas.EXPORT_LINES),
 }
 
+_SECONDS_BETWEEN_CLEAN_UPS = 600
+
 _PATHS = {
     "source": "folder of the source tables",
     "output": "folder of the snapshot and the publication",
     "folder": "folder for this job's own tables",
+    "target": "a refresh's output folder, or another job's folder",
     "files": "file, folder or glob of JSON-lines files",
     "landing": "folder in which Parquet files arrive",
 }
@@ -73,7 +80,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     """Snapshot the tracker with its derived fields, and show what the snapshot holds."""
     rules = args.settings.policy, args.settings.warehouse
-    snapshot = refresh.write_snapshot(_tracker(spark, args), args.source, args.output, *rules)
+    rows = read_tracker(spark, args.source, args.settings.warehouse, stamped=True)
+    snapshot = refresh.write_snapshot(rows, args.source, args.output, *rules)
     return profile_tracker(snapshot.read("deals"))
 
 
@@ -85,8 +93,34 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _full_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Extract and refresh, or finish a run that was stopped."""
-    policy, warehouse = args.settings.policy, args.settings.warehouse
-    return refresh.full_refresh(spark, args.source, args.output, policy, warehouse).describe()
+    rules = args.settings.policy, args.settings.warehouse
+    while True:
+        with short_lived_steps():
+            published = refresh.full_refresh(spark, args.source, args.output, *rules, args.reuse)
+        if args.keep:
+            housekeeping.clean_up(spark, args.output, args.keep)
+        if not args.every:
+            return published.describe()
+        time.sleep(60 * args.every)
+
+
+def _month_ends(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the tracker as it stood at the end of each month of the change feed."""
+    rules = args.settings.policy, args.settings.warehouse
+    housekeeping.publish_month_ends(spark, args.source, args.output, args.keep, *rules)
+    return _releases(spark, args)
+
+
+def _releases(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List every publication so far, retired ones too."""
+    return housekeeping.release_log(spark, args.output).orderBy("release")
+
+
+def _clean_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Retire a folder's older releases, and list the data that can now be removed."""
+    outcome = housekeeping.clean_up(spark, args.target, args.keep)
+    outcome += retention.clean_up(spark, args.target, args.keep)
+    return table_of(spark, ({"unused": path} for path in outcome.left), "unused string")
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -104,26 +138,26 @@ def _chunks(spark: SparkSession, args: Arguments) -> None:
 
 def _statement(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a region's published statement."""
-    published = Publication.open(spark, args.output)
+    published = Publication.open(spark, args.output, args.release)
     return browse.statement_table(published, args.view, args.region, _period(args))
 
 
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare regions on the headline lines."""
-    published = Publication.open(spark, args.output)
+    published = Publication.open(spark, args.output, args.release)
     return browse.comparison_table(published, args.view, args.regions, _period(args), args.metric)
 
 
 def _insights(spark: SparkSession, args: Arguments) -> DataFrame:
     """Name the leading and lagging region on the key margins."""
-    published = Publication.open(spark, args.output)
+    published = Publication.open(spark, args.output, args.release)
     return browse.insights(published, args.view, args.regions, _period(args))
 
 
 def _drill(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the deals behind a published figure."""
-    published, when = Publication.open(spark, args.output), args.month or _period(args)
-    return args.answer(published, args.line, when, args.view, args.region)
+    published = Publication.open(spark, args.output, args.release)
+    return args.answer(published, args.line, args.month or _period(args), args.view, args.region)
 
 
 def _digest(spark: SparkSession, args: Arguments) -> None:
@@ -155,6 +189,19 @@ def _update(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored statement up to date with the change feed."""
     changes, policy = read_changes(spark, args.source), args.settings.policy
     incremental.refresh_incrementally(_tracker(spark, args), changes, args.folder, policy)
+    if args.keep:
+        retention.clean_up(spark, args.folder, args.keep)
+
+
+def _layouts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show which of a source table's files lack, retype or add columns."""
+    return table_layouts(spark, args.source, args.table)
+
+
+def _drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the absent columns, unknown fields and mixed value types of delivered files."""
+    usage = field_usage(read_export_files(spark, args.files))
+    return usage.where("status != 'ok'").orderBy("file_name", "field")
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -167,7 +214,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job, schema = _STREAMS[args.job]
     if "policy" in inspect.signature(job).parameters:
         job = partial(job, policy=args.settings.policy)
-    job(read_arrivals(spark, args.landing, schema), args.folder, args.every).awaitTermination()
+    query = job(read_arrivals(spark, args.landing, schema), args.folder, args.every)
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(_SECONDS_BETWEEN_CLEAN_UPS)
+        if args.keep:
+            retention.clean_up(spark, args.folder, args.keep)
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -187,6 +239,12 @@ def _month(text: str) -> str:
         raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2026-07") from None
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number from 1")
+    return int(text)
+
+
 def _period(args: Arguments) -> Period:
     if args.year is not None:
         return Period("year", year=args.year)
@@ -219,8 +277,13 @@ def _parser() -> argparse.ArgumentParser:
     def add_month(options: argparse.ArgumentParser, flag: str, purpose: str) -> None:
         options.add_argument(flag, type=_month, metavar="YYYY-MM", help=purpose)
 
+    def add_keep(options: argparse.ArgumentParser, default: int | None = None) -> None:
+        purpose = "retire all but the newest N releases, and free what this run wrote for the rest"
+        options.add_argument("--keep", type=_count, default=default, metavar="N", help=purpose)
+
     def add_question(name: str, command: Command, period: str) -> argparse.ArgumentParser:
         options = add(name, command, "output")
+        options.add_argument("--release", type=_count, help="an earlier release that is kept")
         options.add_argument("--view", choices=VIEWS, default=ACCOUNTING)
         options.add_argument("--period", choices=MODES, default=period)
         options.add_argument("--year", type=int, help="one calendar year instead")
@@ -230,7 +293,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add_job("extract", _extract, "source", "output")
     add_job("refresh", _refresh, "source", "output")
-    add_job("full-refresh", _full_refresh, "source", "output")
+    full = add_job("full-refresh", _full_refresh, "source", "output")
+    full.add_argument("--rebuild", dest="reuse", action="store_false", help="reuse no month")
+    full.add_argument("--every", type=_count, metavar="MINUTES", help="keep refreshing")
+    add_keep(full)
+    add_keep(add_job("month-ends", _month_ends, "source", "output"), default=2)
+    add_keep(add("clean-up", _clean_up, "target"), default=2)
+    add("releases", _releases, "output")
     add_month(add_job("backfill", _backfill, "source", "output"), "since", "the first open month")
 
     add_question("statement", _statement, "last_12").add_argument("--region", default=TOTAL)
@@ -254,10 +323,14 @@ def _parser() -> argparse.ArgumentParser:
     digest.add_argument("--period", choices=PRESETS, help="headline lines over a period instead")
     add_job("validate", _validate, "source", "folder")
     add_job("merge", _merge, "source", "folder")
-    add_job("update", _update, "source", "folder")
+    add_keep(add_job("update", _update, "source", "folder"))
     add("history", _history, "source", "folder")
     add("ingest", _ingest, "files", "folder")
+    add("drift", _drift, "files")
+    layouts = add("layouts", _layouts, "source")
+    layouts.add_argument("--table", choices=schemas.DECLARED, default="deal_tracker")
     stream = add_job("stream", _stream, "landing", "folder")
+    add_keep(stream)
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
 

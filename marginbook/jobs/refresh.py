@@ -5,6 +5,10 @@
     <output>/snapshot/       the tracker with its derived fields
     <output>/publication/    statement and region catalog (JSON), facts (Parquet by view and
                              month); line catalog, month axis and run metadata in the manifest
+
+Every release is whole, but it shares with the one before what has not changed. When the tracker is
+a folder of Parquet files, a refresh only rewrites the months that its new, changed and removed
+files affect (see :mod:`marginbook.jobs.reuse`).
 """
 
 import logging
@@ -12,21 +16,24 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
 from marginbook.chart import ACCOUNTING, UNITS
 from marginbook.errors import MissingInputError, PartialPublicationError
+from marginbook.functions.literals import is_among
+from marginbook.jobs.reuse import INPUTS, Revision, changed_files, plan_revision
 from marginbook.ledger import Ledger
 from marginbook.operators.columnar import CHUNK_ROWS, pack_facts
 from marginbook.operators.extract import extract_deals, run_rules
 from marginbook.operators.lines import FACT_KEY, deal_lines, require_line_columns
 from marginbook.operators.periods import Calendar
 from marginbook.operators.regions import number_regions, with_total_entry
-from marginbook.operators.statement import nest_statement
+from marginbook.operators.statement import control_totals, nest_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources import files
+from marginbook.sources.evolution import FILE_STAMP
 from marginbook.sources.layout import gather_months, spread_if_small
 from marginbook.sources.publication import Publication, publication_folder
 from marginbook.sources.releases import Release
@@ -38,6 +45,8 @@ log = logging.getLogger(__name__)
 
 _FACT_PARTITIONS = ("view", "month")
 _STATEMENT_TABLES = ("statement", "regions")
+#: The notes of a snapshot that say how a source file was turned into deals.
+_READING = ("source", "mapping", "policy")
 
 
 def full_refresh(
@@ -46,16 +55,19 @@ def full_refresh(
     output: str,
     policy: Policy = DEFAULT_POLICY,
     warehouse: Warehouse | None = None,
+    reuse: bool = True,
 ) -> Publication:
     """Snapshot and publish. A run that stopped after its snapshot carries on from there.
 
     It does so only while the source's files, their mapping and the rules are unchanged. A source
     without files, such as a database, cannot show that and is always read again. The tracker comes
-    from the ``warehouse`` if there is one, and otherwise from ``source``.
+    from the ``warehouse`` if there is one, and otherwise from ``source``. Without ``reuse``,
+    everything is read and written anew.
     """
-    tracker, snapshot = read_tracker(spark, source, warehouse), _latest_snapshot(spark, output)
+    tracker = read_tracker(spark, source, warehouse, stamped=reuse)
+    snapshot = _latest_snapshot(spark, output)
     notes = _snapshot_notes(tracker, source, output, policy, warehouse)
-    if notes["files"] and snapshot.notes == notes:
+    if reuse and notes["files"] and snapshot.notes == notes:
         log.info("resuming from snapshot %d", snapshot.number)
     else:
         write_snapshot(tracker, source, output, policy, warehouse)
@@ -71,19 +83,33 @@ def write_snapshot(
 ) -> Release:
     """Store the tracker with its derived fields, so that all of a refresh sees the same rows.
 
-    A tracker that lacks a column which the refresh will need is refused.
+    A tracker that lacks a column which the refresh will need is refused. If its rows carry file
+    stamps and it has only gained files since the last snapshot, just those are copied.
     """
     deals = extract_deals(tracker, policy)
     require_line_columns(deals)
     notes = _snapshot_notes(tracker, source, output, policy, warehouse)
-    draft = _latest_snapshot(tracker.sparkSession, output).emptied().with_notes(**notes)
-    snapshot = draft.with_table("deals", spread_if_small(deals, "invoice_date")).publish()
+    draft = _latest_snapshot(tracker.sparkSession, output)
+    added = _appended_files(draft, deals, notes)
+    if added is None:
+        draft = draft.emptied().with_table("deals", spread_if_small(deals, "invoice_date"))
+    elif added:
+        draft = draft.compacted("deals")
+        draft = draft.with_more_rows("deals", deals.where(is_among(FILE_STAMP, added)))
+    snapshot = draft.with_notes(**notes).publish()
     log.info("wrote snapshot %d of %s", snapshot.number, notes["source"])
     return snapshot
 
 
-def open_snapshot(spark: SparkSession, output: str) -> Release:
-    """The newest finished snapshot. Its table is called ``deals``."""
+def snapshot_folder(output: str) -> str:
+    """Where the snapshots lie within a refresh's output folder."""
+    return f"{output}/snapshot"
+
+
+def open_snapshot(spark: SparkSession, output: str, number: int | None = None) -> Release:
+    """The newest finished snapshot, or an earlier one. Its table is called ``deals``."""
+    if number is not None:
+        return Release.numbered(spark, snapshot_folder(output), number)
     snapshot = _latest_snapshot(spark, output)
     if not snapshot.number:
         raise MissingInputError(f"there is no snapshot in {output}; run the extract first")
@@ -96,12 +122,18 @@ def refresh(
     catalog: LineCatalog,
     policy: Policy = DEFAULT_POLICY,
     with_facts: bool = True,
+    as_of: str | None = None,
 ) -> Publication:
-    """Replace the publication, in one step, with one built from the newest snapshot."""
+    """Replace the publication, in one step, with one built from the newest snapshot.
+
+    ``as_of`` is recorded with it: the month up to which the snapshot has the feed's changes.
+    """
     snapshot = open_snapshot(spark, output)
     ledger, source = Ledger(snapshot.read("deals"), policy), snapshot.notes["source"]
-    draft = _write_outputs(ledger, catalog, source, output, with_facts)
-    return _publish(draft.with_notes(snapshot=snapshot.number))
+    reading = [snapshot.notes[name] for name in _READING]
+    draft = _write_outputs(ledger, catalog, source, output, with_facts, reading)
+    origin = {"snapshot": snapshot.number, "snapshot_rows": draft.notes["run"]["raw_rows"]}
+    return _publish(draft.with_notes(as_of=as_of, **origin))
 
 
 def publish_statement(
@@ -112,8 +144,8 @@ def publish_statement(
     with_facts: bool = False,
 ) -> Publication:
     """Replace the publication straight from source tables that do not change while it runs."""
-    ledger, catalog = Ledger.open(spark, source, policy), read_catalog(spark, source)
-    return _publish(_write_outputs(ledger, catalog, source, output, with_facts))
+    ledger = Ledger.from_tracker(read_tracker(spark, source, stamped=True), policy)
+    return _publish(_write_outputs(ledger, read_catalog(spark, source), source, output, with_facts))
 
 
 def statement_to_read(spark: SparkSession, source: str, published: str | None) -> Publication:
@@ -123,11 +155,24 @@ def statement_to_read(spark: SparkSession, source: str, published: str | None) -
     return publish_statement(spark, source, scratch_folder(spark, "statement"))
 
 
+def refresh_facts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = DEFAULT_POLICY,
+    file_format: str = "parquet",
+) -> Publication:
+    """Bring a publication of only the facts in line with the source, keeping unchanged months."""
+    ledger = Ledger.from_tracker(read_tracker(spark, source, stamped=True), policy)
+    revision = plan_revision(_current_publication(spark, output, ["facts"]), ledger, file_format)
+    return _publish(_with_months(_write_facts(revision, file_format), revision))
+
+
 def publish_facts(ledger: Ledger, output: str, file_format: str = "parquet") -> Publication:
-    """Replace the publication with one that has only the facts: every view, line and month."""
-    draft = _new_publication(ledger.deals.sparkSession, output, ["facts"])
-    ledger = ledger.profiled()
-    return _publish(_add_facts(_with_calendar(draft, ledger.calendar), ledger, None, file_format))
+    """Replace the publication with only the facts of any deals: every view, line and month."""
+    current = _current_publication(ledger.deals.sparkSession, output, ["facts"])
+    revision = Revision(current.emptied(), ledger.profiled())
+    return _publish(_with_months(_write_facts(revision, file_format), revision))
 
 
 def backfill_facts(output: str, corrected: Ledger, since: str | None) -> Publication:
@@ -144,20 +189,21 @@ def backfill_facts(output: str, corrected: Ledger, since: str | None) -> Publica
     closed = {month: sales for month, sales in published.sales.items() if month < first_open}
     fresh = {key: sales for key, sales in corrected.calendar.months.items() if key >= first_open}
     calendar = Calendar(closed | fresh, corrected.calendar.unsold)
+    # The result no longer follows from any files alone, so the next refresh must not build on it.
+    draft = published.release.with_notes(recipe=None)
+    revision = Revision(draft, corrected, sorted({*published.axis, *fresh} - set(closed)))
 
-    def restate(draft: Release) -> Release:
-        kept = published.statement().where(F.col("month") < first_open)
-        statement = nest_statement(kept.unionByName(corrected.statement(months=list(fresh))))
-        draft = draft.with_table("statement", statement, "json")
+    def restate(_: Release) -> Release:
+        draft = _write_statement(revision)
         regional = Publication(draft).statement().where(f"view = '{ACCOUNTING}' AND NOT is_total")
         entries = with_total_entry(regional.groupBy("region").agg(F.sum(UNITS).alias("n_rows")))
         run = _run_notes(calendar, published.run["source"], corrected.policy)
         return draft.with_table("regions", number_regions(entries), "json").with_notes(run=run)
 
-    steps = [lambda draft: _add_facts(draft, corrected, since, draft.tables["facts"].format)]
+    steps = [lambda draft: _write_facts(revision, draft.tables["facts"].format)]
     if "statement" in published.release.tables:
         steps.append(restate)
-    return _publish(_with_calendar(published.release, calendar).with_each(*steps))
+    return _publish(_with_months(draft.with_each(*steps), revision, calendar))
 
 
 def export_chunks(ledger: Ledger, folder: str, chunk_rows: int = CHUNK_ROWS) -> Release:
@@ -169,7 +215,7 @@ def export_chunks(ledger: Ledger, folder: str, chunk_rows: int = CHUNK_ROWS) ->
 
 
 def _latest_snapshot(spark: SparkSession, output: str) -> Release:
-    return Release.latest(spark, f"{output}/snapshot")
+    return Release.latest(spark, snapshot_folder(output))
 
 
 def _snapshot_notes(
@@ -187,15 +233,26 @@ def _snapshot_notes(
     }
 
 
-def _new_publication(spark: SparkSession, output: str, tables: Sequence[str]) -> Release:
-    """An empty draft, unless publishing only these tables would take others from the readers."""
+def _appended_files(earlier: Release, deals: DataFrame, notes: dict[str, Any]) -> set[int] | None:
+    """The stamps of the files gained since a snapshot, or ``None`` if more has changed."""
+    if any(earlier.notes.get(name) != notes[name] for name in (*_READING, "schema")):
+        return None
+    stored = earlier.read("deals")
+    if FILE_STAMP not in stored.columns or FILE_STAMP not in deals.columns:
+        return None
+    added, gone = changed_files(stored, deals)
+    return None if gone else added
+
+
+def _current_publication(spark: SparkSession, output: str, tables: Sequence[str]) -> Release:
+    """The newest release, unless publishing only these tables would take others from readers."""
     current = Release.latest(spark, publication_folder(output))
-    if lost := sorted(set(current.tables) - set(tables)):
+    if lost := sorted(set(current.tables) - {*tables, INPUTS}):
         raise PartialPublicationError(
             f"this job would remove the {' and '.join(lost)} from {output}; "
             "run a full refresh there, or choose another folder"
         )
-    return current.emptied()
+    return current
 
 
 def _publish(draft: Release) -> Publication:
@@ -205,25 +262,35 @@ def _publish(draft: Release) -> Publication:
 
 
 def _write_outputs(
-    ledger: Ledger, catalog: LineCatalog, source: str, output: str, with_facts: bool
+    ledger: Ledger,
+    catalog: LineCatalog,
+    source: str,
+    output: str,
+    with_facts: bool,
+    reading: Sequence[object] = (),
 ) -> Release:
     """Write the nested statement, all that a reader needs to lay it out, and perhaps the facts."""
     tables = [*_STATEMENT_TABLES, "facts"] if with_facts else _STATEMENT_TABLES
-    draft = _new_publication(ledger.deals.sparkSession, output, tables)
-    ledger = ledger.profiled()
+    current = _current_publication(ledger.deals.sparkSession, output, tables)
+    revision = plan_revision(current, ledger, tables, reading)
+    ledger = revision.ledger
     steps = [
-        lambda draft: draft.with_table("statement", nest_statement(ledger.statement()), "json"),
-        lambda draft: draft.with_table("regions", number_regions(ledger.region_entries()), "json"),
+        lambda _: _write_statement(revision),
+        lambda draft: draft.with_table("regions", ledger.regions.numbered_entries(), "json"),
     ]
     if with_facts:
-        steps.append(lambda draft: _add_facts(draft, ledger))
+        steps.append(lambda _: _write_facts(revision))
+    draft = _with_months(revision.draft.with_each(*steps), revision)
     run = _run_notes(ledger.calendar, source, ledger.policy)
-    draft = _with_calendar(draft, ledger.calendar).with_notes(lines=catalog.to_records(), run=run)
-    return draft.with_each(*steps)
+    return draft.with_notes(lines=catalog.to_records(), run=run)
 
 
-def _with_calendar(draft: Release, calendar: Calendar) -> Release:
-    return draft.with_notes(months={month: list(sales) for month, sales in calendar.months.items()})
+def _with_months(draft: Release, revision: Revision, calendar: Calendar | None = None) -> Release:
+    """Note the sales of each month, by default the ledger's, and which months were rewritten."""
+    sales = (calendar or revision.ledger.calendar).months
+    rewritten = list(sales) if revision.months is None else revision.months
+    months = {month: list(figures) for month, figures in sales.items()}
+    return draft.with_notes(months=months, rewritten_months=rewritten)
 
 
 def _run_notes(calendar: Calendar, source: str, policy: Policy) -> dict[str, str | int | None]:
@@ -241,17 +308,31 @@ def _run_notes(calendar: Calendar, source: str, policy: Policy) -> dict[str, str
     }
 
 
-def _add_facts(
-    draft: Release, ledger: Ledger, since: str | None = None, file_format: str = "parquet"
-) -> Release:
-    """Write the facts by view and month. With ``since``, earlier months stay as they are."""
-    months = None if since is None else [month for month in ledger.axis if month >= since]
-    return draft.with_parts(
+def _write_statement(revision: Revision) -> Release:
+    """Write the statement: its stale months from the deals, and the others as they were."""
+    draft, totals = revision.draft, Observation()
+    statement = revision.ledger.statement(months=revision.months)
+    if revision.months is not None:
+        kept = Publication(draft).statement().where(~F.col("month").isin(revision.months))
+        statement = kept.unionByName(statement)
+    measures = (total.alias(name) for name, total in control_totals().items())
+    nested = nest_statement(statement).observe(totals, *measures)
+    draft = draft.with_table("statement", nested, "json")
+    exact = {**totals.get, "contribution_margin": str(totals.get["contribution_margin"])}
+    return draft.with_notes(control_totals=exact)
+
+
+def _write_facts(revision: Revision, file_format: str = "parquet") -> Release:
+    """Write the stale months' facts by view and month, each region's rows together."""
+    if revision.months == []:
+        return revision.draft
+    return revision.draft.with_parts(
         "facts",
-        _facts_by_month(ledger, months),
-        replaces=lambda month: since is None or month >= since,
+        _facts_by_month(revision.ledger, revision.months),
+        revision.replaces,
         partition_by=_FACT_PARTITIONS,
         file_format=file_format,
+        cluster_by=["region"],
     )
 
 

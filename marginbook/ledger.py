@@ -52,7 +52,10 @@ class Ledger:
 
     def profiled(self) -> Self:
         """The same ledger, with its calendar and regions settled now from a single narrow scan."""
-        profile = materialize(condense_profile(as_profile(self.deals), "region"))
+        return self.with_profile(materialize(condense_profile(as_profile(self.deals), "region")))
+
+    def with_profile(self, profile: DataFrame) -> Self:
+        """The same ledger, with its calendar and regions settled from a stored profile of it."""
         ledger = type(self)(self.deals, self.policy)
         ledger.calendar, ledger.regions = side_by_side(
             profile.sparkSession,

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from marginbook.chart import KEY_LINES
 from marginbook.functions.money import as_doubles
+from marginbook.jobs.housekeeping import publish_month_ends, release_log
 from marginbook.jobs.incremental import refresh_incrementally
 from marginbook.jobs.ingest import ingest_files, loaded_lines
 from marginbook.jobs.refresh import backfill_facts, publish_facts
 from marginbook.jobs.tracker import store_history, store_merged
 from marginbook.ledger import Ledger
 from marginbook.operators.changes import merge_changes
+from marginbook.operators.drift import field_usage
 from marginbook.operators.periods import latest_year
 from marginbook.operators.restatement import (
     label_moves,
@@ -31,6 +33,11 @@ def ingest_export_files(spark: SparkSession, source: str, output: str | None = N
     return loaded.select("record_id", "file_name", "status", *fields)
 
 
+def export_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Each delivered file's absent columns, unknown fields and mixed value types."""
+    return field_usage(read_table(spark, source, "tracker_export"))
+
+
 def merge_tracker_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the tracker with the feed applied, and list its rows with the change that won each."""
     output = output or scratch_folder(spark, "merge")
@@ -105,6 +112,15 @@ def backfill_open_year(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(summary)
 
 
+def publication_retention(
+    spark: SparkSession, source: str, output: str | None = None, keep: int = 2
+) -> DataFrame:
+    """Publish a release for each month of the feed, keep only the newest, and list them all."""
+    output = output or scratch_folder(spark, "releases")
+    publish_month_ends(spark, source, output, keep)
+    return as_doubles(release_log(spark, output))
+
+
 def _tracker_and_feed(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return read_tracker(spark, source), read_changes(spark, source)
 

@@ -47,6 +47,25 @@ INGEST_EXPORT_FILES = f"""{_JUDGED_LINES}
     FROM judged WHERE status = 'ok'
     UNION ALL BY NAME SELECT record_id, file_name, status FROM judged WHERE status != 'ok'"""
 
+EXPORT_SCHEMA_DRIFT = f"""{_JUDGED_LINES},
+    taken AS (SELECT file_name, record_id, doc FROM judged WHERE status != 'malformed'),
+    entries AS (
+        SELECT file_name, record_id, entry.key AS field, last(entry.type ORDER BY entry.id) AS type
+        FROM taken, json_each(doc) AS entry GROUP BY ALL),
+    fields AS (
+        SELECT file_name, field FROM entries
+        UNION SELECT file_name, column_name FROM taken, (DESCRIBE deal_tracker))
+    SELECT file_name, field, count(*) FILTER (coalesce(type, 'NULL') = 'NULL') AS absent_lines,
+        count(*) FILTER (type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS number_lines,
+        count(*) FILTER (type = 'VARCHAR') AS text_lines,
+        count(*) FILTER (type IN ('BOOLEAN', 'ARRAY', 'OBJECT')) AS other_lines,
+        CASE WHEN field NOT IN (SELECT column_name FROM (DESCRIBE deal_tracker)) THEN 'unknown'
+            WHEN absent_lines = count(*) THEN 'absent'
+            WHEN sign(number_lines) + sign(text_lines) + sign(other_lines) > 1 THEN 'mixed'
+            ELSE 'ok' END AS status
+    FROM fields JOIN taken USING (file_name) LEFT JOIN entries USING (file_name, record_id, field)
+    GROUP BY file_name, field"""
+
 MERGE_TRACKER_CHANGES = f"""
     SELECT entity_id, region, invoice_date, deal_type,
         {each("if(isnan(@), NULL, @) AS @", ["sale_price", "buy_price", "financing_costs_acc"])},
@@ -75,18 +94,49 @@ CONSOLIDATED_STATEMENT = query(
         FROM judged WHERE status = 'ok')"""),
 )
 
-STATEMENT_AS_OF = query(
-    f"""
-    SELECT as_of, view, month, {KEY_TOTALS}
-    FROM exact_facts JOIN deals USING (row_id) GROUP BY 1, 2, 3""",
-    tracker=f"""
-        WITH states AS (
-            SELECT DISTINCT strftime(received_at, '%Y-%m') AS as_of FROM tracker_changes),
+_MONTH_ENDS = "SELECT DISTINCT strftime(received_at, '%Y-%m') AS as_of FROM tracker_changes"
+_RELEASES = f"SELECT '' AS as_of UNION {_MONTH_ENDS}"
+
+
+def _tracker_as_of(states: str) -> str:
+    return f"""
+        WITH states AS ({states}),
         winners AS (
             FROM tracker_changes JOIN states ON strftime(received_at, '%Y-%m') <= as_of
             QUALIFY row_number() OVER (PARTITION BY as_of, entity_id {_NEWEST_FIRST}) = 1)
         SELECT * FROM (FROM deal_tracker, states) ANTI JOIN winners USING (as_of, entity_id)
-        UNION ALL BY NAME SELECT * FROM winners WHERE op != 'delete'""",
+        UNION ALL BY NAME SELECT * FROM winners WHERE op != 'delete'"""
+
+
+STATEMENT_AS_OF = query(
+    f"""
+    SELECT as_of, view, month, {KEY_TOTALS}
+    FROM exact_facts JOIN deals USING (row_id) GROUP BY 1, 2, 3""",
+    _tracker_as_of(_MONTH_ENDS),
+)
+
+PUBLICATION_RETENTION = query(
+    f"""
+    WITH sales AS (
+        SELECT as_of, month, coalesce(raw_region, 'EDO MEX') AS label,
+            count(raw_region) OVER (PARTITION BY as_of, label) BETWEEN 1 AND 49
+                AND label != 'GUANAJUATO' AS is_rare
+        FROM prepared),
+    sizes AS (
+        SELECT as_of, count(*) AS sold,
+            count(DISTINCT month) + count(DISTINCT (month, if(is_rare, 'Other', label))) AS filled
+        FROM sales GROUP BY as_of),
+    margins AS (
+        SELECT as_of, month, round(sum(contribution_margin), 2) AS margin
+        FROM exact_facts JOIN deals USING (row_id) WHERE view = 'accounting' GROUP BY ALL)
+    SELECT row_number() OVER (ORDER BY r.as_of)::INT AS release, nullif(r.as_of, '') AS as_of,
+        row_number() OVER (ORDER BY r.as_of DESC) <= 2 AS kept,
+        (SELECT count(*) FROM tracker t WHERE t.as_of = r.as_of) AS snapshot_rows,
+        2 * 48 * coalesce(filled, 0) AS statement_cells, 2 * coalesce(sold, 0) AS fact_rows,
+        (SELECT coalesce(sum(margin), 0) FROM margins m WHERE m.as_of = r.as_of)::DOUBLE
+            AS contribution_margin
+    FROM ({_RELEASES}) r LEFT JOIN sizes USING (as_of)""",
+    _tracker_as_of(_RELEASES),
 )
 
 RESTATEMENT_REPORT = f"""

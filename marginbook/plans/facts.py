@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.chart import FALLBACK_COSTS, LINES, SYNTHETIC
 from marginbook.functions.money import as_doubles
-from marginbook.jobs.refresh import export_chunks, publish_facts
+from marginbook.jobs.refresh import export_chunks, refresh_facts
 from marginbook.ledger import Ledger
 from marginbook.operators.columnar import unpack_facts
 from marginbook.sources.scratch import scratch_folder
@@ -84,5 +84,5 @@ def _section(spark: SparkSession, source: str, first: str, last: str) -> DataFra
 
 def _published(spark: SparkSession, source: str, output: str | None, file_format: str) -> DataFrame:
     output = output or scratch_folder(spark, "facts")
-    facts = publish_facts(Ledger.open(spark, source), output, file_format=file_format).facts()
+    facts = refresh_facts(spark, source, output, file_format=file_format).facts()
     return as_doubles(facts.withColumn("entity_id", F.col("entity_id").cast("string")))

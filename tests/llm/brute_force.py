@@ -130,3 +130,15 @@ def k_means(rows: Iterable[tuple], n_clusters: int, seed: int, n_rounds: int) ->
             members = [point for (_, point), cluster in zip(points, clusters) if cluster == number]
             centroids[number] = [sum(values) // len(members) for values in zip(*members)]
     return centroids, [(vec_id, *nearest(point)) for vec_id, point in points]
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``, signed: each value is hashed with the hash so far as the seed."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - 2**64 * (state >= 2**63)
+
+
+def little_endian(number: int, width: int = 8) -> bytes:
+    return number.to_bytes(width, "little", signed=True)

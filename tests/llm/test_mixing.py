@@ -5,11 +5,11 @@ import random
 from collections import Counter
 
 import pytest
-import xxhash
 
 from marginbook.llm import mixing
 from tests.building import rows_of
 from tests.llm import brute_force
+from tests.llm.brute_force import little_endian
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, with_clashing_columns
 
 
@@ -23,13 +23,9 @@ def plan_for(sized, weights, **options):
 
 
 def draw(seed, doc_id, source, size):
-    """Spark hashes each value that is not null with the hash so far as the seed."""
-    state = 42
-    for value, width in ((seed, 4), (doc_id, 8), (source, None), (size, 8)):
-        if value is not None:
-            data = value.to_bytes(width, "little", signed=True) if width else value.encode()
-            state = xxhash.xxh64_intdigest(data, state)
-    return (state / 2**64 + 0.5) % 1
+    name = [] if source is None else [source.encode()]
+    values = little_endian(seed, 4), little_endian(doc_id), *name, little_endian(size)
+    return brute_force.spark_hash(*values) / 2**64 + 0.5
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """The shuffle into shards."""
 
+import math
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marginbook.llm import sharding
 from tests.building import rows_of
+from tests.llm.brute_force import little_endian, spark_hash
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, with_clashing_columns
 
 
@@ -17,9 +19,23 @@ def permutation(spark, count, seed=0):
     return [place for (place,) in places.collect()]
 
 
+def plain_walk(number, count, seed):
+    """Six Feistel steps on the number's two digits, again and again until it is within range."""
+    side = math.ceil(math.sqrt(count))
+    while True:
+        left, right = divmod(number, side)
+        for turn in range(1, 7):
+            key = little_endian(seed, 4), little_endian(turn, 4), little_endian(right)
+            left, right = right, (left + spark_hash(*key)) % side
+        if (number := left * side + right) < count:
+            return number
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 16, 17, 1025])
-def test_every_number_is_hit_once(spark, count):
-    assert sorted(permutation(spark, count)) == list(range(count))
+def test_every_number_is_hit_once_and_as_by_a_plain_walk(spark, count):
+    places = permutation(spark, count, seed=3)
+    assert sorted(places) == list(range(count))
+    assert places == [plain_walk(number, count, seed=3) for number in range(count)]
 
 
 def test_neighbours_are_scattered_and_seeds_differ(spark):
@@ -40,7 +56,7 @@ def test_odd_rows_fill_the_shards_evenly_and_without_gaps(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_place_can_be_computed_from_the_row_number_and_files_follow_the_slots(spark, folder):
     sharded = sharding.assign_shards(spark.range(300).repartition(7), ["id"], n_shards=3, seed=9)
-    places = permutation(spark, 300, seed=9)
+    places = [plain_walk(number, 300, seed=9) for number in range(300)]
     assert rows_of(sharded) == [(row, place % 3, place // 3) for row, place in enumerate(places)]
 
     sharding.write_shards(sharded, f"{folder}/shards")
@@ -50,5 +66,8 @@ def test_a_place_can_be_computed_from_the_row_number_and_files_follow_the_slots(
     assert slots == list(range(100))
 
 
-def test_an_empty_table_has_no_shards(spark):
-    assert sharding.assign_shards(documents(spark, []), ["doc_id"], n_shards=4).isEmpty()
+def test_an_empty_table_has_no_shards(spark, folder):
+    sharded = sharding.assign_shards(documents(spark, []), ["doc_id"], n_shards=4)
+    sharding.write_shards(sharded, f"{folder}/shards")
+    assert sharded.isEmpty()
+    assert not list(Path(folder).glob("shards/shard=*"))

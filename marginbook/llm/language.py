@@ -22,20 +22,24 @@ _SLOTS_PER_NGRAM = 8
 def train(
     labelled: DataFrame,
     texts_per_language: int = 4000,
-    max_languages: int = 200,
     min_rate: float = 4e-6,
     min_relative_rate: float = 0.1,
+    max_model_bytes: int = 2**28,
 ) -> LanguageFilters:
-    """Learn from ``text`` and ``lang``. Rows without a label or without a letter are ignored.
+    """Learn every label of ``lang``, if there is such a column, from the texts that have a letter.
 
-    The model is fitted on a sample: at most ``texts_per_language`` distinct texts, chosen by their
-    hash, of each of the ``max_languages`` most frequent labels. A language contains the n-grams
-    that make up at least ``min_rate`` of its own, which bounds the size of its filter. Corpora
-    quote other languages, so an n-gram also has to reach ``min_relative_rate`` of its rate in the
-    language that uses it most.
+    The model is fitted on a sample: at most ``texts_per_language`` distinct texts of each label,
+    chosen by their hash. A language contains the n-grams that make up at least ``min_rate`` of its
+    own, which bounds the size of its filter. Corpora quote other languages, so an n-gram also has
+    to reach ``min_relative_rate`` of its rate in the language that uses it most.
+
+    Every task holds the model. If the filters of all labels exceed ``max_model_bytes``, which by
+    default takes more than 1,024 labels, that is an error; no label is ever left out.
     """
     n_slots = 2 ** math.ceil(math.log2(_SLOTS_PER_NGRAM / min_rate))
-    languages, sample = _sample(labelled, texts_per_language, max_languages)
+    if "lang" not in map(str.lower, labelled.columns):
+        labelled = labelled.withColumn("lang", F.lit(None))
+    languages, sample = _sample(labelled, texts_per_language, 8 * max_model_bytes // n_slots)
     counts = materialize(
         map_batches(sample, _count_by_language, "language int, ngram long, count long")
         .groupBy("language", "ngram")
@@ -107,13 +111,18 @@ def _has_letter() -> Column:
     return F.col("text").cast("string").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, size: int, max_languages: int) -> tuple[list[str], DataFrame]:
+def _sample(labelled: DataFrame, size: int, room: int) -> tuple[list[str], DataFrame]:
     """The languages, most frequent first, and the sampled texts with their ``language`` number."""
     lang, draw = F.col("lang").cast("string"), hash_fraction("text")
     texts = labelled.where(lang.isNotNull() & _has_letter())
     texts = texts.select(lang.alias("lang"), valid_text().alias("text"))
     census = texts.groupBy("lang").agg(F.approx_count_distinct(draw).alias("texts"))
-    frequent = census.orderBy(F.desc("texts"), "lang").take(max_languages)
+    frequent = census.orderBy(F.desc("texts"), "lang").take(room + 1)
+    if len(frequent) > room:
+        raise ValueError(
+            f"the model has room for {room} languages, but there are {census.count()} labels; "
+            "raise max_model_bytes or min_rate"
+        )
     quotas = (
         {"lang": row.lang, "language": number, "share": 1.25 * size / row.texts}
         for number, row in enumerate(frequent)

@@ -1,5 +1,7 @@
 """Language identification, scored on texts that the model has not seen."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -40,6 +42,38 @@ def test_short_unseen_texts_get_their_language(spark, model):
     assert rows_of(judged, "doc_id", "lang_pred") == [(n, LANGUAGES[n // 50]) for n in range(150)]
 
 
+def exact_ngrams(words):
+    ngrams = Counter()
+    for word in (f" {word} " for word in words):
+        ngrams.update(word[at : at + n] for n in range(1, 6) for at in range(len(word) - n + 1))
+    del ngrams[" "]
+    return ngrams
+
+
+def test_scores_are_those_of_exact_sets_of_ngrams(spark):
+    known = {lang: prose(0, 150, lang) for lang in LANGUAGES}
+    labelled = spark.createDataFrame(list(known.items()), "lang string, text string").coalesce(1)
+    model = language.train(labelled, min_relative_rate=0)
+    sets = {lang: set(exact_ngrams(text.split())) for lang, text in known.items()}
+
+    blends = ([prose(n, n * (at + 3) % 11, LANGUAGES[at]) for at in range(3)] for n in range(1, 11))
+    texts = list(map(" ".join, blends))
+    for text, name, score in zip(texts, *model.classify(pa.array(texts))):
+        ngrams = exact_ngrams(text.split())
+        shares = {lang: sum(ngrams[key] for key in sets[lang]) / ngrams.total() for lang in sets}
+        assert name.as_py() == max(shares, key=shares.get)
+        assert score == pytest.approx(max(shares.values()), abs=1e-6)
+
+
+def test_every_one_of_many_labels_is_learned_or_else_training_fails(spark):
+    rows = [(f"l{number}", chr(0x4E00 + number) * 4) for number in range(220)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    judged = language.identify(docs, language.train(docs))
+    assert judged.where("lang_pred = lang AND score > 0.99").count() == 220
+    with pytest.raises(ValueError, match="room for 4 languages, but there are 220 labels"):
+        language.train(docs, max_model_bytes=2**20)
+
+
 def test_odd_rows_each_get_an_answer(spark, model):
     judged = language.identify(with_clashing_columns(documents(spark, ODD_DOCUMENTS)), model)
     rows = rows_of(judged, "text", "lang_pred", "score")
@@ -103,5 +137,6 @@ def test_a_stored_model_gives_the_same_answers(spark, folder, letters):
 def test_without_labels_nothing_is_identified_and_only_texts_without_letters_go(spark, rows):
     docs = documents(spark, rows).withColumn("lang", F.lit(None))
     model = language.train(docs)
+    assert language.train(docs.drop("lang")).languages == model.languages == []
     assert rows_of(language.identify(docs, model), "lang_pred", "score") == [("und", 0)] * len(rows)
     assert rows_of(language.keep_identified(docs, model), "doc_id", "text") == rows[:1]

@@ -26,7 +26,7 @@ from marginbook.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop the texts that are in none of them.
 
-    Null texts and those without a letter always go. Without any label, no others do.
+    Null texts and those without a letter always go. Without any label or ``lang``, no others do.
     """
     return language.keep_identified(docs, language.train(docs))
 

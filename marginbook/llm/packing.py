@@ -2,7 +2,7 @@
 
 The pieces are dealt into groups of bounded size, and each group is packed best-fit, longest first.
 Bins that are nearly full are final. The others become the items of the next level, where the bins
-of many groups meet, until a level has a single group.
+of many groups meet, until no two of them fit together.
 """
 
 import math
@@ -10,6 +10,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from marginbook.llm.tokenizer import TokenizerFile
 from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import materialize
 
-_PLACEMENT = "group long, item long, bin long, offset long, residue long"
+_PLACEMENT = "item long, bin long, offset long, residue long"
 
 
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
@@ -41,39 +42,30 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
 
 
 def pack(
-    pieces: DataFrame,
-    capacity: int,
-    nearly_full: float = 0.99,
-    group_size: int = 2**16,
-    fan_in: int = 16,
+    pieces: DataFrame, capacity: int, nearly_full: float = 0.99, group_size: int = 2**16
 ) -> DataFrame:
     """Add the ``sequence_id`` that holds each piece, and its gapless ``offset`` there.
 
     Every row is placed once, repeated ones too. Its ``length`` must be from 0 to ``capacity``;
     null counts as 0. Pieces of equal length are taken in the order of the input. No task packs
-    much more than ``group_size`` items: a group with more underfull bins than its share of the next
-    level passes on the emptiest, and the others are final.
+    much more than ``group_size`` items; a level has as many groups as that takes.
     """
-    if fan_in < 2:
-        raise ValueError("each level must merge at least two groups")
     pieces = pieces.drop("sequence_id", "offset")
     key = unused_name("item", pieces)
     numbered = materialize(pieces.withColumn(key, F.monotonically_increasing_id()))
-    n_groups = max(math.ceil(numbered.count() / group_size), 1)
-    pack_group = partial(_pack_group, capacity, nearly_full, math.ceil(group_size / fan_in))
-
-    def pack_level(items: DataFrame) -> DataFrame:
-        groups = items.toDF("group", "item", "size").groupBy("group")
-        return materialize(groups.applyInArrow(lambda group: pack_group(group), _PLACEMENT))
+    pack_group = partial(_pack_group, capacity, nearly_full)
 
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
-    level = pack_level(numbered.select(F.pmod(F.xxhash64(key), n_groups), key, length))
-    places = level.select("item", "bin", "offset")
-    while n_groups > 1:
-        n_groups = math.ceil(n_groups / fan_in)
-        underfull = level.where("residue IS NOT NULL")
-        level = pack_level(underfull.select(F.col("group") % n_groups, "bin", "residue"))
-        places = _follow_merges(places, level)
+    items, n_items, places = numbered.select(key, length), numbered.count(), None
+    for depth in count():
+        n_groups = max(math.ceil(n_items / group_size), 1)
+        group = F.pmod(F.xxhash64("item", F.lit(depth)), n_groups)
+        groups = items.toDF("item", "size").withColumn("group", group).groupBy("group")
+        level = materialize(groups.applyInArrow(lambda group: pack_group(group), _PLACEMENT))
+        places = _follow_merges(places, level) if depth else level.select("item", "bin", "offset")
+        items = _mergeable_bins(level, capacity)
+        if n_groups == 1 or (n_items := items.count()) < 2:
+            break
     return numbered.join(places.toDF(key, "sequence_id", "offset"), key).drop(key)
 
 
@@ -113,8 +105,8 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return firsts, offsets
 
 
-def _pack_group(capacity: int, nearly_full: float, most_passed: int, items: pa.Table) -> pa.Table:
-    """A bin is named after its first item, whose row has the ``residue`` if it is passed on."""
+def _pack_group(capacity: int, nearly_full: float, items: pa.Table) -> pa.Table:
+    """A bin is named after its first item, whose row has its ``residue`` if it is underfull."""
     items = items.sort_by([("size", "descending"), ("item", "ascending")])
     sizes, names = items["size"].to_numpy(), items["item"].to_numpy()
     if sizes[0] > capacity or sizes[-1] < 0:
@@ -122,12 +114,15 @@ def _pack_group(capacity: int, nearly_full: float, most_passed: int, items: pa.T
     firsts, offsets = best_fit(sizes.tolist(), capacity)
 
     fills = np.bincount(firsts, sizes, len(sizes)).astype(np.int64)
-    bins = np.unique(firsts)
-    underfull = bins[fills[bins] < nearly_full * capacity]
-    is_final = np.ones(len(sizes), bool)
-    is_final[underfull[np.argsort(fills[underfull], kind="stable")[:most_passed]]] = False
-    columns = [items["group"], names, names[firsts], offsets, pa.array(fills, mask=is_final)]
-    return pa.table(columns, ["group", "item", "bin", "offset", "residue"])
+    is_underfull = (firsts == np.arange(len(sizes))) & (fills < nearly_full * capacity)
+    columns = [names, names[firsts], offsets, pa.array(fills, mask=~is_underfull)]
+    return pa.table(columns, ["item", "bin", "offset", "residue"])
+
+
+def _mergeable_bins(level: DataFrame, capacity: int) -> DataFrame:
+    """The underfull bins with room for the emptiest. Bins only grow, so no other can ever merge."""
+    emptiest = level.agg(F.min("residue")).scalar()
+    return level.where(F.col("residue") + emptiest <= capacity).select("bin", "residue")
 
 
 def _follow_merges(places: DataFrame, level: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def test_an_item_goes_to_the_fullest_bin_that_has_room():
 
 
 def test_underfull_bins_of_many_groups_merge_level_by_level(spark):
-    packed = packing.pack(lengths_frame(spark, [3] * 60), capacity=200, group_size=4, fan_in=3)
+    packed = packing.pack(lengths_frame(spark, [3] * 60), capacity=200, group_size=4)
     assert fills_of(packed, 200) == [180]
 
 
@@ -92,6 +92,15 @@ def test_packing_in_groups_stays_close_to_the_least_possible(spark):
     assert len(fills) <= 1.005 * sum(lengths) / 1024
 
 
+@pytest.mark.parametrize("longest", [519, 700])
+def test_no_two_sequences_that_would_fit_together_are_left(spark, longest):
+    chance = random.Random(3)
+    lengths = [chance.randint(340, longest) for _ in range(3000)]
+    fills = fills_of(packing.pack(lengths_frame(spark, lengths), 1024, group_size=31), 1024)
+    assert sum(fills) == sum(lengths)
+    assert sum(sorted(fills)[:2]) > 1024
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(Exception, match="length must be from 0 to 10"):
         packing.pack(lengths_frame(spark, [11]), capacity=10)
@@ -103,4 +112,5 @@ def test_a_piece_without_a_length_takes_no_room(spark):
 
 
 def test_an_empty_table_has_no_sequences(spark):
-    assert packing.pack(packing.cut_pieces(documents(spark, []), TOKENIZER, 64, 2), 64).isEmpty()
+    packed = packing.pack(packing.cut_pieces(documents(spark, []), TOKENIZER, 64, 2), 64)
+    assert rows_of(packed) == rows_of(packing.assemble(packed)) == []

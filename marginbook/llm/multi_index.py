@@ -5,6 +5,7 @@ cell is the sum of its distances to the two, where a distance is a negated inner
 """
 
 import heapq
+import math
 from collections.abc import Sequence
 from typing import Self
 
@@ -27,12 +28,12 @@ class Quantiser:
     def fit(cls, sample: np.ndarray, n_centroids: int) -> Self:
         """Fit each codebook by k-means. It has no more centroids than the sample has vectors."""
         scale, size = float(np.median(np.abs(sample).max(axis=1))), min(n_centroids, len(sample))
-        return cls([_k_means(half, size) for half in _halves(sample, scale)], scale)
+        return cls([_by_nearness(_k_means(half, size)) for half in _halves(sample, scale)], scale)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
         first, second = map(_nearest, _halves(vectors, self.scale), self.codebooks)
-        return (first * self.n_centroids + second).astype(np.int32)
+        return first * self.n_centroids + second
 
     def traverse(self, query: np.ndarray, n_cells: int) -> np.ndarray:
         """The cells nearest to a query, in order, by the multi-sequence algorithm.
@@ -43,20 +44,23 @@ class Quantiser:
         distances = self._distances(query)
         orders = [np.argsort(half, kind="stable") for half in distances]
         rows, columns = (half[order].tolist() for half, order in zip(distances, orders))
+        rows, columns = [*rows, math.inf], [*columns, math.inf]
         frontier, visited = [(rows[0] + columns[0], 0, 0)], []
         for _ in range(min(n_cells, self.n_cells)):
-            _, row, column = heapq.heappop(frontier)
+            _, row, column = frontier[0]
             visited += row, column
-            if column + 1 < self.n_centroids:
-                heapq.heappush(frontier, (rows[row] + columns[column + 1], row, column + 1))
-            if column == 0 and row + 1 < self.n_centroids:
+            heapq.heapreplace(frontier, (rows[row] + columns[column + 1], row, column + 1))
+            if column == 0:
                 heapq.heappush(frontier, (rows[row + 1] + columns[0], row + 1, 0))
         return orders[0][visited[::2]] * self.n_centroids + orders[1][visited[1::2]]
 
     def depths(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """How many cells a traversal has to visit to be sure of reaching each of these."""
-        summed = np.add.outer(*self._distances(query)).ravel()
-        return np.searchsorted(np.sort(summed), summed[cells], "right")
+        rows, columns = self._distances(query)
+        limits = rows[cells // self.n_centroids] + columns[cells % self.n_centroids]
+        rounding = 1e-12 * (np.abs(rows).max() + np.abs(columns).max())
+        left = limits[:, None] - rows + rounding
+        return np.searchsorted(np.sort(columns), left, "right").sum(axis=1)
 
     def _distances(self, query: np.ndarray) -> list[np.ndarray]:
         halves = np.array_split(query / np.abs(query).max(), 2)
@@ -79,6 +83,15 @@ def _k_means(points: np.ndarray, n_centroids: int) -> np.ndarray:
     return centroids
 
 
+def _by_nearness(centroids: np.ndarray) -> np.ndarray:
+    """The centroids in an order that keeps near ones together: halved along their main axis."""
+    if len(centroids) <= 2 or not centroids.shape[1]:
+        return centroids
+    _, _, axes = np.linalg.svd(centroids - centroids.mean(axis=0), full_matrices=False)
+    halves = np.array_split(centroids[np.argsort(centroids @ axes[0], kind="stable")], 2)
+    return np.concatenate(list(map(_by_nearness, halves)))
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     half_squares = (centroids**2).sum(axis=1) / 2
     parts = np.split(points, range(_ASSIGNED_AT_ONCE, len(points), _ASSIGNED_AT_ONCE))

@@ -1,90 +1,95 @@
 """Approximate nearest neighbours by inner product, over an inverted multi-index.
 
-The cells are laid end to end and cut into shards of bounded size, so a crowded cell spans several.
-A query goes to the shards of the cells that it visits. There the entries of those cells are ranked
-by their exact inner product, and only the best come back.
+The grid of cells is cut into square *tiles*, whose cells are near each other in both halves. A
+query goes to the tiles of the cells that it visits, with a bit for each cell. There the entries of
+those cells are ranked by their exact inner product, and only the best come back. A crowded tile is
+split into several shards. Only the codebooks are held outside of tables.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginbook.llm.arrays import list_array, offsets_of, runs, spans
+from marginbook.llm.arrays import binary_array, flat_bytes, runs
 from marginbook.llm.batches import map_batches
 from marginbook.llm.documents import hash_fraction
 from marginbook.llm.multi_index import Quantiser
-from marginbook.operators.ranking import row_numbers, top_rows
+from marginbook.llm.reranking import MATCHES, Shard, matrix
+from marginbook.operators.joins import Lookup
+from marginbook.operators.ranking import top_rows
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import materialize
 
-_MATCHES = "query_id long, vec_id long, cell int, score double"
-_ENTRIES_PER_CELL = 16
-_MAX_CENTROIDS = 1024
-_QUERIES_PER_TASK = 256
-_VISITS_AT_ONCE = 2**20
+_MOST_ENTRIES_PER_CELL = 64
+_SAMPLES_PER_CENTROID = 16
+_QUERIES_PER_TASK = 2**13
+_QUERIES_AT_ONCE = 2**12
+_VISITS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class Index:
-    """Every usable vector with its ``cell`` and ``shard``, and the first entry of each cell."""
+    """Every usable vector with its ``cell``, how many they are, and what decided the cells."""
 
     entries: DataFrame
+    n_entries: int
     quantiser: Quantiser
-    cell_offsets: np.ndarray
-    shard_size: int
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding``, in double precision, of the rows that can take part.
+    """``vec_id`` and ``embedding`` of the rows that can take part. Floats are not widened.
 
     Those without an id do not, nor vectors that are null, zero, or hold a null, NaN or infinity.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding)
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     return rows.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
 
 
-def build_index(vectors: DataFrame, sample_size: int = 2**14, shard_size: int = 2**14) -> Index:
-    """Index every :func:`usable` row, with centroids fitted on at most ``sample_size`` of them.
+def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Index and :func:`search` in one go, for vectors of any lengths.
 
-    If lengths differ, only vectors of the most common length take part. A repeated row is an entry
-    each time.
+    Only vectors of equal length have an inner product, so each length has an index of its own. A
+    query that is alone in its length gets no rows.
     """
-    rows = usable(vectors)
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    rows = rows.where(F.size("embedding") == dimensions)
 
-    sample = _matrix(_draw(rows, n_rows, sample_size).toArrow()["embedding"], dimensions)
-    n_centroids = min(math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
-    quantiser = Quantiser.fit(sample if len(sample) else np.ones((1, dimensions)), n_centroids)
+    def within(length: int) -> DataFrame:
+        has_length = F.size("embedding") == length
+        index = _index(usable(vectors).where(has_length), length, counts[length])
+        return search(index, queries.where(has_length), k)
 
-    def add_cells(batch: pa.RecordBatch) -> pa.RecordBatch:
-        cells = quantiser.cells(_matrix(batch["embedding"], dimensions))
-        return batch.append_column("cell", pa.array(cells))
+    counts = _lengths(usable(vectors)) or {1: 0}
+    return reduce(DataFrame.union, map(within, counts))
+
+
+def build_index(vectors: DataFrame, sample_size: int = 2**14) -> Index:
+    """Index every :func:`usable` row, a repeated one each time. Mixed lengths are an error.
 
-    schema = "vec_id long, embedding array<double>, cell int"
-    quantised = materialize(map_batches(rows, add_cells, schema))
-    shard = F.call_function("div", F.col("rank") - 1, F.lit(shard_size))
-    entries = row_numbers(quantised, [], ["cell", "vec_id"]).withColumn("shard", shard)
-    return Index(entries.drop("rank"), quantiser, _cell_offsets(quantised, quantiser), shard_size)
+    The codebooks grow with the table, so that the average cell never exceeds 64 entries. They are
+    fitted on a sample of ``sample_size`` rows, or of 16 for each centroid if that is more.
+    """
+    counts = _lengths(usable(vectors)) or {1: 0}
+    if len(counts) > 1:
+        raise ValueError(f"one index cannot hold vectors of the lengths {sorted(counts)}")
+    return _index(usable(vectors), *counts.popitem(), sample_size)
 
 
 def save_index(index: Index, folder: str) -> None:
     """Publish an index for later sessions. It replaces the folder's earlier one in one step."""
     draft = Release.latest(index.entries.sparkSession, folder).with_table("entries", index.entries)
     draft.with_notes(
+        n_entries=index.n_entries,
         codebooks=[codebook.tolist() for codebook in index.quantiser.codebooks],
         scale=index.quantiser.scale,
-        shard_size=index.shard_size,
     ).publish()
 
 
@@ -93,7 +98,7 @@ def load_index(spark: SparkSession, folder: str) -> Index:
     release = Release.latest(spark, folder)
     entries, notes = release.read("entries"), release.notes
     quantiser = Quantiser(list(map(np.array, notes["codebooks"])), notes["scale"])
-    return Index(entries, quantiser, _cell_offsets(entries, quantiser), notes["shard_size"])
+    return Index(entries, notes["n_entries"], quantiser)
 
 
 def cells_for_recall(
@@ -103,15 +108,89 @@ def cells_for_recall(
 
     It is measured by brute force over the whole index, for at most ``sample_size`` queries.
     """
-    quantiser, asked = index.quantiser, _distinct_queries(index, queries)
-    sample = _draw(asked, asked.count(), sample_size).toArrow()
-    ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["embedding"], quantiser.dimensions)
+    return _measure_depth(index, *_distinct_queries(index, queries), k, recall, sample_size)
+
+
+def search(
+    index: Index, queries: DataFrame, k: int, n_cells: int | None = None, shard_size: int = 2**16
+) -> DataFrame:
+    """The ``k`` nearest entries found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+    The score is the exact inner product, and ties go to the smaller id. Entries with the query's
+    own id are left out. A query visits ``n_cells`` cells, by default :func:`cells_for_recall`, and
+    more if they hold too few entries. A task holds about ``shard_size`` entries at a time.
+
+    Queries that are not :func:`usable` get no rows, and of those that share an id the greatest
+    vector is used. One of another length than the entries is an error.
+    """
+    asked, n_asked = _distinct_queries(index, queries)
+    n_cells = n_cells or _measure_depth(index, asked, n_asked, k)
+    tiles_across = math.ceil(math.sqrt(max(index.n_entries, 1) / shard_size))
+    tiling = _Tiling(index.quantiser, math.ceil(index.quantiser.n_centroids / tiles_across))
+    entries, crowded = _split_crowded(tiling.place(index.entries), k, shard_size)
+
+    answers = []
+    while True:
+        found = materialize(_best(_visit(entries, crowded, tiling, asked, n_asked, n_cells, k), k))
+        answered = found.where(F.col("rank") == k).select("query_id")
+        asked = asked.join(answered.toDF("vec_id"), "vec_id", "anti")
+        if n_cells >= index.quantiser.n_cells or not (n_asked := asked.count()):
+            break
+        answers.append(found.join(answered, "query_id", "semi"))
+        n_cells *= 4
+    whole = reduce(DataFrame.unionByName, answers, found)
+    return whole.select("query_id", "rank", "vec_id", "score")
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """Tiles of ``side`` by ``side`` cells. A cell's ``slot`` is its place within its ``tile``."""
+
+    quantiser: Quantiser
+    side: int
+
+    @property
+    def n_tiles(self) -> int:
+        return math.ceil(self.quantiser.n_centroids / self.side) ** 2
+
+    def place(self, entries: DataFrame) -> DataFrame:
+        width = self.quantiser.n_centroids
+        row, column = F.expr(f"cell div {width} % {self.side}"), F.col("cell") % width % self.side
+        corner = F.col("cell") - row * width - column
+        return entries.withColumns({"tile": corner, "slot": row * self.side + column})
+
+    def locate(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width = self.quantiser.n_centroids
+        row, column = cells // width % self.side, cells % width % self.side
+        return cells - row * width - column, row * self.side + column
+
+
+def _index(rows: DataFrame, dimensions: int, n_rows: int, sample_size: int = 2**14) -> Index:
+    n_centroids = int(max(math.cbrt(n_rows), math.sqrt(n_rows / _MOST_ENTRIES_PER_CELL))) + 1
+    sample = _draw(rows, n_rows, max(sample_size, _SAMPLES_PER_CENTROID * n_centroids))
+    points = matrix(sample["embedding"]) if len(sample) else np.ones((1, dimensions))
+    quantiser = Quantiser.fit(points, n_centroids)
+
+    def add_cells(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("cell", pa.array(quantiser.cells(matrix(batch["embedding"]))))
+
+    entries = map_batches(rows, add_cells, f"{rows.schema.toDDL()}, cell long")
+    return Index(materialize(entries), n_rows, quantiser)
+
+
+def _measure_depth(
+    index: Index, asked: DataFrame, n_asked: int, k: int, recall: float = 0.96, size: int = 256
+) -> int:
+    quantiser, sample = index.quantiser, _draw(asked, n_asked, size)
+    if not len(sample):
+        return quantiser.n_cells
+    ids, vectors = sample["vec_id"].to_numpy(), matrix(sample["embedding"])
 
     def scan(entries: pa.RecordBatch) -> pa.RecordBatch:
-        shard = _Shard([entries], quantiser.dimensions)
-        return shard.rerank(ids, vectors, [np.unique(shard.cells)] * len(ids), k)
+        return Shard(pa.table(entries)).rerank(ids, vectors, np.ones((len(ids), 1), bool), k)
 
-    truth = _best(map_batches(index.entries.repartition("shard"), scan, _MATCHES), k).toArrow()
+    in_one_slot = index.entries.withColumn("slot", F.lit(0))
+    truth = _best(map_batches(in_one_slot, scan, MATCHES), k).toArrow()
     askers, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
     if not len(cells):
         return quantiser.n_cells
@@ -119,156 +198,118 @@ def cells_for_recall(
     return int(np.quantile(np.concatenate(depths), recall, method="higher"))
 
 
-def search(index: Index, queries: DataFrame, k: int, n_cells: int | None = None) -> DataFrame:
-    """The ``k`` nearest entries found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+def _split_crowded(entries: DataFrame, k: int, shard_size: int) -> tuple[DataFrame, Lookup]:
+    """The entries with their ``part`` of their tile, and the tiles that have several ``parts``.
 
-    The score is the exact inner product, and ties go to the smaller id. Entries with the query's
-    own id are left out. A query visits ``n_cells`` cells, by default :func:`cells_for_recall`, and
-    more if they hold too few entries. Queries that are not :func:`usable` get no rows, and of those
-    that share an id the greatest vector is used.
+    Of many equal vectors, only the smallest ``k + 1`` ids can be anybody's neighbours. In a crowded
+    tile the others stay behind, or their number times that of their own queries would be scored.
     """
-    n_cells = n_cells or cells_for_recall(index, queries, k)
-    quantiser, asked = index.quantiser, _distinct_queries(index, queries)
-    own_entries = index.entries.groupBy("vec_id").agg(F.count("*").alias("own"))
-    asked = materialize(
-        asked.join(own_entries, "vec_id", "left").select(
-            "vec_id", "embedding", (F.coalesce("own", F.lit(0)) + k).alias("needed")
-        )
-    )
+    parts = F.floor(F.count("*") / shard_size).alias("parts")
+    crowded = Lookup(entries.groupBy("tile").agg(parts).where("parts > 1"))
+    if crowded.is_empty:
+        return entries.withColumn("part", F.lit(0)), crowded
+    marked = crowded.join_to(entries, ["tile"], "left")
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    thinned = marked.where("parts > 1").withColumn("place", place).where(F.col("place") <= k + 1)
+    kept = marked.where("parts IS NULL").unionByName(thinned.drop("place"))
+    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.coalesce("parts", F.lit(1)))
+    return kept.withColumn("part", part).drop("parts"), crowded
+
+
+def _visit(
+    entries: DataFrame,
+    crowded: Lookup,
+    tiling: _Tiling,
+    asked: DataFrame,
+    n_asked: int,
+    n_cells: int,
+    k: int,
+) -> DataFrame:
+    """Bring each query to the shards of its cells, and return its best matches in each.
 
-    # Each shard is copied to enough lanes that its queries keep the whole cluster busy.
+    With few shards and many queries, the shards are copied to *lanes* that share the queries.
+    """
     n_tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(index.cell_offsets[-1] / index.shard_size), 1)
-    n_lanes = max(math.ceil(min(asked.count() / _QUERIES_PER_TASK, n_tasks / n_shards)), 1)
-    route = partial(_route, quantiser, index.cell_offsets, index.shard_size, n_cells)
-    schema = "vec_id long, embedding array<double>, shard long, visits array<int>"
-    probes = asked.repartition(n_tasks).mapInArrow(route, schema)
-    probes = probes.withColumn("lane", F.pmod(F.xxhash64("vec_id"), n_lanes))
-    copies = index.entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    matches = (
+    n_lanes = max(min(n_asked // _QUERIES_PER_TASK, n_tasks // tiling.n_tiles), 1)
+    schema = f"{asked.schema.toDDL()}, tile long, visits binary"
+    routers = asked.repartition(min(n_asked * n_cells // _VISITS_AT_ONCE + 1, n_tasks), "vec_id")
+    probes = routers.mapInArrow(partial(_route, tiling, n_cells), schema)
+    last_part = F.coalesce(F.col("parts") - 1, F.lit(0))
+    probes = (
+        crowded.join_to(probes, ["tile"], "left")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+        .withColumn("lane", F.pmod(F.xxhash64("vec_id"), n_lanes))
+        .drop("parts")
+    )
+    copies = entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    return (
         copies.unionByName(probes, allowMissingColumns=True)
-        .withColumn("copy", F.col("shard") * n_lanes + F.col("lane"))
-        .repartitionById(n_tasks, (F.col("copy") % n_tasks).cast("int"))
-        .sortWithinPartitions("copy", F.col("cell").isNull())
-        .mapInArrow(partial(_answer, quantiser.dimensions, k), _MATCHES)
+        .repartition(n_tasks, "tile", "part", "lane")
+        .sortWithinPartitions("tile", "part", "lane", F.col("cell").isNull())
+        .mapInArrow(partial(_answer, k), MATCHES)
     )
-    return _best(matches, k).select("query_id", "rank", "vec_id", "score")
-
-
-class _Shard:
-    """Entries in memory, in the order of their cells."""
-
-    def __init__(self, batches: list[pa.RecordBatch], dimensions: int):
-        entries = pa.Table.from_batches(batches).sort_by("cell")
-        self.ids, self.cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-        self.vectors = _matrix(entries["embedding"], dimensions)
-        self._sizes = np.bincount(self.cells - self.cells[0])
-        self._starts = offsets_of(self._sizes)
-        self._rounding = 4 * dimensions * np.finfo(float).eps * np.abs(self.vectors).max()
-
-    def rerank(
-        self, ids: np.ndarray, queries: np.ndarray, visits: list[np.ndarray], k: int
-    ) -> pa.RecordBatch:
-        """Each query's best entries within the cells that it visits."""
-        found = [self._nearest(*query, k) for query in zip(ids, queries, visits)]
-        rows = np.concatenate([np.empty(0, np.int64), *(rows for rows, _ in found)])
-        return pa.record_batch(
-            {
-                "query_id": np.repeat(ids, [len(rows) for rows, _ in found]),
-                "vec_id": self.ids[rows],
-                "cell": self.cells[rows],
-                "score": np.concatenate([np.empty(0), *(scores for _, scores in found)]),
-            }
-        )
-
-    def _nearest(
-        self, own_id: int, query: np.ndarray, cells: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        rows = spans(self._starts[cells - self.cells[0]], self._sizes[cells - self.cells[0]])
-        rows = rows[self.ids[rows] != own_id]
-        if len(rows) > k:
-            rough = self.vectors.take(rows, axis=0) @ query
-            needed = np.partition(rough, -k)[-k] - self._rounding * np.abs(query).sum()
-            rows = rows[~(rough < needed)]
-        # BLAS rounds a row by its place. Summing from left to right gives equal vectors one score.
-        scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[best], scores[best]
 
 
 def _route(
-    quantiser: Quantiser,
-    cell_offsets: np.ndarray,
-    shard_size: int,
-    n_cells: int,
-    batches: Iterator[pa.RecordBatch],
+    tiling: _Tiling, n_cells: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each query and shard, with the cells that the query ``visits`` there."""
-    sizes, step = np.diff(cell_offsets), max(_VISITS_AT_ONCE // n_cells, 1)
-    first_shards = cell_offsets[:-1] // shard_size
-    shard_counts = np.where(sizes > 0, (cell_offsets[1:] - 1) // shard_size - first_shards + 1, 0)
-
-    def visit(query: np.ndarray, needed: int) -> np.ndarray:
-        cells = quantiser.traverse(query, n_cells)
-        while sizes[cells].sum() < needed and len(cells) < quantiser.n_cells:
-            cells = quantiser.traverse(query, 2 * len(cells))
-        return np.sort(cells)
-
-    for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
-        vectors = _matrix(part["embedding"], quantiser.dimensions)
-        visited = list(map(visit, vectors, part["needed"].to_pylist()))
-        cells = np.concatenate(visited)
-        askers = np.repeat(np.arange(len(visited)), list(map(len, visited)))
-        counts = shard_counts[cells]
-        shards, askers = spans(first_shards[cells], counts), np.repeat(askers, counts)
-        starts, lengths = runs(askers, shards)
-        visits = list_array(np.repeat(cells, counts).astype(np.int32), offsets_of(lengths))
-        probes = part.select(["vec_id", "embedding"]).take(askers[starts])
-        probes = probes.append_column("shard", pa.array(shards[starts]))
+    """A row for each query and tile, with a bit for every slot that the query ``visits`` there."""
+    quantiser, n_bytes = tiling.quantiser, math.ceil(tiling.side**2 / 8)
+    for part in _slices(batches, _VISITS_AT_ONCE // n_cells + 1):
+        cells = np.stack([quantiser.traverse(row, n_cells) for row in matrix(part["embedding"])])
+        tiles, slots = tiling.locate(cells)
+        askers = np.arange(len(part))[:, None]
+        pairs, probe = np.unique((tiles * len(part) + askers).ravel(), return_inverse=True)
+        bits = np.zeros(len(pairs) * n_bytes, np.uint8)
+        np.add.at(bits, probe * n_bytes + slots.ravel() // 8, np.uint8(1 << slots.ravel() % 8))
+        probes = part.take(pairs % len(part)).append_column("tile", pa.array(pairs // len(part)))
+        visits = binary_array(bits, np.arange(len(pairs) + 1) * n_bytes)
         yield probes.append_column("visits", visits)
 
 
-def _answer(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard at a time, while the queries that follow its entries stream past."""
     current, entries, shard = None, [], None
-    for batch in batches:
-        copies = batch["copy"].to_numpy()
+    for batch in _slices(batches, _QUERIES_AT_ONCE):
+        homes = np.stack([batch[name].to_numpy() for name in ("tile", "part", "lane")])
         is_query = batch["cell"].is_null().to_numpy(zero_copy_only=False)
-        for start, length in zip(*runs(copies, is_query)):
-            part = batch.slice(start, length)
-            if copies[start] != current:
-                current, entries, shard = copies[start], [], None
-            if is_query[start]:
-                shard = shard or _Shard(entries, dimensions)
-                visits = [cells.values.to_numpy() for cells in part["visits"]]
-                queries = _matrix(part["embedding"], dimensions)
-                yield shard.rerank(part["vec_id"].to_numpy(), queries, visits, k)
-            else:
+        for start, length in zip(*runs(*homes, is_query)):
+            part, home = batch.slice(start, length), homes[:, start].tolist()
+            if home != current:
+                current, entries, shard = home, [], None
+            if not is_query[start]:
                 entries.append(part)
+            elif entries:
+                shard = shard or Shard(pa.Table.from_batches(entries))
+                bits = flat_bytes(part["visits"])[0].reshape(length, -1)
+                visits = np.unpackbits(bits, axis=1, bitorder="little").view(bool)
+                yield shard.rerank(part["vec_id"].to_numpy(), matrix(part["embedding"]), visits, k)
 
 
-def _cell_offsets(entries: DataFrame, quantiser: Quantiser) -> np.ndarray:
-    """Where each cell starts among the entries. There are at most ``_MAX_CENTROIDS ** 2`` cells."""
-    filled = entries.groupBy("cell").count().toArrow()
-    sizes = np.zeros(quantiser.n_cells, np.int64)
-    sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    return offsets_of(sizes)
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _distinct_queries(index: Index, queries: DataFrame) -> DataFrame:
-    fitting = usable(queries).where(F.size("embedding") == index.quantiser.dimensions)
-    return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+def _lengths(rows: DataFrame) -> dict[int, int]:
+    return dict(sorted(rows.groupBy(F.size("embedding")).count().collect()))
 
 
-def _draw(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash. The filter keeps tasks from each sending as many."""
-    draw = hash_fraction("vec_id", "embedding")
-    return rows.where(draw <= 2 * size / max(n_rows, 1)).orderBy(draw).limit(size)
+def _distinct_queries(index: Index, queries: DataFrame) -> tuple[DataFrame, int]:
+    greatest = F.max("embedding").alias("embedding")
+    asked = materialize(usable(queries).groupBy("vec_id").agg(greatest))
+    counts, dimensions = _lengths(asked), index.quantiser.dimensions
+    if not index.n_entries:
+        return asked.limit(0), 0
+    if others := sorted(set(counts) - {dimensions}):
+        raise ValueError(f"the index has vectors of length {dimensions}, but queries of {others}")
+    return asked, counts.get(dimensions, 0)
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(embeddings).to_numpy().reshape(-1, dimensions)
+def _draw(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
+    """At most ``size`` rows, chosen by a hash. The filter keeps tasks from each sending as many."""
+    draw = hash_fraction("vec_id", "embedding")
+    return rows.where(draw <= 2 * size / max(n_rows, 1)).orderBy(draw).limit(size).toArrow()

@@ -142,7 +142,7 @@ def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The 20 nearest embeddings of each one whose id is divisible by 20."""
     vectors = read_table(spark, source, "embeddings")
     queries = vectors.where(F.col("vec_id") % 20 == 0)
-    return neighbours.search(neighbours.build_index(vectors), queries, k=20)
+    return neighbours.nearest(vectors, queries, k=20)
 
 
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from marginbook.llm import neighbours
 from marginbook.llm.multi_index import Quantiser
@@ -28,10 +29,10 @@ def test_recall_is_reached_from_a_part_of_the_cells_of_many_shards(spark):
     points = (points + chance.normal(0, 0.5, points.shape)) * chance.uniform(0.5, 2, (3000, 1))
     points[2000:] = points[0]
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    index = neighbours.build_index(vectors, shard_size=250)
+    index = neighbours.build_index(vectors)
     queries = vectors.where("vec_id % 7 = 0")
     n_cells = neighbours.cells_for_recall(index, queries, k=10)
-    found = rows_of(neighbours.search(index, queries, 10, n_cells))
+    found = rows_of(neighbours.search(index, queries, 10, n_cells, shard_size=250))
 
     hits = 0
     for query in range(0, 3000, 7):
@@ -43,7 +44,41 @@ def test_recall_is_reached_from_a_part_of_the_cells_of_many_shards(spark):
         hits += len({vec_id for vec_id, _ in own} & set(best))
     assert hits / len(found) >= 0.9
     assert n_cells < index.quantiser.n_cells / 3
-    assert [size for _, size in rows_of(index.entries.groupBy("shard").count())] == [250] * 12
+
+
+def test_visiting_every_cell_is_exact_even_where_single_precision_ties(spark):
+    chance = np.random.default_rng(4)
+    points = chance.normal(size=(900, 6))
+    points[300:600] = points[0] * (1 + chance.normal(0, 1e-9, (300, 6)))
+    points[600:] = points[1]
+    vectors = vectors_of(spark, enumerate(points.tolist()))
+    index, expected = neighbours.build_index(vectors), []
+    for query in (0, 1, 2, 300, 600, 899):
+        scores = np.cumsum(points * points[query], axis=1)[:, -1]
+        best = [row for row in np.argsort(-scores, kind="stable") if row != query][:5]
+        expected += [(query, rank, row, scores[row]) for rank, row in enumerate(best, 1)]
+    queries = vectors.where("vec_id IN (0, 1, 2, 300, 600, 899)")
+    for shard_size in (60, 1000):
+        found = neighbours.search(index, queries, 5, index.quantiser.n_cells, shard_size)
+        assert rows_of(found) == expected
+
+
+def test_a_crowded_tile_is_split_and_loses_only_copies_that_nobody_could_find(spark):
+    embedding = "array(double(IF(id < 1000, id, 5))) AS embedding"
+    entries = spark.range(3000).selectExpr("id AS vec_id", embedding, "0L AS tile")
+    split, _ = neighbours._split_crowded(entries, k=3, shard_size=250)
+    assert rows_of(split.where("vec_id >= 999"), "vec_id") == [(999,), (1000,), (1001,), (1002,)]
+    assert max(size for _, size in rows_of(split.groupBy("part").count())) <= 250
+
+
+def test_each_length_is_searched_by_itself_and_one_index_refuses_to_mix_them(spark):
+    vectors = vectors_of(spark, [(1, [1.0]), (2, [2.0]), (3, [1.0, 2.0]), (4, [3.0, 1.0])])
+    found = rows_of(neighbours.nearest(vectors, vectors, k=5))
+    assert found == [(1, 1, 2, 2.0), (2, 1, 1, 2.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0)]
+    with pytest.raises(ValueError, match=r"lengths \[1, 2]"):
+        neighbours.build_index(vectors)
+    with pytest.raises(ValueError, match=r"queries of \[2]"):
+        neighbours.search(neighbours.build_index(vectors.where("vec_id < 3")), vectors, k=5)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -51,7 +86,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     vectors = vectors_of(spark, [*good, *enumerate(odd, 5), (None, [9.0, 9.0])])
     vectors = with_clashing_columns(vectors)
-    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 2 = 1"), 20)
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 2 = 1"), 20)
     assert rows_of(found) == [
         *[(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 3, 2.0), (1, 4, 4, -1.0)],
         *[(3, 1, 2, 3.0), (3, 2, 1, 2.0), (3, 3, 4, -2.0)],
@@ -66,7 +101,7 @@ def test_a_query_goes_on_to_further_cells_until_it_has_enough(spark):
 
 def test_a_stored_index_gives_the_same_answers(spark, folder):
     vectors = vectors_of(spark, enumerate(np.random.default_rng(3).normal(size=(300, 5)).tolist()))
-    built, queries = neighbours.build_index(vectors, shard_size=70), vectors.where("vec_id < 9")
+    built, queries = neighbours.build_index(vectors), vectors.where("vec_id < 9")
     neighbours.save_index(built, folder)
     indexes = built, neighbours.load_index(spark, folder)
     before, after = (rows_of(neighbours.search(index, queries, 5, n_cells=3)) for index in indexes)

@@ -1,21 +1,52 @@
-"""What licence notices say, and text that only looks like one."""
+"""What the common licences are called, and what their published terms and notices say."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+#: A passage that grants or withholds rights by itself.
+CLAUSE = "clause"
+#: What a licence is called. It only counts within a sentence that puts the work under it.
+NAME = "name"
+#: A formula that also stands above most grants, so it only decides where there is nothing else.
+RESERVATION = "reservation"
+
 
 class Template(NamedTuple):
-    """One wording of a licence's notice, or a paragraph that is typical of its terms."""
+    """One wording by which a licence is known, and which of the three kinds it is."""
 
     family: str
     licence: str
     text: str
+    kind: str = CLAUSE
 
 
-# For each family and licence: the usual notices, and opening clauses of the published terms.
-_WORDINGS = {
+# For each family and licence, its usual names. A name without a version stands for its family.
+_NAMES = {
+    ("MIT", "MIT"): ("MIT", "Expat", "MIT-style"),
+    ("Apache", "Apache"): ("Apache", "Apache Software"),
+    ("Apache", "Apache-2.0"): (
+        *("Apache 2", "Apache-2.0", "Apache v2", "Apache License 2.0", "Apache License v2"),
+        "Apache License, Version 2.0",
+    ),
+    ("BSD", "BSD"): ("BSD", "BSD-style"),
+    ("BSD", "BSD-2-Clause"): ("BSD-2-Clause", "2-clause BSD", "Simplified BSD"),
+    ("BSD", "BSD-3-Clause"): ("BSD-3-Clause", "3-clause BSD", "New BSD", "Modified BSD"),
+    ("ISC", "ISC"): ("ISC",),
+    ("MPL", "MPL"): ("MPL", "Mozilla Public License"),
+    ("MPL", "MPL-1.1"): ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL", "MPL-2.0"): (
+        *("MPL-2.0", "MPLv2", "Mozilla Public License 2.0", "Mozilla Public License Version 2.0"),
+    ),
+    ("LGPL", "LGPL-2.0"): ("GNU Library General Public License",),
+    ("GFDL", "GFDL"): ("GFDL", "GNU FDL", "GNU Free Documentation License"),
+    ("public-domain", "CC0-1.0"): ("CC0", "CC0 1.0 Universal", "Creative Commons Zero"),
+    ("public-domain", "Unlicense"): ("Unlicense",),
+    ("proprietary", "LicenseRef-Proprietary"): ("Proprietary", "LicenseRef-Proprietary"),
+}
+
+# For each family and licence, the passages of its terms and notices that tell it from the others.
+_CLAUSES = {
     ("MIT", "MIT"): (
-        "Released under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -24,41 +55,53 @@ _WORDINGS = {
         "substantial portions of the Software.",
     ),
     ("Apache", "Apache-2.0"): (
-        "Licensed under the Apache License, Version 2.0.",
-        "Distributed under the Apache 2.0 license.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
         "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
         "agreements.",
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as '
+        "defined by Sections 1 through 9 of this document.",
     ),
     ("BSD", "BSD-2-Clause"): (
-        "Distributed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
         "Redistributions of source code must retain the above copyright notice, this list of "
         "conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice",
     ),
     ("BSD", "BSD-3-Clause"): (
-        "Licensed under the BSD 3-Clause License.",
-        "Use of this source code is governed by a BSD-style license.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written "
         "permission.",
     ),
     ("ISC", "ISC"): (
-        "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
+    ("MPL", "MPL-1.1"): (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        '"License"); you may not use this file except in compliance with the License.',
+    ),
     ("MPL", "MPL-2.0"): (
-        "Licensed under the Mozilla Public License 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
         "copy of the MPL was not distributed with this file, You can obtain one at "
         "https://mozilla.org/MPL/2.0/.",
     ),
+    ("LGPL", "LGPL-2.1"): (
+        "This license, the Lesser General Public License, applies to some specially designated "
+        "software packages, typically libraries",
+    ),
+    ("LGPL", "LGPL-3.0"): (
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+        "permissions listed below.",
+    ),
+    ("GFDL", "GFDL"): (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License",
+    ),
     ("public-domain", "CC0-1.0"): (
-        "Released under CC0 1.0 Universal.",
         "To the extent possible under law, the author has waived all copyright and related or "
         "neighboring rights to this work.",
         "This work has been dedicated to the public domain.",
@@ -67,28 +110,30 @@ _WORDINGS = {
         "This is free and unencumbered software released into the public domain.",
     ),
     ("proprietary", "LicenseRef-Proprietary"): (
-        "All rights reserved.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
         "No part of this publication may be reproduced, distributed, or transmitted in any form or "
         "by any means without the prior written permission of the publisher.",
     ),
 }
 
-# The GNU licences and their versions, and the notices that all of them share.
+# The GNU licences and their versions, the ways to name a version, and the notice that all share.
 _GNU = {
     "GPL": ("GNU General Public License", ("2", "3")),
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
     "AGPL": ("GNU Affero General Public License", ("3",)),
 }
-_GNU_WORDINGS = (
-    "This work is licensed under the {name}, version {version}.",
-    "Released under the GNU {code} v{version}.",
+_GNU_VERSIONS = (
+    *("{code}v{version}", "GNU {code}v{version}", "{code} v{version}", "GNU {code} v{version}"),
+    *("{code}-{version}", "{code} version {version}", "{name} v{version}"),
+    "{name}, version {version}",
+)
+_GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the {name} as published by the Free Software Foundation, either version {version} of the "
-    "License, or (at your option) any later version.",
+    "License, or (at your option) any later version."
 )
 
-# The Creative Commons licences, and the notices that all of them share.
+# The Creative Commons licences.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -97,50 +142,33 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-_CREATIVE_COMMONS_WORDINGS = (
-    "Licensed under CC {code} {version}.",
-    "This work is licensed under a Creative Commons {name} {version} License.",
-)
-
-#: Made-up sentences that share words with notices but grant nothing, or name another licence.
-LOOKALIKES = (
-    "She passed her test and was granted a driving license under the new rules.",
-    "The restaurant is licensed to sell alcohol to any person over eighteen.",
-    "Researchers at MIT released a new version of the study.",
-    "The Apache helicopter flew under the radar.",
-    "The museum is open to the general public, free of charge.",
-    "All seats are reserved, and all passengers know their rights.",
-    "The House of Commons debated the creative industries.",
-    "A herd of gnu rested under the trees.",
-    "The software was updated to version 2.0 and then to version 3.",
-    "This work is published by the foundation under the terms of its charter.",
-    "Mozilla released a new browser for BSD and other systems.",
-    "Reply by Monday and CC the author on this file.",
-    "The details of the case are not yet in the public eye.",
-    "Licensed under the Example Community License, version 1.0.",
-    "This project is released under the terms of a custom license.",
-    "Distributed under the Eclipse Public License 2.0.",
-    "This work is licensed under the European Union Public Licence.",
-    "You may not use this door except in an emergency.",
-)
 
 
 def standard_templates() -> list[Template]:
     """The templates of the common open-source and Creative Commons licences, by SPDX identifier."""
+    return [
+        *(Template(*licence, text, NAME) for licence, texts in _NAMES.items() for text in texts),
+        *(Template(*licence, text) for licence, texts in _CLAUSES.items() for text in texts),
+        *_gnu_templates(),
+        *_creative_commons_templates(),
+        Template("proprietary", "LicenseRef-Proprietary", "All rights reserved.", RESERVATION),
+    ]
 
-    def fill(texts: tuple[str, ...], code: str, name: str, version: str) -> tuple[str, ...]:
-        return tuple(text.format(code=code, name=name, version=version) for text in texts)
 
-    wordings = dict(_WORDINGS)
+def _gnu_templates() -> Iterator[Template]:
     for code, (name, versions) in _GNU.items():
+        yield from (Template(code, code, text, NAME) for text in (code, f"GNU {code}", name))
         for version in versions:
-            wordings[code, f"{code}-{float(version)}"] = fill(_GNU_WORDINGS, code, name, version)
+            licence = f"{code}-{float(version)}"
+            yield Template(code, licence, _GNU_NOTICE.format(name=name, version=version))
+            for form in _GNU_VERSIONS:
+                text = form.format(code=code, name=name, version=version)
+                yield Template(code, licence, text, NAME)
+
+
+def _creative_commons_templates() -> Iterator[Template]:
     for code, name in _CREATIVE_COMMONS.items():
-        for version in ("3.0", "4.0"):
-            texts = fill(_CREATIVE_COMMONS_WORDINGS, code, name, version)
-            wordings[f"CC-{code}", f"CC-{code}-{version}"] = texts
-    return [
-        Template(family, licence, text)
-        for (family, licence), texts in wordings.items()
-        for text in (*texts, f"SPDX-License-Identifier: {licence}")
-    ]
+        for version in ("", "3.0", "4.0"):
+            licence = f"CC-{code}-{version}".rstrip("-")
+            for text in (f"CC {code} {version}", f"Creative Commons {name} {version}"):
+                yield Template(f"CC-{code}", licence, text.rstrip(), NAME)

@@ -1,32 +1,39 @@
 """Finding licence notices with a paragraph classifier, confirmed against templates.
 
 A logistic regression over words and word pairs gives each paragraph a family or the calibrated
-class ``unknown``. A family is confirmed if the paragraph also shares most of its wording with one
-of that family's templates. The model is a constant of the plan, so a scan needs no shuffle.
+class ``unknown``. A family is confirmed if the paragraph also names one of its licences, or shares
+most of its wording with one of their clauses. A document takes the family with the most evidence.
+The model is a constant of the plan, so a scan needs no shuffle.
 """
 
-import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.literals import array_of, table_of
 from marginbook.llm import logistic
 from marginbook.llm.documents import hash_fraction, let, valid_text
-from marginbook.llm.licence_texts import LOOKALIKES, Template, standard_templates
+from marginbook.llm.licence_examples import UNKNOWN, examples, vocabulary
+from marginbook.llm.licence_texts import NAME, RESERVATION, Template, standard_templates
 from marginbook.sources.layout import spread_if_small
 
-UNKNOWN = "unknown"
-
 #: A line ends its paragraph unless it stops in mid-sentence and the next goes on in lower case.
 _PARAGRAPH_END = r"\n(?:(?<![\p{L}\p{N},;]\r?\n)|(?![ \t#*/]*+\p{Ll}))"
-_WORD = r"[\p{L}\p{N}]+"
-_WORDING = "struct<family string, licence string, pairs array<long>>"
-_VARIANTS_PER_TEXT = 20
-_SHORTEST_PART = 12
+#: A colon, a question mark and an end without punctuation count as words. They tell "License: MIT"
+#: and the heading "MIT License" from a sentence that only mentions that licence.
+_WORD = r"[\p{L}\p{N}]+|[:?]|$(?<![.!?,;\s])"
+#: What a sentence denies, such as "not released under the MIT License", up to where it turns.
+_DENIAL = r"(?i)(?:\bnot|n't|\bnever|\bno longer)\s+(?:\w+\s+){0,2}(?:under|by)\b[^.,;]*"
+#: Where a name of one or two words has to stand to be that of a licence.
+_NAME_SETTINGS = (
+    *("under the {}", "under {}", "terms of the {}", "{} license", "{} licence", "{} licensed"),
+    *("license: {}", "licence: {}", "identifier: {}"),
+)
+_COMPARISON = ("licence", "similarity", "is_confirmed", "evidence")
+_WORDING = "struct<family string, licence string, kind string, pairs array<long>>"
 #: A paragraph with fewer word pairs is too short to count as a quotation from a longer template.
 _SHORTEST_QUOTATION = 8
 
@@ -44,27 +51,32 @@ class LicenceModel:
 def train(
     docs: DataFrame, templates: Sequence[Template] | None = None, background_size: int = 1500
 ) -> LicenceModel:
-    """Fit the families on variants of their templates, and ``unknown`` on other paragraphs.
+    """Fit the families on examples made from their templates, and ``unknown`` on other paragraphs.
 
     Those are a sample of at most ``background_size`` paragraphs of ``docs`` that match no template,
-    and some sentences that resemble notices. A fifth of the examples is held out for calibration.
+    and sentences that deny a licence, discuss one, or name one without a template. The classifier
+    is calibrated on whole wordings that are held out in turn.
     """
     spark, templates = docs.sparkSession, templates or standard_templates()
     classes = [UNKNOWN, *sorted({template.family for template in templates})]
-    described = _describe(spark, [*(template.text for template in templates), *LOOKALIKES])
-    features = np.unique([ngram for row in described for ngram in row.ngrams])
+    phrases = list(_phrases(templates))
+    described = _describe(spark, [f"{phrase.text}." for phrase in phrases], _pairs)
     wordings = [
-        {"family": template.family, "licence": template.licence, "pairs": row.pairs}
-        for template, row in zip(templates, described)
+        {"family": phrase.family, "licence": phrase.licence, "kind": phrase.kind, "pairs": pairs}
+        for phrase, pairs in zip(phrases, described)
     ]
-
-    families, texts = zip(*_examples(templates, _background(docs, wordings, background_size)))
-    inputs = np.array([np.isin(features, row.ngrams) for row in _describe(spark, texts)], "float32")
-    labels = np.array([classes.index(family) for family in families])
-    is_held_out = np.arange(len(labels)) % 5 == 4
-    fitted = logistic.fit(inputs[~is_held_out], labels[~is_held_out], len(classes))
-    calibrated = logistic.calibrate(fitted, inputs[is_held_out], labels[is_held_out])
-    return LicenceModel(classes, features.tolist(), calibrated, wordings)
+    features = sorted(set().union(*_describe(spark, vocabulary(templates), _ngrams)))
+
+    background = _background(docs, wordings, background_size)
+    families, texts, groups = zip(*examples(templates, background))
+    numbers = {ngram: number for number, ngram in enumerate(features)}
+    inputs = [
+        np.array([numbers[ngram] for ngram in ngrams if ngram in numbers], int)
+        for ngrams in _describe(spark, texts, _ngrams)
+    ]
+    labels = np.array(list(map(classes.index, families)))
+    classifier = logistic.fit_calibrated(inputs, labels, groups, len(features), len(classes))
+    return LicenceModel(classes, features, classifier, wordings)
 
 
 def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> DataFrame:
@@ -72,40 +84,51 @@ def scan(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> D
 
     A notice is a paragraph that is more likely to have a family than not. It has the ``paragraph``
     number from 0, the likeliest ``family`` and its ``probability``, the ``licence`` of that
-    family's closest template, their ``similarity``, and whether that ``is_confirmed``. The row
-    takes the family and licence of its most similar confirmed notice, the first if they tie.
-    Without one, as for a null or empty text, the family is ``unknown`` and the licence null.
+    family's closest template, their ``similarity``, whether that ``is_confirmed``, and if so its
+    ``evidence``: the word pairs that they share, times the similarity.
+
+    The row takes the family whose confirmed notices add up to the most evidence, and the licence of
+    the strongest of them; ties go to the first. A bare "All rights reserved" has no evidence, so
+    any grant outranks it. Without a confirmed notice, as for a null or empty text, the family is
+    ``unknown`` and the licence null.
     """
 
     def examine(paragraph: Column, number: Column) -> Column:
-        return let(_words(paragraph), lambda words: _notice(words, number, model, min_similarity))
+        return _notice(paragraph, number, model, min_similarity)
 
-    def standing(notice: Column) -> Column:
-        names = notice.family.alias("family"), notice.licence.alias("licence")
-        return F.when(notice.is_confirmed, F.struct(notice.similarity, -notice.paragraph, *names))
+    def strength(notice: Column) -> Column:
+        return F.struct(notice.evidence, -notice.paragraph, notice.licence.alias("licence"))
+
+    def standing(family: Column) -> Column:
+        own = F.filter("notices", lambda notice: notice.is_confirmed & (notice.family == family))
+        total = F.aggregate(own, F.lit(0.0), lambda so_far, notice: so_far + notice.evidence)
+        ranked = F.transform(own, strength)
+        return F.struct(total, F.array_max(ranked).alias("strongest"), family.alias("family"))
 
     notices = F.filter(F.transform(_paragraphs(), examine), lambda notice: notice.isNotNull())
     # A generator keeps Spark from copying the whole classifier into each use of its result.
     scanned = spread_if_small(docs).withColumn("notices", F.explode_outer(F.array(notices)))
-    best = F.array_max(F.transform("notices", standing))
+    confirmed = F.filter("notices", lambda notice: notice.is_confirmed)
+    best = F.array_max(F.transform(F.array_distinct(confirmed["family"]), standing))
     family = F.coalesce(best["family"], F.lit(UNKNOWN))
-    return scanned.withColumns({"family": family, "licence": best["licence"]})
+    return scanned.withColumns({"family": family, "licence": best["strongest"]["licence"]})
 
 
-def _notice(words: Column, number: Column, model: LicenceModel, min_similarity: float) -> Column:
+def _notice(
+    paragraph: Column, number: Column, model: LicenceModel, min_similarity: float
+) -> Column:
     """What the classifier and the templates make of a paragraph; null if it is likely unknown."""
 
     def confirm(guess: Column) -> Column:
         own = F.filter(array_of(model.wordings, _WORDING), lambda row: row.family == guess.family)
+        affirmed = let(_words(F.regexp_replace(paragraph, _DENIAL, "")), _pairs)
         return let(
-            _closest(_pairs(words), own),
+            _closest(affirmed, own, min_similarity),
             lambda closest: F.struct(
                 number.alias("paragraph"),
                 guess.family.alias("family"),
                 guess.probability.alias("probability"),
-                closest.licence.alias("licence"),
-                closest.similarity.alias("similarity"),
-                (closest.similarity >= min_similarity).alias("is_confirmed"),
+                *(closest[name].alias(name) for name in _COMPARISON),
             ),
         )
 
@@ -114,14 +137,14 @@ def _notice(words: Column, number: Column, model: LicenceModel, min_similarity:
         likeliest = F.array_max(F.slice(named, 2, len(model.classes)))
         return F.when(chances[0] < 0.5, let(likeliest, confirm))
 
-    return let(_softmax(_logits(_ngrams(words), model)), decide)
+    return let(_softmax(_logits(let(_words(paragraph), _ngrams), model)), decide)
 
 
 def _paragraphs() -> Column:
     return F.split(valid_text(), _PARAGRAPH_END)
 
 
-def _words(paragraph: Column) -> Column:
+def _words(paragraph: Column | str) -> Column:
     """The hash of each word, in lower case."""
     words = F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
@@ -167,15 +190,29 @@ def _softmax(logits: Column) -> Column:
     return let(let(logits, odds_against_best), shares)
 
 
-def _closest(pairs: Column, wordings: Column) -> Column:
-    """The template with the highest ``similarity``: the share of the shorter one's word pairs."""
+def _closest(pairs: Column, wordings: Column, min_similarity: float) -> Column:
+    """The template that confirms most. ``similarity`` is the share of the shorter one's word pairs.
+
+    A name has to be there in full.
+    """
 
     def compare(own: Column, wording: Column) -> Column:
-        shared = F.size(F.array_intersect(wording.pairs, own))
         own_size = F.greatest(F.size(own), F.lit(_SHORTEST_QUOTATION))
         shorter = F.greatest(F.least(F.size(wording.pairs), own_size), F.lit(1))
-        similarity = (shared / shorter).alias("similarity")
-        return F.struct(similarity, shared.alias("shared"), wording.licence.alias("licence"))
+        needed = F.when(wording.kind == NAME, 1.0).otherwise(min_similarity)
+
+        def outcome(shared: Column) -> Column:
+            similarity = shared / shorter
+            counts = (similarity >= needed) & (wording.kind != RESERVATION)
+            return F.struct(
+                (similarity >= needed).alias("is_confirmed"),
+                F.when(counts, shared * similarity).otherwise(0.0).alias("evidence"),
+                similarity.alias("similarity"),
+                wording.licence.alias("licence"),
+            )
+
+        shared = F.filter(wording.pairs, lambda pair: F.array_contains(own, pair))
+        return let(F.size(shared), outcome)
 
     return let(
         F.array_distinct(pairs),
@@ -183,12 +220,23 @@ def _closest(pairs: Column, wordings: Column) -> Column:
     )
 
 
-def _describe(spark: SparkSession, texts: Sequence[str]) -> list[Row]:
-    """The distinct ``ngrams`` and word ``pairs`` of a few texts, as a scan would see them."""
+def _phrases(templates: Sequence[Template]) -> Iterator[Template]:
+    """What a paragraph is compared with: clauses, long names, and all names in a setting."""
+    for template in templates:
+        if template.kind != NAME or len(template.text.replace("-", " ").split()) > 2:
+            yield template
+        if template.kind == NAME:
+            for setting in _NAME_SETTINGS:
+                yield template._replace(text=setting.format(template.text))
+
+
+def _describe(
+    spark: SparkSession, texts: Sequence[str], kind: Callable[[Column], Column]
+) -> list[list[int]]:
+    """The distinct n-grams or word pairs of a few texts, as a scan would see them."""
     rows = table_of(spark, ({"text": text} for text in texts), "text string")
-    words = _words(F.col("text"))
-    ngrams, pairs = (F.array_distinct(let(words, kind)) for kind in (_ngrams, _pairs))
-    return rows.select(ngrams.alias("ngrams"), pairs.alias("pairs")).collect()
+    described = rows.select(F.array_distinct(let(_words("text"), kind)))
+    return [hashes for (hashes,) in described.collect()]
 
 
 def _background(docs: DataFrame, wordings: Sequence[dict], size: int) -> list[str]:
@@ -205,31 +253,10 @@ def _background(docs: DataFrame, wordings: Sequence[dict], size: int) -> list[st
         .orderBy(F.xxhash64("paragraph"))
         .limit(size)
     )
-    closest = _closest(let(_words(F.col("paragraph")), _pairs), array_of(wordings, _WORDING))
-    rows = sample.select("paragraph", closest["similarity"].alias("similarity")).collect()
-    return [paragraph for paragraph, similarity in rows if similarity < 0.5]
-
-
-def _examples(templates: Sequence[Template], background: list[str]) -> Iterator[tuple[str, str]]:
-    """Labelled texts: whole, with a word left out, in part, or amid other prose."""
-    chance, prose = random.Random(0), background or [""]
-
-    def variants(text: str) -> Iterator[str]:
-        yield text
-        for _ in range(_VARIANTS_PER_TEXT - 1):
-            words = text.split()
-            length = chance.choice([min(len(words), _SHORTEST_PART), len(words)])
-            centre = chance.randrange(len(words))
-            start = min(max(centre - length // 2, 0), len(words) - length)
-            words = words[start : start + length]
-            if len(words) > 4:
-                del words[chance.randrange(len(words))]
-            around = [chance.choice(prose) if chance.random() < 0.25 else "" for _ in range(2)]
-            yield " ".join([around[0], *words, around[1]])
-
-    for family, _, text in templates:
-        yield from ((family, variant) for variant in variants(text))
-    for text in LOOKALIKES:
-        yield from ((UNKNOWN, variant) for variant in variants(text))
-    yield from ((UNKNOWN, paragraph) for paragraph in background)
-    yield from [(UNKNOWN, "")] * len(templates)
+    rows = sample.select("paragraph", let(_words("paragraph"), _pairs)).collect()
+    templates = [set(wording["pairs"]) for wording in wordings]
+
+    def is_notice(pairs: set[int]) -> bool:
+        return any(len(pairs & template) > len(template) * 2 / 3 for template in templates)
+
+    return [paragraph for paragraph, pairs in rows if not is_notice(set(pairs))]

@@ -1,14 +1,19 @@
-"""Multinomial logistic regression on binary features, for a small set of examples."""
+"""Multinomial logistic regression on sparse binary features, for a few thousand examples."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 
-_STEPS = 200
+_FOLDS = 3
+_STEPS = 80
 _LEARNING_RATE = 0.5
 _PENALTY = 1e-4
 
+#: For each example, the numbers of the features that it has.
+Examples = Sequence[np.ndarray]
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -17,38 +22,58 @@ class Classifier:
     weights: np.ndarray
     bias: np.ndarray
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        """The score of every class for each row of zeros and ones."""
-        return features @ self.weights + self.bias
+    def logits(self, examples: Examples) -> list[np.ndarray]:
+        """The score of every class for each example."""
+        return [self.weights[example].sum(axis=0) + self.bias for example in examples]
 
 
-def fit(features: np.ndarray, labels: np.ndarray, n_classes: int) -> Classifier:
+def fit(examples: Examples, labels: np.ndarray, n_features: int, n_classes: int) -> Classifier:
     """Minimise the cross-entropy with a ridge penalty, by AdaGrad."""
-    inputs = np.column_stack((features, np.ones(len(features), features.dtype)))
-    targets = np.eye(n_classes, dtype=features.dtype)[labels]
-    weights = np.zeros((inputs.shape[1], n_classes), features.dtype)
+    features = np.concatenate([np.append(example, n_features) for example in examples])
+    owners = np.repeat(np.arange(len(examples)), [len(example) + 1 for example in examples])
+    targets = np.eye(n_classes)[:, labels]
+    weights = np.zeros((n_classes, n_features + 1))
     squares = np.full_like(weights, 1e-10)
     for _ in range(_STEPS):
-        errors = np.exp(_log_softmax(inputs @ weights)) - targets
-        gradient = inputs.T @ errors / len(inputs) + _PENALTY * weights
+        logits = np.array([np.bincount(owners, row.take(features)) for row in weights])
+        errors = np.exp(_log_softmax(logits)) - targets
+        slopes = np.array([np.bincount(features, row.take(owners)) for row in errors])
+        gradient = slopes / len(examples) + _PENALTY * weights
         squares += gradient**2
         weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
-    return Classifier(weights[:-1].astype(float), weights[-1].astype(float))
+    return Classifier(weights[:, :-1].T, weights[:, -1])
+
 
+def fit_calibrated(
+    examples: Examples,
+    labels: np.ndarray,
+    groups: Sequence[int | None],
+    n_features: int,
+    n_classes: int,
+) -> Classifier:
+    """Like :func:`fit`, with the temperature and the shift of class 0 that suit unseen examples.
 
-def calibrate(model: Classifier, features: np.ndarray, labels: np.ndarray) -> Classifier:
-    """Choose the temperature, and a shift of class 0, that suit held-out examples best."""
-    logits, first_class = model.logits(features), np.eye(len(model.bias))[0]
+    Those are chosen by cross-validation. Examples of one group are held out together, and those
+    without a group never.
+    """
+    folds = np.array([-1 if group is None else group % _FOLDS for group in groups])
+    scores, truth = [], []
+    for is_unseen in (folds == fold for fold in range(_FOLDS)):
+        trial = fit(list(compress(examples, ~is_unseen)), labels[~is_unseen], n_features, n_classes)
+        scores += trial.logits(list(compress(examples, is_unseen)))
+        truth += labels[is_unseen].tolist()
+    logits, first_class = np.array(scores).T, np.eye(n_classes)[0]
 
     def loss(setting: tuple[float, float]) -> float:
         temperature, shift = setting
-        log_odds = _log_softmax(logits / temperature + shift * first_class)
-        return -log_odds[np.arange(len(labels)), labels].mean()
+        log_odds = _log_softmax(logits / temperature + shift * first_class[:, None])
+        return -log_odds[truth, np.arange(len(truth))].mean()
 
     temperature, shift = min(product(np.geomspace(0.5, 4, 13), np.linspace(-3, 3, 13)), key=loss)
+    model = fit(examples, labels, n_features, n_classes)
     return Classifier(model.weights / temperature, model.bias / temperature + shift * first_class)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    shifted = logits - logits.max(axis=0)
+    return shifted - np.log(np.exp(shifted).sum(axis=0))

@@ -1,12 +1,17 @@
 """Licence scans, on notices that are worded unlike the templates. All notices are made up."""
 
 import re
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from marginbook.llm import licences
-from marginbook.llm.licence_texts import Template, standard_templates
+from marginbook.llm.licence_examples import vocabulary
+from marginbook.llm.licence_texts import NAME, Template, standard_templates
 from tests.building import rows_of
+from tests.llm.brute_force import little_endian, spark_hash
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 
 NOTICES = {
@@ -21,6 +26,8 @@ NOTICES = {
     "Maps licensed under a Creative Commons Attribution-ShareAlike 4.0 License": "CC-BY-SA-4.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
     "© 2021 Example Press. All Rights Reserved": "LicenseRef-Proprietary",
+    "(c) Example Inc. All rights reserved. Licensed under the MIT license.": "MIT",
+    "Text is available under the Creative Commons Attribution-ShareAlike License.": "CC-BY-SA",
 }
 HARMLESS = (
     "He studied at MIT and later lost his fishing license.",
@@ -28,7 +35,37 @@ HARMLESS = (
     "The general public is under no obligation to read version 3.",
     "Licensed under the Frobnicator Agreement.",
     "of the",
+    "This project is not released under the MIT License.",
+    "These fonts aren't licensed under the Apache License, Version 2.0.",
+    "This module is released under the Artistic License.",
 )
+#: Sentences that no training example has, to put each family's names in.
+UNSEEN_GRANTS = (
+    "Our figures are published under the {} license.",
+    "The firmware is licensed to you under {}.",
+    "Source is available under the terms of the {} licence.",
+    "Copyright 2024 Jo Example, released under {}.",
+    "Both tools are distributed under a {} license; see COPYING.",
+    "This plugin is {} licensed, so feel free to fork it.",
+)
+UNSEEN_NON_GRANTS = (
+    "The manual is not published under the {} license.",
+    "We have never distributed it under {}.",
+    "Is the {} license a good choice for my thesis?",
+    "A short history of {} and its critics.",
+)
+BSD_TERMS = """Copyright (c) 2015, Example Labs
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+  * Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer.
+  * Neither the name of Example Labs nor the names of its contributors may be
+    used to endorse or promote products derived from this software without
+    specific prior written permission.
+"""
 
 
 @pytest.fixture(scope="module")
@@ -51,18 +88,67 @@ def test_unseen_notices_are_found_and_confirmed(spark, model):
 
 def test_every_template_gets_its_own_licence(spark, model):
     templates = standard_templates()
-    scanned = licences.scan(amid_prose(spark, [template.text for template in templates]), model)
+    notices = [f"Licensed under {text}." if kind == NAME else text for *_, text, kind in templates]
+    scanned = licences.scan(amid_prose(spark, notices), model)
     expected = [(number, *template[:2]) for number, template in enumerate(templates)]
     assert rows_of(scanned, "doc_id", "family", "licence") == expected
 
 
+def test_precision_and_recall_on_wordings_that_were_never_trained_on(spark, model):
+    names = [template for template in standard_templates() if template.kind == NAME]
+    truth = {
+        frame.format(name.text): name.family if frame in UNSEEN_GRANTS else "unknown"
+        for frame in (*UNSEEN_GRANTS, *UNSEEN_NON_GRANTS)
+        for name in names
+    }
+    assert not set(truth) & set(vocabulary(standard_templates()))
+    found = rows_of(licences.scan(documents(spark, enumerate(truth)), model), "doc_id", "family")
+    guessed, wanted = Counter(family for _, family in found), Counter(truth.values())
+    right = Counter(family for (_, family), true in zip(found, truth.values()) if family == true)
+    for counts in (right, guessed, wanted):
+        del counts["unknown"]
+    assert right.total() >= 0.9 * max(guessed.total(), wanted.total())
+
+
+def test_a_grant_outranks_reserved_rights_and_evidence_adds_up(spark, model):
+    texts = {
+        BSD_TERMS: "BSD-3-Clause",
+        f"The parser is released under the MIT License.\n\n{BSD_TERMS}": "BSD-3-Clause",
+        "All rights reserved.\n" * 9 + "MIT licensed.": "MIT",
+        "License: ISC\nLicense: MIT": "ISC",
+        "License: ISC\nLicense: MIT\nLicense: MIT": "MIT",
+    }
+    scanned = licences.scan(documents(spark, enumerate(texts)), model)
+    assert rows_of(scanned, "doc_id", "licence") == list(enumerate(texts.values()))
+
+
+def test_probabilities_and_similarities_equal_a_plain_calculation(spark, model):
+    scanned = licences.scan(documents(spark, enumerate(NOTICES)), model)
+    for text, (notice,) in rows_of(scanned, "text", "notices"):
+        tokens = re.findall(r"[a-z0-9]+|[:?]", text.lower()) + [""] * (not text.endswith("."))
+        words = [spark_hash(token.encode()) for token in tokens]
+        pairs = {spark_hash(*map(little_endian, pair)) for pair in pairwise(words)}
+        weights = model.classifier.weights[np.isin(model.features, [*words, *pairs])]
+        odds = np.exp(model.classifier.bias + weights.round(3).sum(axis=0))
+        assert notice.family == model.classes[1 + odds[1:].argmax()]
+        assert notice.probability == pytest.approx(odds[1:].max() / odds.sum())
+
+        comparisons = []
+        for wording in (row for row in model.wordings if row["family"] == notice.family):
+            shared = len(pairs.intersection(wording["pairs"]))
+            similarity = shared / min(len(wording["pairs"]), max(len(pairs), 8))
+            if similarity >= (1 if wording["kind"] == NAME else 0.6):
+                comparisons.append((shared * similarity, similarity, wording["licence"]))
+        assert (notice.similarity, notice.licence) == max(comparisons)[1:]
+
+
 def test_text_that_only_resembles_a_notice_is_unknown(spark, model):
     scanned = licences.scan(amid_prose(spark, HARMLESS), model)
     assert rows_of(scanned, "family", "licence") == [("unknown", None)] * len(HARMLESS)
 
 
 def test_a_guess_that_matches_no_template_is_not_confirmed(spark, model):
-    scrambled = "2.0 Version License Apache"
+    scrambled = "Licensed under License Apache, Version 2.0"
     (row,) = licences.scan(documents(spark, [(1, scrambled)]), model).collect()
     assert [(notice.family, notice.is_confirmed) for notice in row.notices] == [("Apache", False)]
     assert row.family == "unknown"

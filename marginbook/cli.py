@@ -4,10 +4,10 @@ import argparse
 import inspect
 import logging
 import sys
-import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,7 +101,7 @@ def _full_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
             housekeeping.clean_up(spark, args.output, args.keep)
         if not args.every:
             return published.describe()
-        time.sleep(60 * args.every)
+        sleep(60 * args.every)
 
 
 def _month_ends(spark: SparkSession, args: Arguments) -> DataFrame:

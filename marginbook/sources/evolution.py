@@ -102,7 +102,7 @@ def _read_by_layout(spark: SparkSession, path: str, options: dict[str, str]) ->
     with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
         for file, layout in zip(paths, pool.map(layout_of, paths), strict=True):
             groups[layout].append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file))
-    if files.exists(spark, path):
+    if files.is_folder(spark, path):
         options = {"basePath": path, **options}
     return [spark.read.options(**options).parquet(*group) for group in groups.values()]
 

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is that of a folder, rather than of a file, a pattern or nothing."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -8,11 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from marginbook import Publication
+from marginbook import Publication, cli
 from marginbook.cli import main
 from marginbook.jobs.refresh import publish_facts
 from marginbook.sources.releases import Release
-from tests.building import deal, ledger_of, rows_of
+from tests.building import deal, ledger_of, rows_of, tracker_of
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,36 @@ def test_expected_errors_end_with_a_message(output, capsys):
     assert "error: unknown region 'north'" in capsys.readouterr().err
 
 
+def test_releases_are_listed_and_can_be_asked_for_by_number(table, output, capsys):
+    _, (number, _, kept, *_) = table("releases", output)
+    assert (number, kept) == ("1", "true")
+    assert main(["statement", output, "--release", "2"]) == 1
+    assert "error: there is no release 2" in capsys.readouterr().err
+
+
+def test_layouts_and_drift_show_what_reading_absorbs(table, awkward, tmp_path):
+    _, (_, *departures) = table("layouts", awkward)
+    assert departures == ["1", "[]", "[]", "[]"]
+    (tmp_path / "made-up.jsonl").write_text('{"sale_price": 1}\n{"sale_price": "2"}\n')
+    rows = table("drift", str(tmp_path), "--rows", "99")
+    assert ["made-up.jsonl", "sale_price", "0", "1", "1", "0", "mixed"] in rows
+
+
+def test_a_refresh_that_keeps_running_keeps_its_storage_level(spark, folder, monkeypatch):
+    stored = []
+
+    def wait(seconds):
+        stored.append(len(list(Path(folder).glob("out/*/data/*"))))
+        if len(stored) == 3:
+            raise InterruptedError
+
+    tracker_of(spark, [deal()]).write.parquet(f"{folder}/deal_tracker.parquet")
+    monkeypatch.setattr(cli, "sleep", wait)
+    with pytest.raises(InterruptedError):
+        main(["full-refresh", folder, f"{folder}/out", "--rebuild", "--every", "5", "--keep", "1"])
+    assert stored == [4, 4, 4]
+
+
 def test_a_month_must_be_written_in_full(capsys):
     with pytest.raises(SystemExit):
         main(["statement", "anywhere", "--first", "2024-2"])

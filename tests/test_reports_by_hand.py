@@ -15,6 +15,7 @@ from marginbook.plans import (
     changes,
     drill,
     models,
+    quality,
     requests,
     sampling,
     statement,
@@ -247,3 +248,185 @@ def test_braces_within_sql_are_not_taken_for_tables(spark, source):
     sql = r"SELECT region FROM {deal_tracker} WHERE region RLIKE '[A-Z]{3}\\p{Lu}' -- {"
     folder = source([sale(1), sale(1, region=RARE)])
     assert rows_of(tracker.source_scan(spark, folder, sql)) == [(SHOWN,)]
+
+
+def test_statement_requests_default_to_the_total_and_have_no_value_elsewhere(spark, source):
+    choices = [{}, {"region": SHOWN}, {"region": "nowhere"}, {"view_name": "Synthetic"}]
+    asked = [{"request_id": n, "kind": "statement", **choice} for n, choice in enumerate(choices)]
+    deals = [sale(100, buy_price=75), sale(300, region=None, buy_price=125)]
+    answers = requests.answer_statement_requests(spark, source(deals, asked=asked))
+    assert rows_of(answers.where("line = 'gross_profit'").drop("line")) == [
+        (0, "2024-01", 200, 0.5),
+        (1, "2024-01", 25, 0.25),
+        (2, "2024-01", None, None),
+    ]
+
+
+def test_the_grid_shows_the_latest_year_and_keeps_a_region_that_sold_nothing_in_it(spark, source):
+    deals = [sale(1, "2023-02", None), sale(2, "2024-01"), sale(0, "2024-03")]
+    grid = statement.statement_grid(spark, source(deals)).where(f"{BOOKED} AND line = 'revenue'")
+    assert rows_of(grid, "region", "year", "m01", "m02", "m03") == [
+        (DEFAULT, 2024, None, None, None),
+        (SHOWN, 2024, 2, None, 0),
+        ("Total", 2024, 2, None, 0),
+    ]
+
+
+def test_the_views_differ_on_an_estimated_cost_and_all_that_it_feeds(spark, source):
+    cells = analysis.view_variance(spark, source([sale(10, alarms_acc=10, alarms_est=4)]))
+    assert rows_of(cells.where("is_total"), "line", "difference", "relative_difference") == [
+        ("alarms", 6, 0.6),
+        ("contribution_margin", 6, None),
+        ("direct_costs", 6, 0.6),
+        ("security", 6, 0.6),
+        ("unlevered_profit", 6, None),
+    ]
+
+
+def test_deals_are_ranked_by_their_gap_between_the_views_with_the_cost_behind_it(spark, source):
+    deals = [
+        sale(50, home=1, alarms_est=3, holding_admin_est=3),
+        sale(50, home=2, remodel_booked_acc=9, alarms_est=1),
+        sale(50, home=3, alarms_acc=2, holding_admin_est=2),
+    ]
+    top = analysis.view_variance_top_deals(spark, source(deals))
+    assert rows_of(top, "rank", "entity_id", "accounting_margin", "gap", "driver") == [
+        (1, 2, 41, 8, "remodeling"),
+        (2, 1, 50, -6, "holding"),
+    ]
+
+
+def test_quarters_and_years_add_up_the_rounded_months(spark, source):
+    deals = [sale(10, month, buy_price=0.995) for month in ("2024-01", "2024-03", "2024-04")]
+    periods = analysis.calendar_rollup(spark, source(deals))
+    costs = periods.where(f"{BOOKED} AND is_total AND line = 'purchase_cost'")
+    assert rows_of(costs, "period", "amount", "n_months", "share") == [
+        ("2024", -3, 3, -0.1),
+        ("2024-Q1", -2, 2, -0.1),
+        ("2024-Q2", -1, 1, -0.1),
+    ]
+
+
+def test_vat_is_due_on_each_margin_and_no_loss_offsets_it(spark, source):
+    deals = [
+        sale(1, sale_price_ex_fee=216, buy_price=100),
+        sale(1, sale_price_ex_fee=216, buy_price=100, deal_type="compra-venta"),
+        *[sale(1, sale_price_ex_fee=216)] * 2,
+        *[sale(1, sale_price_ex_fee=price, buy_price=100) for price in (0, 50, 100)],
+    ]
+    expected = (SHOWN, "2024-01", 1, 2, 3, 1, 116, 16)
+    assert rows_of(analysis.vat_by_month(spark, source(deals))) == [expected]
+
+
+def test_loans_follow_the_lenders_rate_on_the_day_they_were_funded(spark, source):
+    def loan(lender, day, **fields):
+        return deal(lender=lender, funding_date=date(2025, *day), financing_base=100, **fields)
+
+    deals = [
+        loan("BBVA", (6, 30), financing_costs_acc=20),
+        loan("BBVA", (7, 1), financing_costs_acc=44),
+        loan("BBVA", (7, 2), sold=None),
+        loan(None, (7, 1)),
+        deal(lender="IDB", financing_base=100),
+    ]
+    assert rows_of(analysis.financing_by_lender(spark, source(deals))) == [
+        ("BBVA", "2025-06", 1, 80, 0, 20, 0.25),
+        ("BBVA", "2025-07", 2, 176, 88, 44, 0.25),
+        (None, "2025-07", 1, 80, 0, 0, 0),
+    ]
+
+
+def test_an_overbooked_commission_does_not_make_up_for_a_short_one(spark, source):
+    expected = {"int_commission_buyer_infra": 7, "int_commission_buyer_est": 9}
+    deals = [sale(1, int_commission_buyer_acc=booked, **expected) for booked in (None, 5, 9, 30)]
+    gaps = analysis.buyer_commission_gap(spark, source(deals))
+    assert rows_of(gaps) == [(SHOWN, "2024-01", 36, 44, 2, 13)]
+
+
+def test_unsold_homes_age_up_to_the_latest_invoice(spark, source):
+    def in_stock(days, region=SHOWN):
+        bought = date(2024, 1, 15) - timedelta(days)
+        return deal(2, region, None, purchase_deed_date=bought, buy_price=10)
+
+    deals = [sale(1), *map(in_stock, (-1, 0, 89, 90, 364, 365)), in_stock(0, None)]
+    assert rows_of(analysis.inventory_aging(spark, source(deals)).drop("financed_amount")) == [
+        (SHOWN, "0-89", 2, 20),
+        (SHOWN, "180-364", 1, 10),
+        (SHOWN, "365+", 1, 10),
+        (SHOWN, "90-179", 1, 10),
+        (SHOWN, "unknown", 1, 10),
+        ("Other", "0-89", 1, 10),
+    ]
+
+
+def test_hand_typed_amounts_are_counted_as_null_unreadable_zero_or_signed(spark, source):
+    typed = [None, "", "1,250.00", "1e14", "0.00004", " -2 ", "-0.00005", "+1.5E2"]
+    audit = quality.amount_coercion_audit(spark, source([deal(remodel_kit_est=t) for t in typed]))
+    kit = audit.where("column_name = 'remodel_kit_est'").drop("column_name")
+    assert (audit.count(), rows_of(kit)) == (48, [(1, 3, 1, 2, 1, 147.9999)])
+
+
+def test_a_zero_estimate_is_present_and_a_junk_one_leaves_the_booking(spark, source):
+    deals = [
+        deal(seller_attorney_est="0", seller_attorney_acc=1, alarms_acc=2),
+        deal(seller_attorney_est="N/A", seller_attorney_acc=4, alarms_acc=-8),
+        deal(),
+    ]
+    coverage = quality.estimate_fallback_coverage(spark, source(deals))
+    assert rows_of(coverage.where("neither_rows < 3").drop("month")) == [
+        ("alarms", 0, 2, 1, -6, False),
+        ("seller_attorney", 1, 1, 1, 4, True),
+    ]
+
+
+def test_a_source_subtotal_may_miss_its_members_by_a_cent(spark, source):
+    members = {"remodel_booked_acc": 7, "remodel_prep_acc": 3}
+    deals = [deal(acc_total_remodel=total, **members) for total in (None, 10, 10.01, 8)]
+    check = quality.source_subtotal_check(spark, source(deals))
+    assert rows_of(check) == [("acc_total_remodel", "2024-01", 3, 1, -1.99, 2)]
+
+
+def test_repeated_homes_are_copies_credited_or_invoiced_again(spark, source):
+    deals = [sale(5, home=home) for home in (1, 1, 2, 3, 4, None, None)]
+    deals += [sale(-5, home=2), sale(7, "2024-03", None, home=3)]
+    assert rows_of(quality.repeated_entity_audit(spark, source(deals))) == [
+        (1, 2, 1, 1, "2024-01", "2024-01", 10, 10, "copy"),
+        (2, 2, 2, 1, "2024-01", "2024-01", 0, 0, "credited"),
+        (3, 2, 2, 2, "2024-01", "2024-03", 12, 12, "reinvoiced"),
+    ]
+
+
+def test_a_subtotal_misses_its_shown_details_by_their_rounding(spark, source):
+    deals = [sale(1, holding_admin_acc=1.004, holding_cleaning_acc=2.004)]
+    check = quality.line_hierarchy_check(spark, source(deals)).where(f"{BOOKED} AND is_total")
+    differing = check.where("difference != 0").drop("view", "region", "is_total", "month")
+    assert rows_of(differing) == [("holding", 4, -3, -3.01, -0.01)]
+
+
+def test_facts_that_each_round_down_miss_their_cell(spark, source):
+    cells = quality.facts_statement_reconciliation(spark, source([sale(1, buy_price=0.004)] * 5))
+    costs = cells.where(f"{BOOKED} AND is_total AND line IN ('revenue', 'purchase_cost')")
+    figures = rows_of(costs, "line", "value", "facts_sum", "difference", "fact_rows")
+    assert figures == [("purchase_cost", -0.02, 0, -0.02, 5)]
+
+
+def test_versions_follow_the_time_of_the_edit_and_not_its_arrival(spark, source):
+    first, late = change(7, 0, sale(1)), change(9, 1, sale(float("nan")), delay=30)
+    edits = [first, first, deletion(8, 2, 1), late, change(5, 0, sale(3, home=2))]
+    history = changes.deal_history(spark, source([], edits))
+    shown = ["entity_id", "version", "change_id", "valid_to", "is_current", "sale_price"]
+    assert rows_of(history, *shown) == [
+        (1, 1, 7, late["changed_at"], False, 1),
+        (1, 2, 9, late["changed_at"] + timedelta(1), False, None),
+        (1, 3, 8, None, False, None),
+        (2, 1, 5, None, True, 3),
+    ]
+
+
+def test_the_fiftieth_sale_takes_a_label_out_of_other(spark, source):
+    deals = [*[sale(1, region=RARE)] * 49, sale(1, home=2), sale(1, region="calm", home=3)]
+    edits = [change(1, 0, sale(1, region=RARE, home=2))]
+    assert rows_of(changes.region_relabel_audit(spark, source(deals, edits))) == [
+        (SHOWN, 1, 0, SHOWN, None, False),
+        (RARE, 49, 50, "Other", RARE, True),
+    ]

@@ -46,24 +46,29 @@ class Shard:
     ) -> pa.RecordBatch:
         """Each query's ``k`` best entries, other than its own, in the slots that it ``visits``.
 
-        Every list has an entry that reaches its peak. So the k-th highest peak, not counting the
-        query's own, is a floor for the scores that matter, and few lists have to be looked into.
+        Every list has an entry that reaches its peak. So the k-th highest peak is a first floor for
+        the scores that matter. The few lists that reach it give the k-th highest score itself.
         """
         compact = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+        margins = self._rounding * np.linalg.norm(compact, axis=1)
         visited = visits.T[self._list_slots]
         peaks = np.full(visited.shape, -np.inf, np.float32)
-        for number, askers, rough in self._products(visited, compact):
+        for number, _, askers, rough in self._products(visited, compact):
             peaks[number, askers] = rough.max(axis=0)
-        floors, needed = np.full(len(ids), -np.inf, np.float32), k + self._most_repeats
-        if len(peaks) >= needed:
-            floors = np.partition(peaks.T.copy(), -needed)[:, -needed]
-        floors = floors - self._rounding * np.linalg.norm(compact, axis=1)
+        if len(peaks) >= (needed := k + self._most_repeats):
+            visited &= peaks >= np.partition(peaks.T.copy(), -needed)[:, -needed] - margins
+
+        highest = np.full((len(ids), k), -np.inf, np.float32)
+        for _, rows, askers, rough in self._products(visited, compact):
+            rough[self._ids[rows, None] == ids[askers]] = -np.inf
+            highest[askers] = np.partition(np.hstack((highest[askers], rough.T)), -k)[:, -k:]
+        floors = highest.min(axis=1) - margins
 
         shortlist, n_pending = [np.empty((2, 0), np.int64)], 0
-        for number, askers, rough in self._products(visited & (peaks >= floors), compact):
-            rows, columns = np.nonzero(rough >= floors[askers])
-            shortlist.append(np.stack((askers[columns], self._list_starts[number] + rows)))
-            n_pending += len(rows)
+        for _, rows, askers, rough in self._products(visited & (peaks >= floors), compact):
+            entries, columns = np.nonzero(rough >= floors[askers])
+            shortlist.append(np.stack((askers[columns], rows[entries])))
+            n_pending += len(entries)
             if n_pending > _SCORED_AT_ONCE:
                 shortlist, n_pending = [self._best(ids, queries, shortlist, k)[0]], 0
         (askers, rows), scores = self._best(ids, queries, shortlist, k)
@@ -72,11 +77,12 @@ class Shard:
 
     def _products(
         self, visited: np.ndarray, queries: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each visited list's number, its visitors, and a row of their scores for each entry."""
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each visited list's number, entries and visitors, and their scores entry by entry."""
         for number in np.flatnonzero(visited.any(axis=1)):
             askers, (start, end) = np.flatnonzero(visited[number]), self._list_starts[number:][:2]
-            yield number, askers, self._compact[start:end] @ queries.take(askers, axis=0).T
+            rough = self._compact[start:end] @ queries.take(askers, axis=0).T
+            yield number, np.arange(start, end), askers, rough
 
     def _best(
         self, ids: np.ndarray, queries: np.ndarray, shortlist: list[np.ndarray], k: int

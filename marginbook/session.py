@@ -1,5 +1,10 @@
 """The Spark session of the command line. The library itself works with any session."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
 from marginbook.sources.scratch import CHECKPOINT_SETTING
@@ -18,6 +23,9 @@ _SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "240",
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_changing = Lock()
+
 
 def session_builder(name: str = "marginbook", scratch: str | None = None) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and sizing are up to the caller.
@@ -26,3 +34,25 @@ def session_builder(name: str = "marginbook", scratch: str | None = None) -> Spa
     """
     builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
     return builder.config(CHECKPOINT_SETTING, scratch) if scratch else builder
+
+
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value within the block, unless the caller has chosen one for the session.
+
+    Blocks may overlap in several threads. The last to end leaves the setting unset, as it was.
+    """
+    with _changing:
+        is_free = _open_blocks[spark, key] > 0 or spark.conf.get(key, None) is None
+        if is_free:
+            spark.conf.set(key, value)
+            _open_blocks[spark, key] += 1
+    try:
+        yield
+    finally:
+        if is_free:
+            with _changing:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

@@ -2,19 +2,18 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from marginbook.session import unless_set
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import short_lived_steps
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = Lock()
 
 
 def read_arrivals(
@@ -35,14 +34,8 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    with _starting:
-        if spark.conf.get(_STATE_STORE, None) is not None:
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
+    with unless_set(spark, _STATE_STORE, _ROCKSDB):
+        return writer.start()
 
 
 def fold_batches(

@@ -5,7 +5,6 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -23,27 +22,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting unset; it then works in its warehouse folder.
+    The folder lasts until the enclosing :func:`short_lived_steps` ends, or else the process does.
     """
-    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+    parent = _application_folder(spark)
+    name = ownership.new_folder(spark, parent, purpose)
+    _short_lived_steps.get(_other_steps).append(name)
+    return f"{parent}/{name}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, and return it as a table on shared storage.
 
     This cuts the lineage like a checkpoint, and later reads still prune columns and skip rows.
-    The table lasts until the enclosing :func:`short_lived_steps` ends, or else the process does.
+    The table lasts as long as any :func:`scratch_folder`.
     """
-    spark = frame.sparkSession
-    parent = _application_folder(spark)
-    name = ownership.new_folder(spark, parent, "step")
-    _short_lived_steps.get(_other_steps).append(name)
-    frame.write.mode("errorifexists").parquet(f"{parent}/{name}")
-    return spark.read.schema(frame.schema).parquet(f"{parent}/{name}")
+    path = scratch_folder(frame.sparkSession, "step")
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
 def short_lived_steps() -> Iterator[None]:
-    """Remove the tables that :func:`materialize` creates within the block, once it ends.
+    """Remove the scratch folders and tables that are made within the block, once it ends.
 
     Without this, a job that runs batch after batch would fill the shared folder. No DataFrame that
     reads one of those tables may be used afterwards.

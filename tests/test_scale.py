@@ -236,3 +236,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MarginbookError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_an_output_that_nobody_named_ends_with_its_scope(spark):
+    with short_lived_steps():
+        path = scratch_folder(spark, "outbox")
+        spark.range(1).write.parquet(path)
+    assert not files.exists(spark, path)

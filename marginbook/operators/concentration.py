@@ -25,6 +25,8 @@ from marginbook.operators.drill import (
 from marginbook.operators.lines import FACT_KEY
 from marginbook.operators.periods import by_preset
 from marginbook.operators.ranking import smallest_values
+from marginbook.policy import TOTAL
+from marginbook.sources.scratch import materialize
 
 TOP_ITEMS = 5
 MONTHLY_CELL = ("view", *SCOPE, "month", "line")
@@ -39,7 +41,7 @@ def summarise_months(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
     The five largest items are picked by size but summed with their signs, so ``top_five_pct`` can
     be negative or above 100.
     """
-    return _summarise(_monthly_tallies(facts, catalog), MONTHLY_CELL)
+    return _summarise(in_scopes(_regional_tallies(facts, catalog)), MONTHLY_CELL)
 
 
 def summarise_periods(
@@ -64,27 +66,28 @@ def summarise_cells(
     cells for which ``keeps_rows_apart`` holds.
     """
     single, repeated = split_repeated(facts)
-    tallies = assign(_merge(_monthly_tallies(single, catalog), MONTHLY_CELL))
+    tallies = assign(_with_totals(materialize(_regional_tallies(single, catalog))))
 
-    by_month = line_items(repeated, catalog).groupBy("view", "line", *FACT_KEY)
+    rows = line_items(repeated, catalog)
+    by_month = rows.groupBy("view", "line", *FACT_KEY)
     to_net = assign(in_scopes(by_month.agg(F.sum("value").alias("value"))))
     if keeps_rows_apart is None:
         items = net_by_home(to_net, cell)
     else:
-        apart = assign(_merge(_monthly_tallies(repeated, catalog), MONTHLY_CELL))
-        tallies = tallies.unionByName(apart.where(keeps_rows_apart))
         items = net_by_home(to_net.where(~keeps_rows_apart), cell)
+        apart = assign(in_scopes(rows)).where(keeps_rows_apart)
+        items = items.unionByName(apart, allowMissingColumns=True)
     homes = _tallies_of_one(items, catalog)
     return _summarise(tallies.unionByName(homes, allowMissingColumns=True), cell)
 
 
-def _monthly_tallies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
-    """The tally of every regional monthly cell, and the same again as part of the month's total.
+def _regional_tallies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
+    """The tally of each view, region, month and line.
 
     The lines stay columns until they are aggregated, so each fact is handled as a single row.
     """
     if not catalog.names:
-        return _tallies_of_one(in_scopes(line_items(facts, catalog)), catalog)
+        return _tallies_of_one(line_items(facts, catalog), catalog)
 
     def tally(entry: CatalogLine) -> Column:
         value, flagged = F.col(entry.line), has_wrong_sign(entry.expected_sign, entry.line)
@@ -100,7 +103,13 @@ def _monthly_tallies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
     key = ["view", "region", "month"]
     by_line = facts.groupBy(*key).agg(F.array(*map(tally, catalog)).alias("tallies"))
     tallies = by_line.select(*key, F.inline_outer("tallies"))
-    return in_scopes(tallies.where((F.col("items") > 0) & catalog.is_shown()))
+    return tallies.where((F.col("items") > 0) & catalog.is_shown())
+
+
+def _with_totals(regional: DataFrame) -> DataFrame:
+    """One tally for every monthly cell. A region's is whole already, so only totals are merged."""
+    totals = _merge(in_scopes(regional, TOTAL), MONTHLY_CELL)
+    return in_scopes(regional).where("NOT is_total").select(*totals.columns).union(totals)
 
 
 def _tallies_of_one(items: DataFrame, catalog: LineCatalog) -> DataFrame:

@@ -13,12 +13,16 @@ _METRICS = {
     "read": ("Input Metrics", "Records Read"),
     "written": ("Output Metrics", "Records Written"),
     "shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
+    "shuffled_bytes": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
 }
 
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the rows ``read``, ``written`` and ``shuffled`` within it."""
+    """Once the block has ended, the rows ``read``, ``written`` and ``shuffled`` within it.
+
+    ``shuffled_bytes`` is the size of the last, as compressed.
+    """
     jvm, context, counts = spark._jvm, spark._jsc.sc(), Counter()
     settings = context.conf().clone().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")

@@ -3,28 +3,30 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches to 4 MiB, unless the session has a limit of its own.
+def bounded[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
+    """All rows in order, in slices of at most 4 MiB or else of one row. Nothing is copied.
 
-    Working arrays take many times the bytes of their text, so Spark's default is too large.
+    Working arrays take many times the bytes of their text, so the batches that Spark sends by
+    default are too large to be worked on whole.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if len(rows) <= 1 or rows.nbytes <= _SLICE_BYTES:
+        yield rows
+    else:
+        yield from bounded(rows[: len(rows) // 2])
+        yield from bounded(rows[len(rows) // 2 :])
 
 
 def map_batches(
     rows: DataFrame, transform: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply a function to each batch of rows that is not empty."""
+    """Apply a function to all rows, a :func:`bounded` slice at a time. No slice is empty."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (transform(batch) for batch in batches if batch.num_rows)
+        return (transform(part) for batch in batches if batch.num_rows for part in bounded(batch))
 
-    bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.literals import table_of
 from marginbook.functions.names import unused_name
-from marginbook.llm.batches import bound_batches, map_batches
+from marginbook.llm.batches import bounded, map_batches
 from marginbook.llm.documents import hash_fraction, valid_text
 from marginbook.llm.ngram_filters import UNDETERMINED, LanguageFilters, count_ngrams, slots_of
 from marginbook.sources.layout import spread_if_small
 from marginbook.sources.scratch import materialize
 
 _SLOTS_PER_NGRAM = 8
+_VERDICT = ("lang_pred", "score")
 
 
 def train(
@@ -68,13 +69,13 @@ def identify(docs: DataFrame, model: LanguageFilters) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def classify(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(model.classify(texts), ["lang_pred", "score"])
+        found = map(model.classify, bounded(texts))
+        return pa.concat_arrays([pa.StructArray.from_arrays(part, _VERDICT) for part in found])
 
-    bound_batches(docs.sparkSession)
     verdict = unused_name("verdict", docs)
     # As a deterministic function it would run again for a filter on its result.
     judged = spread_if_small(docs).withColumn(verdict, classify.asNondeterministic()(valid_text()))
-    fields = {name: F.col(verdict)[name] for name in ("lang_pred", "score")}
+    fields = {name: F.col(verdict)[name] for name in _VERDICT}
     return judged.withColumns(fields).drop(verdict)
 
 

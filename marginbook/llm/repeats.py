@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.names import unused_name
 from marginbook.llm.arrays import binary_array, flat_bytes, offsets_of, runs, spans
-from marginbook.llm.batches import bound_batches
 from marginbook.llm.documents import attach, let, text_bytes
 from marginbook.llm.excerpts import route_excerpts
 from marginbook.llm.suffix_array import common_prefixes, suffix_array
 from marginbook.operators.joins import Lookup
+from marginbook.session import unless_set
 from marginbook.sources.scratch import materialize
 
 _EXCERPTS_PER_SLICE = 2**10
@@ -48,7 +48,6 @@ def find_repeats(
     """
     if min_bytes < 8:
         raise ValueError("a repeat must have at least 8 bytes")
-    bound_batches(docs.sparkSession)
     can_repeat = F.col("doc_id").isNotNull() & (F.length(text_bytes()) >= min_bytes)
     routed = route_excerpts(docs.where(can_repeat), min_bytes, chunk_bytes, block_bytes)
     found = _materialize_and_free(
@@ -85,13 +84,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 def _materialize_and_free(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but Spark gives back the disk of the step's shuffles when it ends."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+    with unless_set(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(frame)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _deal_into_arrays(excerpts: DataFrame, array_bytes: int) -> DataFrame:

@@ -112,6 +112,9 @@ _LOOKALIKES = (
     "this software without specific prior written permission.",
 )
 
+# All that the classifier sees of a paragraph without one known word: how it ends.
+_FOREIGN = 100 * ("", ".")
+
 # What often stands before a grant in the same paragraph.
 _PREAMBLES = ("Copyright (c) 2019 The Example Authors.", "© Example Ltd. All rights reserved.")
 
@@ -143,7 +146,7 @@ def examples(templates: Sequence[Template], background: Sequence[str]) -> list[E
     return [
         *map(in_context, _wordings(templates)),
         *(Example(UNKNOWN, text, number) for number, text in enumerate(background)),
-        *(Example(UNKNOWN, "", number) for number in range(5 * _VARIANTS_PER_PASSAGE)),
+        *(Example(UNKNOWN, text, number) for number, text in enumerate(_FOREIGN)),
     ]
 
 

@@ -147,6 +147,12 @@ def test_text_that_only_resembles_a_notice_is_unknown(spark, model):
     assert rows_of(scanned, "family", "licence") == [("unknown", None)] * len(HARMLESS)
 
 
+def test_a_paragraph_without_any_known_word_is_no_notice(spark, model):
+    texts = ["Zwölf Boxkämpfer jagen Viktor.", "Zwölf Boxkämpfer", "世界。", "!!!"]
+    scanned = licences.scan(documents(spark, enumerate(texts)), model)
+    assert rows_of(scanned, "notices") == [([],)] * len(texts)
+
+
 def test_a_guess_that_matches_no_template_is_not_confirmed(spark, model):
     scrambled = "Licensed under License Apache, Version 2.0"
     (row,) = licences.scan(documents(spark, [(1, scrambled)]), model).collect()

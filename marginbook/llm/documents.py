@@ -67,33 +67,41 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return keyed.join(findings.hint("merge"), key, "left").drop(key)
 
 
-def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The inner join on ``row_key`` of many large ``rows`` and fewer ``wanted`` ones.
+def split_by_id(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be one of the ``wanted`` rows', and those whose id is not.
 
-    A Bloom filter keeps most other rows out of the shuffle. It has at most a million words of 64
-    bits, so it can always be broadcast; the more keys are wanted, the more rows it lets through.
+    No text is shuffled or hashed, and null is an id like any other. The Bloom filter that decides
+    has at most a million words of 64 bits, so it can always be broadcast; the more ids are wanted,
+    the more other rows come with them.
     """
-    word = F.pmod(F.xxhash64("row_key"), _FILTER_WORDS)
-    bits = F.expr("shiftleft(1L, hash(row_key, 1)) | shiftleft(1L, hash(row_key, 2))")
-    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    may_be_wanted = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    candidates = rows.join(F.broadcast(bloom), may_be_wanted, "semi")
-    return candidates.join(wanted.hint("merge"), "row_key")
+    doc_id = F.col("doc_id").cast("long")
+    word = F.pmod(F.xxhash64(doc_id), _FILTER_WORDS)
+    one, places = F.lit(1).cast("long"), (F.hash(doc_id, F.lit(seed)) for seed in (1, 2))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+
+    number, content = unused_name("word", docs), unused_name("bits", docs)
+    bloom = F.broadcast(wanted.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(content)))
+    may_be_wanted = (word == F.col(number)) & (bits.bitwiseAND(F.col(content)) == bits)
+    return docs.join(bloom, may_be_wanted, "semi"), docs.join(bloom, may_be_wanted, "anti")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay. Of rows that repeat both id and text, that is one at most.
 
-    ``verdicts`` tells for a ``row_key`` how many ``rows`` have it and whether it is ``kept``. A row
-    without a verdict stays.
+    ``verdicts`` tells for a ``row_key`` its ``doc_id``, how many ``rows`` have it and whether it is
+    ``kept``. A row without a verdict stays. Only rows that may have to go are shuffled.
     """
     fate = unused_name("fate", docs)
     exception = F.when(F.col("kept"), "repeated").otherwise("dropped").alias(fate)
-    exceptions = materialize(verdicts.where("NOT kept OR rows > 1").select("row_key", exception))
-    marked = attach(docs, exceptions)
+    exceptions = verdicts.where("NOT kept OR rows > 1").select("row_key", "doc_id", exception)
+    exceptions = materialize(exceptions)
+    doubtful, clean = split_by_id(docs, exceptions)
+
+    marked = attach(doubtful, exceptions.drop("doc_id"))
     kept = marked.where(F.col(fate).isNull())
     is_repeated = F.col(fate) == "repeated"
     if not exceptions.where(is_repeated).isEmpty():
         repeats = marked.where(is_repeated).withColumn(fate, F.hex(row_key()))
         kept = kept.union(repeats.dropDuplicates([fate]))
-    return kept.drop(fate)
+    return clean.union(kept.drop(fate))

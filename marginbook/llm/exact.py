@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.batches import map_batches
-from marginbook.llm.documents import attach, byte_chunks, fetch, keep_once, row_key, text_bytes
+from marginbook.llm.documents import (
+    attach,
+    byte_chunks,
+    keep_once,
+    row_key,
+    split_by_id,
+    text_bytes,
+)
 from marginbook.operators.joins import salted_join
 from marginbook.sources.scratch import materialize
 
@@ -56,7 +63,7 @@ def fingerprints(
 def find_copies(
     docs: DataFrame, chunk_bytes: int = 2**16, polynomials: Sequence[tuple[int, int]] = POLYNOMIALS
 ) -> DataFrame:
-    """``rows``, ``keep_id``, ``group_size`` and ``kept`` for each ``row_key`` that has a copy.
+    """``doc_id``, ``rows``, ``keep_id``, ``group_size`` and ``kept`` of each copied ``row_key``.
 
     Texts are equal if their :func:`normalised_bytes` are, so null equals empty. The row with the
     largest ``doc_id`` is kept; rows without one come last, and ``row_key`` breaks ties. Texts that
@@ -76,7 +83,7 @@ def find_copies(
     sizes = members.groupBy("leader").agg(F.sum("rows").alias("group_size")).where("group_size > 1")
     kept = (F.col("row_key") == F.col("leader")).alias("kept")
     sized = salted_join(members, sizes, ["leader"], "inner")
-    return sized.select("row_key", "rows", "keep_id", "group_size", kept)
+    return sized.select("row_key", "doc_id", "rows", "keep_id", "group_size", kept)
 
 
 def mark_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def mark_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
     Repeats of a whole row all count towards the size, and get the same answer.
     """
     is_alone = F.col("kept").isNull()
-    return attach(docs, copies.drop("rows")).withColumns(
+    return attach(docs, copies.drop("doc_id", "rows")).withColumns(
         {
             "keep_id": F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id")),
             "group_size": F.coalesce("group_size", F.lit(1)),
@@ -141,7 +148,7 @@ def _with_leaders(texts: DataFrame) -> DataFrame:
         "fingerprint", F.col("last.row_key").alias("leader"), F.col("last.doc_id").alias("keep_id")
     )
     led = salted_join(texts, leaders, ["fingerprint"], "inner")
-    return led.select("row_key", "rows", "leader", "keep_id")
+    return led.select("row_key", "doc_id", "rows", "leader", "keep_id")
 
 
 def _differ_from_leader(docs: DataFrame, suspects: DataFrame, size: int) -> DataFrame:
@@ -149,7 +156,9 @@ def _differ_from_leader(docs: DataFrame, suspects: DataFrame, size: int) -> Data
 
     Each comparison holds two chunks, and the chunks of a large group are spread over many tasks.
     """
-    chunks = materialize(fetch(_chunks(docs, size), suspects.select("row_key", "leader")))
+    candidates, _ = split_by_id(docs, suspects)
+    leaders = suspects.select("row_key", "leader").hint("merge")
+    chunks = materialize(_chunks(candidates, size).join(leaders, "row_key"))
     is_leader = F.col("row_key") == F.col("leader")
     originals = chunks.where(is_leader).select("leader", "chunk", F.col("data").alias("original"))
     pairs = salted_join(chunks.where(~is_leader), originals, ["leader", "chunk"], "inner")

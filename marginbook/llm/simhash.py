@@ -68,7 +68,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component of :func:`near_duplicates`."""
-    by_row = near_duplicates(docs, shingle_words, max_distance).groupBy("row_key", "kept")
+    by_row = near_duplicates(docs, shingle_words, max_distance).groupBy("row_key", "doc_id", "kept")
     return keep_once(docs, by_row.agg(F.count("*").alias("rows")))
 
 

@@ -65,7 +65,7 @@ def plan_revision(current: Release, ledger: Ledger, *recipe: object) -> Revision
 
 
 def changed_files(before: DataFrame, after: DataFrame) -> tuple[set[int], set[int]]:
-    """The stamps of the files that have come, and of those that have gone. A changed one is both."""
+    """The stamps of the files that have come, and that have gone. A changed one is both."""
 
     def stamps(rows: DataFrame) -> set[int]:
         return {stamp for (stamp,) in rows.select(FILE_STAMP).distinct().collect()}

@@ -51,7 +51,7 @@ def clean_up(spark: SparkSession, folder: str, keep: int = 2) -> CleanUp:
 
 
 def retire_before(spark: SparkSession, folder: str, number: int) -> CleanUp:
-    """Like :func:`clean_up`, keeping the releases from ``number`` on, and the newest in any case."""
+    """Like :func:`clean_up`, keeping the releases from ``number`` on, and always the newest."""
     kept = kept_releases(spark, folder)
     while len(kept) > 1 and kept[0].number < number:
         kept.pop(0).retire()

@@ -1,13 +1,15 @@
 """Fields derived from a single tracker row, and summaries of the tracker as delivered."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.chart import LEAVES, VIEWS
 from marginbook.functions.money import AMOUNT, amount, or_zero
 from marginbook.policy import DEFAULT_POLICY, Policy
-from marginbook.sources.schemas import COST_COLUMNS, PRICE_COLUMNS
+from marginbook.sources.schemas import COST_COLUMNS, PRICE_COLUMNS, TRACKER
 from marginbook.sources.tables import require_columns
 
 _INPUTS = (
@@ -48,6 +50,13 @@ def statement_inputs(tracker: DataFrame) -> DataFrame:
     return tracker.select(*(name for name in tracker.columns if name in needed))
 
 
+def essential_columns(declared: Iterable[str]) -> list[str]:
+    """All but the tracker's estimates that fall back to a booking, and what no statement reads."""
+    choices = (leaf.columns_in(view) for leaf in LEAVES.values() for view in VIEWS)
+    optional = set(TRACKER.names).difference(_INPUTS, *(choice[-1:] for choice in choices))
+    return [name for name in declared if name not in optional]
+
+
 def is_vat_exempt(policy: Policy = DEFAULT_POLICY) -> Column:
     """Whether the deal is of the exempt type. A deal of unknown type is not."""
     return F.col("deal_type").eqNullSafe(policy.vat_exempt_deal_type)

@@ -4,22 +4,36 @@ from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from marginbook.operators.extract import essential_columns
 from marginbook.session import unless_set
+from marginbook.sources.evolution import read_parquet
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import short_lived_steps
+from marginbook.sources.tables import require_columns
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_NOTHING_LANDED = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
 
 
 def read_arrivals(
     spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with a declared schema."""
+    """Stream the Parquet files that land in a folder, with a declared schema.
+
+    A column that a file lacks is null in its rows. That would quietly zero a cost if the sender
+    never delivers it, so an essential column that none of the files so far has is an error.
+    """
+    try:
+        require_columns(read_parquet(spark, landing, schema), essential_columns(schema.names))
+    except AnalysisException as error:
+        if error.getCondition() not in _NOTHING_LANDED:
+            raise
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
 

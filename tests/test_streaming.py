@@ -7,14 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marginbook.errors import MissingColumnsError
 from marginbook.functions.money import as_doubles
 from marginbook.jobs.ingest import loaded_lines
+from marginbook.ledger import Ledger
 from marginbook.operators.statement import statement_cells
 from marginbook.plans.statement_sql import REFRESH_STATEMENT
 from marginbook.sources.releases import Release
 from marginbook.sources.schemas import CHANGES, EXPORT_LINES, TRACKER
 from marginbook.streaming import alerts, monitors, results_sql, statement
 from marginbook.streaming.runner import read_arrivals
+from tests.building import rows_of
 from tests.comparing import assert_matches_sql
 
 SCHEMAS = {"deal_tracker": TRACKER, "tracker_changes": CHANGES, "tracker_export": EXPORT_LINES}
@@ -95,3 +98,26 @@ def test_exports(replay, awkward):
     assert_matches_sql(as_doubles(release.read("files")), results_sql.EXPORT_QUALITY, awkward)
     stored_lines = loaded_lines(release).select("record_id")
     assert_matches_sql(stored_lines, "SELECT record_id FROM tracker_export", awkward)
+
+
+def test_a_stream_names_the_essential_columns_that_all_its_files_lack(spark, small, folder):
+    assert read_arrivals(spark, folder, CHANGES).isStreaming
+    rows = pq.read_table(Path(small, "tracker_changes.parquet"))
+    absent = ["op", "alarms_est", "holding_admin_acc", "holding_cleaning_est", "listed_date"]
+    pq.write_table(rows.drop_columns(absent), Path(folder, "a.parquet"))
+    with pytest.raises(MissingColumnsError, match="columns alarms_est, holding_admin_acc, op$"):
+        read_arrivals(spark, folder, CHANGES)
+    pq.write_table(rows, Path(folder, "b.parquet"))
+    assert read_arrivals(spark, folder, CHANGES).isStreaming
+
+
+def test_a_stream_of_older_and_newer_files_gives_the_batch_statement(spark, small, folder):
+    rows = pq.read_table(Path(small, "deal_tracker.parquet"))
+    landing = Path(folder, "deal_tracker.parquet")
+    landing.mkdir()
+    pq.write_table(rows[:100].drop_columns(["holding_admin_est"]), landing / "a.parquet")
+    pq.write_table(rows[100:200], landing / "b.parquet")
+    statement.keep_statement(read_arrivals(spark, str(landing), TRACKER), folder).awaitTermination()
+    expected = Ledger.open(spark, folder).statement(["holding_admin"])
+    stored = Release.latest(spark, folder).read("statement")
+    assert rows_of(stored, *expected.columns) == rows_of(expected, *expected.columns)

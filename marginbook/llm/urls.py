@@ -3,6 +3,9 @@
 A token is a run of letters and digits. A URL can only match a rule if it has all of the rule's
 whole tokens, so looking up the URL's own tokens finds every rule that could match. Only those run
 their regular expression, and the work does not grow with the number of other rules.
+
+A small index travels with the plan, and every page is judged where it lies. A larger one is joined
+to the distinct addresses, and their verdicts back to the pages.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -10,6 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.literals import array_of
 from marginbook.operators.joins import Lookup, salted_join
 from marginbook.sources.scratch import materialize
 
@@ -20,6 +24,7 @@ RULE_SCHEMA = "verdict string, host string, path string"
 _URL = r"://([^/?#]*)([^?#]*)"
 #: Every URL has this token. It lists the rules that have no whole token of their own.
 _ANY_URL = ""
+_MAX_INDEX_BYTES_IN_PLAN = 2**20
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
@@ -43,20 +48,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     without a host or a verdict, or whose path does not start with ``/``, are ignored.
     """
     located = split_urls(pages.drop("rule", "verdict"))
-    places = materialize(located.select("host", "path").distinct())
-    own_tokens = F.regexp_extract_all(F.concat("host", "path"), F.lit("[A-Za-z0-9]+"), 0)
-    tokens = places.withColumn("token", F.explode(F.array_union(own_tokens, F.lit([_ANY_URL]))))
-
-    index = Lookup(index_rules(rules, tokens))
-    precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-    winners = (
-        index.join_to(tokens, ["token"])
-        .where(F.regexp_like(F.concat("host", "path"), "expression"))
-        .groupBy("host", "path")
-        .agg(F.max(precedence).alias("winner"))
-        .select("host", "path", "winner.rule", "winner.verdict")
-    )
-    judged = salted_join(located, winners, ["host", "path"], "left")
+    index = Lookup(index_rules(rules, located.select(F.explode(_own_tokens()).alias("token"))))
+    fits_plan = index.is_small and index.n_bytes <= _MAX_INDEX_BYTES_IN_PLAN
+    judged = _judge_in_place(located, index) if fits_plan else _judge_by_join(located, index)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
@@ -93,6 +87,52 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+def _judge_in_place(located: DataFrame, index: Lookup) -> DataFrame:
+    """Look each row's tokens up in a constant hash table. Spark's maps are searched end to end."""
+    buckets = [[] for _ in range(2 * index.n_rows + 1)]
+
+    def bucket_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), len(buckets))
+
+    for number, entry in index.table.select(bucket_of(F.col("token")), F.struct("*")).collect():
+        buckets[number].append(entry.asDict())
+    table = array_of(buckets, f"array<{index.table.schema.simpleString()}>")
+
+    def listed_under(token: Column) -> Column:
+        return F.filter(table[bucket_of(token)], lambda entry: entry.token == token)
+
+    candidates = F.flatten(F.transform(_own_tokens(), listed_under))
+    fitting = F.filter(candidates, lambda entry: _matches(entry.expression))
+    winner = F.array_max(F.transform(fitting, lambda entry: _precedence(entry.rule, entry.verdict)))
+    fields = {name: F.col("rule")[name] for name in ("rule", "verdict")}
+    return located.withColumn("rule", winner).withColumns(fields)
+
+
+def _judge_by_join(located: DataFrame, index: Lookup) -> DataFrame:
+    places = materialize(located.select("host", "path").distinct())
+    winners = (
+        index.join_to(places.withColumn("token", F.explode(_own_tokens())), ["token"])
+        .where(_matches(F.col("expression")))
+        .groupBy("host", "path")
+        .agg(F.max(_precedence(F.col("rule"), F.col("verdict"))).alias("winner"))
+        .select("host", "path", "winner.rule", "winner.verdict")
+    )
+    return salted_join(located, winners, ["host", "path"], "left")
+
+
+def _own_tokens() -> Column:
+    found = F.regexp_extract_all(F.concat("host", "path"), F.lit("[A-Za-z0-9]+"), 0)
+    return F.array_union(found, F.lit([_ANY_URL]))
+
+
+def _matches(expression: Column) -> Column:
+    return F.regexp_like(F.concat("host", "path"), expression)
+
+
+def _precedence(rule: Column, verdict: Column) -> Column:
+    return F.struct(F.length(rule), verdict == BLOCK, rule.alias("rule"), verdict.alias("verdict"))
+
+
 def _lower_case(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

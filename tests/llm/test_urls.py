@@ -1,6 +1,7 @@
 """URL rules. All addresses are made up."""
 
 import random
+import re
 from fnmatch import fnmatchcase
 
 import pytest
@@ -36,13 +37,20 @@ def rules_of(spark, rules):
     return spark.createDataFrame(list(rules), urls.RULE_SCHEMA).coalesce(1)
 
 
+@pytest.fixture(params=["in the plan", "joined"])
+def either_index(request):
+    if request.param == "joined":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.mark.usefixtures("either_index")
 def test_hosts_paths_and_the_longest_rule(spark):
     pages = with_clashing_columns(pages_of(spark, [url for url, *_ in CASES]))
     judged = urls.judge_urls(pages, rules_of(spark, URL_RULES))
     assert rows_of(judged, "url", "host", "path", "rule", "verdict") == in_order(CASES)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("either_index")
 def test_the_index_finds_what_trying_every_rule_finds(spark):
     chance, words = random.Random(3), ["ad", "ads", "bad", "x-1", "a+b"]
 
@@ -81,6 +89,24 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     }
 
 
+def test_a_small_index_leaves_the_pages_where_they_are(spark, small):
+    pages = spark.read.parquet(f"{small}/pages.parquet")
+    allowed = urls.judge_urls(pages, rules_of(spark, URL_RULES)).where("verdict = 'allow'")
+    plan = allowed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Exchange|Join|Python|from_json", plan)
+
+
+def test_an_index_too_large_for_the_plan_is_joined(spark):
+    rules = spark.range(20_000).selectExpr(
+        "'block' AS verdict", "concat('site', id, '.example') AS host", "'/' AS path"
+    )
+    judged = urls.judge_urls(pages_of(spark, ["a://m.site7.example/b", "a://site.example/"]), rules)
+    assert "Join" in judged._jdf.queryExecution().executedPlan().toString()
+    expected = [("site7.example/", "block"), (None, "allow")]
+    assert rows_of(judged, "rule", "verdict") == in_order(expected)
+
+
+@pytest.mark.usefixtures("either_index")
 def test_no_pages_and_no_rules(spark):
     assert urls.judge_urls(pages_of(spark, []), rules_of(spark, URL_RULES)).isEmpty()
     judged = urls.judge_urls(pages_of(spark, ["a://b/"]), rules_of(spark, []), urls.BLOCK)

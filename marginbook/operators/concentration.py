@@ -127,23 +127,21 @@ def _tallies_of_one(items: DataFrame, catalog: LineCatalog) -> DataFrame:
 
 def _place(value: str) -> Column:
     """An item, such that ascending order is that of :func:`~.drill.largest_first`."""
+    # Unlike abs, this compares decimals of one scale, which takes no big numbers.
     return F.expr(
-        f"struct(-abs({value}) AS smallness, entity_id IS NULL AS lacks_id, entity_id, region, "
-        f"{value} AS value)"
+        f"struct(least({value}, -{value}) AS smallness, entity_id IS NULL AS lacks_id, entity_id, "
+        f"region, {value} AS value)"
     )
 
 
 def _merge(tallies: DataFrame, cell: Sequence[str]) -> DataFrame:
     """One tally for each cell, in bounded memory however many parts the cell has.
 
-    A part's n-th leader only leads the cell together with those before it. So at most two second
-    leaders can, and one of each later place.
+    Lists compare by their first element, and only the five parts with the best first leaders can
+    hold a leader of the whole.
     """
-    contenders = (
-        smallest_values(F.get("leaders", place), TOP_ITEMS // (place + 1))
-        for place in range(TOP_ITEMS)
-    )
-    leaders = F.slice(F.sort_array(F.concat(*contenders)), 1, TOP_ITEMS).alias("leaders")
+    contenders = F.flatten(smallest_values(F.col("leaders"), TOP_ITEMS))
+    leaders = F.slice(F.sort_array(contenders), 1, TOP_ITEMS).alias("leaders")
     return tallies.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in _SUMS), leaders)
 
 

@@ -102,8 +102,6 @@ def smallest_values(value: Column, limit: int) -> Column:
     Its state is a heap of that size, so it combines before the shuffle like a sum. Spark 4.1 has
     this aggregate for its own libraries but not yet among its SQL functions.
     """
-    if limit == 1:
-        return F.array_compact(F.array(F.min(value)))
     return InternalFunction.collect_top_k(value, limit, reverse=True)
 
 

@@ -32,7 +32,7 @@ from marginbook.sources.publication import Publication
 from marginbook.sources.scratch import short_lived_steps
 from marginbook.sources.tables import read_catalog, read_changes, read_tracker, table_layouts
 from marginbook.streaming import alerts, monitors, statement
-from marginbook.streaming.runner import read_arrivals
+from marginbook.streaming.landing import Landing
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -214,7 +214,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job, schema = _STREAMS[args.job]
     if "policy" in inspect.signature(job).parameters:
         job = partial(job, policy=args.settings.policy)
-    query = job(read_arrivals(spark, args.landing, schema), args.folder, args.every)
+    query = job(Landing(spark, args.landing, schema), args.folder, args.every)
     has_ended = False
     while not has_ended:
         has_ended = query.awaitTermination(_SECONDS_BETWEEN_CLEAN_UPS)

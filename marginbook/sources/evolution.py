@@ -60,7 +60,26 @@ def read_parquet(
     parts = [_with_declared_names(part, types) for part in parts]
     if len(parts) > 1:
         parts = _with_common_types(parts, types)
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return _union(parts)
+
+
+def read_as_declared(
+    spark: SparkSession, folder: str, paths: Iterable[str], declared: Iterable[StructField]
+) -> DataFrame:
+    """One or more of a folder's files, with those declared columns that any of them has.
+
+    Every column gets its declared type, so a row reads the same whichever files are read with it.
+    """
+    types = {field.name: field.dataType for field in declared}
+
+    def conformed(part: DataFrame) -> DataFrame:
+        part = _with_declared_names(part, types)
+        known = [field for field in part.schema if field.name in types]
+        retyped = (field for field in known if field.dataType != types[field.name])
+        conversions = {field.name: _converted(field, types[field.name]) for field in retyped}
+        return part.select(*(field.name for field in known)).withColumns(conversions)
+
+    return _union(map(conformed, _read_files(spark, sorted(paths), {"basePath": folder})))
 
 
 def describe_layouts(spark: SparkSession, path: str, declared: Iterable[StructField]) -> DataFrame:
@@ -87,6 +106,13 @@ def describe_layouts(spark: SparkSession, path: str, declared: Iterable[StructFi
 
 
 def _read_by_layout(spark: SparkSession, path: str, options: dict[str, str]) -> list[DataFrame]:
+    paths = sorted(map(unquote, spark.read.options(**options).parquet(path).inputFiles()))
+    if files.is_folder(spark, path):
+        options = {"basePath": path, **options}
+    return _read_files(spark, paths, options)
+
+
+def _read_files(spark: SparkSession, paths: list[str], options: dict[str, str]) -> list[DataFrame]:
     """A frame for each set of files that have the same schema. Only their footers are read."""
     settings = spark._jsc.hadoopConfiguration()
     parquet = spark._jvm.org.apache.parquet
@@ -97,16 +123,17 @@ def _read_by_layout(spark: SparkSession, path: str, options: dict[str, str]) ->
         footer = read_footer(settings, files.locate(spark, file)[1], only_schema)
         return footer.getFileMetaData().getSchema().toString()
 
-    paths = sorted(map(unquote, spark.read.options(**options).parquet(path).inputFiles()))
     groups = defaultdict(list)
     with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
         for file, layout in zip(paths, pool.map(layout_of, paths), strict=True):
             groups[layout].append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file))
-    if files.is_folder(spark, path):
-        options = {"basePath": path, **options}
     return [spark.read.options(**options).parquet(*group) for group in groups.values()]
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def _stamp(part: DataFrame) -> Column:
     origin = part.metadataColumn("_metadata")
     return F.xxhash64(origin["file_path"], origin["file_size"], origin["file_modification_time"])

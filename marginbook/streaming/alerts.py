@@ -7,6 +7,7 @@ from marginbook.functions.money import DEAL_VALUE
 from marginbook.jobs import episodes
 from marginbook.operators.bookings import wrong_sign_bookings
 from marginbook.sources.releases import Release
+from marginbook.streaming.landing import Feed, row_stream
 from marginbook.streaming.runner import first_sightings, fold_batches, start
 
 _ALERT_SCHEMA = (
@@ -15,14 +16,14 @@ _ALERT_SCHEMA = (
 )
 
 
-def keep_alerts(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_alerts(changes: Feed, folder: str, every: str | None = None) -> StreamingQuery:
     """Append an alert for each wrong-sign booking, once however often its change is delivered.
 
     Only alerts are remembered, so the state grows with them and not with the feed.
     """
-    alerts = first_sightings(wrong_sign_bookings(changes))
+    alerts = first_sightings(wrong_sign_bookings(row_stream(changes)))
     writer = alerts.writeStream.format("parquet").option("path", f"{folder}/alerts")
-    return start(changes.sparkSession, writer, folder, every)
+    return start(alerts.sparkSession, writer, folder, every)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ALERT_SCHEMA).parquet(f"{folder}/alerts")
 
 
-def keep_episodes(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_episodes(changes: Feed, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a table of when each deal started and stopped having a wrong sign.
 
     A late change takes its proper place, and may split or extend an earlier episode of its home.

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from marginbook.jobs.ingest import add_lines
 from marginbook.operators.changes import is_delete
 from marginbook.sources.releases import publish_table
+from marginbook.streaming.landing import Feed, row_stream
 from marginbook.streaming.runner import first_sightings, fold_batches, start
 
 
-def keep_activity(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_activity(changes: Feed, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep an ``activity`` table of edits, deletes, homes, late arrivals and back edits per day.
 
     A stream cannot count distinct values. So each change is sighted twice, as a change and as a
@@ -23,7 +24,8 @@ def keep_activity(changes: DataFrame, folder: str, every: str | None = None) ->
         "touches_past_month": ~is_delete() & (F.col("invoice_date") < F.trunc(day, "month")),
     }
     is_change = F.col("is_change")
-    sightings = changes.withColumn("is_change", F.explode(F.lit([True, False]))).select(
+    twice = row_stream(changes).withColumn("is_change", F.explode(F.lit([True, False])))
+    sightings = twice.select(
         day.alias("day"),
         is_change,
         F.when(is_change, F.col("change_id")).otherwise(F.col("entity_id")).alias("id"),
@@ -46,9 +48,9 @@ def keep_activity(changes: DataFrame, folder: str, every: str | None = None) ->
         publish_table(days, folder, "activity")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return start(changes.sparkSession, writer, folder, every)
+    return start(counts.sparkSession, writer, folder, every)
 
 
-def keep_exports(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_exports(lines: Feed, folder: str, every: str | None = None) -> StreamingQuery:
     """Load export lines as they arrive into the tables of :mod:`marginbook.jobs.ingest`."""
     return fold_batches(lines, folder, add_lines, every)

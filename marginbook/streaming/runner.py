@@ -1,41 +1,19 @@
-"""What the streaming jobs share: the file source, triggers and exactly-once batches."""
+"""What the streaming jobs share: triggers, state and exactly-once batches."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from marginbook.operators.extract import essential_columns
 from marginbook.session import unless_set
-from marginbook.sources.evolution import read_parquet
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import short_lived_steps
-from marginbook.sources.tables import require_columns
+from marginbook.streaming.landing import Feed, Landing
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_NOTHING_LANDED = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
-
-
-def read_arrivals(
-    spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1000
-) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with a declared schema.
-
-    A column that a file lacks is null in its rows. That would quietly zero a cost if the sender
-    never delivers it, so an essential column that none of the files so far has is an error.
-    """
-    try:
-        require_columns(read_parquet(spark, landing, schema), essential_columns(schema.names))
-    except AnalysisException as error:
-        if error.getCondition() not in _NOTHING_LANDED:
-            raise
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
 
 
 def start(
@@ -53,24 +31,26 @@ def start(
 
 
 def fold_batches(
-    stream: DataFrame,
+    feed: Feed,
     folder: str,
     fold: Callable[[Release, DataFrame], Release],
     every: str | None,
 ) -> StreamingQuery:
-    """Fold each batch of a stateless stream into the tables of ``folder`` exactly once.
+    """Fold each batch of a feed into the tables of ``folder`` exactly once.
 
     The batch id is published together with the tables, so a batch that Spark replays after a
     stop is recognised and skipped.
     """
+    stream = feed.files() if isinstance(feed, Landing) else feed
     release = Release.latest(stream.sparkSession, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal release
         if batch_id > release.notes.get("batch_id", -1):
             draft = replace(release, spark=batch.sparkSession)
+            rows = feed.load(batch) if isinstance(feed, Landing) else batch
             with short_lived_steps():
-                release = fold(draft, batch).with_notes(batch_id=batch_id).publish()
+                release = fold(draft, rows).with_notes(batch_id=batch_id).publish()
 
     return start(stream.sparkSession, stream.writeStream.foreachBatch(apply), folder, every)
 

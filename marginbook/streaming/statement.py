@@ -11,11 +11,12 @@ from marginbook.operators.lines import add_up, finish_lines, sum_blocks
 from marginbook.operators.periods import sold_deals
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.sources.releases import Release
+from marginbook.streaming.landing import Feed
 from marginbook.streaming.runner import fold_batches
 
 
 def keep_statement(
-    tracker: DataFrame, folder: str, every: str | None = None, policy: Policy = DEFAULT_POLICY
+    tracker: Feed, folder: str, every: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Keep a ``statement`` table equal to the statement of all tracker rows so far.
 
@@ -29,7 +30,7 @@ def keep_statement(
 
 
 def keep_current_margin(
-    changes: DataFrame, folder: str, every: str | None = None, policy: Policy = DEFAULT_POLICY
+    changes: Feed, folder: str, every: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Keep the latest version of each edited deal, and monthly totals over those versions.
 

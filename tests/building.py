@@ -45,6 +45,15 @@ def arrow_table(rows: Iterable[Record], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
+def tracker_file(row: Record, without: Iterable[str] = (), **other_columns: Any) -> pa.Table:
+    """A one-row file that lacks some columns, and has others under another name or type."""
+    replaced = [name.lower() for name in other_columns if name.lower() in TRACKER.names]
+    table = arrow_table([row], TRACKER).drop([*without, *replaced])
+    for name, value in other_columns.items():
+        table = table.append_column(name, pa.array([value]))
+    return table
+
+
 def tracker_of(spark: SparkSession, rows: Iterable[Record]) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, TRACKER), TRACKER)
 

@@ -14,7 +14,7 @@ from marginbook.errors import MissingColumnsError
 from marginbook.operators.drift import field_usage
 from marginbook.sources.schemas import EXPORT_LINES, TRACKER
 from marginbook.sources.tables import read_tracker, table_layouts
-from tests.building import arrow_table, deal, rows_of
+from tests.building import arrow_table, deal, rows_of, tracker_file
 
 in_either_order = pytest.mark.parametrize("names", [("a", "b"), ("b", "a")], ids="".join)
 
@@ -26,15 +26,6 @@ def write_files(folder, names, tables):
         pq.write_table(table, path)
 
 
-def tracker_file(row, without=(), **other_columns):
-    """A one-row file that lacks some columns, and has others under another name or type."""
-    replaced = [name.lower() for name in other_columns if name.lower() in TRACKER.names]
-    table = arrow_table([row], TRACKER).drop([*without, *replaced])
-    for name, value in other_columns.items():
-        table = table.append_column(name, pa.array([value]))
-    return table
-
-
 @in_either_order
 def test_rows_of_an_older_file_fall_back_and_the_others_keep_their_estimate(spark, folder, names):
     older = tracker_file(deal(1, holding_admin_acc=1), without=["holding_admin_est"])

@@ -16,7 +16,7 @@ from marginbook.plans.statement_sql import REFRESH_STATEMENT
 from marginbook.sources.releases import Release
 from marginbook.sources.schemas import CHANGES, EXPORT_LINES, TRACKER
 from marginbook.streaming import alerts, monitors, results_sql, statement
-from marginbook.streaming.runner import read_arrivals
+from marginbook.streaming.landing import Landing, read_arrivals
 from tests.building import rows_of
 from tests.comparing import assert_matches_sql
 
@@ -43,7 +43,7 @@ def replay(spark, awkward, folder):
 
         def deliver(half):
             pq.write_table(rows.take(shuffled[half::2]), landing / f"{half}.parquet")
-            job(read_arrivals(spark, str(landing), SCHEMAS[table]), folder).awaitTermination()
+            job(Landing(spark, str(landing), SCHEMAS[table]), folder).awaitTermination()
 
         if crash:
             with pytest.MonkeyPatch.context() as patch:

@@ -91,11 +91,12 @@ def _regional_tallies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
 
     def tally(entry: CatalogLine) -> Column:
         value, flagged = F.col(entry.line), has_wrong_sign(entry.expected_sign, entry.line)
+        # Each count_if would add a column to the facts, and make them too wide for generated code.
         return F.struct(
             F.lit(entry.line).alias("line"),
-            F.count_if(value != 0).alias("items"),
+            F.count(F.when(value != 0, 1)).alias("items"),
             F.sum(value).alias("total"),
-            F.count_if(flagged).alias("flagged"),
+            F.count(F.when(flagged, 1)).alias("flagged"),
             F.sum(F.when(flagged, value)).alias("flagged_sum"),
             smallest_values(F.when(value != 0, _place(entry.line)), TOP_ITEMS).alias("leaders"),
         )

@@ -5,7 +5,6 @@ cell is the sum of its distances to the two, where a distance is a negated inner
 """
 
 import heapq
-import math
 from collections.abc import Sequence
 from typing import Self
 
@@ -13,6 +12,8 @@ import numpy as np
 
 _LLOYD_STEPS = 12
 _ASSIGNED_AT_ONCE = 2**12
+_HALF_KEY_BITS = 58
+_PAST_ALL_KEYS = 2 ** (_HALF_KEY_BITS + 2)
 
 
 class Quantiser:
@@ -23,6 +24,7 @@ class Quantiser:
         self.dimensions = sum(codebook.shape[1] for codebook in codebooks)
         self.n_centroids = len(codebooks[0])
         self.n_cells = self.n_centroids**2
+        self._number_bits = self.n_centroids.bit_length()
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_centroids: int) -> Self:
@@ -39,32 +41,36 @@ class Quantiser:
         """The cells nearest to a query, in order, by the multi-sequence algorithm.
 
         With each half's centroids sorted by distance, a cell is never nearer than the one before
-        it in its row or column. So the heap only has to hold one cell for each row begun.
+        it in its row. So the heap only has to hold the next cell of each row.
         """
-        distances = self._distances(query)
-        orders = [np.argsort(half, kind="stable") for half in distances]
-        rows, columns = (half[order].tolist() for half, order in zip(distances, orders))
-        rows, columns = [*rows, math.inf], [*columns, math.inf]
-        frontier, visited = [(rows[0] + columns[0], 0, 0)], []
-        for _ in range(min(n_cells, self.n_cells)):
-            _, row, column = frontier[0]
-            visited += row, column
-            heapq.heapreplace(frontier, (rows[row] + columns[column + 1], row, column + 1))
-            if column == 0:
-                heapq.heappush(frontier, (rows[row + 1] + columns[0], row + 1, 0))
-        return orders[0][visited[::2]] * self.n_centroids + orders[1][visited[1::2]]
+        n_cells, mask = min(n_cells, self.n_cells), 2**self._number_bits - 1
+        rows, columns = map(np.sort, self._keys(query))
+        steps = np.empty_like(columns)
+        steps[columns & mask] = np.append(np.diff(columns), _PAST_ALL_KEYS)
+        frontier, steps = (rows[:n_cells] + columns[0]).tolist(), steps.tolist()
+        advance = heapq.heapreplace
+        keys = [advance(frontier, frontier[0] + steps[frontier[0] & mask]) for _ in range(n_cells)]
+        visited = np.array(keys, np.int64)
+        return ((visited >> self._number_bits) & mask) * self.n_centroids + (visited & mask)
 
     def depths(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """How many cells a traversal has to visit to be sure of reaching each of these."""
-        rows, columns = self._distances(query)
-        limits = rows[cells // self.n_centroids] + columns[cells % self.n_centroids]
-        rounding = 1e-12 * (np.abs(rows).max() + np.abs(columns).max())
-        left = limits[:, None] - rows + rounding
-        return np.searchsorted(np.sort(columns), left, "right").sum(axis=1)
-
-    def _distances(self, query: np.ndarray) -> list[np.ndarray]:
+        """How many cells a traversal has to visit to reach each of these."""
+        rows, columns = self._keys(query)
+        keys = rows[cells // self.n_centroids] + columns[cells % self.n_centroids]
+        return np.searchsorted(np.sort(columns), keys[:, None] - rows, "right").sum(axis=1)
+
+    def _keys(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each half's share of the cells' keys, which a heap compares far faster than tuples.
+
+        A key is one integer: the cell's distance in fixed point, then its two centroids' numbers.
+        """
         halves = np.array_split(query / np.abs(query).max(), 2)
-        return [-(codebook @ half) for half, codebook in zip(halves, self.codebooks)]
+        distances = np.stack([-(codebook @ half) for half, codebook in zip(halves, self.codebooks)])
+        distances -= distances.min()
+        low_bits, numbers = 2 * self._number_bits, np.arange(self.n_centroids)
+        fixed = np.ldexp(distances / (distances.max() or 1), _HALF_KEY_BITS - low_bits)
+        rows, columns = fixed.astype(np.int64) << low_bits
+        return rows + (numbers << self._number_bits), columns + numbers
 
 
 def _halves(vectors: np.ndarray, scale: float) -> list[np.ndarray]:

@@ -23,6 +23,22 @@ def test_cells_are_visited_in_the_order_of_their_summed_distance():
     assert quantiser.traverse(points[0], 10).tolist() == visited[:10].tolist()
 
 
+@pytest.mark.parametrize("n_centroids", [1, 2, 8, 33])
+def test_a_traversal_equals_sorting_all_cells(n_centroids):
+    chance = np.random.default_rng(n_centroids)
+    first, second = chance.normal(size=(2, n_centroids, 3))
+    for query in chance.normal(size=(20, 6)):
+        products = np.add.outer(first @ query[:3], second @ query[3:]).ravel()
+        visited = Quantiser([first, second], 1).traverse(query, len(products))
+        assert visited.tolist() == np.argsort(-products).tolist()
+
+
+def test_cells_at_one_distance_are_each_visited_once():
+    quantiser, query = Quantiser([np.ones((4, 2)), np.ones((4, 2))], 1), np.ones(4)
+    assert quantiser.traverse(query, 99).tolist() == list(range(16))
+    assert quantiser.depths(query, np.array([0, 5, 15])).tolist() == [1, 6, 16]
+
+
 def test_recall_is_reached_from_a_part_of_the_cells_of_many_shards(spark):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(40, 16))[chance.integers(40, size=3000)]

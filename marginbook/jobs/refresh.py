@@ -44,6 +44,13 @@ from marginbook.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _FACT_PARTITIONS = ("view", "month")
+#: JSON lines spell out every column's name on every row, which even the quickest gzip level takes
+#: out. A gzip file is read by a single task, so the files are kept short.
+_JSON_LINES = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 100_000,
+}
 _STATEMENT_TABLES = ("statement", "regions")
 #: The notes of a snapshot that say how a source file was turned into deals.
 _READING = ("source", "mapping", "policy")
@@ -333,6 +340,7 @@ def _write_facts(revision: Revision, file_format: str = "parquet") -> Release:
         partition_by=_FACT_PARTITIONS,
         file_format=file_format,
         cluster_by=["region"],
+        options=_JSON_LINES if file_format == "json" else None,
     )
 
 

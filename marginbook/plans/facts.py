@@ -17,7 +17,7 @@ def entity_facts(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def facts_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Export the facts as JSON lines by view and month, for tools that cannot read Parquet."""
+    """Export the facts as gzipped JSON lines by view and month, for tools without Parquet."""
     return _published(spark, source, output, "json")
 
 

@@ -136,16 +136,18 @@ class Release:
         partition_by: Sequence[str] = ("month",),
         file_format: str = "parquet",
         cluster_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
     ) -> Self:
         """Replace some parts (by default all) of a partitioned table.
 
         A replaced part that ``rows`` lacks disappears. The files of other parts stay as they are.
         Within each file, rows are sorted by ``cluster_by``, so that a filter on it skips the rest.
+        ``options`` go to Spark's writer.
         """
         written = Observation()
         observed = rows.observe(written, F.collect_set(partition_by[-1]).alias("parts"))
         ordered = observed.sortWithinPartitions(*partition_by, *cluster_by)
-        options = _FINE_GRAINED if cluster_by else None
+        options = {**(_FINE_GRAINED if cluster_by else {}), **(options or {})}
         path = self.write_folder(name, ordered, file_format, partition_by, options)
         parts = set(written.get["parts"])
         earlier = self.tables[name].folders if name in self.tables else {}

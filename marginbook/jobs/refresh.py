@@ -25,16 +25,17 @@ from marginbook.errors import MissingInputError, PartialPublicationError
 from marginbook.functions.literals import is_among
 from marginbook.jobs.reuse import INPUTS, Revision, changed_files, plan_revision
 from marginbook.ledger import Ledger
-from marginbook.operators.columnar import CHUNK_ROWS, pack_facts
+from marginbook.operators.columnar import CHUNK, CHUNK_ROWS, number_chunks, pack_facts
 from marginbook.operators.extract import extract_deals, run_rules
 from marginbook.operators.lines import FACT_KEY, deal_lines, require_line_columns
 from marginbook.operators.periods import Calendar
 from marginbook.operators.regions import number_regions, with_total_entry
 from marginbook.operators.statement import control_totals, nest_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
+from marginbook.session import unless_set
 from marginbook.sources import files
 from marginbook.sources.evolution import FILE_STAMP
-from marginbook.sources.layout import gather_months, spread_if_small
+from marginbook.sources.layout import TASK, gather_months, spread_if_small
 from marginbook.sources.publication import Publication, publication_folder
 from marginbook.sources.releases import Release
 from marginbook.sources.scratch import scratch_folder
@@ -215,9 +216,14 @@ def backfill_facts(output: str, corrected: Ledger, since: str | None) -> Publica
 
 def export_chunks(ledger: Ledger, folder: str, chunk_rows: int = CHUNK_ROWS) -> Release:
     """Replace the ``chunks`` table that drill-down clients load: JSON by view and month."""
-    chunks = pack_facts(_facts_by_month(ledger.profiled(), None), chunk_rows)
-    draft = Release.latest(ledger.deals.sparkSession, folder)
-    draft = draft.with_parts("chunks", chunks, partition_by=_FACT_PARTITIONS, file_format="json")
+    spark, ledger = ledger.deals.sparkSession, ledger.profiled()
+    deals = number_chunks(ledger.prepared(), ["month"], chunk_rows)
+    chunks = pack_facts(_facts_by_month(ledger, deals, CHUNK, TASK), chunk_rows, [TASK])
+    # Aggregating in sorted order holds one chunk at a time, and leaves them ready to be written.
+    with unless_set(spark, "spark.sql.execution.useObjectHashAggregateExec", "false"):
+        draft = Release.latest(spark, folder).with_parts(
+            "chunks", chunks, partition_by=_FACT_PARTITIONS, file_format="json"
+        )
     return draft.publish()
 
 
@@ -335,7 +341,7 @@ def _write_facts(revision: Revision, file_format: str = "parquet") -> Release:
         return revision.draft
     return revision.draft.with_parts(
         "facts",
-        _facts_by_month(revision.ledger, revision.months),
+        _facts_by_month(revision.ledger, revision.ledger.prepared(revision.months)),
         revision.replaces,
         partition_by=_FACT_PARTITIONS,
         file_format=file_format,
@@ -344,7 +350,7 @@ def _write_facts(revision: Revision, file_format: str = "parquet") -> Release:
     )
 
 
-def _facts_by_month(ledger: Ledger, months: Sequence[str] | None) -> DataFrame:
+def _facts_by_month(ledger: Ledger, deals: DataFrame, *keep: str) -> DataFrame:
     sizes = {month: sales.n_rows for month, sales in ledger.calendar.months.items()}
     # The shuffle comes before the views, which would double its rows.
-    return deal_lines(gather_months(ledger.prepared(months), sizes), FACT_KEY)
+    return deal_lines(gather_months(deals, sizes), [*FACT_KEY, *keep])

@@ -1,10 +1,7 @@
 """The facts as compact chunks for drill-down clients: parallel arrays and a line-by-deal matrix."""
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,47 +9,48 @@ from marginbook.chart import LINES, check_choices
 from marginbook.operators.lines import FACT_KEY
 
 CHUNK_ROWS = 2000
+CHUNK = "_chunk"
 
 
-def pack_facts(facts: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def number_chunks(rows: DataFrame, by: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add a :data:`CHUNK` number that at most ``chunk_rows`` rows share.
+
+    Each task counts off its own rows in the order of ``by``, so this takes no shuffle.
+    """
+    number = F.expr(f"monotonically_increasing_id() DIV {chunk_rows}")
+    return rows.sortWithinPartitions(*by).withColumn(CHUNK, number)
+
+
+def pack_facts(
+    facts: DataFrame, chunk_rows: int = CHUNK_ROWS, placed_by: Sequence[str] = ()
+) -> DataFrame:
     """Pack facts into chunks of one view and month and at most ``chunk_rows`` deals.
 
     A chunk has ``lines`` (all of them, in statement order), the aligned arrays ``entity_ids``,
     ``regions`` and ``months``, and ``values`` with one such array per line. A line that the facts
     lack is packed as zeros.
 
-    Each task cuts up its own rows, so there is no shuffle and no month is gathered in one place.
-    Arrow batches are columnar already, which makes a chunk a slice rather than a copy.
+    Facts whose deals have been through :func:`number_chunks` keep those numbers. If they are
+    partitioned by the columns ``placed_by``, they are packed where they lie.
     """
-    rows = facts.sortWithinPartitions("view", "month").selectExpr(
-        "view",
-        "month",
-        "string(entity_id) AS entity_ids",
-        "region AS regions",
-        "month AS months",
-        *(f"double({line if line in facts.columns else 0}) AS {line}" for line in LINES),
-    )
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, arrays = batch.columns[:2], batch.columns[2:]
-            ends = {end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()}
-            runs = pairwise([0, *sorted(ends)])
-            starts = [start for run in runs for start in range(*run, chunk_rows)]
-            offsets = pa.array([*starts, len(batch)], pa.int32())
-            columns = [key.take(starts) for key in keys]
-            columns += [pa.ListArray.from_arrays(offsets, array) for array in arrays]
-            yield pa.record_batch(columns, names=batch.schema.names)
-
-    arrays = ", ".join(f"{name} array<{dtype}>" for name, dtype in rows.dtypes[2:])
-    return rows.mapInArrow(cut, f"view string, month string, {arrays}").select(
+    if CHUNK not in facts.columns:
+        # No shuffle may depend on the numbers, which can differ when a lost task runs again.
+        facts = facts.withColumn("_origin", F.spark_partition_id()).repartition("_origin", "month")
+        facts, placed_by = number_chunks(facts, ["view", "month"], chunk_rows), ["_origin"]
+    key = ["view", "month", CHUNK, *placed_by]
+    values = (f"double({line if line in facts.columns else 0}) AS {line}" for line in LINES)
+    deal = f"struct(string(entity_id) AS entity_id, region, {', '.join(values)})"
+    # The generator keeps the casts in generated code. Within the aggregate they are interpreted.
+    deals = facts.selectExpr(*key, f"explode(array({deal})) AS deal")
+    chunks = deals.groupBy(*key).agg(F.collect_list("deal").alias("deals"))
+    return chunks.select(
         "view",
         "month",
         F.lit(list(LINES)).alias("lines"),
-        "entity_ids",
-        "regions",
-        "months",
-        F.array(*LINES).alias("values"),
+        F.col("deals.entity_id").alias("entity_ids"),
+        F.col("deals.region").alias("regions"),
+        F.array_repeat("month", F.size("deals")).alias("months"),
+        F.array(*(f"deals.{line}" for line in LINES)).alias("values"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.literals import array_of
 
 BROADCAST_SETTING = "spark.marginbook.maxBroadcastBytes"
+TASK = "_task"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROWS_PER_FILE = 1_000_000
@@ -53,14 +54,14 @@ def gather_months(frame: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Bring each month's rows together, so that writing by month gives few, well-sized files.
 
     ``sizes`` has the rows of each month. A heavy month gets many files, and all files are dealt out
-    to the tasks in turn.
+    to the tasks in turn. The result is partitioned by its new :data:`TASK` column.
     """
     files = [math.ceil(size / _ROWS_PER_FILE) for size in sizes.values()]
     month = (F.array_position(array_of(sizes), F.col("month")) - 1).cast("int")
     first_file = array_of(accumulate(files, initial=0), "int")[month]
     file = first_file + F.spark_partition_id() % array_of(files, "int")[month]
     tasks = min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(files) or 1)
-    return frame.withColumn("_task", file % tasks).repartitionById(tasks, "_task").drop("_task")
+    return frame.withColumn(TASK, file % tasks).repartitionById(tasks, TASK)
 
 
 def _cores(frame: DataFrame) -> int:

@@ -166,6 +166,20 @@ def test_applying_the_region_model_in_blocks_changes_nothing(spark, awkward):
     assert rows_of(predict_regions(*inputs, block_bytes=1500)) == whole
 
 
+def test_recent_deals_of_one_file_are_scored_in_batches(spark, monkeypatch):
+    fees = {"NORTH": 100, "SOUTH": 900, "WEST": 900}
+    history = [deal(0, name, "2023-01-05", seller_clg_acc=fee) for name, fee in fees.items()] * 9
+    recent = [deal(n, "NORTH", seller_clg_acc=900 if n % 2 else 100) for n in range(40)]
+    prepared = ledger_of(spark, history + recent).prepared().coalesce(1)
+    whole = rows_of(predict_regions(prepared, ["2024-01"]))
+
+    monkeypatch.setattr("marginbook.models.region_classifier._BATCH_DEALS", 8)
+    batched = predict_regions(prepared, ["2024-01"])
+    assert "hashpartitioning(batch" in batched._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(batched) == whole
+    assert [region for *_, region, _ in whole] == ["NORTH", "WEST"] * 20
+
+
 def test_models_without_any_history(spark, folder):
     ledger, months = ledger_of(spark, [deal(1), deal(2, None), deal(3, sold=None)]), ["2024-01"]
     risks = score_loss_risk(ledger.all_deals(), months, f"{folder}/model")

@@ -11,7 +11,9 @@ NO_VALUE = "—"
 
 def whole_text(value: Column) -> Column:
     """A whole number, like ``-5,678``."""
-    return F.format_number(F.round(value), 0)
+    whole = F.round(value)
+    # A bigint is formatted several times as quickly as a decimal.
+    return F.coalesce(F.format_number(whole.try_cast("bigint"), 0), F.format_number(whole, 0))
 
 
 def thousands_text(value: Column) -> Column:
@@ -32,8 +34,11 @@ def percent_text(part: Column, base: Column) -> Column:
 def signed_percent_text(part: Column, base: Column, plus: str = "") -> Column:
     """``part / base`` like ``-1234.5%``, whose minus stays even on ``-0.0%``; null over 0."""
     sign = F.when(F.signum(part) * F.signum(base) < 0, "-").otherwise(plus)
-    size = _rounded_quotient(F.abs(part) * 1000, F.abs(base)) / 10
-    return F.concat(sign, size.cast("decimal(38,1)").cast("string"), F.lit("%"))
+    tenths = _clear_rounding(F.abs(F.try_divide(part.cast("double"), base.cast("double"))) * 1000)
+    quick = F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"))
+    exact = _rounded_quotient(F.abs(part) * 1000, F.abs(base)) / 10
+    size = F.coalesce(quick, exact.cast("decimal(38,1)").cast("string"))
+    return F.concat(sign, size, F.lit("%"))
 
 
 def or_dash(text: Column) -> Column:
@@ -51,6 +56,15 @@ def period_text(months: Column) -> Column:
     )
 
 
+def _clear_rounding(estimate: Column) -> Column:
+    """The whole number nearest to a quotient of doubles, or null if their error could decide it.
+
+    Below 1e9 that error is under 1e-6. So only near ties and huge ratios need decimal division.
+    """
+    nearest = F.rint(estimate)
+    return F.when((estimate < 1e9) & (F.abs(estimate - nearest) < 0.4999), nearest.cast("bigint"))
+
+
 def _rounded_quotient(part: Column, base: Column) -> Column:
     # Decimal division rounds on its own, which could push a near tie over the edge. Taking the
     # remainder off first leaves a division that is exact.

@@ -6,12 +6,14 @@ period, the rows of one home are netted into one item, and the rows without an i
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
 from marginbook.chart import check_choices, lines_among
+from marginbook.concurrency import side_by_side
 from marginbook.functions.money import CELL_VALUE, or_zero, percent
 from marginbook.functions.text import or_dash, signed_percent_text, whole_text
 from marginbook.operators.joins import Lookup
@@ -94,7 +96,9 @@ def drill_lines(
     in_periods = by_preset(items, periods).withColumnRenamed("preset", "period")
     homes = net_by_home(in_periods, cell, F.sum("revenue").alias("revenue"))
     deals = items.withColumnRenamed("month", "period")
-    return _rank_items(deals.unionByName(homes), cell, is_flagged(catalog))
+    # Ranked together, all the deals would take on the wide, slow decimals of the homes' sums.
+    lists = (partial(_rank_items, rows, cell, is_flagged(catalog)) for rows in (deals, homes))
+    return DataFrame.unionByName(*side_by_side(facts.sparkSession, *lists))
 
 
 def months_in_brief() -> Column:
@@ -125,7 +129,10 @@ def format_items(items: DataFrame) -> DataFrame:
         or_dash(signed_percent_text(value, revenue, plus="+")),
         F.coalesce(line_share, F.lit("0.0%")),
     )
-    return items.withColumns(dict(zip(ITEM_TEXTS, texts, strict=True)))
+    for name, text in zip(ITEM_TEXTS, texts, strict=True):
+        # Each one-row generator starts a new method. As one, the JVM would not compile them.
+        items = items.withColumn(name, text).withColumn(name, F.explode(F.array(name)))
+    return items
 
 
 def net_by_home(items: DataFrame, cell: Sequence[str], *measures: Column) -> DataFrame:
@@ -181,8 +188,10 @@ def _homes_with_months(items: DataFrame, cell: Sequence[str]) -> DataFrame:
 
 def _rank_items(items: DataFrame, cell: Sequence[str], is_wrong: Column) -> DataFrame:
     value = F.col("value")
-    order = [*largest_first(), "revenue"]
-    return row_numbers(items, cell, order, line_total=value).select(
+    # Two plain numbers settle most comparisons of the sort, and leave a cell's order as it is.
+    keyed = items.withColumns({"_cell": F.xxhash64(*cell), "_size": F.abs(value.cast("double"))})
+    order = [F.desc("_size"), *largest_first(), "revenue"]
+    return row_numbers(keyed, ["_cell", *cell], order, line_total=value).select(
         *items.columns,
         "rank",
         "line_total",

@@ -1,10 +1,13 @@
 import math
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from marginbook.functions import money, text
+from marginbook.operators.drill import format_items
 
 
 def read_both_ways(spark, values, dtype):
@@ -94,3 +97,26 @@ def test_report_text_rounds_ties_away_from_zero_and_has_no_negative_zero(spark):
     ]
     row = spark.range(1).select(*(column for column, _ in cases)).first()
     assert list(row) == [expected for _, expected in cases]
+
+
+def test_only_near_ties_and_huge_ratios_are_left_to_decimal_division(spark):
+    estimates = spark.createDataFrame([(2.3,), (2.7,), (2.5,), (2.499999,), (1e12,)], "x double")
+    rounded = [n for (n,) in estimates.select(text._clear_rounding(F.col("x"))).collect()]
+    assert rounded == [2, 3, None, None, None]
+
+
+def test_item_texts_are_exact_at_any_size_and_small_enough_for_the_jit(spark, capsys):
+    chance, pairs = random.Random(6), [(10**25, 1), (-1, 10**9)]
+    for _ in range(500):
+        unit, odd = chance.randint(1, 10 ** chance.randint(0, 18)), chance.randrange(-999, 999, 2)
+        pairs += [(odd * unit + miss, 2000 * unit) for miss in (-1, 0, 1, chance.randint(0, unit))]
+    rows = [(Decimal(part).scaleb(-2), Decimal(base).scaleb(-2)) for part, base in pairs]
+    frame = spark.createDataFrame(rows, f"value {money.CELL_VALUE}, revenue {money.CELL_VALUE}")
+    items = format_items(frame.withColumn("line_total", F.col("revenue")))
+
+    for (part, base), item in zip(pairs, items.collect(), strict=True):
+        tenths = math.floor(Fraction(1000 * abs(part), base) + Fraction(1, 2))
+        assert item.line_share_text == f"{'-' * (part < 0)}{tenths // 10}.{tenths % 10}%"
+        assert item.value_text == f"{int(item.value.quantize(1, ROUND_HALF_UP)):,}"
+    items.explain("codegen")
+    assert int(re.search(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)[1]) <= 8000

@@ -2,7 +2,7 @@
 
 A *tally* is what a summary needs of some items: their counts and sums, and their five ``leaders``
 in the order of a drill-down. Tallies merge, because sums add up and the leaders of a whole are
-among those of its parts. So one pass over the facts tallies every line by region and month, only
+among those of its parts. So the facts are tallied on every line by region and month, only
 tallies are shuffled, and totals and periods are merged from them.
 """
 
@@ -10,9 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from marginbook.catalog import CatalogLine, LineCatalog
-from marginbook.functions.money import or_zero, percent
+from marginbook.concurrency import side_by_side
+from marginbook.functions.literals import array_of
+from marginbook.functions.money import DEAL_VALUE, or_zero, percent, sum_amount_sql, sum_ticks_sql
 from marginbook.operators.drill import (
     SCOPE,
     has_wrong_sign,
@@ -22,6 +25,7 @@ from marginbook.operators.drill import (
     net_by_home,
     split_repeated,
 )
+from marginbook.operators.joins import Lookup
 from marginbook.operators.lines import FACT_KEY
 from marginbook.operators.periods import by_preset
 from marginbook.operators.ranking import smallest_values
@@ -33,6 +37,7 @@ MONTHLY_CELL = ("view", *SCOPE, "month", "line")
 SUMMARY = ("items", "total", "top_five_pct", "flagged", "flagged_sum")
 
 _SUMS = ("items", "total", "flagged", "flagged_sum")
+_REGIONAL = ("view", "region", "month")
 
 
 def summarise_months(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
@@ -65,19 +70,22 @@ def summarise_cells(
     once for every cell it belongs to, with the ``cell`` columns. Homes are netted, except in the
     cells for which ``keeps_rows_apart`` holds.
     """
-    single, repeated = split_repeated(facts)
-    tallies = assign(_with_totals(materialize(_regional_tallies(single, catalog))))
 
-    rows = line_items(repeated, catalog)
-    by_month = rows.groupBy("view", "line", *FACT_KEY)
+    def tallies_of(stored: DataFrame) -> DataFrame:
+        return assign(_with_totals(materialize(_sifted_tallies(stored, catalog))))
+
+    single, repeated = split_repeated(facts)
+    by_month = line_items(repeated, catalog).groupBy("view", "line", *FACT_KEY)
     to_net = assign(in_scopes(by_month.agg(F.sum("value").alias("value"))))
     if keeps_rows_apart is None:
-        items = net_by_home(to_net, cell)
+        tallies = tallies_of(single)
     else:
-        items = net_by_home(to_net.where(~keeps_rows_apart), cell)
-        apart = assign(in_scopes(rows)).where(keeps_rows_apart)
-        items = items.unionByName(apart, allowMissingColumns=True)
-    homes = _tallies_of_one(items, catalog)
+        tallies, apart = side_by_side(
+            facts.sparkSession, lambda: tallies_of(single), lambda: tallies_of(repeated)
+        )
+        tallies = tallies.unionByName(apart.where(keeps_rows_apart))
+        to_net = to_net.where(~keeps_rows_apart)
+    homes = _tallies_of_one(net_by_home(to_net, cell), catalog)
     return _summarise(tallies.unionByName(homes, allowMissingColumns=True), cell)
 
 
@@ -101,12 +109,95 @@ def _regional_tallies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
             smallest_values(F.when(value != 0, _place(entry.line)), TOP_ITEMS).alias("leaders"),
         )
 
-    key = ["view", "region", "month"]
-    by_line = facts.groupBy(*key).agg(F.array(*map(tally, catalog)).alias("tallies"))
-    tallies = by_line.select(*key, F.inline_outer("tallies"))
+    by_line = facts.groupBy(*_REGIONAL).agg(F.array(*map(tally, catalog)).alias("tallies"))
+    tallies = by_line.select(*_REGIONAL, F.inline_outer("tallies"))
     return tallies.where((F.col("items") > 0) & catalog.is_shown())
 
 
+def _sifted_tallies(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
+    """The same as :func:`_regional_tallies`, for stored facts, which are cheap to read twice.
+
+    A heap of leaders is slow to feed. So a first pass takes the sums and a ``bar`` that at least
+    five items reach, if there are that many, and a second feeds it only those that reach the bar.
+    """
+    if not catalog.names:
+        return _regional_tallies(facts, catalog)
+    key = [*_REGIONAL, "position"]
+    sums = materialize(_sums_and_bars(facts, catalog))
+    leaders = smallest_values(_place("value"), TOP_ITEMS).alias("leaders")
+    tallies = sums.join(_contenders(facts, sums, catalog).groupBy(*key).agg(leaders), key)
+
+    def money(split_sum: str) -> Column:
+        return F.expr(f"CAST({sum_amount_sql(split_sum)} * 100 AS decimal(28,2))")
+
+    def wrong(positive: Column, everything: Column) -> Column:
+        is_cost, is_income = (catalog.expecting(sign).has_line() for sign in ("cost", "income"))
+        return F.when(is_cost, positive).when(is_income, everything - positive).otherwise(0)
+
+    named = tallies.withColumn("line", array_of(catalog.names)[F.col("position")])
+    return named.where(catalog.is_shown()).select(
+        *_REGIONAL,
+        "line",
+        "items",
+        money("cents").alias("total"),
+        wrong(F.col("positives"), F.col("items")).alias("flagged"),
+        wrong(money("positive_cents"), money("cents")).alias("flagged_sum"),
+        "leaders",
+    )
+
+
+def _sums_and_bars(facts: DataFrame, catalog: LineCatalog) -> DataFrame:
+    """The counts, the sums in cents and the ``bar`` of each cell, by its line's ``position``.
+
+    The homes are dealt into five lanes, and the bar is the least of the lanes' top weights.
+    """
+    rows = _with_nudge(facts).withColumn("lane", F.pmod(F.hash("entity_id"), TOP_ITEMS))
+    tops = (F.expr(f"max(IF(lane = {lane}, weight, 0))") for lane in range(TOP_ITEMS))
+    return (
+        _items_by_position(rows, catalog, "lane")
+        .withColumn("cents", F.expr("bigint(value * 100)"))
+        .withColumn("weight", F.expr("abs(cents) - nudge"))
+        .groupBy(*_REGIONAL, "position")
+        .agg(
+            F.count("*").alias("items"),
+            F.count_if(F.col("cents") > 0).alias("positives"),
+            F.expr(sum_ticks_sql("cents")).alias("cents"),
+            F.expr(sum_ticks_sql("greatest(cents, 0)")).alias("positive_cents"),
+            F.least(*tops).alias("bar"),
+        )
+    )
+
+
+def _contenders(facts: DataFrame, bars: DataFrame, catalog: LineCatalog) -> DataFrame:
+    """The items that reach their cell's bar: about a dozen, however many homes it has."""
+    by_line = (f"max(IF(position = {n}, bar, NULL))" for n in range(len(catalog.names)))
+    wide = bars.groupBy(*_REGIONAL).agg(F.expr(f"array({', '.join(by_line)}) AS bars"))
+    # An amount just under the bar turns most items away before they are converted to cents.
+    floors = f"transform(bars, bar -> CAST(floor(bar * 0.999999) * 0.01 AS {DEAL_VALUE}))"
+    rows = Lookup(wide.withColumn("floors", F.expr(floors))).join_to(_with_nudge(facts), _REGIONAL)
+    return _items_by_position(rows, catalog, "entity_id", "bars", "floors").where(
+        "greatest(value, -value) >= floors[position] "
+        "AND abs(bigint(value * 100)) - nudge >= bars[position]"
+    )
+
+
+def _items_by_position(rows: DataFrame, catalog: LineCatalog, *keep: str) -> DataFrame:
+    values = F.posexplode(F.array(*catalog.names)).alias("position", "value")
+    return rows.select(*_REGIONAL, "nudge", *keep, values).where(F.col("value") != 0)
+
+
+def _with_nudge(facts: DataFrame) -> DataFrame:
+    """An item's *weight* is its size in cents less a ``nudge``, which rises with the home's id.
+
+    The nudge stays within a quarter of a cent, so no item outweighs one that ranks before it. It
+    tells apart the many homes that pay one flat fee.
+    """
+    if not isinstance(facts.schema["entity_id"].dataType, IntegralType):
+        return facts.withColumn("nudge", F.lit(0.0))
+    nudge = "coalesce(signum(entity_id) * log1p(abs(double(entity_id))) / 200, 0.25)"
+    return facts.withColumn("nudge", F.expr(nudge))
+
+
 def _with_totals(regional: DataFrame) -> DataFrame:
     """One tally for every monthly cell. A region's is whole already, so only totals are merged."""
     totals = _merge(in_scopes(regional, TOTAL), MONTHLY_CELL)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from marginbook.chart import VIEWS
 from marginbook.functions.literals import table_of
 from marginbook.jobs.refresh import open_snapshot, refresh, snapshot_folder, write_snapshot
-from marginbook.operators.changes import merge_changes, received_before, received_months
+from marginbook.jobs.series import plan_series, split_series, tracker_as_of
+from marginbook.operators.changes import received_months
 from marginbook.operators.statement import control_totals
 from marginbook.policy import DEFAULT_POLICY, Policy
+from marginbook.session import unless_set
 from marginbook.sources import retention
 from marginbook.sources.publication import Publication, publication_folder
 from marginbook.sources.releases import Release
@@ -27,6 +29,8 @@ _LOG_SCHEMA = (
     "release int, as_of string, kept boolean, snapshot_rows long, statement_cells long, "
     "fact_rows long, contribution_margin decimal(38,2)"
 )
+#: A split of the usual size holds a million wide rows, so the last few leave most cores idle.
+_SHORT_TASKS = ("spark.sql.files.maxPartitionBytes", "32m")
 
 
 def clean_up(spark: SparkSession, output: str, keep: int = 2) -> CleanUp:
@@ -51,22 +55,23 @@ def publish_month_ends(
     """Publish the tracker, then the tracker as it stood at the end of each month of the feed.
 
     Every release is whole and decides its own regions, and a clean-up follows each. Run again, the
-    job carries on after the last month that it has published, which counts as closed.
+    job carries on after the last month that it has published, which counts as closed. Releases of
+    one run share the files of the rows they have in common (see :mod:`marginbook.jobs.series`).
     """
     tracker, changes = read_tracker(spark, source, warehouse), read_changes(spark, source)
     catalog, newest = read_catalog(spark, source), Release.latest(spark, publication_folder(output))
     last = newest.notes.get("as_of") or ""
-    due = [month for month in received_months(changes) if month > last]
+    due = {month: size for month, size in received_months(changes).items() if month > last}
     clean_up(spark, output, keep)
-    for as_of in due if newest.number else [None, *due]:
-        with short_lived_steps():
-            state = tracker
-            if as_of:
-                known = changes.where(received_before(as_of, months_later=1))
-                state = merge_changes(tracker, known).drop("change_id")
-            write_snapshot(state, source, output, policy, warehouse)
-            refresh(spark, output, catalog, policy, as_of=as_of)
-        clean_up(spark, output, keep)
+    for months in plan_series(tracker, changes, due if newest.number else {None: 0, **due}):
+        with short_lived_steps(), unless_set(spark, *_SHORT_TASKS):
+            common, others, edits = split_series(tracker, changes, months, policy)
+            for as_of in months:
+                with short_lived_steps():
+                    state = tracker_as_of(others, edits, as_of)
+                    write_snapshot(state, source, output, policy, warehouse, common)
+                    refresh(spark, output, catalog, policy, as_of=as_of)
+                clean_up(spark, output, keep)
 
 
 def release_log(spark: SparkSession, output: str) -> DataFrame:

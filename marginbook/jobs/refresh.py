@@ -8,11 +8,14 @@
 
 Every release is whole, but it shares with the one before what has not changed. When the tracker is
 a folder of Parquet files, a refresh only rewrites the months that its new, changed and removed
-files affect (see :mod:`marginbook.jobs.reuse`).
+files affect (see :mod:`marginbook.jobs.reuse`). A series of month ends shares the rows that none of
+its changes affect (see :mod:`marginbook.jobs.series`).
 """
 
 import logging
 from collections.abc import Sequence
+from copy import copy
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -21,23 +24,25 @@ from pyspark.sql import functions as F
 
 from marginbook.catalog import LineCatalog
 from marginbook.chart import ACCOUNTING, UNITS
+from marginbook.concurrency import side_by_side
 from marginbook.errors import MissingInputError, PartialPublicationError
 from marginbook.functions.literals import is_among
-from marginbook.jobs.reuse import INPUTS, Revision, changed_files, plan_revision
+from marginbook.jobs.reuse import INPUTS, Revision, changed_files, plan_revision, recipe_digest
+from marginbook.jobs.series import CommonRows
 from marginbook.ledger import Ledger
 from marginbook.operators.columnar import CHUNK, CHUNK_ROWS, number_chunks, pack_facts
 from marginbook.operators.extract import extract_deals, run_rules
-from marginbook.operators.lines import FACT_KEY, deal_lines, require_line_columns
+from marginbook.operators.lines import FACT_KEY, deal_lines, require_line_columns, sum_blocks
 from marginbook.operators.periods import Calendar
 from marginbook.operators.regions import number_regions, with_total_entry
-from marginbook.operators.statement import control_totals, nest_statement
+from marginbook.operators.statement import close_statement, control_totals, nest_statement
 from marginbook.policy import DEFAULT_POLICY, Policy
 from marginbook.session import unless_set
 from marginbook.sources import files
 from marginbook.sources.evolution import FILE_STAMP
 from marginbook.sources.layout import TASK, gather_months, spread_if_small
 from marginbook.sources.publication import Publication, publication_folder
-from marginbook.sources.releases import Release
+from marginbook.sources.releases import Release, Table
 from marginbook.sources.scratch import scratch_folder
 from marginbook.sources.tables import read_catalog, read_tracker
 from marginbook.sources.warehouse import Warehouse
@@ -52,9 +57,21 @@ _JSON_LINES = {
     "zlib.compress.level": "BEST_SPEED",
     "maxRecordsPerFile": 100_000,
 }
+#: Most amounts seldom repeat, and large dictionaries for so many columns only slow the writer.
+_SMALL_DICTIONARIES = {"parquet.dictionary.page.size": 2**16}
 _STATEMENT_TABLES = ("statement", "regions")
 #: The notes of a snapshot that say how a source file was turned into deals.
 _READING = ("source", "mapping", "policy")
+_COMMON_SUMS = "common_sums"
+
+
+@dataclass(frozen=True)
+class _Split:
+    """A snapshot's ``common`` deals, the ``folder`` that they lie in, and its ``own`` deals."""
+
+    folder: str
+    common: DataFrame
+    own: DataFrame
 
 
 def full_refresh(
@@ -88,19 +105,22 @@ def write_snapshot(
     output: str,
     policy: Policy = DEFAULT_POLICY,
     warehouse: Warehouse | None = None,
+    common: CommonRows | None = None,
 ) -> Release:
     """Store the tracker with its derived fields, so that all of a refresh sees the same rows.
 
     A tracker that lacks a column which the refresh will need is refused. If its rows carry file
-    stamps and it has only gained files since the last snapshot, just those are copied.
+    stamps and it has only gained files since the last snapshot, just those are copied. The
+    ``common`` rows belong to the tracker too, and are copied unless the last snapshot has them.
     """
     deals = extract_deals(tracker, policy)
     require_line_columns(deals)
     notes = _snapshot_notes(tracker, source, output, policy, warehouse)
     draft = _latest_snapshot(tracker.sparkSession, output)
-    added = _appended_files(draft, deals, notes)
-    if added is None:
-        draft = draft.emptied().with_table("deals", spread_if_small(deals, "invoice_date"))
+    if common:
+        draft = _with_common_deals(draft, common, policy).with_more_rows("deals", deals)
+    elif (added := _appended_files(draft, deals, notes)) is None:
+        draft = _with_only_deals(draft, deals)
     elif added:
         draft = draft.compacted("deals")
         draft = draft.with_more_rows("deals", deals.where(is_among(FILE_STAMP, added)))
@@ -139,7 +159,8 @@ def refresh(
     snapshot = open_snapshot(spark, output)
     ledger, source = Ledger(snapshot.read("deals"), policy), snapshot.notes["source"]
     reading = [snapshot.notes[name] for name in _READING]
-    draft = _write_outputs(ledger, catalog, source, output, with_facts, reading)
+    split = _split_snapshot(snapshot, policy)
+    draft = _write_outputs(ledger, catalog, source, output, with_facts, reading, split)
     origin = {"snapshot": snapshot.number, "snapshot_rows": draft.notes["run"]["raw_rows"]}
     return _publish(draft.with_notes(as_of=as_of, **origin))
 
@@ -257,10 +278,38 @@ def _appended_files(earlier: Release, deals: DataFrame, notes: dict[str, Any]) -
     return None if gone else added
 
 
+def _with_only_deals(earlier: Release, deals: DataFrame) -> Release:
+    spread = spread_if_small(deals, "invoice_date")
+    return earlier.emptied().with_table("deals", spread, options=_SMALL_DICTIONARIES)
+
+
+def _with_common_deals(earlier: Release, common: CommonRows, policy: Policy) -> Release:
+    """A draft of just the common rows, in the files of an earlier snapshot if it has them."""
+    if earlier.notes.get("common_rows") == common.name:
+        draft = earlier.emptied().with_entry("deals", _common_part(earlier.tables["deals"]))
+    else:
+        draft = _with_only_deals(earlier, extract_deals(common.rows, policy))
+    return draft.with_notes(common_rows=common.name)
+
+
+def _common_part(table: Table) -> Table:
+    """The common rows of a table in a series, which are those of its first folder."""
+    folder = next(iter(table.folders))
+    return replace(table, folders={folder: table.folders[folder]})
+
+
+def _split_snapshot(snapshot: Release, policy: Policy) -> _Split | None:
+    """The snapshot in two, if it has common rows whose regions are settled under these rules."""
+    if "common_rows" not in snapshot.notes or snapshot.notes["policy"] != repr(policy):
+        return None
+    folder, *others = snapshot.tables["deals"].folders
+    return _Split(folder, snapshot.read("deals", [folder]), snapshot.read("deals", others))
+
+
 def _current_publication(spark: SparkSession, output: str, tables: Sequence[str]) -> Release:
     """The newest release, unless publishing only these tables would take others from readers."""
     current = Release.latest(spark, publication_folder(output))
-    if lost := sorted(set(current.tables) - {*tables, INPUTS}):
+    if lost := sorted(set(current.tables) - {*tables, INPUTS, _COMMON_SUMS}):
         raise PartialPublicationError(
             f"this job would remove the {' and '.join(lost)} from {output}; "
             "run a full refresh there, or choose another folder"
@@ -281,23 +330,45 @@ def _write_outputs(
     output: str,
     with_facts: bool,
     reading: Sequence[object] = (),
+    split: _Split | None = None,
 ) -> Release:
     """Write the nested statement, all that a reader needs to lay it out, and perhaps the facts."""
     tables = [*_STATEMENT_TABLES, "facts"] if with_facts else _STATEMENT_TABLES
     current = _current_publication(ledger.deals.sparkSession, output, tables)
     revision = plan_revision(current, ledger, tables, reading)
+    if split:
+        revision = _keep_common_outputs(revision, current, split.folder, tables)
     ledger = revision.ledger
     steps = [
-        lambda _: _write_statement(revision),
+        lambda _: _write_split_statement(revision, split) if split else _write_statement(revision),
         lambda draft: draft.with_table("regions", ledger.regions.numbered_entries(), "json"),
     ]
     if with_facts:
-        steps.append(lambda _: _write_facts(revision))
+        steps.append(
+            lambda _: _write_split_facts(revision, split) if split else _write_facts(revision)
+        )
     draft = _with_months(revision.draft.with_each(*steps), revision)
     run = _run_notes(ledger.calendar, source, ledger.policy)
     return draft.with_notes(lines=catalog.to_records(), run=run)
 
 
+def _keep_common_outputs(revision: Revision, current: Release, *recipe: object) -> Revision:
+    """Start from the common sums and facts of the ``current`` release, if it has this recipe."""
+    digest = recipe_digest(revision.ledger, *recipe)
+    draft = revision.draft.with_notes(recipe=digest)
+    if current.notes.get("recipe") == digest:
+        for name in sorted(current.tables.keys() & {_COMMON_SUMS, "facts"}):
+            draft = draft.with_entry(name, _common_part(current.tables[name]))
+    return replace(revision, draft=draft)
+
+
+def _narrowed(ledger: Ledger, deals: DataFrame) -> Ledger:
+    """Some of a profiled ledger's deals, with the calendar and the regions of all of them."""
+    narrowed = copy(ledger)
+    narrowed.deals = deals
+    return narrowed
+
+
 def _with_months(draft: Release, revision: Revision, calendar: Calendar | None = None) -> Release:
     """Note the sales of each month, by default the ledger's, and which months were rewritten."""
     sales = (calendar or revision.ledger.calendar).months
@@ -323,11 +394,28 @@ def _run_notes(calendar: Calendar, source: str, policy: Policy) -> dict[str, str
 
 def _write_statement(revision: Revision) -> Release:
     """Write the statement: its stale months from the deals, and the others as they were."""
-    draft, totals = revision.draft, Observation()
-    statement = revision.ledger.statement(months=revision.months)
+    draft, statement = revision.draft, revision.ledger.statement(months=revision.months)
     if revision.months is not None:
         kept = Publication(draft).statement().where(~F.col("month").isin(revision.months))
         statement = kept.unionByName(statement)
+    return _with_statement(draft, statement)
+
+
+def _write_split_statement(revision: Revision, split: _Split) -> Release:
+    """Write the whole statement from the exact sums of the common deals and of the others."""
+
+    def sums_of(deals: DataFrame) -> DataFrame:
+        return sum_blocks(_narrowed(revision.ledger, deals).prepared(), ["region", "month"])
+
+    draft = revision.draft
+    if _COMMON_SUMS not in draft.tables:
+        draft = draft.with_table(_COMMON_SUMS, sums_of(split.common))
+    sums = draft.read(_COMMON_SUMS).unionByName(sums_of(split.own))
+    return _with_statement(draft, close_statement(sums))
+
+
+def _with_statement(draft: Release, statement: DataFrame) -> Release:
+    totals = Observation()
     measures = (total.alias(name) for name, total in control_totals().items())
     nested = nest_statement(statement).observe(totals, *measures)
     draft = draft.with_table("statement", nested, "json")
@@ -350,6 +438,22 @@ def _write_facts(revision: Revision, file_format: str = "parquet") -> Release:
     )
 
 
+def _write_split_facts(revision: Revision, split: _Split) -> Release:
+    """Write the facts of a release's own deals, and of the common ones if the draft lacks them."""
+    draft = revision.draft
+
+    def facts_of(deals: DataFrame) -> Table:
+        part = Revision(draft.emptied(), _narrowed(revision.ledger, deals))
+        return _write_facts(part).tables["facts"]
+
+    common, own = side_by_side(
+        draft.spark,
+        lambda: draft.tables.get("facts") or facts_of(split.common),
+        lambda: facts_of(split.own),
+    )
+    return draft.with_entry("facts", replace(own, folders=common.folders | own.folders))
+
+
 def _facts_by_month(ledger: Ledger, deals: DataFrame, *keep: str) -> DataFrame:
     sizes = {month: sales.n_rows for month, sales in ledger.calendar.months.items()}
     # The shuffle comes before the views, which would double its rows.

@@ -54,7 +54,7 @@ def plan_revision(current: Release, ledger: Ledger, *recipe: object) -> Revision
     if FILE_STAMP not in deals.columns:
         return Revision(current.emptied(), ledger.profiled())
 
-    digest = sha256(repr((recipe, ledger.policy, LEAVES, SUBTOTALS)).encode()).hexdigest()
+    digest = recipe_digest(ledger, *recipe)
     notes = {"recipe": digest, "column_types": dict(deals.dtypes)}
     old_types = current.notes.get("column_types", {})
     is_retyped = any(old_types.get(name, dtype) != dtype for name, dtype in deals.dtypes)
@@ -64,6 +64,11 @@ def plan_revision(current: Release, ledger: Ledger, *recipe: object) -> Revision
     return _revise_months(replace(current, notes=notes), ledger)
 
 
+def recipe_digest(ledger: Ledger, *recipe: object) -> str:
+    """A digest of the ledger's rules, the formulas and whatever else some outputs depend on."""
+    return sha256(repr((recipe, ledger.policy, LEAVES, SUBTOTALS)).encode()).hexdigest()
+
+
 def changed_files(before: DataFrame, after: DataFrame) -> tuple[set[int], set[int]]:
     """The stamps of the files that have come, and that have gone. A changed one is both."""
 

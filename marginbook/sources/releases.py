@@ -117,9 +117,15 @@ class Release:
         """Start afresh: nothing of this release carries over to the next."""
         return replace(self, tables={}, notes={})
 
-    def with_table(self, name: str, rows: DataFrame, file_format: str = "parquet") -> Self:
-        """Add a table, or replace it whole."""
-        path = self.write_folder(name, rows, file_format)
+    def with_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        options: Mapping[str, object] | None = None,
+    ) -> Self:
+        """Add a table, or replace it whole. ``options`` go to Spark's writer."""
+        path = self.write_folder(name, rows, file_format, options=options)
         return self.with_entry(name, Table(file_format, rows.schema.jsonValue(), [], {path: None}))
 
     def with_more_rows(self, name: str, rows: DataFrame) -> Self:
